@@ -1,7 +1,7 @@
 """Log timestamps, written ``dd/Mon/yyyy:HH:mm:ss +hhmm``, and the calendar.
 
 Instants are whole seconds since 1970 in UTC. They are computed arithmetically, so neither the
-session's time zone nor its date-parser policy has a say.
+session's time zone nor its date-parser policy has a say, at a fraction of a date parser's cost.
 """
 
 from pyspark.sql import Column
@@ -15,12 +15,18 @@ DAY = 24 * HOUR
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# Dates that no calendar has. From 1990 to 2099 every fourth year is a leap year.
-_IMPOSSIBLE = "3[01]/Feb|31/(?:Apr|Jun|Sep|Nov)|29/Feb/..(?:[02468][^048]|[13579][^26])"
-_DATE = f"(?:0[1-9]|[12][0-9]|3[01])/(?:{'|'.join(MONTHS)})/(?:199[0-9]|20[0-9][0-9])"
-_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_OFFSET = "[+-](?:0[0-9]|1[0-4])[0-5][0-9]"
-VALID_TIMESTAMP = rf"^(?!{_IMPOSSIBLE}){_DATE}:{_TIME} {_OFFSET}\z"
+TIMESTAMP_LENGTH = 26
+
+# The numbers in a timestamp: position, digits, least and greatest value.
+_NUMBERS = {
+    "year": (8, 4, 1990, 2099),
+    "day": (1, 2, 1, 31),
+    "hour": (13, 2, 0, 23),
+    "minute": (16, 2, 0, 59),
+    "second": (19, 2, 0, 59),
+    "offset_hours": (23, 2, 0, 14),
+    "offset_minutes": (25, 2, 0, 59),
+}
 
 
 def day_of_month(ts_text: Column) -> Column:
@@ -33,20 +39,42 @@ def hour_of_day(ts_text: Column) -> Column:
     return lenient_int(F.substring(ts_text, 13, 2))
 
 
-def written_date(ts_text: Column) -> Column:
-    """The date as the server wrote it; null unless the whole timestamp is valid."""
-    month = F.array_position(F.lit(list(MONTHS)), F.substring(ts_text, 4, 3)).cast("int")
-    date = F.make_date(_digits(ts_text, 8, 4), month, _digits(ts_text, 1, 2))
-    return F.when(ts_text.rlike(VALID_TIMESTAMP), date)
+def written_month(ts_text: Column) -> Column:
+    """The month from 1 to 12; 0 unless its English name stands between two slashes."""
+    names = F.lit([f"/{month}/" for month in MONTHS])
+    return F.array_position(names, _gather(ts_text, (3, 5))).cast("int")
+
+
+def timestamp_digits(ts_text: Column) -> Column:
+    """All the timestamp's numbers as one, year first; null if its length or punctuation is wrong.
+
+    A blank or a sign in place of a digit shortens the number, which leaves no valid year.
+    """
+    punctuation = _gather(ts_text, (12, 1), (15, 1), (18, 1), (21, 2))
+    has_shape = (F.octet_length(ts_text) == TIMESTAMP_LENGTH) & punctuation.isin("::: +", "::: -")
+    digits = _gather(ts_text, *[number[:2] for number in _NUMBERS.values()])
+    return F.when(has_shape, digits.try_cast("bigint"))
 
 
-def epoch_second(ts_text: Column, date: Column) -> Column:
-    """The instant of a timestamp whose ``written_date`` is ``date``; null if that is null."""
-    clock = _digits(ts_text, 13, 2) * HOUR + _digits(ts_text, 16, 2) * MINUTE
-    local = F.unix_date(date).cast("bigint") * DAY + clock + _digits(ts_text, 19, 2)
-    offset = _digits(ts_text, 23, 2) * HOUR + _digits(ts_text, 25, 2) * MINUTE
-    sign = F.when(ts_text.contains("-"), -1).otherwise(1)
-    return F.when(date.isNotNull(), local - sign * offset)
+def written_date(digits: Column, month: Column) -> Column:
+    """The date from ``timestamp_digits`` and ``written_month``; null unless all parts are valid."""
+    in_range = month > 0
+    for name, (_, _, least, greatest) in _NUMBERS.items():
+        in_range &= _number(digits, name).between(least, greatest)
+    year, day = _number(digits, "year"), _number(digits, "day")
+    exists = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(in_range, F.when(exists, F.make_date(year, month, day)))
+
+
+def epoch_second(ts_text: Column, digits: Column, date: Column) -> Column:
+    """The instant from ``timestamp_digits`` and ``written_date``; null if there is no date."""
+    hour, minute, second, offset_hours, offset_minutes = (
+        _number(digits, name)
+        for name in ("hour", "minute", "second", "offset_hours", "offset_minutes")
+    )
+    local = F.unix_date(date).cast("bigint") * DAY + hour * HOUR + minute * MINUTE + second
+    sign = F.when(_gather(ts_text, (22, 1)) == "-", -1).otherwise(1)
+    return local - sign * (offset_hours * HOUR + offset_minutes * MINUTE)
 
 
 def week_start(date: Column | str) -> Column:
@@ -54,5 +82,14 @@ def week_start(date: Column | str) -> Column:
     return F.trunc(date, "week")
 
 
-def _digits(ts_text: Column, position: int, length: int) -> Column:
-    return F.substring(ts_text, position, length).try_cast("int")
+def _gather(text: Column, *spans: tuple[int, int]) -> Column:
+    """The bytes at the given positions and lengths, joined."""
+    raw = text.cast("binary")
+    return F.concat(*[F.substring(raw, *span) for span in spans]).cast("string")
+
+
+def _number(digits: Column, name: str) -> Column:
+    names = list(_NUMBERS)
+    digits_after = sum(_NUMBERS[later][1] for later in names[names.index(name) + 1 :])
+    shifted = F.call_function("div", digits, F.lit(10**digits_after))
+    return (shifted % 10 ** _NUMBERS[name][1]).cast("int")

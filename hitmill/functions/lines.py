@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hitmill.functions.numbers import lenient_int
+from hitmill.functions.text import before_last, piece
 
 # The delimiters of the format.
 AFTER_HOST = " - -"
@@ -22,27 +23,25 @@ SIZE = r"^[0-9]{1,12}\z"
 
 def extract_host(line: Column) -> Column:
     """The text before the line's last `` - -``; empty if there is none."""
-    return _before_last(line, AFTER_HOST)
+    return before_last(line, AFTER_HOST)
 
 
 def extract_timestamp(line: Column) -> Column:
     """The text between the line's last ``]`` and the last `` - - [`` before it, else empty."""
-    head = _before_last(line, AFTER_TIMESTAMP)
+    head = before_last(line, AFTER_TIMESTAMP)
     timestamp = F.substring_index(head, BEFORE_TIMESTAMP, -1)
-    return F.when(head.contains(BEFORE_TIMESTAMP), timestamp).otherwise("")
+    return F.when(F.octet_length(timestamp) < F.octet_length(head), timestamp).otherwise("")
 
 
 def extract_request(line: Column) -> Column:
     """The text between the line's last two double quotes; empty if it has fewer."""
-    tail = F.substring_index(line, QUOTE, -2)
-    has_two_quotes = F.octet_length(tail) < F.octet_length(line)
-    return F.when(has_two_quotes, F.substring_index(tail, QUOTE, 1)).otherwise("")
+    after_opening = F.nullif(F.substring_index(line, QUOTE, -2), line)
+    return F.coalesce(F.substring_index(after_opening, QUOTE, 1), F.lit(""))
 
 
 def extract_status(line: Column) -> Column:
     """The line's second-last space-separated piece as an integer."""
-    piece = F.substring_index(F.substring_index(line, " ", -2), " ", 1)
-    return lenient_int(F.when(line.contains(" "), piece))
+    return lenient_int(F.when(line.contains(" "), piece(line, " ", -2)))
 
 
 def last_piece(line: Column) -> Column:
@@ -57,7 +56,8 @@ def extract_bytes(line: Column) -> Column:
 
 def extract_size(line: Column) -> Column:
     """The line's last piece as a bigint if it is digits only. It keeps very large replies."""
-    return F.regexp_substr(last_piece(line), F.lit(SIZE)).cast("bigint")
+    text = last_piece(line)
+    return F.when(text.rlike(SIZE), text.try_cast("bigint"))
 
 
 def request_method(request: Column) -> Column:
@@ -67,17 +67,9 @@ def request_method(request: Column) -> Column:
 
 def request_target(request: Column) -> Column:
     """The request's second piece; empty if it has only one."""
-    first_two = F.substring_index(F.concat(request, F.lit(" ")), " ", 2)
-    return F.substring_index(first_two, " ", -1)
+    return piece(F.concat(request, F.lit(" ")), " ", 2)
 
 
 def target_path(target: Column) -> Column:
     """The target without its query string; null unless it starts with a slash."""
     return F.when(target.startswith("/"), F.substring_index(target, "?", 1))
-
-
-def _before_last(text: Column, marker: str) -> Column:
-    """The text before the last ASCII ``marker``. Without one, the length is negative: empty."""
-    tail = F.substring_index(text, marker, -1)
-    length = F.octet_length(text) - F.octet_length(tail) - len(marker)
-    return F.substring(text.cast("binary"), 1, length).cast("string")

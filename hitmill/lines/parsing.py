@@ -1,17 +1,17 @@
 """From raw lines to the request table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.functions.text import byte_slice, piece
 from hitmill.operators.fields import derive_fields
 from hitmill.operators.reuse import computed_once
 
 REQUEST_FIELDS = ("host", "ts_text", "request", "status", "bytes", "day", "hour")
 
-# The strict grammar: the head of a line, then the request, then one of the two tails.
+# The strict grammar: a line is a head, any request, and a tail.
 _HEAD = r'^[^ ]++ [^ ]++ [^ ]++ \[[^\]]*+\] "'
-_COMMON_TAIL = r'" [0-9]{3} (?:[0-9]{1,12}|-)'
-_TAIL = rf'^{_COMMON_TAIL}(?: "[^"]*" "[^"]*")?\z'
+_TAIL = r'^" [0-9]{3} (?:[0-9]{1,12}|-)(?: "[^"]*" "[^"]*")?\z'
 
 
 def parse_log(log: DataFrame, keep_line: bool = False) -> DataFrame:
@@ -50,27 +50,19 @@ def parse_extended_log(log: DataFrame) -> DataFrame:
         "valid", (head != "") & (request_bytes >= 0) & tail.rlike(_TAIL)
     )
 
-    def piece(text, delimiter, number):
-        return F.substring_index(F.substring_index(text, delimiter, number), delimiter, -1)
-
-    def optional(text):
-        return F.nullif(text, F.lit("-"))
-
-    def between(text, skipped, length):
-        return F.substring(text.cast("binary"), skipped + 1, length).cast("string")
-
     before_time = F.octet_length(F.substring_index(head, " ", 3)) + len(" [")
+    time_bytes = F.octet_length(head) - before_time - len('] "')
     combined = line.endswith('"')
     fields = {
         "host": piece(head, " ", 1),
-        "ident": optional(piece(head, " ", 2)),
-        "auth_user": optional(piece(head, " ", 3)),
-        "ts_text": between(head, before_time, F.octet_length(head) - before_time - len('] "')),
-        "request": between(line, F.octet_length(head), request_bytes),
+        "ident": _unless_blank(piece(head, " ", 2)),
+        "auth_user": _unless_blank(piece(head, " ", 3)),
+        "ts_text": byte_slice(head, before_time + 1, time_bytes),
+        "request": byte_slice(line, F.octet_length(head) + 1, request_bytes),
         "status": piece(tail, " ", 2).try_cast("int"),
-        "size": optional(piece(tail, " ", 3)).try_cast("bigint"),
-        "referrer": F.when(combined, optional(piece(tail, '"', 3))),
-        "agent": F.when(combined, optional(piece(tail, '"', 5))),
+        "size": _unless_blank(piece(tail, " ", 3)).try_cast("bigint"),
+        "referrer": F.when(combined, _unless_blank(piece(tail, '"', 3))),
+        "agent": F.when(combined, _unless_blank(piece(tail, '"', 5))),
     }
     valid = F.col("valid")
     log_format = F.when(~valid, "invalid").when(combined, "combined").otherwise("common")
@@ -79,3 +71,7 @@ def parse_extended_log(log: DataFrame) -> DataFrame:
         log_format.alias("log_format"),
         *[F.when(valid, field).alias(name) for name, field in fields.items()],
     )
+
+
+def _unless_blank(field: Column) -> Column:
+    return F.nullif(field, F.lit("-"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.fields import derive_fields, with_fields
+from hitmill.operators.reuse import computed_once
 
 
 def filter_by_suffix(log: DataFrame, suffix: str) -> DataFrame:
@@ -24,4 +25,4 @@ def visit_times(log: DataFrame, *keep: str) -> DataFrame:
 
 def preview(rows: DataFrame, n: int = 20, order_by: str | None = None) -> DataFrame:
     """The first ``n`` rows. Which ones those are is repeatable only with ``order_by``."""
-    return (rows.orderBy(order_by) if order_by else rows).limit(n)
+    return computed_once((rows.orderBy(order_by) if order_by else rows).limit(n))

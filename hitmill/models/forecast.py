@@ -7,6 +7,7 @@ from hitmill.operators.countries import Countries
 from hitmill.traffic.trends import hourly_series
 
 WEEK_HOURS = 168
+HISTORY_WEEKS = 12
 
 # Past hours are clipped this many mean deviations from what is usual for their hour of the week.
 BAND_WIDTH = 6
@@ -18,7 +19,7 @@ PRIOR_REQUESTS = 500
 def hourly_traffic_forecast(log: DataFrame, countries: Countries) -> DataFrame:
     """``country, hour_start, actual, week_before, forecast`` for the log's last 168 UTC hours.
 
-    Only earlier hours are learned from, with rushes and outages clipped. The forecast is the
+    Only the weeks before are learned from, with rushes and outages clipped. The forecast is the
     country's mean for the hour of day, times factors for the weekday, the hour of the week and the
     level of the last two weeks. Each factor stays near 1 until enough requests speak for it. The
     windows see one row per hour of one country, however many lines there are.
@@ -35,7 +36,7 @@ def hourly_traffic_forecast(log: DataFrame, countries: Countries) -> DataFrame:
         .withColumn("age", F.max("utc_hour").over(country) - F.col("utc_hour"))
         .withColumn("past", F.expr(f"IF(age >= {WEEK_HOURS}, requests, NULL)"))
         .withColumn("level", F.avg("past").over(country))
-        .where("level > 0")
+        .where(f"level > 0 AND age < {(HISTORY_WEEKS + 1) * WEEK_HOURS}")
         .withColumn("usual", F.median("past").over(same_hour_of_week))
         .withColumn("band", BAND_WIDTH * F.expr("avg(abs(past - usual))").over(country))
         .withColumn("steady", F.expr("usual + sign(past - usual) * least(abs(past - usual), band)"))

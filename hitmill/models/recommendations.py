@@ -51,7 +51,7 @@ def page_recommendations(history: DataFrame, k: int = 5) -> DataFrame:
         filed.groupBy("host", "directory", "depth")
         .agg(interest.alias("interest"), F.count("*").alias("read"))
         .selectExpr("*", f"explode(sequence(1L, read + {k})) AS rank")
-        .join(charts.join(audiences, "directory"), ["directory", "rank"])
+        .join(charts.join(audiences, "directory").hint("merge"), ["directory", "rank"])
         .groupBy("host", "page")
         .agg(F.expr("bround(sum(interest * readers / audience), 12) AS score"))
         .join(history, ["host", "page"], "anti")

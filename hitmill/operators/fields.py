@@ -53,8 +53,10 @@ _RULES: dict[str, tuple[Callable[..., Column], tuple[str, ...]]] = {
     "size": (lines.extract_size, ("value",)),
     "day": (clock.day_of_month, ("ts_text",)),
     "hour": (clock.hour_of_day, ("ts_text",)),
-    "log_date": (clock.written_date, ("ts_text",)),
-    "second": (clock.epoch_second, ("ts_text", "log_date")),
+    "ts_month": (clock.written_month, ("ts_text",)),
+    "ts_digits": (clock.timestamp_digits, ("ts_text",)),
+    "log_date": (clock.written_date, ("ts_digits", "ts_month")),
+    "second": (clock.epoch_second, ("ts_text", "ts_digits", "log_date")),
     "method": (lines.request_method, ("request",)),
     "target": (lines.request_target, ("request",)),
     "path": (lines.target_path, ("target",)),
@@ -77,7 +79,9 @@ def derive_fields(log: DataFrame, names: Iterable[str]) -> DataFrame:
 def with_fields(log: DataFrame, *names: str) -> DataFrame:
     """Add the named fields that the log lacks, parsed once per line whatever filters follow."""
     missing = [name for name in dict.fromkeys(names) if name not in log.columns]
-    return computed_once(derive_fields(log, missing), *missing) if missing else log
+    if not missing:
+        return log
+    return computed_once(derive_fields(log, missing).select(*log.columns, *missing), *missing)
 
 
 def timed_lines(log: DataFrame, *names: str) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmill.operators.reuse import computed_once
+from hitmill.operators.reuse import shuffled_once
 from hitmill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Blocks go to tasks by their hash, so it takes several per task to even out the load.
+BLOCKS_PER_TASK = 8
 MAX_QUANTILE_BLOCKS = 4096
 
 
@@ -30,7 +32,7 @@ def range_blocks(rows: DataFrame, order: Order, blocks: int | None = None) -> Da
 
 def quantile_blocks(rows: DataFrame, column: str) -> DataFrame:
     """Add ``block`` for the order of a unique number. Finding the borders reads only that."""
-    blocks = min(max(shuffle_partitions(rows.sparkSession), 2), MAX_QUANTILE_BLOCKS)
+    blocks = min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_QUANTILE_BLOCKS)
     shares = [block / blocks for block in range(1, blocks)]
     borders = sorted(set(rows.approxQuantile(column, shares, 0.25 / blocks))) or [0.0]
     splits = [float("-inf"), *borders, float("inf")]
@@ -64,8 +66,7 @@ def _scan(
     aggregate: Callable[[Column | str], Column],
 ) -> DataFrame:
     block = [*keys, "block"]
-    payload = [name for name in rows.columns if name not in block]
-    rows = computed_once(rows.repartition(*block), *payload)
+    rows = shuffled_once(rows, *block)
     group = Window.partitionBy(*keys)
     earlier_blocks = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     summaries = (

@@ -8,8 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hitmill.operators.reuse import computed_once
-from hitmill.operators.running import range_blocks, shuffle_partitions
+from hitmill.operators.reuse import shuffled_once
+from hitmill.operators.running import BLOCKS_PER_TASK, range_blocks, shuffle_partitions
 from hitmill.sources.scratch import materialize
 
 Step = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -31,7 +31,8 @@ class Sequences:
     def split_where(self, is_long: str, long_rows: int, block_rows: int) -> Self:
         """Cut the groups that meet the SQL condition, at most ``long_rows`` rows, into blocks."""
         rows = materialize(self.whole, "sequences")
-        blocks = max(math.ceil(long_rows / block_rows), shuffle_partitions(rows.sparkSession))
+        tasks = shuffle_partitions(rows.sparkSession)
+        blocks = max(math.ceil(long_rows / block_rows), BLOCKS_PER_TASK * tasks)
         split = range_blocks(rows.where(is_long), [*self.keys, *self.order], blocks)
         return replace(self, whole=rows.where(f"NOT ({is_long})"), split=split)
 
@@ -57,8 +58,7 @@ class Sequences:
             before, after = F.lag(F.lit(1), distance), F.lead(F.lit(1), distance)
             return before.over(block).isNull() | after.over(block).isNull()
 
-        payload = [name for name in self.split.columns if name not in (*self.keys, "block")]
-        shuffled = computed_once(self.split.repartition(*self.keys, "block"), *payload)
+        shuffled = shuffled_once(self.split, *self.keys, "block")
         marked = shuffled.withColumns({"at_end": near_end(reach), "context": near_end(2 * reach)})
         inner = step(marked, block).where("NOT at_end")
         ends = step(marked.where("context"), self._window()).where("at_end")

@@ -42,8 +42,9 @@ def materialize_measured(
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """A scratch table of ``rows`` in the session ``spark``, removed when the block ends."""
+def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A scratch table of ``rows``, perhaps for another session, that goes when the block ends."""
+    spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, _root(spark), "temporary")
     try:
         rows.write.mode("append").parquet(folder.location)

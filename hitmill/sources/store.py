@@ -165,6 +165,12 @@ def open_store(spark: SparkSession, location: str | None) -> TableStore:
     return TableStore(spark, location or scratch_folder(spark, "store"))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls)
+
+
 def _folders(store: TableStore, table: str, layout: TableLayout) -> list[str]:
     base = f"{store.location}/{table}"
     return [f"{base}/{folder}" for folders in layout.writes.values() for folder in folders]
@@ -174,7 +180,6 @@ def _read(store: TableStore, table: str, layout: TableLayout) -> DataFrame:
     schema = StructType.fromJson(json.loads(layout.schema))
     folders = _folders(store, table, layout)
     if not folders:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return store.spark.range(0).select(*nulls)
+        return empty_table(store.spark, schema)
     reader = store.spark.read.schema(schema).option("basePath", f"{store.location}/{table}")
     return reader.load(folders, layout.file_format).select(*schema.names)

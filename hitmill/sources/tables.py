@@ -46,5 +46,10 @@ def host_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "host_labels", HOST_LABELS_SCHEMA)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table of that name lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 LINE_SCHEMA = "value STRING"
 
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_TASK = 2**33
+
 
 def read_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files, folders or glob patterns into ``value`` (the line) and ``log_file`` (its path).
@@ -20,6 +23,24 @@ def read_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return lines.select("value", F.col("_metadata.file_path").alias("log_file"))
 
 
+def read_numbered_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Like ``read_log``, with a unique ``line_id`` that rises through each file.
+
+    This is the shape of the archived log. Ids depend on the set of files, so store the result if
+    they have to last.
+    """
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return read_log(spark, paths).select(line_id, "log_file", "value")
+
+
 def write_log(log: DataFrame, folder: str, compressed: bool = True) -> None:
-    """Add the lines to ``folder`` as UTF-8 text files, one file per task."""
-    log.select("value").write.mode("append").text(folder, "gzip" if compressed else "none")
+    """Add the lines to ``folder`` as UTF-8 text files, one file per task.
+
+    Readers skip a byte order mark at the start of a file. A first line that begins with one gets
+    a second, so that it reads back unchanged.
+    """
+    line = F.col("value")
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    needs_mark = starts_file & line.startswith(_BYTE_ORDER_MARK)
+    lines = log.select(F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line))
+    lines.write.mode("append").text(folder, "gzip" if compressed else "none")

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.clock import MINUTE
+from hitmill.functions.clock import HOUR, MINUTE
 from hitmill.operators.fields import SERVER_ERROR, SUCCESS_STATUSES
+from hitmill.sources.scratch import temporary_table
 from hitmill.sources.store import Change, TableStore
 from hitmill.streaming.runner import StreamJob
 from hitmill.streaming.tables import GrowingTable
 from hitmill.visits.cutting import visit_lines
 
 RATE_ALERTS = GrowingTable("rate_alerts", ("host", "window_start"), ("requests",))
+WINDOWS_PER_ROW = 15
 
 # A failure's outcome only ever improves: from no retry, to one, to an earlier one.
 OUTCOMES = GrowingTable("failure_outcomes", ("line_id",), ("promptness",))
@@ -21,15 +23,28 @@ def rate_alerts(lines: DataFrame, min_requests: int = 50, window_minutes: int =
     """Keep ``host, window_start, requests`` for hosts that reach ``min_requests`` in a window.
 
     Windows start every minute. An alert appears with the batch that takes it over the limit, and
-    its count keeps growing with later lines.
+    its count keeps growing with later lines. Spark's state store holds the counts of several
+    neighbouring windows in one row, which makes for a fraction of the rows that one each would.
     """
-    window = F.window(F.timestamp_seconds("second"), f"{window_minutes} minutes", "1 minute")
+    minutes = visit_lines(lines).selectExpr("host", f"second DIV {MINUTE} AS minute")
+    first_window = f"minute - {window_minutes - 1}"
+    rows = f"sequence(({first_window}) DIV {WINDOWS_PER_ROW}, minute DIV {WINDOWS_PER_ROW})"
+    counts = ", ".join(
+        f"count_if(offset >= {start} AND offset < {start + window_minutes})"
+        for start in range(WINDOWS_PER_ROW)
+    )
     updates = (
-        visit_lines(lines)
-        .groupBy("host", window)
-        .agg(F.count("*").alias("requests"))
+        minutes.selectExpr("*", f"explode({rows}) AS row")
+        .selectExpr("*", f"minute - row * {WINDOWS_PER_ROW} AS offset")
+        .groupBy("host", "row")
+        .agg(F.expr(f"array({counts}) AS counts"))
+        .selectExpr("*", "posexplode(counts) AS (start, requests)")
         .where(f"requests >= {min_requests}")
-        .selectExpr("host", "window.start AS window_start", "requests")
+        .selectExpr(
+            "host",
+            f"timestamp_seconds((row * {WINDOWS_PER_ROW} + start) * {MINUTE}) AS window_start",
+            "requests",
+        )
     )
     return StreamJob(
         updates, lambda alerts, change: RATE_ALERTS.add(change, alerts), RATE_ALERTS.read
@@ -40,29 +55,30 @@ def error_retries(lines: DataFrame, within_seconds: int = 10 * MINUTE) -> Stream
     """Keep ``line_id, host, path, failed_at, recovered_at`` for every server error.
 
     ``recovered_at`` is the host's first success on the same path after the failure and within
-    ``within_seconds``, or null. Either of the two may arrive first.
+    ``within_seconds``, or null. Either of the two may arrive first. New failures are matched with
+    stored successes and new successes with stored failures, so one side of each join is the batch,
+    and only the stored hours near the batch's own are read.
     """
     is_success = F.col("status").isin(*SUCCESS_STATUSES)
     updates = (
         visit_lines(lines, "path", "status")
         .where(F.col("path").isNotNull() & (F.expr(SERVER_ERROR) | is_success))
         .select("host", "path", "second", F.when(~is_success, F.col("line_id")).alias("line_id"))
+        .withColumn("utc_hour", F.expr(f"second DIV {HOUR}"))
     )
 
     def apply(events: DataFrame, change: Change) -> None:
-        first, last = events.selectExpr("min(second)", "max(second)").first()
-        in_reach = F.col("second").between(
-            F.lit(first) - within_seconds, F.lit(last) + within_seconds
-        )
-        failures = events.where("line_id IS NOT NULL")
         successes = events.where("line_id IS NULL").drop("line_id")
-        SUCCESSES.add(change, successes)
-        outcomes = _first_retries(failures, SUCCESSES.read(change).where(in_reach), within_seconds)
-        if OUTCOMES.name in change:
-            waiting = change.read(OUTCOMES.name).where(in_reach).drop("promptness")
-            retried = _first_retries(waiting, successes, within_seconds)
-            outcomes = outcomes.unionByName(retried.where("promptness IS NOT NULL"))
-        OUTCOMES.add(change, outcomes)
+        SUCCESSES.add(change, successes.sortWithinPartitions("utc_hour"))
+        with temporary_table(events.where("line_id IS NOT NULL")) as failures:
+            known = SUCCESSES.read(change).where(_hours_near(failures, 0, within_seconds))
+            outcomes = _first_retries(failures, known, within_seconds)
+            if OUTCOMES.name in change:
+                waiting = change.read(OUTCOMES.name).drop("promptness")
+                waiting = waiting.where(_hours_near(successes, within_seconds, 0))
+                retried = _first_retries(waiting, successes, within_seconds)
+                outcomes = outcomes.unionByName(retried.where("promptness IS NOT NULL"))
+            OUTCOMES.add(change, outcomes)
 
     def result(store: TableStore) -> DataFrame:
         return OUTCOMES.read(store).selectExpr(
@@ -76,6 +92,13 @@ def error_retries(lines: DataFrame, within_seconds: int = 10 * MINUTE) -> Stream
     return StreamJob(updates, apply, result)
 
 
+def _hours_near(events: DataFrame, before: int, after: int) -> str:
+    """A filter on ``utc_hour`` for so many seconds around the events. The calendar bounds it."""
+    hours = f"sequence((second - {before}) DIV {HOUR}, (second + {after}) DIV {HOUR})"
+    listed = events.selectExpr(f"explode({hours}) AS hour").agg(F.collect_set("hour")).first()[0]
+    return f"utc_hour IN ({', '.join(map(str, listed))})" if listed else "false"
+
+
 def _first_retries(failures: DataFrame, successes: DataFrame, within_seconds: int) -> DataFrame:
     """The failures with ``promptness``: minus the seconds to the first success, null if none.
 

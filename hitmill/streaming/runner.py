@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmill.sources.scratch import temporary_table
-from hitmill.sources.store import Change, TableStore
+from hitmill.sources.store import Change, TableStore, empty_table
 
 # State that grows with the number of hosts belongs on disk, and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -62,7 +62,12 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.result(TableStore(self.updates.sparkSession, location))
+        store = TableStore(self.updates.sparkSession, location)
+        if not store.version:
+            # Nothing has arrived yet. An empty batch creates the tables.
+            with store.commit() as change:
+                self.apply(self.condense(empty_table(store.spark, self.updates.schema)), change)
+        return self.result(store)
 
 
 @contextmanager

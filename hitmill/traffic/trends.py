@@ -18,10 +18,14 @@ from hitmill.operators.reuse import computed_once
 # 1 January 1970 was a Thursday, three days into its week.
 _EPOCH_IN_WEEK = 3 * DAY
 
+# The cube's dimensions: the code by which lines are grouped, and the label of that code.
 _CUBE_DIMENSIONS = {
-    "log_month": "left(CAST(log_date AS STRING), 7)",
-    "method_class": "IF(method IN ('GET', 'HEAD', 'POST'), method, 'other')",
-    "status_class": "IF(status BETWEEN 100 AND 599, concat(status DIV 100, 'xx'), 'other')",
+    "log_month": ("trunc(log_date, 'month')", "left(CAST(log_month AS STRING), 7)"),
+    "method_class": ("IF(method IN ('GET', 'HEAD', 'POST'), method, 'other')", "method_class"),
+    "status_class": (
+        "IF(status BETWEEN 100 AND 599, status DIV 100, NULL)",
+        "coalesce(status_class || 'xx', 'other')",
+    ),
 }
 
 
@@ -115,9 +119,10 @@ def traffic_cube(log: DataFrame, countries: Countries) -> DataFrame:
     dimensions = list(_CUBE_DIMENSIONS)
     per_host = (
         timed_lines(tag_country(log, countries), "method", "status", "size")
-        .withColumns({name: F.expr(rule) for name, rule in _CUBE_DIMENSIONS.items()})
+        .withColumns({name: F.expr(code) for name, (code, _) in _CUBE_DIMENSIONS.items()})
         .groupBy("country", "host", *dimensions)
         .agg(F.count("*").alias("requests"), F.sum("size").alias("size"))
+        .withColumns({name: F.expr(label) for name, (_, label) in _CUBE_DIMENSIONS.items()})
     )
     levels = [
         ["country", *kept]

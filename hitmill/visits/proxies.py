@@ -1,59 +1,37 @@
 """Untangling the interleaved requests of shared proxies into the visitors behind them.
 
 A single reader mostly stays within a section of the site. Hosts that switch sections far more
-often than that are taken to be shared. Their lines are then followed in time, and each is given
-to the visitor most likely to have asked for it, by habits learned from the other hosts.
+often than that are taken to be shared. Their page views are then chained into the most likely
+visitors, by habits learned from the other hosts.
 """
 
-import sys
-from collections import defaultdict
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import MINUTE
+from hitmill.functions.numbers import total
 from hitmill.functions.paths import ancestor_at, depth_of, is_embedded
 from hitmill.operators.axes import overall
 from hitmill.operators.ranking import rank_all
+from hitmill.operators.reuse import computed_once
+from hitmill.operators.running import shuffle_partitions
 from hitmill.sources.scratch import materialize
 from hitmill.visits.cutting import VISIT_GAP, view_sequences, visit_lines
+from hitmill.visits.untangling import ROOT, Habits, untangle
 
-# Executors receive this module's code with the task and need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BLOCK_LINES = 200_000
-
-# A proxy's rate of new visitors is measured this many seconds to either side of a line.
-RATE_SECONDS = 15 * MINUTE
+BLOCK_LINES = 100_000
 
-ROOT = "/"
-ANYWHERE = ""
+# The ways in which a page view comes about. The first that applies counts.
+_ARRIVALS = {
+    "entry": "last_section IS NULL",
+    "from_root": f"last_section = '{ROOT}'",
+    "same_topic": "last_topic = topic",
+    "same_section": "last_section = section",
+    "elsewhere": "true",
+}
 
-
-@dataclass(frozen=True)
-class Habits:
-    """How single visitors browse.
-
-    ``stay`` is the chance that another page view follows, and ``pause`` the typical seconds until
-    then. The others say how much likelier than for two unrelated views it is that the next view is
-    in the same subdirectory, in the same section, after a top-level page, or anywhere else.
-    """
-
-    stay: float
-    pause: float
-    same_topic: float
-    same_section: float
-    from_root: float
-    elsewhere: float
-
-    def urge(self, idle: float) -> float:
-        """The rate at which a visitor who has been idle for so long clicks again."""
-        waiting = self.stay * self.pause / (self.pause + idle)
-        return waiting / (self.pause + idle) / (1 - self.stay + waiting)
+# Every topic starts out as this many views that came about as they do on the whole site.
+PRIOR_VIEWS = 20
 
 
 def proxy_visitor_split(
@@ -62,26 +40,29 @@ def proxy_visitor_split(
     """``line_id, host, instant, path, visitor_id`` for every timed line of a shared host.
 
     ``visitor_id`` is the ``line_id`` of that visitor's first line. ``proxies`` lists the shared
-    ``host``s if they are known; otherwise they are detected. A proxy's lines are followed in
-    blocks of ``block_lines``, one per task, and a visitor at a border is cut in two.
+    ``host``s if they are known; otherwise they are detected. A proxy's lines are untangled in
+    blocks of ``block_lines``, one at a time per task, and a visitor at a border is cut in two.
     """
-    lines = visit_lines(log, "method", "path", "page")
     columns = ("line_id", "host", "log_date", "second", "method", "path", "page")
-    lines = materialize(lines.select(*columns), "lines")
-    browsing = materialize(_browsing_per_host(lines), "browsing")
+    lines = materialize(visit_lines(log, *columns).select(*columns), "lines")
+    arrivals = materialize(_arrivals(lines), "arrivals")
+    browsers = materialize(_browsers(lines, arrivals), "browsers")
     if proxies is None:
-        proxies = materialize(_shared_hosts(lines, browsing), "proxies")
-    habits = _learn_habits(lines, browsing.join(proxies, "host", "anti"))
+        proxies = _shared_hosts(browsers)
+    habits, lifts = _learn(arrivals, browsers.join(proxies, "host", "anti"))
 
-    shared = lines.join(proxies, "host", "semi").select(
-        "line_id", "host", "second", "path", F.expr("page IS NOT NULL AS is_view"), *_places("path")
+    shared = lines.join(proxies, "host", "semi").selectExpr(
+        "line_id", "host", "second", "path", "page IS NOT NULL AS is_view"
     )
     return (
         rank_all(shared, ["host"], ["second", "line_id"])
         .withColumn("block", F.expr(f"(rank - 1) DIV {block_lines}"))
+        .select("*", *_places("path"))
+        .join(lifts, "topic", "left")
+        .repartition(shuffle_partitions(log.sparkSession), "host", "block")
         .groupBy("host", "block")
         .applyInPandas(
-            lambda block: _follow_visitors(block, habits),
+            lambda block: untangle(block, habits),
             "line_id BIGINT, host STRING, second BIGINT, path STRING, visitor_id BIGINT",
         )
         .selectExpr("line_id", "host", "timestamp_seconds(second) AS instant", "path", "visitor_id")
@@ -96,108 +77,92 @@ def _places(path: str) -> list[Column]:
     ]
 
 
-def _browsing_per_host(lines: DataFrame) -> DataFrame:
-    """Per host: its page views, how many follow another, and the share of each kind of step."""
+def _arrivals(lines: DataFrame) -> DataFrame:
+    """Per host and topic: the page views, how they came about, and sums of their log pauses."""
 
-    def compare(views: DataFrame, in_order: WindowSpec) -> DataFrame:
-        placed = views.select("*", *_places("page"))
-        before = {f"last_{name}": F.lag(name).over(in_order) for name in ("topic", "section")}
-        return placed.withColumns({**before, "idle": F.col("second") - F.lag("second").over(in_order)})
+    def look_back(views: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return views.select("*", *_places("page")).withColumns(
+            {f"last_{name}": F.lag(name).over(in_order) for name in ("topic", "section", "second")}
+        )
 
-    kind = (
-        f"CASE WHEN last_section = '{ROOT}' THEN 'from_root' "
-        "WHEN last_topic = topic THEN 'same_topic' "
-        "WHEN last_section = section THEN 'same_section' "
-        "WHEN last_section != section THEN 'elsewhere' END"
-    )
-    kinds = ("same_topic", "same_section", "from_root", "elsewhere")
+    cases = " ".join(f"WHEN {test} THEN '{kind}'" for kind, test in _ARRIVALS.items())
     return (
         view_sequences(lines)
-        .slide(compare, reach=1)
-        .withColumn("kind", F.expr(kind))
-        .groupBy("host")
+        .slide(look_back, reach=1)
+        .selectExpr("*", f"CASE {cases} END AS kind", "log1p(second - last_second) AS log_pause")
+        .groupBy("host", "section", "topic")
         .agg(
             F.count("*").alias("views"),
-            F.count("kind").alias("steps"),
-            F.expr(f"count_if(kind = 'elsewhere' AND section != '{ROOT}') AS jumps"),
-            F.expr("avg(log1p(idle)) AS log_idle"),
-            *[F.expr(f"avg(INT(kind = '{name}')) AS {name}") for name in kinds],
+            F.sum("log_pause").alias("pauses"),
+            F.expr("sum(log_pause * log_pause) AS squared_pauses"),
+            *[F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in _ARRIVALS],
         )
     )
 
 
-def _shared_hosts(lines: DataFrame, browsing: DataFrame) -> DataFrame:
-    """Hosts with twice the usual jumps between sections, and too many for chance.
-
-    Crawlers jump as well, but unlike browsers they fetch no embedded files.
-    """
-    browsers = lines.where(is_embedded(F.col("path"))).groupBy("host").count()
+def _browsers(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The hosts that fetch embedded files, unlike crawlers, with their steps and section jumps."""
+    embedded = lines.where(is_embedded(F.col("path"))).groupBy("host").count()
     return (
-        browsing.withColumn("usual", F.col("steps") * overall(browsing, "avg(try_divide(jumps, steps))"))
-        .where("jumps >= 2 * usual AND jumps >= usual + 4 * sqrt(usual + 4)")
-        .join(browsers, "host")
+        arrivals.groupBy("host")
+        .agg(
+            F.sum("views").alias("views"),
+            F.expr("sum(views - entry) AS steps"),
+            F.expr(f"sum(IF(section = '{ROOT}', 0, elsewhere)) AS jumps"),
+        )
+        .join(embedded, "host")
         .where("10 * count >= views")
-        .select("host")
     )
 
 
-def _learn_habits(lines: DataFrame, browsing: DataFrame) -> Habits:
-    """Each host has one vote on the kinds of step. Chance follows from the pages' popularity."""
-    topics = lines.where("page IS NOT NULL").groupBy(*_places("page")).count()
-    sections = topics.groupBy("section").agg(
-        F.expr("DOUBLE(sum(count)) AS views"), F.expr("sum(pow(count, 2)) AS topic_pairs")
+def _shared_hosts(browsers: DataFrame) -> DataFrame:
+    """The browsers with twice the usual number of jumps, and too many for chance."""
+    usual = F.col("steps") * overall(browsers, "avg(try_divide(jumps, steps))")
+    return browsers.withColumn("usual", usual).where(
+        "jumps >= 2 * usual AND jumps >= usual + 4 * sqrt(usual + 4)"
     )
-    inner = f"FILTER (WHERE section != '{ROOT}')"
-    by_chance = sections.selectExpr(
-        f"sum(topic_pairs) {inner} / pow(sum(views), 2) AS same_topic",
-        f"sum(views * views - topic_pairs) {inner} / pow(sum(views), 2) AS same_section",
-        f"1 - sum(views) {inner} / sum(views) AS from_root",
-    ).first()
-    chance = {kind: share or 0.0 for kind, share in by_chance.asDict().items()}
-    chance["elsewhere"] = 1 - sum(chance.values())
-    seen = browsing.selectExpr(
-        "(sum(steps) + 1) / (sum(views) + 2) AS stay",
-        "exp(avg(log_idle)) AS pause",
-        *[f"avg({kind}) AS {kind}" for kind in chance],
-    ).first()
-    lifts = {kind: ((seen[kind] or 0.0) + 1e-3) / (chance[kind] + 1e-3) for kind in chance}
-    return Habits(seen["stay"] or 0.5, seen["pause"] or float(MINUTE), **lifts)
 
 
-def _follow_visitors(block: pd.DataFrame, habits: Habits) -> pd.DataFrame:
-    """Give each line, in order, to the likeliest visitor so far or to a new one.
+def _learn(arrivals: DataFrame, readers: DataFrame) -> tuple[Habits, DataFrame]:
+    """The readers' habits, and a lift for each topic and kind of step.
 
-    The urge to click only fades, so of the visitors in one place the latest is the likeliest. Each
-    line thus looks at four of them, however many are about.
+    A lift is the chance that one particular view leads to the topic by that step, over the chance
+    that a new visitor enters there.
     """
-    block = block.sort_values("rank")
-    seconds = block["second"].to_numpy()
-    viewed = seconds[block["is_view"].to_numpy()]
-    nearby = np.searchsorted(viewed, seconds + RATE_SECONDS) - np.searchsorted(
-        viewed, seconds - RATE_SECONDS
+    taught = arrivals.join(readers, "host", "semi")
+    site = taught.selectExpr(
+        "try_divide(sum(pauses), sum(views - entry)) AS mean",
+        f"coalesce(exp(mean), {MINUTE}) AS pause",
+        "greatest(try_divide(sum(squared_pauses), sum(views - entry)) - mean * mean, 0.1) AS spread",
+        "pi() / sqrt(3 * spread) AS steadiness",
+        *[f"coalesce((sum({kind}) + 1) / (sum(views) + 5), 0.2D) AS {kind}" for kind in _ARRIVALS],
+    ).first()
+    topics = computed_once(
+        taught.drop("views")
+        .unionByName(arrivals.select("section", "topic", "views"), allowMissingColumns=True)
+        .groupBy("section", "topic")
+        .agg(
+            F.sum("views").alias("views"),
+            *[(total(kind) + PRIOR_VIEWS * site[kind]).alias(kind) for kind in _ARRIVALS],
+        )
+    )
+    sections = computed_once(topics.groupBy("section").agg(F.sum("views").alias("section_views")))
+    site_views = f"struct(sum(views) AS all, sum(IF(section = '{ROOT}', views, 0)) AS root)"
+    sources = {
+        "from_root": "site.root",
+        "same_topic": "views",
+        "same_section": "section_views - views",
+        "elsewhere": "site.all - section_views",
+    }
+    lifts = (
+        topics.join(sections, "section")
+        .withColumn("site", overall(topics, site_views))
+        .selectExpr(
+            "topic",
+            *[
+                f"{kind} / ({views} + 1) / (entry / (site.all * {site.entry}D)) AS {kind}"
+                for kind, views in sources.items()
+            ],
+        )
     )
-    arrival_rates = (1 - habits.stay) * nearby / (2 * RATE_SECONDS)
-
-    views_in = defaultdict(list)
-    last_view_of = {}
-    visitors = []
-    for line, arrival_rate in zip(block.itertuples(index=False), arrival_rates.tolist()):
-        visitor, best = line.line_id, arrival_rate if line.is_view else 0.0
-        for place, lift in (
-            (("topic", line.topic), habits.same_topic if line.section != ROOT else 0.0),
-            (line.section, habits.same_section if line.section != ROOT else 0.0),
-            (ROOT, habits.from_root if line.is_view else 0.0),
-            (ANYWHERE, habits.elsewhere),
-        ):
-            views = views_in[place]
-            while views and last_view_of[views[-1][0]] is not views[-1]:
-                views.pop()
-            if views and (idle := line.second - views[-1][1]) <= VISIT_GAP:
-                if (odds := lift * habits.urge(idle)) > best:
-                    visitor, best = views[-1][0], odds
-        visitors.append(visitor)
-        if line.is_view or visitor == line.line_id:
-            last_view_of[visitor] = view = (visitor, line.second)
-            for place in (("topic", line.topic), line.section, ANYWHERE):
-                views_in[place].append(view)
-    return block[["line_id", "host", "second", "path"]].assign(visitor_id=visitors)
+    return Habits(1 - site.entry, site.pause, site.steadiness, VISIT_GAP), lifts
