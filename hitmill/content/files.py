@@ -23,8 +23,9 @@ def with_file_version(lines: DataFrame, site_files: DataFrame) -> DataFrame:
     to broadcast, the lines are not shuffled.
     """
     history = Window.partitionBy("path").orderBy("low")
+    first_whole_second = F.expr("(unix_micros(published_at) + 999999) DIV 1000000")
     versions = (
-        site_files.groupBy("path", F.expr("(unix_micros(published_at) + 999999) DIV 1000000 AS low"))
+        site_files.groupBy("path", first_whole_second.alias("low"))
         .agg(F.expr("max(struct(published_at, size_bytes)).size_bytes AS size_bytes"))
         .withColumn("high", F.lead("low", 1, _END_OF_TIME).over(history) - 1)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.country.leaders import busiest_host
-from hitmill.country.totals import request_count, requests_per_host
+from hitmill.country.totals import request_count, requests_per_host, row_weight
 from hitmill.functions.numbers import total
 from hitmill.operators.axes import axis, pad
 from hitmill.operators.countries import Countries
@@ -53,15 +53,15 @@ def activity_axes(log: DataFrame) -> DataFrame:
 
 def activity_counts(log: DataFrame, busiest: DataFrame, countries: Countries) -> DataFrame:
     """``country, host, day, hour, requests`` of the busiest hosts, without the empty cells."""
-    lines = with_fields(busiest_host_requests(log, busiest, countries), "day", "hour")
-    return lines.where(FILLS_CELL).groupBy(*_CELL).agg(request_count(log))
+    lines = _lines_in_cells(log, busiest, countries)
+    return lines.groupBy(*_CELL).agg(F.sum("requests").alias("requests"))
 
 
 def activity_grid(log: DataFrame, busiest: DataFrame, countries: Countries) -> DataFrame:
     """The ``activity_counts`` with 0 in every other cell of the ``activity_axes``."""
     cells = busiest.select("country", "host", axis(with_fields(log, "day"), "day"))
     return (
-        pad(activity_counts(log, busiest, countries), cells.selectExpr("*", _EVERY_HOUR))
+        pad(_lines_in_cells(log, busiest, countries), cells.selectExpr("*", _EVERY_HOUR))
         .groupBy(*_CELL)
         .agg(total("requests").alias("requests"))
     )
@@ -77,3 +77,8 @@ def activity_matrix(grid: DataFrame) -> DataFrame:
         )
         .selectExpr("country", "host", "23 - hour AS row_index", "hour", "min_day", "counts")
     )
+
+
+def _lines_in_cells(log: DataFrame, busiest: DataFrame, countries: Countries) -> DataFrame:
+    lines = with_fields(busiest_host_requests(log, busiest, countries), "day", "hour")
+    return lines.where(FILLS_CELL).select(*_CELL, row_weight(log).alias("requests"))

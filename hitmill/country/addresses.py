@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from hitmill.country.totals import request_count
 from hitmill.functions.hosts import ipv4_address, is_ipv4
-from hitmill.operators.axes import pad
 from hitmill.operators.fields import with_fields
-from hitmill.operators.ranges import range_join
+from hitmill.operators.ranges import least_containing
 from hitmill.operators.reuse import computed_once
 
-LAST_ADDRESS = 2**32 - 1
+ADDRESS_BITS = 32
 
 
 def numeric_host_countries(log: DataFrame, address_blocks: DataFrame) -> DataFrame:
@@ -24,19 +23,11 @@ def with_registered_block(hosts: DataFrame, address_blocks: DataFrame) -> DataFr
 
     Ties go to the smaller ``block_id``. Both are null if no block contains the address.
     """
-    blocks = (
-        address_blocks.selectExpr(
-            "greatest(first_ip, 0) AS low",
-            f"least(last_ip, {LAST_ADDRESS}) AS high",
-            "struct(CAST(last_ip AS DECIMAL(20)) - first_ip AS width, block_id, country) AS block",
-        )
-        .groupBy("low", "high")
-        .agg(F.min("block").alias("block"))
-    )
-    addressed = computed_once(hosts.withColumn("address", ipv4_address(F.col("host"))))
-    return (
-        pad(range_join(addressed, "address", blocks), addressed)
-        .groupBy(*hosts.columns)
-        .agg(F.min("block").alias("block"))
-        .select(*hosts.columns, "block.block_id", "block.country")
+    blocks = address_blocks.selectExpr(
+        "first_ip AS low",
+        "last_ip AS high",
+        "struct(CAST(last_ip AS DECIMAL(20)) - first_ip AS width, block_id, country) AS block",
     )
+    addressed = hosts.withColumn("address", ipv4_address(F.col("host")))
+    narrowest = least_containing(addressed, "address", blocks, "block", ADDRESS_BITS)
+    return narrowest.select(*hosts.columns, "block.block_id", "block.country")

@@ -13,10 +13,14 @@ from hitmill.operators.fields import with_fields
 from hitmill.operators.reuse import computed_once
 
 
+def row_weight(log: DataFrame) -> Column:
+    """How many requests a row stands for: one, unless the log is counted already."""
+    return F.col("requests") if "requests" in log.columns else F.lit(1)
+
+
 def request_count(log: DataFrame) -> Column:
-    """The aggregate ``requests``, for a log of single lines or one that is counted already."""
-    count = F.sum("requests") if "requests" in log.columns else F.count("*")
-    return count.alias("requests")
+    """The aggregate ``requests``."""
+    return F.sum(row_weight(log)).alias("requests")
 
 
 def tag_country(log: DataFrame, countries: Countries) -> DataFrame:

@@ -13,7 +13,7 @@ from hitmill.operators.fields import timed_lines
 
 
 def approx_heavy_hosts(log: DataFrame, countries: Countries, share: float = 0.01) -> DataFrame:
-    """The hosts that make at least ``share`` of a country's requests, and none with under half that.
+    """The hosts with at least ``share`` of a country's requests, and none with under half that.
 
     A frequent-items sketch with m counters errs by less than 3/m of the total. Here that is under a
     quarter of ``share``, and the cut is at three quarters of it, so both promises are certain.
@@ -38,7 +38,7 @@ def approx_reply_size_quantiles(
     percents: tuple[int, ...] = PERCENTILES,
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Percentiles of reply size per country and week, each off by at most ``rank_error`` in rank."""
+    """Percentiles of reply size per country and week, off by at most ``rank_error`` in rank."""
     shares = [percent / 100 for percent in percents]
     return (
         timed_lines(tag_country(log, countries), "size")

@@ -27,11 +27,6 @@ def section_of(path: Column) -> Column:
     return F.regexp_extract(path, "^/([^/]*)/", 1)
 
 
-def directory_of(path: Column) -> Column:
-    """The path up to and including its last slash."""
-    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
-
-
 def depth_of(path: Column) -> Column:
     """The path's number of slashes less one: 0 for the root and the files in it."""
     return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/"))) - 1

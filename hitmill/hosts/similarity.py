@@ -16,7 +16,7 @@ HASHES_PER_BAND = 5
 def similar_hosts(
     log: DataFrame, min_pages: int = 10, min_jaccard: float = 0.7, miss_rate: float = 0.005
 ) -> DataFrame:
-    """``host_a, host_b, shared_pages, jaccard`` for hosts with ``min_pages`` distinct pages or more.
+    """``host_a, host_b, shared_pages, jaccard`` among hosts with ``min_pages`` pages or more.
 
     Hosts with equal sets of pages are always paired, and only one of them takes part in the search.
     The others are found by MinHash bands, with enough bands that a pair right at ``min_jaccard`` is

@@ -23,8 +23,8 @@ def fit_probability(examples: DataFrame, features: list[str], label: str) -> Col
     )
     if counted["positives"] in (0, counted["examples"]):
         return F.lit((counted["positives"] + 1) / (counted["examples"] + 2))
-    regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5)
+    regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
     model = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
     # Six decimals hide the order in which tasks happened to add up their gradients.
-    terms = [f"{weight:.6f}D * ({feature})" for weight, feature in zip(model.coefficients, features)]
+    terms = [f"{weight:.6f}D * ({term})" for weight, term in zip(model.coefficients, features)]
     return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hitmill.models.behaviour import TRAITS, host_behaviour
 from hitmill.operators.ranking import rank_all
-from hitmill.sources.scratch import materialize_measured
+from hitmill.operators.reuse import computed_once
+from hitmill.sources.scratch import materialize, materialize_measured
 
 LEVELS = 5
 
@@ -22,7 +23,7 @@ def unusual_hosts(log: DataFrame) -> DataFrame:
     (subspace histograms; Sathe and Aggarwal, 2016). ``score`` is the mean surprise in bits.
     ``rarest_traits`` names the grid in which it has the fewest ``peers``, itself included. Common
     kinds of robot have many peers, so a new kind ranks above them. Hosts are never compared in
-    pairs, and the table of cells has a fixed greatest size.
+    pairs: those with the same levels are scored once, and the table of cells has a fixed bound.
     """
     hosts, means = materialize_measured(
         host_behaviour(log),
@@ -30,27 +31,33 @@ def unusual_hosts(log: DataFrame) -> DataFrame:
         hosts=F.count("*"),
         **{trait: F.coalesce(F.avg(trait), F.lit(0.0)) for trait in TRAITS},
     )
-    levels = [
-        f"least(INT({LEVELS} * ({trait} * requests + {means[trait] * PRIOR_REQUESTS:.6f}D)"
-        f" / (requests + {PRIOR_REQUESTS})), {LEVELS - 1}) AS {trait}"
-        for trait in TRAITS
-    ]
-    grids = list(combinations(TRAITS, 2))
-    cells = ", ".join(f"{first} * {LEVELS} + {second}" for first, second in grids)
-    placed = hosts.selectExpr("host", "requests", *levels).selectExpr(
-        "host", "requests", f"posexplode(array({cells})) AS (grid, cell)"
+    levels = ", ".join(_level(trait, means[trait]) for trait in TRAITS)
+    levelled = hosts.selectExpr("host", "requests", f"array({levels}) AS levels")
+    scores = materialize(_score_levels(levelled, means["hosts"]), "scores")
+    ranked = rank_all(levelled.join(scores, "levels").drop("levels"), [], [F.desc("score"), "host"])
+    return ranked.select("rank", "host", "requests", "score", "rarest_traits", "peers")
+
+
+def _level(trait: str, mean: float) -> str:
+    weighted = f"{trait} * requests + {mean * PRIOR_REQUESTS:.6f}D"
+    return f"least(INT({LEVELS} * ({weighted}) / (requests + {PRIOR_REQUESTS})), {LEVELS - 1})"
+
+
+def _score_levels(levelled: DataFrame, hosts: int) -> DataFrame:
+    """``levels, score, peers, rarest_traits`` for every combination of levels that occurs."""
+    grids = list(combinations(range(len(TRAITS)), 2))
+    cells = ", ".join(f"levels[{first}] * {LEVELS} + levels[{second}]" for first, second in grids)
+    names = ", ".join(f"'{TRAITS[first]} and {TRAITS[second]}'" for first, second in grids)
+    placed = computed_once(levelled.groupBy("levels").count()).selectExpr(
+        "*", f"posexplode(array({cells})) AS (grid, cell)"
     )
-    crowds = placed.groupBy("grid", "cell").agg(F.count("*").alias("peers"))
-    grid_names = F.split(F.lit(",".join(" and ".join(grid) for grid in grids)), ",")
-    scored = (
+    crowds = placed.groupBy("grid", "cell").agg(F.sum("count").alias("peers"))
+    return (
         placed.join(F.broadcast(crowds), ["grid", "cell"])
-        .groupBy("host", "requests")
+        .groupBy("levels")
         .agg(
-            F.expr(f"bround(avg(log2({means['hosts']} / peers)), 9) AS score"),
-            F.expr(f"min(peers * {len(grids)} + grid) % {len(grids)} AS rarest_grid"),
+            F.expr(f"bround(avg(log2({hosts} / peers)), 9) AS score"),
             F.min("peers").alias("peers"),
+            F.expr(f"array({names})[min_by(grid, struct(peers, grid))] AS rarest_traits"),
         )
-        .withColumn("rarest_traits", F.get(grid_names, F.col("rarest_grid").cast("int")))
     )
-    ranked = rank_all(scored, [], [F.desc("score"), "host"])
-    return ranked.select("rank", "host", "requests", "score", "rarest_traits", "peers")

@@ -13,11 +13,14 @@ from hitmill.sources.scratch import materialize
 # How much of a host's next interest goes to the whole site, its sections and their subdirectories.
 DEPTH_WEIGHTS = (0.2, 0.6, 0.2)
 
+# The candidates of a host that has read very many pages are listed in pieces of this size.
+RANKS_PER_TASK = 10_000
+
 
 def reading_history(log: DataFrame, holdout_days: int = 14) -> DataFrame:
     """``host, page, views`` of ``.html`` pages, up to ``holdout_days`` before the log's last date.
 
-    The days after that are left for judging the recommendations.
+    The days after that are left for evaluating the recommendations.
     """
     daily = computed_once(
         timed_lines(log, "host", "page")
@@ -47,10 +50,13 @@ def page_recommendations(history: DataFrame, k: int = 5) -> DataFrame:
     charts = materialize(rank_all(readers, ["directory"], [F.desc("readers"), "page"]), "charts")
     audiences = computed_once(charts.groupBy("directory").agg(F.sum("readers").alias("audience")))
     interest = F.sum("views") * F.get(F.lit(list(DEPTH_WEIGHTS)), "depth")
+    ranks = f"sequence(start, least(start + {RANKS_PER_TASK - 1}, reach))"
     scores = (
         filed.groupBy("host", "directory", "depth")
-        .agg(interest.alias("interest"), F.count("*").alias("read"))
-        .selectExpr("*", f"explode(sequence(1L, read + {k})) AS rank")
+        .agg(interest.alias("interest"), (F.count("*") + k).alias("reach"))
+        .selectExpr("*", f"explode(sequence(1L, reach, {RANKS_PER_TASK})) AS start")
+        .repartition("host", "start")
+        .selectExpr("*", f"explode({ranks}) AS rank")
         .join(charts.join(audiences, "directory").hint("merge"), ["directory", "rank"])
         .groupBy("host", "page")
         .agg(F.expr("bround(sum(interest * readers / audience), 12) AS score"))

@@ -1,5 +1,7 @@
 """Grouping hosts by the hours in which they are active."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from hitmill.hosts.profiles import host_hour_profiles
 from hitmill.sources.scratch import materialize_measured
 
+HOSTS_PER_TASK = 100_000
+
 
 def host_rhythm_clusters(
     log: DataFrame, clusters: int = 6, min_requests: int = 20, seed: int = 0
@@ -27,7 +31,10 @@ def host_rhythm_clusters(
     if counted["hosts"]:
         points = profiles.withColumn("features", array_to_vector(F.col("shares")))
         k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster")
-        assigned = k_means.fit(points).transform(points)
+        # The seeding samples by position, so the hosts are put in an order of their own.
+        tasks = math.ceil(counted["hosts"] / HOSTS_PER_TASK)
+        arranged = points.repartition(tasks, "host").sortWithinPartitions("host")
+        assigned = k_means.fit(arranged).transform(points)
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
     mean = ", ".join(f"avg(shares[{hour}])" for hour in range(24))

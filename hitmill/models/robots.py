@@ -1,4 +1,4 @@
-"""Telling robots from people, learned from hosts that humans have judged."""
+"""Telling robots from people, learned from hosts that have been labelled by hand."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

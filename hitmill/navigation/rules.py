@@ -72,7 +72,8 @@ def page_association_rules(
 def _take_next(baskets: DataFrame, name: str) -> DataFrame:
     """One row per page of the sorted ``rest``, with the pages after it as the new ``rest``."""
     taken = baskets.selectExpr("*", f"posexplode(rest) AS (position, {name})")
-    return taken.withColumn("rest", F.expr("slice(rest, position + 2, size(rest))")).drop("position")
+    later_pages = F.expr("slice(rest, position + 2, size(rest))")
+    return taken.withColumn("rest", later_pages).drop("position")
 
 
 def _frequent_sets(sets: DataFrame, is_frequent: str, *pages: str) -> DataFrame:

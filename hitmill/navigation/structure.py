@@ -24,13 +24,13 @@ def page_importance(moves: DataFrame, damping: float = 0.85, tolerance: float =
     links = _links(moves)
     clicks = computed_once(links.groupBy("node").agg(F.sum("moves").alias("clicks")))
     edges = links.join(clicks, "node").selectExpr("node", "target", "moves / clicks AS weight")
-    ranked = graphs.page_rank(graphs.Graph(pages, edges), damping, tolerance)
+    ranked = graphs.page_rank(graphs.Graph.of(pages, edges), damping, tolerance)
     return ranked.withColumnRenamed("node", "page")
 
 
 def page_click_depth(moves: DataFrame, home: str = "/") -> DataFrame:
     """``page, depth, via``: the fewest observed clicks from ``home``, and the page before last."""
-    graph = graphs.Graph(_pages(moves), _links(moves).drop("moves"))
+    graph = graphs.Graph.of(_pages(moves), _links(moves).drop("moves"))
     return graphs.breadth_first(graph, home).withColumnRenamed("node", "page")
 
 
@@ -48,7 +48,7 @@ def goal_reach_probability(moves: DataFrame, goal: str, clicks: int = 10) -> Dat
         .join(pages, "node")
         .selectExpr("target AS node", "node AS target", "moves / departures AS weight")
     )
-    reached = graphs.hitting_probability(graphs.Graph(pages, backwards), goal, clicks)
+    reached = graphs.hitting_probability(graphs.Graph.of(pages, backwards), goal, clicks)
     return reached.withColumnRenamed("node", "page")
 
 

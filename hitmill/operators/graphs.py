@@ -4,8 +4,11 @@ State is written to shared storage every few steps. That keeps plans short, and
 costs only the steps since then.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,82 +18,95 @@ from hitmill.operators.reuse import computed_once
 from hitmill.sources.scratch import materialize, materialize_measured
 
 EDGES_PER_LANE = 200_000
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 10
+LEVELS_PER_CHECKPOINT = 5
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """One step of message passing, in SQL over the columns of a node and of its edge.
+
+    Each node that meets ``sender`` sends ``message`` along its edges. The aggregate function
+    ``merge`` turns what a node receives into ``inbox``, null if nothing. ``update`` then gives new
+    values for some of its columns.
+    """
+
+    message: str
+    merge: str
+    update: dict[str, str]
+    sender: str = "true"
 
 
+@dataclass(frozen=True)
 class Graph:
     """A directed graph along whose edges nodes send each other values.
 
-    ``nodes`` has one row per ``node``, with any attributes. ``edges`` has ``node``, ``target`` and
-    any attributes. A hub's edges are dealt into lanes, so that many tasks send its messages;
-    messages to a hub are merged in each task before the shuffle.
+    A hub's edges are dealt into lanes, so that many tasks send its messages. Messages to a hub are
+    merged in each task before the shuffle.
     """
 
-    def __init__(
-        self, nodes: DataFrame, edges: DataFrame, edges_per_lane: int = EDGES_PER_LANE
-    ) -> None:
-        lanes = edges.groupBy("node").agg(F.expr(f"INT(ceil(count(*) / {edges_per_lane})) AS lanes"))
-        lanes = computed_once(lanes)
+    nodes: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, nodes: DataFrame, edges: DataFrame, edges_per_lane: int = EDGES_PER_LANE) -> Graph:
+        """From one row per ``node``, and edges ``node, target``. Both may have further columns."""
+        needed = F.expr(f"INT(ceil(count(*) / {edges_per_lane})) AS lanes")
+        lanes = computed_once(edges.groupBy("node").agg(needed))
         dealt = edges.join(lanes, "node").withColumn("lane", F.expr("pmod(hash(target), lanes)"))
-        self.nodes = nodes.join(lanes, "node", "left").fillna(0, ["lanes"])
-        self._edges = materialize(dealt.drop("lanes"), "edges")
-
-    def step(
-        self, columns: list[str], send: str, merge: str, update: dict[str, str], sender: str = "true"
-    ) -> Callable[[DataFrame], DataFrame]:
-        """A function that advances a state table, ``nodes`` with the given columns, by one step.
-
-        All arguments are SQL. Each node that meets ``sender`` sends ``send`` along its edges. The
-        aggregate function ``merge`` turns what a node receives into ``inbox``, null if nothing.
-        ``update`` then gives new values for some columns.
-        """
+        return cls(
+            nodes.join(lanes, "node", "left").fillna(0, ["lanes"]),
+            materialize(dealt.drop("lanes"), "edges"),
+        )
+
+    def run(self, state: DataFrame, exchange: Exchange, steps: int) -> DataFrame:
+        """Advance ``state``, which is the graph's nodes with further columns, by some steps."""
+        columns = state.columns
         # Lane -1 matches no edge. It carries the node's own row, so the state is read only once.
-        lane = F.expr(f"explode(sequence(-1, IF({sender}, lanes, 0) - 1)) AS lane")
+        lane = F.expr(f"explode(sequence(-1, IF({exchange.sender}, lanes, 0) - 1)) AS lane")
         receiver = F.expr("coalesce(target, node) AS node")
         own = [F.expr(f"max(IF(lane < 0, {c}, NULL)) AS {c}") for c in columns if c != "node"]
-        inbox = F.expr(f"{merge}(IF(target IS NULL, NULL, {send})) AS inbox")
-        updated = [f"{update.get(name, name)} AS {name}" for name in columns]
-
-        def advance(state: DataFrame) -> DataFrame:
-            messages = state.select("*", lane).join(self._edges, ["node", "lane"], "left")
-            return messages.groupBy(receiver).agg(inbox, *own).selectExpr(*updated)
-
-        return advance
+        inbox = F.expr(f"{exchange.merge}(IF(target IS NULL, NULL, {exchange.message})) AS inbox")
+        updated = [F.expr(f"{exchange.update.get(name, name)} AS {name}") for name in columns]
+        for _ in range(steps):
+            messages = state.select("*", lane).join(self.edges, ["node", "lane"], "left")
+            state = messages.groupBy(receiver).agg(inbox, *own).select(*updated)
+        return state
 
 
 def page_rank(graph: Graph, damping: float, tolerance: float) -> DataFrame:
     """The nodes with ``score``, each within a relative ``tolerance`` of its limit.
 
-    A node's edge ``weight``s must sum to 1. Scores are the solution of x = 1 + damping * W'x,
-    scaled to sum to 1, which is the same as jumping anywhere from a dead end.
+    A node's edge ``weight``s must sum to 1. With A as one damped step along the edges, scores solve
+    x = 1 + Ax and are scaled to sum to 1, which is the same as jumping anywhere from a dead end.
 
-    The error is proven, not guessed. A change of r in the last step leaves at most r/(1-damping*W')
-    to come. That operator maps 1 to x, and x to at most ``depth`` times x, the mean length of the
-    walks behind a score. So changes below e * (1 + x / depth) leave a relative error below 2e, and
-    below 4e after scaling.
+    The stopping rule is a proof. A change r in the last step leaves at most r + Ar + AAr + ... to
+    come. That series turns 1 into x, and x into at most ``depth`` times x, a bound on the mean
+    length of the walks behind a score. So changes below e * (1 + x / depth) leave a relative error
+    below 2e, and below 4e after scaling.
     """
-    if not 0 < damping < 1:
-        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    state = graph.nodes.selectExpr("*", "1D AS score", "0D AS change")
+    if not 0 < damping < 1 or tolerance < 1e-10:
+        raise ValueError("damping must lie between 0 and 1, and tolerance be at least 1e-10")
     new_score = f"1 + {damping}D * coalesce(inbox, 0)"
-    update = {"score": new_score, "change": f"abs({new_score} - score)"}
-    advance = graph.step(state.columns, "score * weight", "sum", update)
-    state, measured = materialize_measured(state, "ranks", nodes=F.count("*"))
+    exchange = Exchange("score * weight", "sum", {"score": new_score, "previous": "score"})
+    state, measured = materialize_measured(
+        graph.nodes.selectExpr("*", "1D AS score", "0D AS previous"), "ranks", nodes=F.count("*")
+    )
     nodes = measured["nodes"]
     if not nodes:
-        return state.drop("lanes", "change")
+        return state.drop("lanes", "previous")
     depth = math.log(nodes, 1 / damping) + 2 + damping / (1 - damping) ** 2
     while True:
         state, measured = materialize_measured(
-            _repeat(advance, state, STEPS_PER_CHECKPOINT),
+            graph.run(state, exchange, STEPS_PER_CHECKPOINT),
             "ranks",
-            error=F.expr(f"4 * max(change / (1 + score / {depth}D))"),
+            error=F.expr(f"4 * max(abs(score - previous) / (1 + score / {depth}D))"),
             mass=F.sum("score"),
             leaving=F.expr(f"sum(score * IF(lanes > 0, 1 - {damping}D, 1))"),
         )
         if measured["error"] <= tolerance:
             scaled = state.withColumn("score", F.col("score") / measured["mass"])
-            return scaled.drop("lanes", "change")
+            return scaled.drop("lanes", "previous")
         # In the limit as much leaves the walk as enters it. Enforcing that now saves many steps.
         state = state.withColumn("score", F.col("score") * (nodes / measured["leaving"]))
 
@@ -99,6 +115,7 @@ def breadth_first(graph: Graph, source: str) -> DataFrame:
     """The nodes with ``depth``, the fewest edges from ``source``, and the smallest parent ``via``.
 
     Both are null for a node that cannot be reached. The search runs until no new node is found.
+    At each checkpoint the settled part of the graph is set aside, so a long tail is cheap.
     """
     is_source = F.col("node") == source
     state = graph.nodes.withColumns(
@@ -109,13 +126,18 @@ def breadth_first(graph: Graph, source: str) -> DataFrame:
         "via": "IF(depth IS NULL, inbox.node, via)",
         "fresh": "depth IS NULL AND inbox IS NOT NULL",
     }
-    advance = graph.step(state.columns, "struct(depth, node)", "min", update, sender="fresh")
+    exchange = Exchange("struct(depth, node)", "min", update, sender="fresh")
+    settled = []
     while True:
         state, measured = materialize_measured(
-            _repeat(advance, state, STEPS_PER_CHECKPOINT), "depths", fresh=F.count_if("fresh")
+            graph.run(state, exchange, LEVELS_PER_CHECKPOINT), "depths", fresh=F.count_if("fresh")
         )
         if not measured["fresh"]:
-            return state.drop("lanes", "fresh")
+            return reduce(DataFrame.union, settled, state).drop("lanes", "fresh")
+        settled.append(state.where("depth IS NOT NULL AND NOT fresh"))
+        state = state.where("depth IS NULL OR fresh")
+        unreached = state.where("depth IS NULL").selectExpr("node AS target")
+        graph = Graph(state, materialize(graph.edges.join(unreached, "target", "semi"), "edges"))
 
 
 def hitting_probability(reversed_graph: Graph, goal: str, moves: int) -> DataFrame:
@@ -128,36 +150,38 @@ def hitting_probability(reversed_graph: Graph, goal: str, moves: int) -> DataFra
         {"is_goal": is_goal, "probability": is_goal.cast("double")}
     )
     update = {"probability": "IF(is_goal, 1, least(coalesce(inbox, 0), 1))"}
-    advance = reversed_graph.step(
-        state.columns, "probability * weight", "sum", update, sender="probability > 0"
-    )
-    for move in range(moves):
-        if move and move % STEPS_PER_CHECKPOINT == 0:
-            state = materialize(state, "probabilities")
-        state = advance(state)
-    return state.drop("lanes", "is_goal")
+    exchange = Exchange("probability * weight", "sum", update, sender="probability > 0")
+    while moves > STEPS_PER_CHECKPOINT:
+        state = materialize(reversed_graph.run(state, exchange, STEPS_PER_CHECKPOINT), "chances")
+        moves -= STEPS_PER_CHECKPOINT
+    return reversed_graph.run(state, exchange, moves).drop("lanes", "is_goal")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of ``node, target`` edges that are given both ways.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node takes the name with
-    the least hash in its neighbourhood and the graph shrinks by a constant factor, so the number
-    of passes is logarithmic even for long chains.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node takes the name of
+    the neighbour that draws the least lot, and the graph shrinks by a constant factor, so the
+    number of passes is logarithmic even for long chains. A node draws one lot per edge, so hubs
+    take in their surroundings at once.
     """
     renamings = []
     for salt in count():
         edges, measured = materialize_measured(edges, "edges", edges=F.count("*"))
         if not measured["edges"]:
             break
-        own, other = (
-            f"struct(xxhash64({salt}, {end}) AS lot, {end} AS name)" for end in ("node", "target")
+        drawn = F.expr(f"min(xxhash64({salt}, node, target)) AS lot")
+        names = materialize(
+            edges.join(computed_once(edges.groupBy("node").agg(drawn)), "node")
+            .selectExpr("struct(lot, node AS name) AS bid", "explode(array(node, target)) AS node")
+            .groupBy("node")
+            .agg(F.expr("min(bid).name AS component")),
+            "names",
         )
-        names = edges.groupBy("node").agg(F.expr(f"least({own}, min({other})).name AS component"))
-        renamings.append(materialize(names, "names"))
+        renamings.append(names)
         edges = (
-            edges.join(renamings[-1], "node")
-            .join(renamings[-1].toDF("target", "target_component"), "target")
+            edges.join(names, "node")
+            .join(names.toDF("target", "target_component"), "target")
             .selectExpr("component AS node", "target_component AS target")
             .where("node != target")
             .distinct()
@@ -167,9 +191,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = names.join(components.toDF("component", "final"), "component", "left")
         components = components.selectExpr("node", "coalesce(final, component) AS component")
     return components
-
-
-def _repeat(advance: Callable[[DataFrame], DataFrame], state: DataFrame, steps: int) -> DataFrame:
-    for _ in range(steps):
-        state = advance(state)
-    return state

@@ -1,39 +1,70 @@
-"""Matching points to the integer ranges that contain them, as an equi-join."""
+"""Matching points to the integer ranges that contain them, as equi-joins on aligned cells.
+
+A range runs from ``low`` to ``high``, both included. A reversed range contains nothing.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.operators.axes import overall
-
 # Each grid's cells are 2^4 times as wide as those of the one below.
 _GRID_BITS = 4
 
 
-def range_join(
-    points: DataFrame, point: str, ranges: DataFrame, keys: Sequence[str] = ()
-) -> DataFrame:
-    """One row for each point and each range with the same keys and ``low <= point <= high``.
+def range_join(points: DataFrame, point: str, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each point and each range with the same keys that contains it.
 
     A range is filed in the finest grid whose cells are wider than it is, so it touches one or two
-    cells however wide it is. A point looks into one cell of each grid in use. A cell has room for
-    only a few disjoint ranges, so the work per point does not grow with their number. Reversed
-    ranges contain nothing.
+    cells however wide it is. A point looks into one cell of each grid that its key uses. A cell has
+    room for only a few disjoint ranges, so the work per point does not grow with their number.
     """
     bits = f"CAST(ceil(length(bin(high - low)) / {_GRID_BITS}) * {_GRID_BITS} AS INT) AS bits"
     graded = ranges.where("low <= high").selectExpr("*", bits)
     filed = graded.selectExpr(
         "*", "explode(sequence(shiftright(low, bits), shiftright(high, bits))) AS cell"
     )
-    if keys:
-        in_use = graded.groupBy(*keys).agg(F.collect_set("bits").alias("grids"))
-        probes = points.join(in_use, list(keys)).withColumn("bits", F.explode("grids"))
-    else:
-        probes = points.withColumn("bits", F.explode(overall(graded, "collect_set(bits)")))
+    in_use = graded.groupBy(*keys).agg(F.collect_set("bits").alias("grids"))
     return (
-        probes.selectExpr("*", f"shiftright({point}, bits) AS cell")
+        points.join(in_use, list(keys))
+        .withColumn("bits", F.explode("grids"))
+        .selectExpr("*", f"shiftright({point}, bits) AS cell")
         .join(filed, [*keys, "bits", "cell"])
         .where(f"{point} BETWEEN low AND high")
         .drop("grids", "bits", "cell", "low", "high")
     )
+
+
+def least_containing(
+    points: DataFrame, point: str, ranges: DataFrame, value: str, point_bits: int
+) -> DataFrame:
+    """To distinct points from 0 below 2^``point_bits``, add the least ``value`` of their ranges.
+
+    It is null if no range contains the point. A range is covered exactly by its first and last
+    whole cell of each power of two, and every cell keeps only its least value. So a point meets at
+    most one candidate per bit, however deeply the ranges nest.
+    """
+    levels = f"explode(sequence(0, {point_bits})) AS bits"
+    top = 2**point_bits - 1
+    cells = (
+        ranges.where(f"low <= {top} AND high >= 0")
+        .selectExpr(value, "greatest(low, 0) AS low", f"least(high, {top}) AS high", levels)
+        .withColumns(
+            {
+                "first": F.expr("shiftright(low - 1, bits) + 1"),
+                "last": F.expr("shiftright(high + 1, bits) - 1"),
+            }
+        )
+        .where("first <= last")
+        .selectExpr(value, "bits", "explode(array(first, last)) AS cell")
+        .groupBy("cell", "bits")
+        .agg(F.min(value).alias(value))
+    )
+    return (
+        points.selectExpr("*", levels)
+        .selectExpr("*", f"shiftright({point}, bits) AS cell")
+        .join(cells, ["cell", "bits"], "left")
+        .where(f"{value} IS NOT NULL OR bits = 0")
+        .groupBy(*points.columns)
+        .agg(F.min(value).alias(value))
+    )

@@ -18,7 +18,7 @@ Order = Sequence[Column | str]
 
 # Blocks go to tasks by their hash, so it takes several per task to even out the load.
 BLOCKS_PER_TASK = 8
-MAX_QUANTILE_BLOCKS = 4096
+MAX_QUANTILE_BLOCKS = 1024
 
 
 def range_blocks(rows: DataFrame, order: Order, blocks: int | None = None) -> DataFrame:

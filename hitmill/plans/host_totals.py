@@ -1,5 +1,7 @@
 """Per-host totals that are kept current as log files arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from hitmill.functions.numbers import total
 from hitmill.operators.fields import HAS_HOST, with_fields
 from hitmill.sources.scratch import materialize_measured
 from hitmill.sources.store import TableStore
+from hitmill.sources.text_logs import list_log_files, read_log
 
 HOST_TOTALS = "host_totals"
 LOADED_FILES = "loaded_files"
@@ -15,13 +18,21 @@ LOADED_FILES = "loaded_files"
 MAX_NAMED_FILES = 10_000
 
 
-def add_new_files(log: DataFrame, store: TableStore) -> int:
+def add_new_log_files(paths: str | Sequence[str], store: TableStore) -> int:
+    """``add_new_files`` for text logs. Files that were loaded before are not even opened."""
+    # Listed first, so that a file that arrives in between is left for the next run.
+    files = list_log_files(store.spark, paths)
+    return add_new_files(read_log(store.spark, paths), store, files)
+
+
+def add_new_files(log: DataFrame, store: TableStore, files: DataFrame | None = None) -> int:
     """Add the lines of every ``log_file`` not loaded before to the totals; return how many files.
 
     A file must be complete when it is first offered. The totals and the record of loaded files
-    change in one commit, so a run that stops neither loses a file nor counts it twice.
+    change in one commit, so a run that stops neither loses a file nor counts it twice. ``files``
+    lists the log's files, if there is a cheaper way to know them than to look at every line.
     """
-    offered = log.select("log_file").distinct()
+    offered = (log if files is None else files).select("log_file").distinct()
     if LOADED_FILES in store:
         offered = offered.join(store.read(LOADED_FILES), "log_file", "anti")
     new_files, counted = materialize_measured(offered, "files", files=F.count("*"))

@@ -56,8 +56,7 @@ def write_report(
         HEATMAPS: activity_matrix(activity_grid(condensed, busiest_host(counts), countries)),
     }
     with store.commit() as change:
-        for name, rows in tables.items():
-            change.replace(name, rows, file_format=file_format)
+        change.replace_all(tables, file_format)
 
 
 def report_summary(report: TableStore) -> DataFrame:

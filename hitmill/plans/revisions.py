@@ -1,4 +1,4 @@
-"""Changing some lines of a stored table that is divided by ``log_date`` and keyed by ``line_id``."""
+"""Changing some lines of a stored table, divided by ``log_date`` and keyed by ``line_id``."""
 
 from datetime import date
 

@@ -17,9 +17,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -128,6 +130,16 @@ class Change:
             rows.schema.json(), file_format, partition_by, {write: folders}
         )
 
+    def replace_all(self, tables: dict[str, DataFrame], file_format: str = "parquet") -> None:
+        """Replace several tables side by side, so that small jobs do not wait for each other."""
+
+        @inheritable_thread_target(self._store.spark)
+        def write(table: str) -> None:
+            self.replace(table, tables[table], file_format=file_format)
+
+        with ThreadPoolExecutor(len(tables)) as threads:
+            list(threads.map(write, tables))
+
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to a Parquet table, which is created if it is new."""
         earlier = self.layouts[table].writes if table in self else {}

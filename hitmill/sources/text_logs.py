@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 LINE_SCHEMA = "value STRING"
 
+_LOG_FILE = "_metadata.file_path AS log_file"
 _BYTE_ORDER_MARK = "\ufeff"
 _IDS_PER_TASK = 2**33
 
@@ -18,9 +19,14 @@ def read_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     cannot be split, so logs are best rotated into many. A filter on ``log_file`` skips the other
     files unread.
     """
-    locations = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.schema(LINE_SCHEMA).text(locations, recursiveFileLookup=True)
-    return lines.select("value", F.col("_metadata.file_path").alias("log_file"))
+    lines = spark.read.schema(LINE_SCHEMA).text(_as_list(paths), recursiveFileLookup=True)
+    return lines.selectExpr("value", _LOG_FILE)
+
+
+def list_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The ``log_file`` names that ``read_log`` would give, without reading the files."""
+    files = spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(_LOG_FILE)
 
 
 def read_numbered_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -44,3 +50,7 @@ def write_log(log: DataFrame, folder: str, compressed: bool = True) -> None:
     needs_mark = starts_file & line.startswith(_BYTE_ORDER_MARK)
     lines = log.select(F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line))
     lines.write.mode("append").text(folder, "gzip" if compressed else "none")
+
+
+def _as_list(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)

@@ -34,8 +34,12 @@ class StreamJob:
     result: Callable[[TableStore], DataFrame]
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
-    def start(self, location: str, **trigger) -> StreamingQuery:
-        """Start the job. ``trigger`` is as for Spark's ``DataStreamWriter.trigger``."""
+    def start(self, location: str, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the job. ``trigger`` is as for Spark's ``DataStreamWriter.trigger``.
+
+        ``partitions`` divides Spark's state, for good at the first start. The default is the
+        session's number of shuffle partitions.
+        """
         spark = self.updates.sparkSession
         store = TableStore(spark, location)
 
@@ -52,12 +56,15 @@ class StreamJob:
             .option("checkpointLocation", f"{store.location}/_stream")
             .foreachBatch(take_batch)
         )
-        with _defaults(spark, _STATE_DEFAULTS):
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _session_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, location: str) -> DataFrame:
+    def catch_up(self, location: str, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the ``result``."""
-        query = self.start(location, availableNow=True)
+        query = self.start(location, partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -71,13 +78,16 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the session's when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream takes a copy of the session's when it starts."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,6 +8,7 @@ from hitmill.operators.countries import Countries
 from hitmill.operators.fields import HAS_HOST, SERVER_ERROR, timed_lines
 from hitmill.operators.reuse import computed_once
 from hitmill.operators.running import max_before, sum_before
+from hitmill.operators.salting import salted_join
 from hitmill.traffic.trends import hourly_series
 
 
@@ -62,7 +63,7 @@ def error_episodes(
     # Along a run, the slot and the number of bad slots before it rise in step.
     runs = sum_before(bad, [], ["slot"], "1").selectExpr("slot", "slot - before AS run")
     return (
-        victims.join(runs, "slot")
+        salted_join(victims, runs, ["slot"], "victim")
         .groupBy("run")
         .agg(
             F.expr(f"timestamp_seconds(min(slot) * {window_seconds}) AS episode_start"),

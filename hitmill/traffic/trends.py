@@ -14,6 +14,7 @@ from hitmill.operators.countries import Countries
 from hitmill.operators.fields import timed_lines, with_fields
 from hitmill.operators.ranking import top_per_group
 from hitmill.operators.reuse import computed_once
+from hitmill.operators.salting import salted_join
 
 # 1 January 1970 was a Thursday, three days into its week.
 _EPOCH_IN_WEEK = 3 * DAY
@@ -161,7 +162,7 @@ def weekly_top_host_moves(log: DataFrame, countries: Countries, k: int = TOP_HOS
     rivals = weekly.selectExpr(
         "country", "date_add(week_start, 7) AS week_start", "host AS rival", "requests AS score"
     )
-    ahead = top.join(rivals, week).where(
+    ahead = salted_join(rivals, top, week, "rival").where(
         "previous_requests > 0 AND "
         "(score > previous_requests OR (score = previous_requests AND rival <= host))"
     )

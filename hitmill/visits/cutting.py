@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.clock import MINUTE
 from hitmill.functions.numbers import total
-from hitmill.operators.fields import HAS_HOST, page_views, timed_lines
+from hitmill.operators.fields import HAS_HOST, timed_lines
 from hitmill.operators.reuse import computed_once
 from hitmill.operators.sequences import Sequences
-from hitmill.sources.scratch import materialize_measured
+from hitmill.sources.scratch import materialize, materialize_measured
 
 VISIT_GAP = 30 * MINUTE
 VISIT = ("host", "visit_number")
@@ -103,18 +103,24 @@ def visit_pages(log: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 def view_sequences(log: DataFrame, gap: int = VISIT_GAP, only: Column | None = None) -> Sequences:
     """Each visit's page views in order: ``host, visit_number, second, line_id, page``.
 
-    ``only`` keeps some of the views. Visits are cut on all lines either way.
+    ``only`` keeps some of the views. Visits are cut on all lines either way. Raw lines are parsed
+    once, into a narrow table from which both the slots and the views are read.
     """
+    lines = visit_lines(log, "page").selectExpr(
+        "host", "second", "IF(page IS NULL, NULL, line_id) AS line_id", "page"
+    )
+    if "value" in log.columns:
+        lines = materialize(lines, "lines")
     block_lines = int(log.sparkSession.conf.get(MAX_BLOCK_LINES_SETTING, str(MAX_BLOCK_LINES)))
     is_long = F.sum("requests").over(Window.partitionBy(*VISIT)) > block_lines
     slots, measured = materialize_measured(
-        number_visits(fold_slots(visit_lines(log), gap), gap).select(
+        number_visits(fold_slots(lines, gap), gap).select(
             "slot", *VISIT, "requests", is_long.alias("is_long")
         ),
         "slots",
         long_lines=F.expr("sum(IF(is_long, requests, 0))"),
     )
-    views = page_views(log, "second").select(_slot(gap), "host", "second", "line_id", "page")
+    views = lines.where("page IS NOT NULL").select("*", _slot(gap))
     if only is not None:
         views = views.where(only)
     numbered = views.join(slots, ["slot", "host"]).drop("slot", "requests")

@@ -133,8 +133,8 @@ def _learn(arrivals: DataFrame, readers: DataFrame) -> tuple[Habits, DataFrame]:
     site = taught.selectExpr(
         "try_divide(sum(pauses), sum(views - entry)) AS mean",
         f"coalesce(exp(mean), {MINUTE}) AS pause",
-        "greatest(try_divide(sum(squared_pauses), sum(views - entry)) - mean * mean, 0.1) AS spread",
-        "pi() / sqrt(3 * spread) AS steadiness",
+        "try_divide(sum(squared_pauses), sum(views - entry)) - mean * mean AS variance",
+        "pi() / sqrt(3 * greatest(variance, 0.1)) AS steadiness",
         *[f"coalesce((sum({kind}) + 1) / (sum(views) + 5), 0.2D) AS {kind}" for kind in _ARRIVALS],
     ).first()
     topics = computed_once(

@@ -1,10 +1,9 @@
-"""The step of ``proxy_visitor_split`` that runs inside a task, on one block of one proxy's lines."""
+"""The step of ``proxy_visitor_split`` that runs inside a task, on a block of a proxy's lines."""
 
 import heapq
 import sys
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -49,8 +48,7 @@ def untangle(block: pd.DataFrame, habits: Habits) -> pd.DataFrame:
     visitors = views["line_id"].tolist()
     for view, earlier in sorted(_link_views(views, habits).items()):
         visitors[view] = visitors[earlier]
-    known = pd.DataFrame({"visitor": visitors, "second": views["second"]}, views.index, dtype="Int64")
-    known = known.reindex(block.index)
+    known = views[["second"]].assign(visitor=visitors).astype("Int64").reindex(block.index)
     assigned = known["visitor"]
     recent = 4 * habits.pause
     for place, patience in (("topic", recent), ("section", recent), ("anywhere", habits.gap)):
@@ -69,7 +67,7 @@ def _link_views(views: pd.DataFrame, habits: Habits) -> dict[int, int]:
     consider the latest view that is still free.
     """
     times = views["second"].to_numpy()
-    nearby = np.searchsorted(times, times + RATE_SECONDS) - np.searchsorted(times, times - RATE_SECONDS)
+    nearby = times.searchsorted(times + RATE_SECONDS) - times.searchsorted(times - RATE_SECONDS)
     arrival_rates = ((1 - habits.stay) * nearby / (2 * RATE_SECONDS)).tolist()
     seconds, candidates = times.tolist(), _latest_before(views)
     lifts = {kind: views[kind].tolist() for kind in candidates}

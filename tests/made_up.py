@@ -108,7 +108,7 @@ def awkward_rows(seed: int = 1) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     requests = sorted(_requests(chance), key=lambda r: r[0] + chance.choice([0] * 8 + [400, DAY]))
     files = ["a.log", "b.log.gz", "gateway.log.gz"]
-    log = [(3 * number - 9, chance.choice(files), text) for number, (_, text) in enumerate(requests)]
+    log = [(3 * n - 9, chance.choice(files), text) for n, (_, text) in enumerate(requests)]
     log.append((2**62, "junk.log", "no log line"))
 
     feed = []

@@ -49,9 +49,9 @@ def test_an_export_replaces_the_earlier_one(spark, countries, store):
     export.export_country_logs(log_of(spark, [line("old.sg"), line("old.de")]), countries, store)
     lines = [line("ü.de"), line("ü.de"), line("x.com")]
     (folder,) = export.export_country_logs(log_of(spark, lines), countries, store)
-    files = Path(folder).glob("*.gz")
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.gz"))
     assert folder.endswith("country=Germany")
-    assert b"".join(gzip.decompress(f.read_bytes()) for f in files).decode().splitlines() == lines[:2]
+    assert text.decode().splitlines() == lines[:2]
 
 
 @pytest.mark.parametrize("named_files", [host_totals.MAX_NAMED_FILES, 0])
@@ -75,6 +75,17 @@ def test_each_file_is_counted_once_across_stops(spark, tmp_path, monkeypatch, na
     ]
 
 
+def test_log_files_that_were_loaded_are_not_opened_again(store, tmp_path):
+    logs = tmp_path / "log files"
+    logs.mkdir()
+    (logs / "1.log.gz").write_bytes(gzip.compress(line("a.de").encode()))
+    assert host_totals.add_new_log_files(str(logs), store) == 1
+    (logs / "1.log.gz").write_text("damaged for the test, so that reading it would fail")
+    (logs / "2.log").write_text(line("a.de"))
+    assert host_totals.add_new_log_files(str(logs), store) == 1
+    assert store.read(host_totals.HOST_TOTALS).first()[:4] == ("a.de", 2, 200, 2)
+
+
 def test_merging_feeds_rewrites_only_the_dates_they_touch(spark, store):
     lines = [line("a.de"), line("b.de", DAY), "c.de - - [21/Fe"]
     merge.store_archive(log_of(spark, lines), store)

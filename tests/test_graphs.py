@@ -10,7 +10,7 @@ from hitmill.operators import graphs
 
 
 def graph_of(spark, nodes, edges):
-    return graphs.Graph(
+    return graphs.Graph.of(
         spark.createDataFrame([(node,) for node in nodes], "node STRING"),
         spark.createDataFrame(edges, "node STRING, target STRING, weight DOUBLE"),
         edges_per_lane=3,
@@ -68,7 +68,8 @@ def test_breadth_first_goes_as_deep_as_the_graph_and_picks_the_smallest_parent(s
     }
 
 
-def test_hitting_probability_counts_only_walks_that_are_short_enough(spark):
+def test_hitting_probability_counts_only_walks_that_are_short_enough(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "STEPS_PER_CHECKPOINT", 2)
     forwards = [("a", "b", 0.5), ("b", "a", 0.5), ("b", "goal", 0.25), ("goal", "a", 1.0)]
     graph = graph_of(spark, ["a", "b", "goal", "lost"], [(b, a, w) for a, b, w in forwards])
     found = dict(graphs.hitting_probability(graph, "goal", 3).collect())
@@ -79,7 +80,7 @@ def test_connected_components_of_long_chains(spark):
     names = [f"n{number}" for number in range(400)]
     random.Random(2).shuffle(names)
     chains = [names[:300], names[300:398], names[398:]]
-    edges = [edge for chain in chains for a, b in zip(chain, chain[1:]) for edge in ((a, b), (b, a))]
+    edges = [edge for chain in chains for edge in [*zip(chain, chain[1:]), *zip(chain[1:], chain)]]
     frame = spark.createDataFrame(edges, "node STRING, target STRING")
     component = dict(graphs.connected_components(frame).collect())
     labels = [{component[node] for node in chain} for chain in chains]

@@ -61,7 +61,7 @@ def read_plainly(text):
 
 def damaged(originals, count):
     chance = random.Random(7)
-    scraps = [*' \t"[]-+.:/?0129', " - -", " - - [", "\x00", "\x0b", "\x85", "\u2028", "ü", "٣", "𝒳"]
+    scraps = [*' \t"[]-+.:/?0129\x00\x0b\x85\u2028ü٣𝒳', " - -", " - - ["]
     for _ in range(count):
         text = chance.choice(originals)
         for _ in range(chance.choice([0, 1, 1, 2, 3])):
@@ -93,7 +93,8 @@ def test_all_fields_of_damaged_lines(spark, settings, ansi):
 
 def test_strict_parsing_of_damaged_lines(spark):
     common = f'{HOST} - pat [{STAMP}] "GET /a" 200 3000000000'
-    originals = [common, f'{common} "-" "agent/1 (x)"', 'a b c [] "" 200 -', 'a " " ["] "" 200 1 "" ""']
+    combined = f'{common} "-" "agent/1 (x)"'
+    originals = [common, combined, 'a b c [] "" 200 -', 'a " " ["] "" 200 1 "" ""']
     lines = list(damaged(originals, 30_000))
     for line_id, _, *fields in parse_extended_log(log_of(spark, lines)).collect():
         match = STRICT_LINE.fullmatch(lines[line_id])

@@ -30,8 +30,8 @@ def by(frame, key, column):
 def test_robot_scores_rank_held_out_hosts_without_seeing_their_verdicts(spark, medium_tables):
     log, labels = tables.access_log(spark, medium_tables), tables.host_labels(spark, medium_tables)
     scored = robots.robot_host_scores(log, labels)
-    judged = scored.where("held_out AND label IS NOT NULL").toPandas()
-    assert area_under_curve(judged.robot_score, judged.label) >= 0.8
+    known = scored.where("held_out AND label IS NOT NULL").toPandas()
+    assert area_under_curve(known.robot_score, known.label) >= 0.8
 
     flipped = labels.withColumn("is_robot", F.expr("is_robot != holdout"))
     rescored = by(robots.robot_host_scores(log, flipped), "host", "robot_score")
@@ -51,8 +51,8 @@ def test_a_hosts_label_is_its_latest_decided_verdict(spark, awkward_tables):
 def test_return_scores_predict_the_last_two_weeks_without_seeing_them(spark, medium_tables):
     log = timed_lines(tables.access_log(spark, medium_tables))
     scored = returns.host_return_scores(log)
-    judged = scored.toPandas()
-    assert area_under_curve(judged.return_score, judged.returned) >= 0.72
+    known = scored.toPandas()
+    assert area_under_curve(known.return_score, known.returned) >= 0.72
 
     days_left = F.datediff(F.lit(log.agg(F.max("log_date")).first()[0]), "log_date")
     rescored = returns.host_return_scores(log.where(~days_left.between(1, 13)))
@@ -128,9 +128,9 @@ def test_only_history_is_recommended_and_only_while_pages_last(spark):
 def test_country_guesses_beat_the_commonest_country(spark, large_tables):
     listed = [row.country for row in tables.countries(spark, large_tables).table.collect()]
     guesses = queries.numeric_host_country_guess(spark, large_tables).toPandas()
-    judged = guesses[guesses.registered_country.isin(listed)]
-    commonest = judged.registered_country.value_counts(normalize=True).max()
-    assert (judged.guessed_country == judged.registered_country).mean() >= commonest + 0.04
+    known = guesses[guesses.registered_country.isin(listed)]
+    commonest = known.registered_country.value_counts(normalize=True).max()
+    assert (known.guessed_country == known.registered_country).mean() >= commonest + 0.04
 
 
 @pytest.mark.parametrize(("teacher", "guess"), [("a.de", "Germany"), ("a.com", None)])

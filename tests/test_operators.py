@@ -12,10 +12,11 @@ from hitmill import Countries
 from hitmill.operators.deliveries import latest_deliveries
 from hitmill.operators.pairs import pairs_within
 from hitmill.operators.quantiles import cumulate, median, percentile
-from hitmill.operators.ranges import range_join
+from hitmill.operators.ranges import least_containing, range_join
 from hitmill.operators.ranking import rank_all, top_per_group
 from hitmill.operators.running import max_before, quantile_blocks, range_blocks
 from hitmill.operators.sequences import Sequences
+from tests.comparison import assert_same
 from tests.made_up import at, table
 
 _chance = random.Random(3)
@@ -23,6 +24,11 @@ ROWS = [
     (_chance.choice(["hot"] * 6 + ["a", "b"]), number, _chance.choice([0, 1, 1, 7, number**3]))
     for number in range(600)
 ] + [("alone", 2**62, 5)]
+RANGES = [
+    (_chance.choice(["hot", "a"]), number, low, low + _chance.choice([-1, 0, 15, 16, 255, 10**9]))
+    for number, low in enumerate(_chance.choices(range(-300, 600), k=80))
+]
+RANGE_SCHEMA = "key STRING, number INT, low BIGINT, high BIGINT"
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +86,7 @@ def test_sliding_over_blocks_equals_sliding_over_whole_groups(rows, block_rows):
 
     whole = Sequences(("key",), ("id",), rows)
     split = whole.split_where("key IN ('hot', 'alone')", 450, block_rows)
-    assert sorted(split.slide(neighbours, 2).collect()) == sorted(whole.slide(neighbours, 2).collect())
+    assert_same(split.slide(neighbours, 2), whole.slide(neighbours, 2))
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -90,23 +96,26 @@ def test_each_pair_appears_once_however_a_group_is_cut(rows, keys):
     assert sorted(found.collect()) == expected
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_range_join(spark, rows, keys):
-    chance = random.Random(5)
-    ranges = [
-        (chance.choice(["hot", "a"]), number, low, low + chance.choice([-1, 0, 15, 16, 255, 10**9]))
-        for number, low in enumerate(chance.choices(range(-300, 600), k=80))
-    ]
-    frame = spark.createDataFrame(ranges, "key STRING, number INT, low BIGINT, high BIGINT")
-    found = range_join(rows, "id", frame if keys else frame.drop("key"), keys)
+def test_range_join(spark, rows):
+    found = range_join(rows, "id", spark.createDataFrame(RANGES, RANGE_SCHEMA), ["key"])
     assert sorted(found.select("id", "number").collect()) == [
         (point, number)
         for key, point, _ in ROWS
-        for range_key, number, low, high in ranges
-        if low <= point <= high and (key == range_key or not keys)
+        for range_key, number, low, high in RANGES
+        if low <= point <= high and key == range_key
     ]
 
 
+def test_least_containing(spark):
+    ranges = [row for row in RANGES if row[3] < 1000 or row[2] > 500]
+    frame = spark.createDataFrame(ranges, RANGE_SCHEMA)
+    found = least_containing(spark.range(512), "id", frame, "number", point_bits=9)
+    assert dict(found.collect()) == {
+        point: min((n for _, n, low, high in ranges if low <= point <= high), default=None)
+        for point in range(512)
+    }
+
+
 @pytest.mark.parametrize("max_broadcast", [100, 1])
 @pytest.mark.parametrize("suffixes", [[".ca", ".on.ca", ".ca", ".рф", ".%_"], ["", "a", ".ca"], []])
 def test_a_host_is_in_every_country_whose_suffix_ends_it(spark, suffixes, max_broadcast):

@@ -119,9 +119,9 @@ def test_load_requests(spark, awkward_tables, troubled_run):
 
 
 def test_window_traffic(spark, awkward_tables, countries, troubled_run):
-    deliveries = countries.tag(timed_lines(tables.log_feed(spark, awkward_tables), "host", "second"))
+    deliveries = timed_lines(tables.log_feed(spark, awkward_tables), "host", "second")
     on_time, late = defaultdict(set), Counter()
-    for row in deliveries.toArrow().to_pylist():
+    for row in countries.tag(deliveries).toArrow().to_pylist():
         hour = row["country"], moment(row["second"] // 3600 * 3600)
         if row["received_at"] > moment(row["second"] + 600):
             late[hour] += 1
