@@ -34,3 +34,8 @@ def host_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each country's hosts come back after their first day."""
     return retention.return_time_curve(*log_and_countries(spark, data_dir))
+
+
+def return_after_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each country's hosts come back less often after meeting a server error."""
+    return retention.return_after_errors(*log_and_countries(spark, data_dir))

@@ -7,8 +7,9 @@ from hitmill.audience.presence import host_days, host_weeks
 from hitmill.functions.numbers import percent
 from hitmill.operators.axes import overall
 from hitmill.operators.countries import Countries
-from hitmill.operators.fields import HAS_HOST
+from hitmill.operators.fields import HAS_HOST, SERVER_ERROR, timed_lines
 from hitmill.operators.ranking import rank_all
+from hitmill.operators.reuse import computed_once
 
 
 def weekly_retention_cohorts(log: DataFrame, countries: Countries) -> DataFrame:
@@ -111,3 +112,25 @@ def return_time_curve(log: DataFrame, countries: Countries) -> DataFrame:
         .selectExpr("country", "wait_days", "at_risk", "returned", "hosts - returned AS censored")
         .withColumn("still_away", F.product(stays_away).over(country.orderBy("wait_days")))
     )
+
+
+def return_after_errors(log: DataFrame, countries: Countries, within_days: int = 7) -> DataFrame:
+    """Per country: how often a host is back ``within_days`` after a day with or without a failure.
+
+    A failure is a status of 500 to 599. The gap between the two rates is what server trouble may
+    be costing in audience. Days too near the log's end to be followed up are left out.
+    """
+    days = computed_once(
+        timed_lines(log, "host", "status")
+        .groupBy("host", "log_date")
+        .agg(F.expr(f"count_if({SERVER_ERROR}) > 0 AS met_failure"))
+    )
+    history = Window.partitionBy("country", "host").orderBy("log_date")
+    return (
+        countries.tag(days)
+        .withColumn("wait", F.datediff(F.lead("log_date").over(history), "log_date"))
+        .where(F.datediff(overall(days, "max(log_date)"), "log_date") >= within_days)
+        .groupBy("country", "met_failure")
+        .agg(F.count("*").alias("host_days"), F.expr(f"count_if(wait <= {within_days}) AS returns"))
+        .withColumn("return_pct", percent("returns", "host_days"))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.numbers import percent
-from hitmill.operators.fields import timed_lines, with_fields
+from hitmill.operators.fields import HAS_HOST, timed_lines, with_fields
 from hitmill.operators.ranges import range_join
 from hitmill.operators.reuse import computed_once
 
@@ -16,17 +16,18 @@ _END_OF_TIME = 2**32
 
 
 def with_file_version(lines: DataFrame, site_files: DataFrame) -> DataFrame:
-    """Add ``size_bytes`` as it stood for each line's ``path`` at its ``second``; null if removed.
+    """Add ``published_at`` and ``size_bytes`` of each line's ``path`` as of its ``second``.
 
-    Lines from before the path's first publication drop out. Of rows published at the same moment
-    the largest holds. The history becomes ranges of seconds, so while it is small enough for Spark
-    to broadcast, the lines are not shuffled.
+    The size is null if the file was removed, and lines from before its first publication drop out.
+    Of rows published at the same moment the largest holds. The history becomes ranges of seconds,
+    so while it is small enough for Spark to broadcast, the lines are not shuffled.
     """
     history = Window.partitionBy("path").orderBy("low")
     first_whole_second = F.expr("(unix_micros(published_at) + 999999) DIV 1000000")
     versions = (
         site_files.groupBy("path", first_whole_second.alias("low"))
-        .agg(F.expr("max(struct(published_at, size_bytes)).size_bytes AS size_bytes"))
+        .agg(F.expr("max(struct(published_at, size_bytes)) AS version"))
+        .select("path", "low", "version.*")
         .withColumn("high", F.lead("low", 1, _END_OF_TIME).over(history) - 1)
     )
     return range_join(lines, "second", computed_once(versions), ["path"])
@@ -34,15 +35,8 @@ def with_file_version(lines: DataFrame, site_files: DataFrame) -> DataFrame:
 
 def incomplete_downloads(log: DataFrame, site_files: DataFrame) -> DataFrame:
     """Per path: the status 200 transfers that sent less than the file's size at that moment."""
-    complete_status = with_fields(log, "status").where("status = 200")
-    transfers = (
-        timed_lines(complete_status, "method", "path", "size", "second")
-        .where("method = 'GET' AND size IS NOT NULL")
-        .select("path", "second", "size")
-    )
     return (
-        with_file_version(transfers, site_files)
-        .where("size_bytes IS NOT NULL")
+        _transfers(log, site_files)
         .groupBy("path")
         .agg(
             F.count("*").alias("transfers"),
@@ -53,6 +47,26 @@ def incomplete_downloads(log: DataFrame, site_files: DataFrame) -> DataFrame:
     )
 
 
+def repeat_downloads(log: DataFrame, site_files: DataFrame) -> DataFrame:
+    """Per path: the complete transfers of a version that the same host had fetched in full before.
+
+    ``wasted_bytes`` is what better caching could have saved.
+    """
+    return (
+        _transfers(log, site_files, "host")
+        .where(f"{HAS_HOST} AND size >= size_bytes")
+        .groupBy("path", "published_at", "size_bytes", "host")
+        .count()
+        .groupBy("path")
+        .agg(
+            F.sum("count").alias("downloads"),
+            F.expr("sum(count - 1) AS repeats"),
+            F.expr("sum((count - 1) * size_bytes) AS wasted_bytes"),
+        )
+        .withColumn("repeat_pct", percent("repeats", "downloads"))
+    )
+
+
 def missing_paths(log: DataFrame, site_files: DataFrame) -> DataFrame:
     """Per path: its 404 replies, split by whether the file was unpublished, removed or present."""
     not_found = with_fields(log, "status").where("status = 404")
@@ -106,3 +120,14 @@ def unrequested_files(log: DataFrame, site_files: DataFrame) -> DataFrame:
         .where("coalesce(fetches, 0) = 0")
         .selectExpr(*published.columns, "coalesce(requests, 0) AS other_requests")
     )
+
+
+def _transfers(log: DataFrame, site_files: DataFrame, *fields: str) -> DataFrame:
+    """The status 200 replies to a ``GET`` of a file that was there, with its version."""
+    sent = timed_lines(with_fields(log, "status").where("status = 200"), "second")
+    transfers = (
+        with_fields(sent, "method", "path", "size", *fields)
+        .where("method = 'GET' AND size IS NOT NULL")
+        .select("path", "second", "size", *fields)
+    )
+    return with_file_version(transfers, site_files).where("size_bytes IS NOT NULL")

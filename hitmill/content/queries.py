@@ -31,6 +31,11 @@ def incomplete_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.incomplete_downloads(access_log(spark, data_dir), site_files(spark, data_dir))
 
 
+def repeat_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that each file wastes on hosts that have it already."""
+    return files.repeat_downloads(access_log(spark, data_dir), site_files(spark, data_dir))
+
+
 def unrequested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published files that nobody fetched."""
     return files.unrequested_files(access_log(spark, data_dir), site_files(spark, data_dir))

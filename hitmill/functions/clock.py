@@ -16,16 +16,17 @@ DAY = 24 * HOUR
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 TIMESTAMP_LENGTH = 26
+FIRST_YEAR = 1990
 
-# The numbers in a timestamp: position, digits, least and greatest value.
+# The numbers in a timestamp: position, digits and greatest value.
 _NUMBERS = {
-    "year": (8, 4, 1990, 2099),
-    "day": (1, 2, 1, 31),
-    "hour": (13, 2, 0, 23),
-    "minute": (16, 2, 0, 59),
-    "second": (19, 2, 0, 59),
-    "offset_hours": (23, 2, 0, 14),
-    "offset_minutes": (25, 2, 0, 59),
+    "year": (8, 4, 2099),
+    "day": (1, 2, 31),
+    "hour": (13, 2, 23),
+    "minute": (16, 2, 59),
+    "second": (19, 2, 59),
+    "offset_hours": (23, 2, 14),
+    "offset_minutes": (25, 2, 59),
 }
 
 
@@ -58,10 +59,10 @@ def timestamp_digits(ts_text: Column) -> Column:
 
 def written_date(digits: Column, month: Column) -> Column:
     """The date from ``timestamp_digits`` and ``written_month``; null unless all parts are valid."""
-    in_range = month > 0
-    for name, (_, _, least, greatest) in _NUMBERS.items():
-        in_range &= _number(digits, name).between(least, greatest)
     year, day = _number(digits, "year"), _number(digits, "day")
+    in_range = (year >= FIRST_YEAR) & (month > 0) & (day > 0)
+    for name, (_, _, greatest) in _NUMBERS.items():
+        in_range &= _number(digits, name) <= greatest
     exists = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
     return F.when(in_range, F.when(exists, F.make_date(year, month, day)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hitmill.functions.numbers import lenient_int
-from hitmill.functions.text import before_last, piece
+from hitmill.functions.text import before_last, byte_slice
 
 # The delimiters of the format.
 AFTER_HOST = " - -"
@@ -41,7 +41,8 @@ def extract_request(line: Column) -> Column:
 
 def extract_status(line: Column) -> Column:
     """The line's second-last space-separated piece as an integer."""
-    return lenient_int(F.when(line.contains(" "), piece(line, " ", -2)))
+    last_two = F.substring_index(line, " ", -2)
+    return lenient_int(before_last(last_two, " "))
 
 
 def last_piece(line: Column) -> Column:
@@ -67,9 +68,11 @@ def request_method(request: Column) -> Column:
 
 def request_target(request: Column) -> Column:
     """The request's second piece; empty if it has only one."""
-    return piece(F.concat(request, F.lit(" ")), " ", 2)
+    after_method = byte_slice(request, F.octet_length(request_method(request)) + 2)
+    return F.substring_index(after_method, " ", 1)
 
 
 def target_path(target: Column) -> Column:
     """The target without its query string; null unless it starts with a slash."""
-    return F.when(target.startswith("/"), F.substring_index(target, "?", 1))
+    path = F.when(target.contains("?"), F.substring_index(target, "?", 1)).otherwise(target)
+    return F.when(target.startswith("/"), path)

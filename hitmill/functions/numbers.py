@@ -3,13 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hitmill.functions.text import byte_slice
+
 # The whole part of a decimal number that may have blanks around it.
 WHOLE_PART = r"^[ \t]*[+-]?[0-9]+(?=(?:\.[0-9]*)?[ \t]*\z)"
 
 
 def lenient_int(text: Column) -> Column:
-    """The text as a 32-bit integer with any fraction cut off; null if it is no such number."""
-    return F.regexp_substr(text, F.lit(WHOLE_PART)).try_cast("int")
+    """The text as a 32-bit integer with any fraction cut off; null if it is no such number.
+
+    A cast settles the usual case. It would also trim control characters, so it gets only texts
+    that start and end with a digit.
+    """
+    starts, ends = (byte_slice(text, place, 1).between("0", "9") for place in (1, -1))
+    plain = F.when(starts & ends, text.try_cast("int"))
+    return F.coalesce(plain, F.regexp_substr(text, F.lit(WHOLE_PART)).try_cast("int"))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def byte_slice(text: Column, position: Column | int, length: Column | int) -> Column:
+def byte_slice(text: Column, position: Column | int, length: Column | int = 2**31 - 1) -> Column:
     """``length`` bytes from the 1-based ``position`` on; empty if ``length`` is below 1."""
     return F.substring(text.cast("binary"), position, length).cast("string")
 

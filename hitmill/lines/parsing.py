@@ -65,7 +65,7 @@ def parse_extended_log(log: DataFrame) -> DataFrame:
         "agent": F.when(combined, _unless_blank(piece(tail, '"', 5))),
     }
     valid = F.col("valid")
-    log_format = F.when(~valid, "invalid").when(combined, "combined").otherwise("common")
+    log_format = F.when(valid & combined, "combined").when(valid, "common").otherwise("invalid")
     return checked.select(
         *others,
         log_format.alias("log_format"),

@@ -1,9 +1,11 @@
-"""An audit of each log file, to be read before its numbers are trusted."""
+"""Audits of the log files and of the feed, to be read before their numbers are trusted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.functions.clock import DAY
 from hitmill.operators.fields import timed_lines, with_fields
+from hitmill.operators.quantiles import cumulate, percentile
 from hitmill.operators.running import max_before, quantile_blocks
 
 LATE_SECONDS = 300
@@ -41,6 +43,35 @@ def log_quality_report(log: DataFrame, late_seconds: int = LATE_SECONDS) -> Data
     )
 
 
+def feed_quality_report(feed: DataFrame) -> DataFrame:
+    """Per UTC date of arrival: how complete, repetitive and prompt the shipper's deliveries were.
+
+    The lag is the whole seconds from a timed line's instant to its delivery, 0 if that came first.
+    Its percentiles are exact, and null on a date without timed lines.
+    """
+    deliveries = with_fields(feed, "second").selectExpr(
+        f"date_from_unix_date(INT(floor(unix_seconds(received_at) / {DAY}))) AS arrival_date",
+        "line_id",
+        "value IS NULL AS is_blank",
+        "IF(second IS NULL, NULL, greatest(unix_seconds(received_at) - second, 0)) AS lag",
+    )
+    counts = deliveries.groupBy("arrival_date").agg(
+        F.count("*").alias("deliveries"),
+        F.count_distinct("line_id").alias("lines"),
+        F.count_if("is_blank").alias("without_value"),
+    )
+    histogram = deliveries.where("lag IS NOT NULL").groupBy("arrival_date", "lag").count()
+    lags = (
+        cumulate(histogram, ["arrival_date"], "lag", "count")
+        .groupBy("arrival_date")
+        .agg(
+            *[percentile("lag", share).alias(f"p{share}_lag_seconds") for share in (50, 99)],
+            F.max("lag").alias("max_lag_seconds"),
+        )
+    )
+    return counts.join(lags, "arrival_date", "left")
+
+
 def _content(log: DataFrame) -> DataFrame:
     distinct = log.groupBy("log_file", "value").agg(F.count("*").alias("copies"))
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.lines import parsing, quality, selection
 from hitmill.operators.fields import derive_fields
-from hitmill.sources.tables import access_log
+from hitmill.sources.tables import access_log, log_feed
 
 DEFAULT_SUFFIX = ".de"
 GATEWAY_HOST = "gate1.tolvireka.example.ca"
@@ -86,6 +86,11 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.log_quality_report(access_log(spark, data_dir))
 
 
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's repeated and blank deliveries from the shipper, and how late they came."""
+    return quality.feed_quality_report(log_feed(spark, data_dir))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_log(spark, data_dir).select("line_id", "value")
 

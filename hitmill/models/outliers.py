@@ -1,7 +1,5 @@
 """Finding hosts that behave unlike all others, without labels."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,19 +43,22 @@ def _level(trait: str, mean: float) -> str:
 
 def _score_levels(levelled: DataFrame, hosts: int) -> DataFrame:
     """``levels, score, peers, rarest_traits`` for every combination of levels that occurs."""
-    grids = list(combinations(range(len(TRAITS)), 2))
-    cells = ", ".join(f"levels[{first}] * {LEVELS} + levels[{second}]" for first, second in grids)
-    names = ", ".join(f"'{TRAITS[first]} and {TRAITS[second]}'" for first, second in grids)
-    placed = computed_once(levelled.groupBy("levels").count()).selectExpr(
-        "*", f"posexplode(array({cells})) AS (grid, cell)"
+    last = len(TRAITS) - 1
+    placed = (
+        computed_once(levelled.groupBy("levels").count())
+        .selectExpr("*", f"explode(sequence(0, {last - 1})) AS x")
+        .selectExpr("*", f"explode(sequence(x + 1, {last})) AS y")
+        .selectExpr("*", f"levels[x] * {LEVELS} + levels[y] AS cell")
     )
-    crowds = placed.groupBy("grid", "cell").agg(F.sum("count").alias("peers"))
+    crowds = placed.groupBy("x", "y", "cell").agg(F.sum("count").alias("peers"))
+    names = [F.get(F.lit(TRAITS), f"rarest.{axis}") for axis in "xy"]
     return (
-        placed.join(F.broadcast(crowds), ["grid", "cell"])
+        placed.join(F.broadcast(crowds), ["x", "y", "cell"])
         .groupBy("levels")
         .agg(
             F.expr(f"bround(avg(log2({hosts} / peers)), 9) AS score"),
-            F.min("peers").alias("peers"),
-            F.expr(f"array({names})[min_by(grid, struct(peers, grid))] AS rarest_traits"),
+            F.expr("min(struct(peers, x, y)) AS rarest"),
         )
+        .withColumn("rarest_traits", F.concat_ws(" and ", *names))
+        .select("levels", "score", "rarest.peers", "rarest_traits")
     )

@@ -62,6 +62,8 @@ _RULES: dict[str, tuple[Callable[..., Column], tuple[str, ...]]] = {
     "path": (lines.target_path, ("target",)),
     "page": (_viewed_page, ("host", "log_date", "method", "status", "path")),
 }
+_NEED_DATE = {"log_date", "second", "page"}
+_FIELDS_PER_STEP = 4
 
 
 def derive_fields(log: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -78,10 +80,11 @@ def derive_fields(log: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def with_fields(log: DataFrame, *names: str) -> DataFrame:
     """Add the named fields that the log lacks, parsed once per line whatever filters follow."""
-    missing = [name for name in dict.fromkeys(names) if name not in log.columns]
-    if not missing:
-        return log
-    return computed_once(derive_fields(log, missing).select(*log.columns, *missing), *missing)
+    wanted = set(names)
+    if "page" in wanted or len(wanted) > _FIELDS_PER_STEP:
+        # The timestamp gets a step of its own. The JVM would not compile one method for everything.
+        log = _parse(log, {"log_date" if name == "page" else name for name in wanted & _NEED_DATE})
+    return _parse(log, wanted)
 
 
 def timed_lines(log: DataFrame, *names: str) -> DataFrame:
@@ -98,6 +101,13 @@ def page_views(log: DataFrame, *names: str) -> DataFrame:
     return with_fields(pages, "host", "page", *names).where("page IS NOT NULL")
 
 
+def _parse(log: DataFrame, names: set[str]) -> DataFrame:
+    missing = sorted(names.difference(log.columns))
+    if not missing:
+        return log
+    return computed_once(derive_fields(log, missing).select(*log.columns, *missing), *missing)
+
+
 @cache
 def _expression(name: str) -> Column:
     function, sources = _RULES[name]

@@ -29,10 +29,13 @@ class Sequences:
     split: DataFrame | None = None
 
     def split_where(self, is_long: str, long_rows: int, block_rows: int) -> Self:
-        """Cut the groups that meet the SQL condition, at most ``long_rows`` rows, into blocks."""
+        """Cut the groups that meet the SQL condition, at most ``long_rows`` rows, into blocks.
+
+        Blocks have about ``block_rows`` rows, or more if that still gives every task several.
+        """
         rows = materialize(self.whole, "sequences")
-        tasks = shuffle_partitions(rows.sparkSession)
-        blocks = max(math.ceil(long_rows / block_rows), BLOCKS_PER_TASK * tasks)
+        most_blocks = BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        blocks = min(math.ceil(long_rows / block_rows), most_blocks)
         split = range_blocks(rows.where(is_long), [*self.keys, *self.order], blocks)
         return replace(self, whole=rows.where(f"NOT ({is_long})"), split=split)
 

@@ -25,7 +25,8 @@ def merge_feed(feed: DataFrame, store: TableStore) -> set[date | None]:
     """Upsert each line's latest delivery in ``feed``; return the dates that were rewritten.
 
     A new ``line_id`` is added as ``inserted``. A known one keeps its file and takes the new value,
-    and an archived line is then ``updated``. A feed that brings nothing new writes nothing.
+    and an archived line is then ``updated``. A feed that brings nothing new writes nothing. Merge
+    several feeds in the order in which they arrived.
     """
     revised, dates = plan_revision(
         with_stored_line(with_fields(latest_deliveries(feed), "log_date"), store.read(LOG))

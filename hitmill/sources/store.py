@@ -72,12 +72,17 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask only while no job writes here."""
-        return [
-            f"{self.location}/{table}/{name}"
-            for table, layout in self.layouts.items()
-            for name in Folder(self.spark, f"{self.location}/{table}").names()
-            if name.startswith("write=") and name not in layout.writes
-        ]
+        unused = []
+        for table, layout in self.layouts.items():
+            base = f"{self.location}/{table}"
+            for write in _subfolders(self.spark, base, "write"):
+                if not layout.writes.get(write):
+                    unused.append(f"{base}/{write}")
+                elif layout.partition_by:
+                    parts = _subfolders(self.spark, f"{base}/{write}", layout.partition_by)
+                    folders = {f"{write}/{part}" for part in parts} - set(layout.writes[write])
+                    unused += [f"{base}/{folder}" for folder in sorted(folders)]
+        return unused
 
     @contextmanager
     def commit(self, batch: int | None = None) -> Iterator[Change]:
@@ -124,8 +129,8 @@ class Change:
         rows.write.save(location, file_format, partitionBy=partition_by, **options)
         folders = [write]
         if partition_by:
-            names = Folder(self._store.spark, location).names()
-            folders = [f"{write}/{name}" for name in names if name.startswith(f"{partition_by}=")]
+            parts = _subfolders(self._store.spark, location, partition_by)
+            folders = [f"{write}/{part}" for part in parts]
         self.layouts[table] = TableLayout(
             rows.schema.json(), file_format, partition_by, {write: folders}
         )
@@ -183,6 +188,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls)
 
 
+def _subfolders(spark: SparkSession, location: str, column: str) -> list[str]:
+    return [name for name in Folder(spark, location).names() if name.startswith(f"{column}=")]
+
+
 def _folders(store: TableStore, table: str, layout: TableLayout) -> list[str]:
     base = f"{store.location}/{table}"
     return [f"{base}/{folder}" for folders in layout.writes.values() for folder in folders]

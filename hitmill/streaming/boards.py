@@ -64,7 +64,8 @@ def top_host_board(lines: DataFrame, countries: Countries, k: int = TOP_HOSTS) -
 def busiest_host_activity(lines: DataFrame, countries: Countries) -> StreamJob:
     """Keep ``country, host, day, hour, requests`` for each country's busiest host.
 
-    Every host's cells are stored, so a host that takes the lead brings its whole past along.
+    Every host's cells are stored, so a host that takes the lead brings its whole past along. Only
+    then are they read.
     """
     host, cell = ["country", "host"], list(HOST_CELLS.keys)
     updates = (
@@ -76,9 +77,17 @@ def busiest_host_activity(lines: DataFrame, countries: Countries) -> StreamJob:
     def apply(counts: DataFrame, change: Change) -> None:
         totals = counts.where("is_total").select(*host, "requests")
         leaders = busiest_host(_latest_counts(with_stored(totals, change, BUSIEST_HOSTS)))
+        earlier = change.read(BUSIEST_HOSTS) if BUSIEST_HOSTS in change else None
         change.replace(BUSIEST_HOSTS, leaders)
-        HOST_CELLS.add(change, counts.where(FILLS_CELL).drop("is_total"))
-        cells = change.read(HOST_CELLS.name).join(change.read(BUSIEST_HOSTS), host, "semi")
+        leaders = change.read(BUSIEST_HOSTS)
+
+        changed = counts.where(FILLS_CELL).drop("is_total")
+        HOST_CELLS.add(change, changed)
+        if earlier is None or leaders.join(earlier, host, "anti").isEmpty():
+            known = with_stored(changed, change, BUSIEST_ACTIVITY)
+        else:
+            known = change.read(HOST_CELLS.name)
+        cells = known.join(countries.lookup(leaders), host, "semi")
         change.replace(BUSIEST_ACTIVITY, HOST_CELLS.current(cells))
 
     return StreamJob(updates, apply, lambda store: store.read(BUSIEST_ACTIVITY))

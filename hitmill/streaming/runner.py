@@ -44,6 +44,8 @@ class StreamJob:
         store = TableStore(spark, location)
 
         def take_batch(batch: DataFrame, batch_id: int) -> None:
+            if batch_id < (store.last_batch or 0):
+                raise RuntimeError(f"The stream's checkpoint is behind the tables in {location}")
             # A batch that is replayed after a stop is computed again, because Spark's own state
             # must catch up. The store has its effects already.
             with temporary_table(self.condense(batch), spark) as rows:

@@ -18,9 +18,9 @@ from hitmill.sources.scratch import materialize, materialize_measured
 VISIT_GAP = 30 * MINUTE
 VISIT = ("host", "visit_number")
 
-# Visits with more lines than this are spread over several tasks.
-MAX_BLOCK_LINES_SETTING = "spark.hitmill.visits.maxBlockLines"
-MAX_BLOCK_LINES = 1_000_000
+# Visits with more lines than this are spread over several tasks, in blocks of a quarter of that.
+LONG_VISIT_SETTING = "spark.hitmill.longVisitLines"
+LONG_VISIT_LINES = 250_000
 
 
 def visit_lines(log: DataFrame, *fields: str) -> DataFrame:
@@ -111,8 +111,8 @@ def view_sequences(log: DataFrame, gap: int = VISIT_GAP, only: Column | None = N
     )
     if "value" in log.columns:
         lines = materialize(lines, "lines")
-    block_lines = int(log.sparkSession.conf.get(MAX_BLOCK_LINES_SETTING, str(MAX_BLOCK_LINES)))
-    is_long = F.sum("requests").over(Window.partitionBy(*VISIT)) > block_lines
+    limit = int(log.sparkSession.conf.get(LONG_VISIT_SETTING, str(LONG_VISIT_LINES)))
+    is_long = F.sum("requests").over(Window.partitionBy(*VISIT)) > limit
     slots, measured = materialize_measured(
         number_visits(fold_slots(lines, gap), gap).select(
             "slot", *VISIT, "requests", is_long.alias("is_long")
@@ -126,7 +126,7 @@ def view_sequences(log: DataFrame, gap: int = VISIT_GAP, only: Column | None = N
     numbered = views.join(slots, ["slot", "host"]).drop("slot", "requests")
     sequences = Sequences(VISIT, ("second", "line_id"), numbered)
     if measured["long_lines"]:
-        return sequences.split_where("is_long", measured["long_lines"], block_lines)
+        return sequences.split_where("is_long", measured["long_lines"], max(limit // 4, 1))
     return sequences
 
 

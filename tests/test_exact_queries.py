@@ -6,7 +6,7 @@ import pytest
 
 from hitmill.catalogue import named_queries
 from hitmill.statements import statement
-from hitmill.visits.cutting import MAX_BLOCK_LINES_SETTING
+from hitmill.visits.cutting import LONG_VISIT_SETTING
 from tests.comparison import assert_same, run_sql
 
 QUERIES = named_queries()
@@ -67,9 +67,9 @@ def test_on_the_sample_tables(spark, small_tables, name):
 @pytest.mark.parametrize(
     "name", ["page_engagement", "page_funnel", "page_transitions", "top_page_trails"]
 )
-@pytest.mark.parametrize("block_lines", [12, 55])
+@pytest.mark.parametrize("long_lines", [12, 55])
 def test_cutting_long_visits_into_blocks_changes_nothing(
-    spark, awkward_tables, settings, name, block_lines
+    spark, awkward_tables, settings, name, long_lines
 ):
-    settings(MAX_BLOCK_LINES_SETTING, block_lines)
+    settings(LONG_VISIT_SETTING, long_lines)
     check(spark, name, awkward_tables)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from hitmill import with_fields
 from hitmill.catalogue import named_queries
+from hitmill.sources.tables import access_log
 
 QUERIES = named_queries()
 
@@ -64,6 +66,19 @@ def test_the_log_is_scanned_once_and_joined_by_hash(executed_plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "fields",
+    [
+        "host ts_text request status bytes size day hour log_date second method path page",
+        "second status bytes day",
+    ],
+)
+def test_the_parser_stays_small_enough_for_the_jvm_to_compile(spark, small_tables, capsys, fields):
+    with_fields(access_log(spark, small_tables), *fields.split()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_top_hosts_are_cut_before_the_shuffle(executed_plan):
     assert re.search(r"WindowGroupLimit .* 9, Partial", executed_plan("host_share_breakdown"))
 

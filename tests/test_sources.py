@@ -4,11 +4,12 @@ import gzip
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from hitmill import TableStore, read_log
-from hitmill.sources.scratch import CHECKPOINT_SETTING, materialize, temporary_table
+from hitmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_table
 from hitmill.sources.text_logs import read_numbered_log, write_log
 from tests.made_up import log_of
 
@@ -64,11 +65,11 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     with store.commit() as change:
         change.replace("a", spark.createDataFrame([(day, 1) for day in days], schema), "day")
-    untouched = store.folders("a")[0]
+    untouched, *replaced = store.folders("a")
     with store.commit() as change:
         change.replace_partitions("a", spark.createDataFrame([(days[1], 2)], schema), days[1:])
     assert sorted(store.read("a").collect()) == [(days[0], 1), (days[1], 2)]
-    assert untouched in store.folders("a")
+    assert untouched in store.folders("a") and store.unused_folders() == replaced
 
 
 def test_superseded_writes_are_listed_and_not_deleted(spark, tmp_path):
@@ -90,3 +91,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark, settings, tmp_path):
         file = Path(table.inputFiles()[0].removeprefix("file://"))
         assert file.exists() and tmp_path in file.parents
     assert not file.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = master
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "a")
