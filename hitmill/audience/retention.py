@@ -117,20 +117,23 @@ def return_time_curve(log: DataFrame, countries: Countries) -> DataFrame:
 def return_after_errors(log: DataFrame, countries: Countries, within_days: int = 7) -> DataFrame:
     """Per country: how often a host is back ``within_days`` after a day with or without a failure.
 
-    A failure is a status of 500 to 599. The gap between the two rates is what server trouble may
-    be costing in audience. Days too near the log's end to be followed up are left out.
+    A failure is a status of 500 to 599. Busy hosts both meet more failures and return more often,
+    so days are compared within bands from 1, 4, 16 and 64 requests up (``min_requests``). Days too
+    near the log's end to be followed up are left out.
     """
+    band = "CASE WHEN n >= 64 THEN 64 WHEN n >= 16 THEN 16 WHEN n >= 4 THEN 4 ELSE 1 END"
     days = computed_once(
         timed_lines(log, "host", "status")
         .groupBy("host", "log_date")
-        .agg(F.expr(f"count_if({SERVER_ERROR}) > 0 AS met_failure"))
+        .agg(F.count("*").alias("n"), F.expr(f"count_if({SERVER_ERROR}) > 0 AS met_failure"))
+        .withColumn("min_requests", F.expr(band))
     )
     history = Window.partitionBy("country", "host").orderBy("log_date")
     return (
         countries.tag(days)
         .withColumn("wait", F.datediff(F.lead("log_date").over(history), "log_date"))
         .where(F.datediff(overall(days, "max(log_date)"), "log_date") >= within_days)
-        .groupBy("country", "met_failure")
+        .groupBy("country", "min_requests", "met_failure")
         .agg(F.count("*").alias("host_days"), F.expr(f"count_if(wait <= {within_days}) AS returns"))
         .withColumn("return_pct", percent("returns", "host_days"))
     )

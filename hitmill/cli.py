@@ -11,20 +11,26 @@ from hitmill.country.leaders import TOP_HOSTS
 from hitmill.operators.countries import COUNTRIES_SCHEMA, Countries, default_countries
 from hitmill.plans import report
 from hitmill.sources.tables import ACCESS_LOG_SCHEMA, LOG_FEED_SCHEMA, table_path
-from hitmill.sources.text_logs import read_numbered_log
+from hitmill.sources.text_logs import LINE_SCHEMA, read_numbered_log
 from hitmill.streaming import alerts, boards, feed, visits
 from hitmill.streaming.inbox import read_inbox
 
-# Each streaming job, and the schema of its inbox when that holds Parquet files.
 STREAMS = {
-    "country_totals": (boards.country_totals, ACCESS_LOG_SCHEMA),
-    "top_hosts": (boards.top_host_board, ACCESS_LOG_SCHEMA),
-    "busiest_host_activity": (boards.busiest_host_activity, ACCESS_LOG_SCHEMA),
-    "visits": (visits.live_visits, ACCESS_LOG_SCHEMA),
-    "rate_alerts": (alerts.rate_alerts, ACCESS_LOG_SCHEMA),
-    "error_retries": (alerts.error_retries, ACCESS_LOG_SCHEMA),
-    "load_requests": (feed.load_requests, LOG_FEED_SCHEMA),
-    "window_traffic": (feed.window_traffic, LOG_FEED_SCHEMA),
+    "country_totals": boards.country_totals,
+    "top_hosts": boards.top_host_board,
+    "busiest_host_activity": boards.busiest_host_activity,
+    "visits": visits.live_visits,
+    "rate_alerts": alerts.rate_alerts,
+    "error_retries": alerts.error_retries,
+    "load_requests": feed.load_requests,
+    "window_traffic": feed.window_traffic,
+}
+
+# The streams that need more than the lines themselves, and so cannot read text logs.
+STREAM_SCHEMAS = {
+    "error_retries": ACCESS_LOG_SCHEMA,
+    "load_requests": LOG_FEED_SCHEMA,
+    "window_traffic": LOG_FEED_SCHEMA,
 }
 
 
@@ -82,7 +88,7 @@ def _report(options: argparse.Namespace) -> None:
         spark, options.logs, countries, options.out, options.k, options.format
     )
     report.report_summary(written).orderBy("requests", ascending=False).show(truncate=False)
-    for table in written.layouts:
+    for table in sorted(written.layouts):
         print(table, *written.folders(table))
 
 
@@ -106,12 +112,11 @@ def _query(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Bring a streaming job's tables up to date with an inbox."""
+    build, schema = STREAMS[options.name], STREAM_SCHEMAS.get(options.name, LINE_SCHEMA)
+    if options.format == "text" and schema != LINE_SCHEMA:
+        raise SystemExit(f"{options.name} needs --format parquet, with the columns {schema}")
     spark = _session()
-    build, schema = STREAMS[options.name]
-    if options.format == "text":
-        inputs = [read_inbox(spark, options.inbox)]
-    else:
-        inputs = [read_inbox(spark, options.inbox, schema, options.format)]
+    inputs = [read_inbox(spark, options.inbox, schema, options.format)]
     if "countries" in inspect.signature(build).parameters:
         inputs.append(_countries(spark, options.countries))
     if options.every:

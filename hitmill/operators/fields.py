@@ -62,8 +62,6 @@ _RULES: dict[str, tuple[Callable[..., Column], tuple[str, ...]]] = {
     "path": (lines.target_path, ("target",)),
     "page": (_viewed_page, ("host", "log_date", "method", "status", "path")),
 }
-_NEED_DATE = {"log_date", "second", "page"}
-_FIELDS_PER_STEP = 4
 
 
 def derive_fields(log: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -80,11 +78,9 @@ def derive_fields(log: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def with_fields(log: DataFrame, *names: str) -> DataFrame:
     """Add the named fields that the log lacks, parsed once per line whatever filters follow."""
-    wanted = set(names)
-    if "page" in wanted or len(wanted) > _FIELDS_PER_STEP:
-        # The timestamp gets a step of its own. The JVM would not compile one method for everything.
-        log = _parse(log, {"log_date" if name == "page" else name for name in wanted & _NEED_DATE})
-    return _parse(log, wanted)
+    # The timestamp gets a step of its own: the JVM would not compile one method for everything.
+    timestamp = {"log_date" if name == "page" else name for name in names} & {"log_date", "second"}
+    return _parse(_parse(log, timestamp), set(names))
 
 
 def timed_lines(log: DataFrame, *names: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as lines arrive.
 
-No line is ever too late, so there are no watermarks. The tables do not depend on the order of
-arrival, on where batches are cut, or on restarts.
+By default no line is ever too late. The tables do not depend on the order of arrival, on where
+batches are cut, or on restarts.
 """

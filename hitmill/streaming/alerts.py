@@ -19,30 +19,46 @@ OUTCOMES = GrowingTable("failure_outcomes", ("line_id",), ("promptness",))
 SUCCESSES = GrowingTable("successes")
 
 
-def rate_alerts(lines: DataFrame, min_requests: int = 50, window_minutes: int = 5) -> StreamJob:
+def rate_alerts(
+    lines: DataFrame,
+    min_requests: int = 50,
+    window_minutes: int = 5,
+    max_late_minutes: int | None = None,
+) -> StreamJob:
     """Keep ``host, window_start, requests`` for hosts that reach ``min_requests`` in a window.
 
     Windows start every minute. An alert appears with the batch that takes it over the limit, and
     its count keeps growing with later lines. Spark's state store holds the counts of several
-    neighbouring windows in one row, which makes for a fraction of the rows that one each would.
+    neighbouring windows in one row. With ``max_late_minutes`` it forgets older windows, and lines
+    that come later than that may be ignored.
     """
-    minutes = visit_lines(lines).selectExpr("host", f"second DIV {MINUTE} AS minute")
     first_window = f"minute - {window_minutes - 1}"
     rows = f"sequence(({first_window}) DIV {WINDOWS_PER_ROW}, minute DIV {WINDOWS_PER_ROW})"
+    placed = (
+        visit_lines(lines)
+        .selectExpr("host", f"second DIV {MINUTE} AS minute")
+        .selectExpr("*", f"explode({rows}) AS row")
+        .selectExpr(
+            "host",
+            f"timestamp_seconds(row * {WINDOWS_PER_ROW * MINUTE}) AS row_start",
+            f"minute - row * {WINDOWS_PER_ROW} AS offset",
+        )
+    )
+    if max_late_minutes is not None:
+        delay = max_late_minutes + WINDOWS_PER_ROW + window_minutes
+        placed = placed.withWatermark("row_start", f"{delay} minutes")
     counts = ", ".join(
         f"count_if(offset >= {start} AND offset < {start + window_minutes})"
         for start in range(WINDOWS_PER_ROW)
     )
     updates = (
-        minutes.selectExpr("*", f"explode({rows}) AS row")
-        .selectExpr("*", f"minute - row * {WINDOWS_PER_ROW} AS offset")
-        .groupBy("host", "row")
+        placed.groupBy("host", "row_start")
         .agg(F.expr(f"array({counts}) AS counts"))
         .selectExpr("*", "posexplode(counts) AS (start, requests)")
         .where(f"requests >= {min_requests}")
         .selectExpr(
             "host",
-            f"timestamp_seconds((row * {WINDOWS_PER_ROW} + start) * {MINUTE}) AS window_start",
+            f"timestamp_seconds(unix_seconds(row_start) + start * {MINUTE}) AS window_start",
             "requests",
         )
     )

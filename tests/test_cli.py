@@ -35,6 +35,11 @@ def test_stream_of_text_logs(logs, tmp_path, capsys):
     assert "a.de" in capsys.readouterr().out
 
 
+def test_a_stream_that_needs_line_ids_refuses_text_logs(logs, tmp_path):
+    with pytest.raises(SystemExit, match="needs --format parquet"):
+        main(["stream", "error_retries", "--inbox", logs, "--out", str(tmp_path / "out")])
+
+
 def test_list(capsys):
     main(["list"])
     assert "requests_per_country" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Every query whose result is exact equals the SQL statement that defines it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,46 +23,51 @@ INEXACT = {
 EXACT = [name for name in QUERIES if name not in INEXACT]
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    expected = run_sql(statement(inspect.getmodule(query), name), data_dir)
-    assert_same(query(spark, data_dir), expected)
-    spark.catalog.clearCache()
-    return expected
+def expected(name, data_dir):
+    return run_sql(statement(inspect.getmodule(QUERIES[name]), name), data_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert check(spark, name, awkward_tables).num_rows > 0
+@pytest.fixture(scope="module")
+def result(spark):
+    """A function that gives a query's result on some tables to a test with a ``name`` parameter.
+
+    Small queries mostly wait for their planning, so the first call starts that test's other
+    selected cases as well, a few at a time.
+    """
+    started = {}
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    def fetch(request, data_dir):
+        cases = [item for item in request.session.items if item.function is request.function]
+        for case in cases:
+            if case not in started:
+                started[case] = threads.submit(run, case.callspec.params["name"], data_dir)
+        return started[request.node].result()
+
+    threads = ThreadPoolExecutor(4)
+    yield fetch
+    threads.shutdown(cancel_futures=True)
+    spark.catalog.clearCache()
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_an_empty_log(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_on_awkward_tables(request, result, awkward_tables, name):
+    found = result(request, awkward_tables)
+    assert_same(found, expected(name, awkward_tables))
+    assert found.num_rows > 0
 
 
-@pytest.mark.parametrize("name", sorted(INEXACT))
-def test_inexact_queries_find_nothing_in_an_empty_log(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_an_empty_log(request, result, empty_tables, name):
+    found = result(request, empty_tables)
+    assert_same(found, expected(name, empty_tables) if name in EXACT else found.slice(0, 0))
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "parse_log",
-        "requests_per_country",
-        "country_host_ranking",
-        "host_share_breakdown",
-        "busiest_host_heatmap",
-        "numeric_host_countries",
-        "incomplete_downloads",
-        "page_association_rules",
-        "page_click_depth",
-        "page_groups",
-    ],
-)
-def test_on_the_sample_tables(spark, small_tables, name):
-    check(spark, name, small_tables)
+@pytest.mark.parametrize("name", EXACT)
+def test_on_the_sample_tables(request, result, small_tables, name):
+    assert_same(result(request, small_tables), expected(name, small_tables))
 
 
 @pytest.mark.parametrize(
@@ -72,4 +78,4 @@ def test_cutting_long_visits_into_blocks_changes_nothing(
     spark, awkward_tables, settings, name, long_lines
 ):
     settings(LONG_VISIT_SETTING, long_lines)
-    check(spark, name, awkward_tables)
+    assert_same(QUERIES[name](spark, awkward_tables), expected(name, awkward_tables))

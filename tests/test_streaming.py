@@ -147,6 +147,20 @@ def test_a_late_line_joins_two_visits_and_an_idle_batch_changes_nothing(spark, t
     assert deliver("3.log", "no log line") == joined
 
 
+def test_alerts_can_forget_old_windows(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name, *lines):
+        (inbox / name).write_text("\n".join(lines))
+        job = alerts.rate_alerts(read_inbox(spark, str(inbox)), 1, 1, max_late_minutes=60)
+        return {row.host for row in job.catch_up(str(tmp_path / "out"), partitions=2).collect()}
+
+    deliver("1.log", line("now", 0))
+    assert deliver("2.log", line("late", -3600), line("too late", -9000)) == {"now", "late"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_an_empty_inbox_gives_empty_tables(spark, countries, tmp_path):
     lines = read_inbox(spark, str(tmp_path), tables.ACCESS_LOG_SCHEMA, "parquet")
     totals = boards.country_totals(lines, countries).catch_up(str(tmp_path / "_totals"))
