@@ -37,30 +37,53 @@ def page_recommendations(history: DataFrame, k: int = 5) -> DataFrame:
     """``host, rank, page, score``: for each host, ``k`` pages that others read and it has not.
 
     The model is a mixture over the directory tree. A host returns to a directory as often as it
-    has read there, and picks a page in it as all hosts do. A host that has read n pages of a
-    directory finds its best ``k`` new ones among that directory's top n + ``k``, so candidates
-    grow with the history, not with hosts times pages.
+    has read there, and picks a page in it as all hosts do. So a page's score is its number of
+    readers times the host's affinity to its directory. A host that has read n pages of a directory
+    finds its best ``k`` new ones among that directory's top n + ``k``. The result is thus the exact
+    top ``k``, from candidates that grow with the history and not with hosts times pages.
     """
     history = materialize(history, "history")
-    depths = F.sequence(F.lit(0), F.least(depth_of(F.col("page")), F.lit(len(DEPTH_WEIGHTS) - 1)))
-    filed = history.withColumn("depth", F.explode(depths)).withColumn(
-        "directory", ancestor_at(F.col("page"), F.col("depth"))
-    )
+    filed = _under_directories(history, "page")
     readers = filed.groupBy("directory", "page").agg(F.count("*").alias("readers"))
     charts = materialize(rank_all(readers, ["directory"], [F.desc("readers"), "page"]), "charts")
-    audiences = computed_once(charts.groupBy("directory").agg(F.sum("readers").alias("audience")))
-    interest = F.sum("views") * F.get(F.lit(list(DEPTH_WEIGHTS)), "depth")
-    ranks = f"sequence(start, least(start + {RANKS_PER_TASK - 1}, reach))"
+    ranks = f"sequence(start, least(start + {RANKS_PER_TASK - 1}, pages + {k}))"
     scores = (
-        filed.groupBy("host", "directory", "depth")
-        .agg(interest.alias("interest"), (F.count("*") + k).alias("reach"))
-        .selectExpr("*", f"explode(sequence(1L, reach, {RANKS_PER_TASK})) AS start")
-        .repartition("host", "start")
+        _affinities(filed, charts)
+        .selectExpr("*", f"explode(sequence(1L, pages + {k}, {RANKS_PER_TASK})) AS start")
+        .repartition("host", "directory", "start")
         .selectExpr("*", f"explode({ranks}) AS rank")
-        .join(charts.join(audiences, "directory").hint("merge"), ["directory", "rank"])
+        .join(charts.hint("merge"), ["directory", "rank"])
         .groupBy("host", "page")
-        .agg(F.expr("bround(sum(interest * readers / audience), 12) AS score"))
+        .agg(F.expr("max(affinity * readers) AS score"))
         .join(history, ["host", "page"], "anti")
     )
     best = top_per_group(scores, ["host"], [F.desc("score"), "page"], k)
     return best.select("host", "rank", "page", "score")
+
+
+def _under_directories(rows: DataFrame, path: str) -> DataFrame:
+    """One row per row and ``directory`` that holds its path, down to the model's last ``depth``."""
+    deepest = F.least(depth_of(F.col(path)), F.lit(len(DEPTH_WEIGHTS) - 1))
+    layered = rows.withColumn("depth", F.explode(F.sequence(F.lit(0), deepest)))
+    return layered.withColumn("directory", ancestor_at(F.col(path), F.col("depth")))
+
+
+def _affinities(filed: DataFrame, charts: DataFrame) -> DataFrame:
+    """``host, directory, pages, affinity``, the pull of that directory and of all above it.
+
+    Pulls are decimals, whose sums do not depend on the order of rows. Equal scores stay equal.
+    """
+    audiences = computed_once(charts.groupBy("directory").agg(F.sum("readers").alias("audience")))
+    pull = F.get(F.lit(list(DEPTH_WEIGHTS)), "depth") * F.expr("views / audience")
+    pulls = computed_once(
+        filed.groupBy("host", "directory", "depth")
+        .agg(F.sum("views").alias("views"), F.count("*").alias("pages"))
+        .join(audiences, "directory")
+        .select("host", "directory", "pages", pull.cast("decimal(30, 15)").alias("pull"))
+    )
+    return (
+        _under_directories(pulls.selectExpr("host", "directory AS own", "pages"), "own")
+        .join(pulls.drop("pages"), ["host", "directory"])
+        .groupBy("host", F.col("own").alias("directory"), "pages")
+        .agg(F.sum("pull").cast("double").alias("affinity"))
+    )

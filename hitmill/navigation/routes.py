@@ -14,8 +14,7 @@ def page_arrivals(log: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 
     ``previous_page`` and ``earlier_page`` are null where the visit had not begun yet.
     """
-    without_reloads = view_sequences(log, gap).per_block(_drop_reloads)
-    arrivals = without_reloads.slide(_look_back, reach=2)
+    arrivals = view_sequences(log, gap).slide(_look_back, reach=2, thin=_drop_reloads)
     return arrivals.select(*VISIT, "earlier_page", "previous_page", "page")
 
 
@@ -55,6 +54,5 @@ def _drop_reloads(views: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _look_back(views: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Reloads are dropped once more, for those that straddle the border of two blocks."""
     arrivals = _drop_reloads(views, in_order)
     return arrivals.withColumn("earlier_page", F.lag("previous_page").over(in_order))

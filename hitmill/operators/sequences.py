@@ -46,11 +46,12 @@ class Sequences:
             return replace(self, whole=whole)
         return replace(self, whole=whole, split=step(self.split, self._window("block")))
 
-    def slide(self, step: Step, reach: int) -> DataFrame:
+    def slide(self, step: Step, reach: int, thin: Step | None = None) -> DataFrame:
         """Apply a ``step`` that looks at most ``reach`` rows back and ahead, as if to whole groups.
 
         Rows well inside a block are settled there. Those near its ends are settled in a second
-        pass, in which only the few end rows of all of a group's blocks meet.
+        pass, in which only the few end rows of all of a group's blocks meet. If ``step`` drops
+        rows, ``thin`` must drop them too, so that the ends are counted in rows that stay.
         """
         whole = step(self.whole, self._window())
         if self.split is None:
@@ -62,7 +63,8 @@ class Sequences:
             return before.over(block).isNull() | after.over(block).isNull()
 
         shuffled = shuffled_once(self.split, *self.keys, "block")
-        marked = shuffled.withColumns({"at_end": near_end(reach), "context": near_end(2 * reach)})
+        kept = thin(shuffled, block) if thin else shuffled
+        marked = kept.withColumns({"at_end": near_end(reach), "context": near_end(2 * reach)})
         inner = step(marked, block).where("NOT at_end")
         ends = step(marked.where("context"), self._window()).where("at_end")
         return whole.unionByName(inner.unionByName(ends).select(*whole.columns))

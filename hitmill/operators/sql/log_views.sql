@@ -85,13 +85,13 @@ busiest_cells AS (
     GROUP BY ALL
 ),
 visit_lines AS (
-    SELECT *, (1 + count(*) FILTER (pause > 1800) OVER in_time)::INTEGER AS visit_number
+    SELECT *, sum(IF(pause <= 1800, 0, 1)) OVER in_time::INTEGER AS visit_number
     FROM (
         SELECT *, second - lag(second) OVER (PARTITION BY host ORDER BY second, line_id) AS pause
         FROM timed_lines
         WHERE host <> ''
     )
-    WINDOW in_time AS (PARTITION BY host ORDER BY second, line_id)
+    WINDOW in_time AS (PARTITION BY host ORDER BY second, line_id ROWS UNBOUNDED PRECEDING)
 ),
 visits AS (
     SELECT host, visit_number, min(second) AS first_second, max(second) AS last_second,

@@ -6,21 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = "value STRING"
+LARGE_GZIP_BYTES = 64 * 2**20
 
 _LOG_FILE = "_metadata.file_path AS log_file"
 _BYTE_ORDER_MARK = "\ufeff"
 _IDS_PER_TASK = 2**33
 
 
-def read_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_log(
+    spark: SparkSession, paths: str | Sequence[str], large_gzip_bytes: int = LARGE_GZIP_BYTES
+) -> DataFrame:
     """Read files, folders or glob patterns into ``value`` (the line) and ``log_file`` (its path).
 
-    Files are unpacked by their extension. Large plain files are split over tasks. A gzip file
-    cannot be split, so logs are best rotated into many. A filter on ``log_file`` skips the other
-    files unread.
+    Files are unpacked by their extension, and large plain ones are split over tasks. A gzip file
+    cannot be split. So the task that unpacks a large one only deals its lines out, and many tasks
+    parse them. A filter on ``log_file`` skips the other files unread.
     """
-    lines = spark.read.schema(LINE_SCHEMA).text(_as_list(paths), recursiveFileLookup=True)
-    return lines.selectExpr("value", _LOG_FILE)
+    lines = _scan(spark, paths)
+    is_large_gzip = F.expr(
+        f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size > {large_gzip_bytes}"
+    )
+    dealt = lines.where(is_large_gzip).selectExpr("value", _LOG_FILE).hint("rebalance", "value")
+    return lines.where(~is_large_gzip).selectExpr("value", _LOG_FILE).union(dealt)
 
 
 def list_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -35,8 +42,8 @@ def read_numbered_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     This is the shape of the archived log. Ids depend on the set of files, so store the result if
     they have to last.
     """
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return read_log(spark, paths).select(line_id, "log_file", "value")
+    line_id = "monotonically_increasing_id() AS line_id"
+    return _scan(spark, paths).selectExpr(line_id, _LOG_FILE, "value")
 
 
 def write_log(log: DataFrame, folder: str, compressed: bool = True) -> None:
@@ -52,5 +59,9 @@ def write_log(log: DataFrame, folder: str, compressed: bool = True) -> None:
     lines.write.mode("append").text(folder, "gzip" if compressed else "none")
 
 
+def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).text(_as_list(paths), recursiveFileLookup=True)
+
+
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)

@@ -117,6 +117,31 @@ def test_recommendations_beat_the_most_popular_pages(spark, large_tables):
     assert len(offered & ever_viewed) >= 1.5 * len(set(plain) & ever_viewed)
 
 
+def test_recommendations_equal_scoring_every_page_for_every_host(spark):
+    chance = random.Random(8)
+    folders = ["/", "/a/", "/a/x/", "/a/y/", "/a/y/deep/", "/b/", "/b/x/"]
+    pages = [f"{folder}{number}.html" for folder in folders for number in range(8)]
+    views = Counter((f"h{chance.randrange(30)}", chance.choice(pages)) for _ in range(300))
+    readers = Counter(page for _, page in views)
+
+    def score(host, page):
+        total = 0
+        for depth, weight in enumerate(recommendations.DEPTH_WEIGHTS[: page.count("/")]):
+            folder = "/".join(page.split("/")[: depth + 1]) + "/"
+            inside = [other for other in readers if other.startswith(folder)]
+            interest = sum(views[host, other] for other in inside)
+            total += weight * interest * readers[page] / sum(readers[other] for other in inside)
+        return total
+
+    rows = [(*key, count) for key, count in views.items()]
+    history = spark.createDataFrame(rows, "host STRING, page STRING, views BIGINT")
+    found = recommendations.page_recommendations(history, k=3).collect()
+    assert len(found) == 3 * 30
+    for host, rank, page, found_score in found:
+        best = sorted(score(host, other) for other in readers if not views[host, other])[-rank]
+        assert found_score == pytest.approx(best) == score(host, page)
+
+
 def test_only_history_is_recommended_and_only_while_pages_last(spark):
     views = [("a", 0, "/1.html"), ("a", 0, "/x/y/z/2.html"), ("b", 0, "/1.html"), ("b", 0, "/x/")]
     views += [("b", 1, "/new.html"), ("late", 14, "/logo.gif")]

@@ -26,6 +26,18 @@ def test_lines_survive_plain_and_gzip_files(spark, tmp_path):
     )
 
 
+def test_the_lines_of_a_large_gzip_file_are_dealt_to_many_tasks(spark, settings, tmp_path):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    large = [str(number) for number in range(3000)]
+    (tmp_path / "large.gz").write_bytes(gzip.compress("\n".join(large).encode()))
+    (tmp_path / "small.gz").write_bytes(gzip.compress(b"a\nb\nc"))
+    lines = read_log(spark, str(tmp_path), large_gzip_bytes=1000)
+    found = lines.selectExpr("value", "spark_partition_id()").collect()
+    assert sorted(value for value, _ in found) == sorted([*large, *"abc"])
+    assert len({task for value, task in found if value.isdigit()}) == 8
+    assert len({task for value, task in found if value.isalpha()}) == 1
+
+
 def test_line_ids_rise_through_a_file_that_many_tasks_read(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", 1000)
     text = "".join(f"{number}\r\n" for number in range(3000))
