@@ -64,6 +64,8 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The table's committed rows."""
+        if table not in self:
+            raise KeyError(f"{self.location} has no table {table!r}, only {sorted(self.layouts)}")
         return _read(self, table, self.layouts[table])
 
     def folders(self, table: str) -> list[str]:
@@ -145,10 +147,10 @@ class Change:
         with ThreadPoolExecutor(len(tables)) as threads:
             list(threads.map(write, tables))
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add ``rows`` to a Parquet table, which is created if it is new."""
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows`` to an undivided Parquet table, which is created if it is new."""
         earlier = self.layouts[table].writes if table in self else {}
-        self._write_beside(earlier, table, rows, partition_by)
+        self._write_beside(earlier, table, rows, None)
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Collection) -> None:
         """Swap the partitions with the given dates or numbers for ``rows``; others stay as is."""

@@ -13,7 +13,8 @@ def read_inbox(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the files that appear in ``folder``; by default the lines of text logs."""
-    reader = spark.readStream.schema(schema).format(file_format)
+    # Spark would otherwise skip a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)

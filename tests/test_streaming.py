@@ -1,5 +1,6 @@
 """Streams end up with the batch answers, whatever the order of arrival and wherever they stop."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
@@ -23,6 +24,27 @@ from tests.made_up import at, line
 SCHEMAS = {"access_log": tables.ACCESS_LOG_SCHEMA, "log_feed": tables.LOG_FEED_SCHEMA}
 
 
+class TextInbox:
+    """A folder of text logs. Each delivery is one file, and one run of the job."""
+
+    def __init__(self, spark, base):
+        self._folder, self._out_dir = base / "inbox", str(base / "out")
+        self._folder.mkdir()
+        self.lines = read_inbox(spark, str(self._folder))
+
+    def deliver(self, job, *lines, modified=None):
+        file = self._folder / f"{len(os.listdir(self._folder))}.log"
+        file.write_text("\n".join(lines))
+        if modified:
+            os.utime(file, (modified, modified))
+        return job.catch_up(self._out_dir, partitions=2)
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return TextInbox(spark, tmp_path)
+
+
 @pytest.fixture
 def troubled_run(spark, awkward_tables, tmp_path, monkeypatch, settings):
     """Feed a table to a job in three batches. It is stopped before one commit and after another."""
@@ -132,32 +154,36 @@ def test_window_traffic(spark, awkward_tables, countries, troubled_run):
     assert feed.LATE_DELIVERIES.read(troubled_run.store()).count() == late.total() > 0
 
 
-def test_a_late_line_joins_two_visits_and_an_idle_batch_changes_nothing(spark, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+def test_a_late_line_joins_two_visits_and_an_idle_batch_changes_nothing(inbox):
+    job = visits.live_visits(inbox.lines)
+    assert inbox.deliver(job, line("a.de", 0), line("a.de", 3600)).count() == 2
+    joined = Counter([("a.de", at(0), at(3600), 3, 300)])
+    assert rows_of(inbox.deliver(job, line("a.de", 1800))) == joined
+    assert rows_of(inbox.deliver(job, "no log line")) == joined
 
-    def deliver(name, *lines):
-        (inbox / name).write_text("\n".join(lines))
-        job = visits.live_visits(read_inbox(spark, str(inbox)))
-        return rows_of(job.catch_up(str(tmp_path / "out")))
 
-    assert len(deliver("1.log", line("a.de", 0), line("a.de", 3600))) == 2
-    joined = Counter([("a.de", at(0), at(3600), 3, 300)])
-    assert deliver("2.log", line("a.de", 1800)) == joined
-    assert deliver("3.log", "no log line") == joined
+def test_a_file_with_an_old_date_is_not_skipped(inbox):
+    job = visits.live_visits(inbox.lines)
+    inbox.deliver(job, line("a.de"))
+    assert inbox.deliver(job, line("b.de"), modified=1).count() == 2
 
 
-def test_alerts_can_forget_old_windows(spark, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+def test_a_host_that_takes_the_lead_brings_its_past(inbox, countries):
+    job = boards.busiest_host_activity(inbox.lines, countries)
+
+    def cells_after(*lines):
+        return sorted(inbox.deliver(job, *lines).select("host", "hour", "requests").collect())
+
+    assert cells_after(line("a.de"), line("b.de", 3600)) == [("a.de", 0, 1)]
+    assert cells_after(line("b.de", 7200)) == [("b.de", 1, 1), ("b.de", 2, 1)]
+    assert cells_after(line("b.de", 7200)) == [("b.de", 1, 1), ("b.de", 2, 2)]
 
-    def deliver(name, *lines):
-        (inbox / name).write_text("\n".join(lines))
-        job = alerts.rate_alerts(read_inbox(spark, str(inbox)), 1, 1, max_late_minutes=60)
-        return {row.host for row in job.catch_up(str(tmp_path / "out"), partitions=2).collect()}
 
-    deliver("1.log", line("now", 0))
-    assert deliver("2.log", line("late", -3600), line("too late", -9000)) == {"now", "late"}
+def test_alerts_can_forget_old_windows(spark, inbox):
+    job = alerts.rate_alerts(inbox.lines, 1, 1, max_late_minutes=60)
+    inbox.deliver(job, line("now", 0))
+    found = inbox.deliver(job, line("late", -3600), line("too late", -9000))
+    assert {row.host for row in found.collect()} == {"now", "late"}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
