@@ -30,7 +30,10 @@ def host_rhythm_clusters(
     )
     if counted["hosts"]:
         points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster")
+        # Only the row solver copes with fewer distinct profiles than clusters.
+        k_means = KMeans(
+            k=clusters, seed=seed, maxIter=30, tol=1e-3, solver="row", predictionCol="cluster"
+        )
         # The seeding samples by position, so the hosts are put in an order of their own.
         tasks = math.ceil(counted["hosts"] / HOSTS_PER_TASK)
         arranged = points.repartition(tasks, "host").sortWithinPartitions("host")

@@ -28,6 +28,8 @@ def export_summary(store: TableStore) -> DataFrame:
     """``country, lines, distinct_lines, text_bytes``, measured on the exported files."""
     return (
         store.read(COUNTRY_LOGS)
+        # A folder cannot tell an empty name from a null one.
+        .fillna({"country": ""})
         .groupBy("country")
         .agg(
             F.count("*").alias("lines"),

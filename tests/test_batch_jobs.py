@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from hitmill import TableStore
+from hitmill import Countries, TableStore
 from hitmill.functions.clock import DAY
 from hitmill.plans import export, host_totals, load, merge, restate
 from hitmill.visits.cutting import host_visits
@@ -54,6 +54,13 @@ def test_an_export_replaces_the_earlier_one(spark, countries, store):
     assert text.decode().splitlines() == lines[:2]
 
 
+def test_any_country_name_survives_as_a_folder(spark, store):
+    names = ["", "007", "_a%41 {b}*", "Türkiye"]
+    listed = spark.createDataFrame([(name, ".de") for name in names], ["country", "suffix"])
+    export.export_country_logs(log_of(spark, [line("a.de")]), Countries(listed), store)
+    assert {row.country for row in export.export_summary(store).collect()} == set(names)
+
+
 @pytest.mark.parametrize("named_files", [host_totals.MAX_NAMED_FILES, 0])
 def test_each_file_is_counted_once_across_stops(spark, tmp_path, monkeypatch, named_files):
     monkeypatch.setattr(host_totals, "MAX_NAMED_FILES", named_files)

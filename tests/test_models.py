@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from hitmill import page_views, timed_lines, with_fields
 from hitmill.functions.clock import DAY, HOUR
 from hitmill.hosts.profiles import host_hour_profiles
-from hitmill.models import forecast, origin, outliers, queries, recommendations, returns, robots
+from hitmill.models import (
+    forecast,
+    origin,
+    outliers,
+    queries,
+    recommendations,
+    returns,
+    rhythms,
+    robots,
+)
 from hitmill.sources import tables
 from hitmill.visits.proxies import proxy_visitor_split
 from tests.made_up import line, log_of
@@ -73,6 +82,14 @@ def test_rhythm_clusters_are_tight(spark, medium_tables):
     assert found.squared_distance.sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("hours", [[3], [3, 3], [3, 3, 9]])
+def test_fewer_rhythms_than_clusters(spark, hours):
+    lines = [line(f"h{number}", hour * HOUR) for number, hour in enumerate(hours)] * 20
+    found = rhythms.host_rhythm_clusters(log_of(spark, lines)).collect()
+    assert len(found) == len(hours) and {row.squared_distance for row in found} == {0}
+    assert len({row.cluster for row in found}) == len(set(hours))
+
+
 def test_the_forecast_beats_last_week_without_seeing_this_one(spark, medium_tables):
     log, countries = tables.log_and_countries(spark, medium_tables)
     week = forecast.hourly_traffic_forecast(log, countries)
