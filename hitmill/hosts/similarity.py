@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from hitmill.operators.fields import page_views
 from hitmill.operators.pairs import pairs_within
 from hitmill.operators.reuse import computed_once
+from hitmill.operators.running import sum_before
 from hitmill.sources.scratch import materialize
 
 HASHES_PER_BAND = 5
 
+# Pages of about the same rarity are dealt into this many blocks, so no task sorts a whole set.
+BLOCKS_PER_RARITY = 1024
+
 
 def similar_hosts(
     log: DataFrame, min_pages: int = 10, min_jaccard: float = 0.7, miss_rate: float = 0.005
@@ -20,8 +24,10 @@ def similar_hosts(
 
     Hosts with equal sets of pages are always paired, and only one of them takes part in the search.
     The others are found by MinHash bands, with enough bands that a pair right at ``min_jaccard`` is
-    missed with a chance of ``miss_rate``, and a closer pair less often. Every candidate is checked
-    exactly. Sets stay rows of host and page, so a host may have any number of pages.
+    missed with a chance of ``miss_rate``, and a closer pair less often. Popular pages can put a
+    large part of all hosts into one bucket, so within a bucket only hosts that also share one of
+    their rarest pages meet; that loses no pair. Every candidate is checked exactly. Sets stay rows
+    of host and page, so a host may have any number of pages.
     """
     if not (0 < min_jaccard < 1 and 0 < miss_rate < 1):
         raise ValueError("min_jaccard and miss_rate must lie between 0 and 1")
@@ -32,7 +38,7 @@ def similar_hosts(
         viewed.join(members.where("host = page_set"), "host").drop("host"), "sets"
     )
 
-    close = _check(_candidates(set_pages, bands, min_jaccard), set_pages, min_jaccard)
+    close = _check(candidate_pairs(set_pages, bands, min_jaccard), set_pages, min_jaccard)
     for side in "ab":
         hosts = members.selectExpr(f"page_set AS set_{side}", f"host AS {side}")
         close = close.join(hosts, f"set_{side}")
@@ -42,6 +48,33 @@ def similar_hosts(
     ).union(equal.selectExpr("a.host", "b.host", "pages", "1D"))
 
 
+def candidate_pairs(set_pages: DataFrame, bands: int, min_jaccard: float) -> DataFrame:
+    """``set_a, set_b, sizes`` for the sets in ``page_set, pages, page`` that are worth comparing.
+
+    They agree in a whole band and pass the prefix and position filters (Xiao, Wang, Lin and Yu,
+    2008): two sets share at most what remains of either from their rarest common page on. The
+    smaller set leads. Its partner is at least as large, which leaves it fewer pages to meet on.
+    """
+    meetings = (
+        _rarest_pages(set_pages, min_jaccard)
+        .join(_buckets(set_pages, bands), "page_set")
+        .selectExpr("xxhash64(bucket, page) AS place", "struct(pages, page_set) AS id", "remaining")
+    )
+    leads = f"remaining / (2 * id.pages - remaining) >= {min_jaccard}D"
+    return (
+        pairs_within(materialize(meetings, "meetings"), ["place"], "id", leads=leads)
+        .selectExpr(
+            "a.id.page_set AS set_a",
+            "b.id.page_set AS set_b",
+            "a.id.pages + b.id.pages AS sizes",
+            "least(a.remaining, b.remaining) AS most_shared",
+        )
+        .where(F.expr("most_shared / (sizes - most_shared)") >= min_jaccard)
+        .drop("most_shared")
+        .distinct()
+    )
+
+
 def _name_equal_sets(viewed: DataFrame, min_pages: int) -> DataFrame:
     """``host, pages, page_set``. A set is known by a 128-bit digest and named after a host."""
     digest = ["pages", "digest_1", "digest_2"]
@@ -57,22 +90,30 @@ def _name_equal_sets(viewed: DataFrame, min_pages: int) -> DataFrame:
     return hosts.join(names, digest).select("host", "pages", "page_set")
 
 
-def _candidates(set_pages: DataFrame, bands: int, min_jaccard: float) -> DataFrame:
-    """Pairs of sets that agree in a whole band and whose sizes allow them to be similar."""
+def _buckets(set_pages: DataFrame, bands: int) -> DataFrame:
+    """``page_set, bucket``: a digest of the set's MinHash values in each band."""
     minima = ", ".join(f"min(xxhash64(seed, {row}))" for row in range(HASHES_PER_BAND))
-    buckets = (
-        set_pages.selectExpr("page_set", "pages", "xxhash64(page) AS page_hash")
+    return (
+        set_pages.selectExpr("page_set", "xxhash64(page) AS page_hash")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
         .selectExpr("*", "xxhash64(page_hash, band) AS seed")
-        .groupBy("page_set", "pages", "band")
+        .groupBy("page_set", "band")
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
         .drop("band")
     )
+
+
+def _rarest_pages(set_pages: DataFrame, min_jaccard: float) -> DataFrame:
+    """The pages of each set that can be the rarest one it shares with a similar set.
+
+    ``remaining`` counts the set's pages from that one on, in one order of rarity for all sets.
+    """
+    block = f"floor(log2(count)) * {BLOCKS_PER_RARITY} + pmod(hash(page), {BLOCKS_PER_RARITY})"
+    rarity = set_pages.groupBy("page").count().selectExpr("page", f"{block} AS block")
     return (
-        pairs_within(buckets, ["bucket"], "page_set")
-        .where(F.expr("least(a.pages, b.pages) / greatest(a.pages, b.pages)") >= min_jaccard)
-        .selectExpr("a.page_set AS set_a", "b.page_set AS set_b", "a.pages + b.pages AS sizes")
-        .distinct()
+        sum_before(set_pages.join(computed_once(rarity), "page"), ["page_set"], ["page"], "1")
+        .selectExpr("page_set", "pages", "page", "pages - before AS remaining")
+        .where(F.expr("remaining / pages") >= min_jaccard)
     )
 
 

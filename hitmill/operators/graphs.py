@@ -157,6 +157,20 @@ def hitting_probability(reversed_graph: Graph, goal: str, moves: int) -> DataFra
     return reversed_graph.run(state, exchange, moves).drop("lanes", "is_goal")
 
 
+def forest_roots(links: DataFrame) -> DataFrame:
+    """``node, root`` for the rows of ``node, parent``, which has one per node and no cycle.
+
+    Every pass replaces a parent by its own parent, which halves the height of the trees.
+    """
+    links = materialize(links.select("node", "parent"), "links")
+    while True:
+        climbed = links.join(links.toDF("parent", "above"), "parent", "left")
+        climbed, measured = materialize_measured(climbed, "links", moved=F.count("above"))
+        links = climbed.selectExpr("node", "coalesce(above, parent) AS parent")
+        if not measured["moved"]:
+            return links.toDF("node", "root")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of ``node, target`` edges that are given both ways.
 

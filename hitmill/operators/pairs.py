@@ -11,34 +11,46 @@ MEMBERS_PER_STRIP = 500
 
 
 def pairs_within(
-    members: DataFrame, keys: Sequence[str], name: str, strip_size: int = MEMBERS_PER_STRIP
+    members: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    strip_size: int = MEMBERS_PER_STRIP,
+    leads: str = "true",
 ) -> DataFrame:
-    """Each two members of a group, as structs ``a`` and ``b`` with ``a.<name> < b.<name>``.
+    """Members of a group as structs ``a`` and ``b``, with ``a.<name> < b.<name>``.
 
-    A large group is cut into strips, and each two strips meet in a tile of their own, so its pairs
-    are spread over many tasks in pieces of bounded size. Members that are alone drop out early.
+    Only a member that meets the SQL condition ``leads`` can be ``a``, and the work follows the
+    number of those. A large group is cut into strips, and each two strips meet in a tile of their
+    own, so its pairs are spread over many tasks in pieces of bounded size. Groups that can give no
+    pair drop out early.
     """
     members = computed_once(members)
-    sizes = members.groupBy(*keys).count()
+    sizes = members.groupBy(*keys).agg(
+        F.expr(f"struct(count_if({leads}) AS leaders, count(*) AS members) AS crowd")
+    )
     if keys:
-        sized = members.join(sizes.where("count > 1"), list(keys))
+        sized = members.join(sizes.where("crowd.leaders > 0 AND crowd.members > 1"), list(keys))
     else:
-        sized = members.withColumn("count", sizes.scalar())
+        sized = members.withColumn("crowd", sizes.scalar())
     member = F.struct(*[column for column in members.columns if column not in keys])
     placed = computed_once(
-        sized.withColumn("strips", F.expr(f"ceil(count / {strip_size})"))
-        .select(*keys, member.alias("member"), "strips")
-        .selectExpr(
+        sized.select(
             *keys,
-            "member",
-            f"pmod(xxhash64(member.{name}), strips) AS own",
-            "explode(sequence(0, strips - 1)) AS other",
+            member.alias("member"),
+            F.expr(leads).alias("leads"),
+            F.xxhash64(name).alias("lot"),
+            F.expr(f"ceil(crowd.leaders / {strip_size}) AS height"),
+            F.expr(f"ceil(crowd.members / {strip_size}) AS width"),
         )
     )
-    left = placed.selectExpr(*keys, "member AS a", "own AS tile_row", "other AS tile_column")
-    right = placed.selectExpr(*keys, "member AS b", "other AS tile_row", "own AS tile_column")
+    left = placed.where("leads").selectExpr(
+        *keys, "member AS a", "pmod(lot, height) AS y", "explode(sequence(0, width - 1)) AS x"
+    )
+    right = placed.selectExpr(
+        *keys, "member AS b", "pmod(lot, width) AS x", "explode(sequence(0, height - 1)) AS y"
+    )
     return (
-        left.join(right.hint("merge"), [*keys, "tile_row", "tile_column"])
+        left.join(right.hint("merge"), [*keys, "x", "y"])
         .where(f"a.{name} < b.{name}")
         .select(*keys, "a", "b")
     )

@@ -12,15 +12,20 @@ from hitmill.functions.clock import MINUTE
 from hitmill.functions.numbers import total
 from hitmill.functions.paths import ancestor_at, depth_of, is_embedded
 from hitmill.operators.axes import overall
+from hitmill.operators.graphs import forest_roots
 from hitmill.operators.ranking import rank_all
 from hitmill.operators.reuse import computed_once
 from hitmill.operators.running import shuffle_partitions
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import materialize, materialize_measured
 from hitmill.visits.cutting import VISIT_GAP, view_sequences, visit_lines
 from hitmill.visits.untangling import ROOT, Habits, untangle
 
 BLOCK_LINES = 100_000
 
+_UNTANGLED_SCHEMA = (
+    "line_id BIGINT, host STRING, second BIGINT, path STRING, visitor_id BIGINT, continues BIGINT"
+)
+
 # The ways in which a page view comes about. The first that applies counts.
 _ARRIVALS = {
     "entry": "last_section IS NULL",
@@ -41,7 +46,8 @@ def proxy_visitor_split(
 
     ``visitor_id`` is the ``line_id`` of that visitor's first line. ``proxies`` lists the shared
     ``host``s if they are known; otherwise they are detected. A proxy's lines are untangled in
-    blocks of ``block_lines``, one at a time per task, and a visitor at a border is cut in two.
+    blocks of ``block_lines``, one at a time per task. Each block also sees the last quarter of the
+    one before, so a visitor is followed across any number of borders.
     """
     columns = ("line_id", "host", "log_date", "second", "method", "path", "page")
     lines = materialize(visit_lines(log, *columns).select(*columns), "lines")
@@ -54,19 +60,32 @@ def proxy_visitor_split(
     shared = lines.join(proxies, "host", "semi").selectExpr(
         "line_id", "host", "second", "path", "page IS NOT NULL AS is_view"
     )
-    return (
+    blocks = f"sequence(own_block, (rank - 1 + {block_lines // 4}) DIV {block_lines})"
+    pieces = (
         rank_all(shared, ["host"], ["second", "line_id"])
-        .withColumn("block", F.expr(f"(rank - 1) DIV {block_lines}"))
-        .select("*", *_places("path"))
+        .select("*", F.expr(f"(rank - 1) DIV {block_lines} AS own_block"), *_places("path"))
         .join(lifts, "topic", "left")
+        .selectExpr("*", f"explode({blocks}) AS block")
+        .withColumn("borrowed", F.expr("block != own_block"))
         .repartition(shuffle_partitions(log.sparkSession), "host", "block")
         .groupBy("host", "block")
-        .applyInPandas(
-            lambda block: untangle(block, habits),
-            "line_id BIGINT, host STRING, second BIGINT, path STRING, visitor_id BIGINT",
-        )
-        .selectExpr("line_id", "host", "timestamp_seconds(second) AS instant", "path", "visitor_id")
+        .applyInPandas(lambda block: untangle(block, habits), _UNTANGLED_SCHEMA)
     )
+    return _join_at_borders(pieces).selectExpr(
+        "line_id", "host", "timestamp_seconds(second) AS instant", "path", "visitor_id"
+    )
+
+
+def _join_at_borders(pieces: DataFrame) -> DataFrame:
+    """Give a visitor that ``continues`` one of an earlier block the id of its very first piece."""
+    pieces, counted = materialize_measured(pieces, "pieces", crossings=F.count("continues"))
+    if not counted["crossings"]:
+        return pieces
+    earlier = pieces.selectExpr("line_id AS continues", "visitor_id AS parent")
+    links = pieces.selectExpr("visitor_id AS node", "continues").join(earlier, "continues")
+    origins = forest_roots(links.drop("continues")).withColumnRenamed("node", "visitor_id")
+    joined = pieces.join(origins, "visitor_id", "left")
+    return joined.withColumn("visitor_id", F.coalesce("root", "visitor_id"))
 
 
 def _places(path: str) -> list[Column]:

@@ -38,10 +38,12 @@ class Habits:
 
 
 def untangle(block: pd.DataFrame, habits: Habits) -> pd.DataFrame:
-    """Give every line a ``visitor_id``.
+    """Give each of the block's own lines a ``visitor_id``: that visitor's first line among them.
 
     Page views are chained into visitors. Any other line goes with the latest view in its directory
-    or section if that is recent, else with the latest view of all.
+    or section if that is recent, else with the latest view of all. Lines that are ``borrowed`` from
+    the block before give no row. If a visitor has views among them, its first own line names the
+    last of those in ``continues``.
     """
     block = block.sort_values("rank", ignore_index=True).assign(anywhere=0)
     views = block[block["is_view"]]
@@ -55,8 +57,13 @@ def untangle(block: pd.DataFrame, habits: Habits) -> pd.DataFrame:
         latest = known.groupby(block[place]).ffill()
         in_time = (block["second"] - latest["second"] <= patience).fillna(False)
         assigned = assigned.fillna(latest["visitor"].where(in_time))
+    ids, own = block["line_id"].astype("Int64"), ~block["borrowed"]
+    visitor = assigned.fillna(ids)
+    first_own = ids.where(own).groupby(visitor).transform("first")
+    last_borrowed = ids.where(~own & block["is_view"]).groupby(visitor).transform("last")
+    continues = last_borrowed.where(own & (ids == first_own))
     columns = block[["line_id", "host", "second", "path"]]
-    return columns.assign(visitor_id=assigned.fillna(block["line_id"]))
+    return columns.assign(visitor_id=first_own, continues=continues)[own]
 
 
 def _link_views(views: pd.DataFrame, habits: Habits) -> dict[int, int]:

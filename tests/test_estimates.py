@@ -13,7 +13,7 @@ from hitmill import TableStore
 from hitmill.estimates import audiences, distributions
 from hitmill.functions.clock import DAY
 from hitmill.hosts.panel import host_panel_sample
-from hitmill.hosts.similarity import similar_hosts
+from hitmill.hosts.similarity import candidate_pairs, similar_hosts
 from hitmill.sources.tables import access_log
 from tests.made_up import START, line, log_of, write_tables
 
@@ -108,3 +108,12 @@ def test_similar_hosts_against_all_pairs(spark):
     found = similar_hosts(log_of(spark, lines + lines[::5])).collect()
     assert len(found) == len(set(found)) >= 0.97 * len(qualifying)
     assert {pair for pair in qualifying if pair[3] == 1} < set(found) <= qualifying
+
+
+def test_hosts_that_share_only_popular_pages_are_never_compared(spark):
+    popular = [f"/popular{number}.html" for number in range(8)]
+    sets = {f"h{host}": [*popular, f"/{host}a.html", f"/{host}b.html"] for host in range(3000)}
+    sets["twin"] = [*sets["h0"], "/more.html"]
+    rows = [(host, len(pages), page) for host, pages in sets.items() for page in pages]
+    set_pages = spark.createDataFrame(rows, "page_set STRING, pages BIGINT, page STRING")
+    assert candidate_pairs(set_pages, 29, 0.7).collect() == [("h0", "twin", 21)]

@@ -76,6 +76,12 @@ def test_hitting_probability_counts_only_walks_that_are_short_enough(spark, monk
     assert found == {"goal": 1, "lost": 0, "a": 0.125, "b": 0.25 + 0.25 * 0.25}
 
 
+def test_forest_roots_of_a_chain_and_a_star(spark):
+    links = [*((node, node - 1) for node in range(1, 12)), *((node, 50) for node in range(51, 55))]
+    found = graphs.forest_roots(spark.createDataFrame(links, "node BIGINT, parent BIGINT"))
+    assert sorted(found.collect()) == [(node, 0 if node < 50 else 50) for node, _ in links]
+
+
 def test_connected_components_of_long_chains(spark):
     names = [f"n{number}" for number in range(400)]
     random.Random(2).shuffle(names)

@@ -222,6 +222,21 @@ def test_visitors_behind_a_proxy_are_told_apart(spark):
     assert agreed / pairs(guessed) >= 0.75 and agreed / pairs(true) >= 0.75
 
 
+def test_a_visitor_is_followed_across_the_borders_of_blocks(spark):
+    def reading(host, section, views, start=0):
+        return [(start + 20 * n, host, f"/s{section}/t/{n}.html") for n in range(views)]
+
+    requests = sorted(reading("proxy", 0, 40) + reading("proxy", 1, 40, start=7))
+    for reader in range(120):
+        requests += reading(f"reader{reader}", reader % 6, 30)
+    log = log_of(spark, [line(host, second, path) for second, host, path in requests])
+    log = log.withColumn("line_id", F.col("line_id") + 2**60)
+    proxies = spark.createDataFrame([("proxy",)], "host STRING")
+
+    found = proxy_visitor_split(log, proxies, block_lines=12).select("line_id", "visitor_id")
+    assert sorted(found.collect()) == [(2**60 + n, 2**60 + n % 2) for n in range(80)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -96,6 +96,12 @@ def test_each_pair_appears_once_however_a_group_is_cut(rows, keys):
     assert sorted(found.collect()) == expected
 
 
+def test_only_leaders_come_first_in_a_pair(rows):
+    found = pairs_within(rows.where("id < 60"), ["key"], "id", strip_size=3, leads="id % 7 = 0")
+    expected = [(a[1], b[1]) for a, b in combinations(ROWS[:60], 2) if a[0] == b[0]]
+    assert sorted(found.select("a.id", "b.id").collect()) == [p for p in expected if p[0] % 7 == 0]
+
+
 def test_range_join(spark, rows):
     found = range_join(rows, "id", spark.createDataFrame(RANGES, RANGE_SCHEMA), ["key"])
     assert sorted(found.select("id", "number").collect()) == [
