@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.content import files, usage
+from hitmill.content import files, interest, links, usage
 from hitmill.sources.tables import access_log, log_and_countries, site_files
 
 
@@ -39,3 +39,18 @@ def repeat_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrequested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published files that nobody fetched."""
     return files.unrequested_files(access_log(spark, data_dir), site_files(spark, data_dir))
+
+
+def broken_link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages from which readers run into missing files."""
+    return links.broken_link_sources(access_log(spark, data_dir))
+
+
+def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's nine pages whose readership grew most beyond that of the site."""
+    return interest.trending_pages(access_log(spark, data_dir))
+
+
+def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search for, and how many of them."""
+    return interest.search_terms(access_log(spark, data_dir))

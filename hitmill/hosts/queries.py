@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.hosts import panel, profiles, similarity
-from hitmill.sources.tables import access_log
+from hitmill.hosts import panel, probes, profiles, similarity
+from hitmill.sources.tables import access_log, site_files
 
 
 def host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,8 @@ def host_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of hosts that view nearly the same pages."""
     return similarity.similar_hosts(access_log(spark, data_dir))
+
+
+def probing_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts that ask for files the site never had, with the scanners among them marked."""
+    return probes.probing_hosts(access_log(spark, data_dir), site_files(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.navigation import routes, rules, structure
+from hitmill.navigation import referrals, routes, rules, structure
 from hitmill.sources.tables import access_log
 
 GOAL_PAGE = "/shop/thanks.html"
@@ -42,3 +42,8 @@ def goal_reach_probability(spark: SparkSession, data_dir: str, goal: str = GOAL_
     """Each page's chance of leading to the goal page within ten clicks."""
     moves = structure.page_moves(access_log(spark, data_dir))
     return structure.goal_reach_probability(moves, goal)
+
+
+def referring_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that send visitors, where they send them, and how often in vain."""
+    return referrals.referring_sites(access_log(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.sources.tables import access_log, log_and_countries
-from hitmill.traffic import incidents, trends
+from hitmill.traffic import bandwidth, incidents, trends
 
 
 def daily_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,8 @@ def error_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's hours, flagged where they are far from usual for the time of day."""
     return incidents.hourly_traffic_anomalies(*log_and_countries(spark, data_dir))
+
+
+def monthly_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's bytes, peak rate, and the 95th percentile rate that a carrier bills."""
+    return bandwidth.monthly_bandwidth(access_log(spark, data_dir))
