@@ -30,7 +30,7 @@ def daily_active_hosts(
     Each active date enters a trailing count, and leaves it when the span is over or the host's next
     active date takes its place. So the distinct counts are running sums, at any length of span.
     """
-    days = host_days(log)
+    days = host_days(countries.blank_others(log))
     history = Window.partitionBy("country", "host").orderBy("log_date")
     events = ["struct(log_date, is_new, 0 AS leaves)"] + [
         f"struct(least(date_add(log_date, {span}), next_date) AS log_date, false AS is_new, "
@@ -65,7 +65,7 @@ def daily_active_hosts(
 
 def weekly_host_flows(log: DataFrame, countries: Countries) -> DataFrame:
     """Each country's weekly audience split into new, kept and regained hosts, and those it lost."""
-    weeks = host_weeks(log)
+    weeks = host_weeks(countries.blank_others(log))
     history = Window.partitionBy("country", "host").orderBy("week_start")
     days_since = F.datediff("week_start", F.lag("week_start").over(history))
     calendar = countries.table.select("country", axis(weeks, "week_start", "INTERVAL 7 DAYS"))

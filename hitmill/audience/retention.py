@@ -14,7 +14,7 @@ from hitmill.operators.reuse import computed_once
 
 def weekly_retention_cohorts(log: DataFrame, countries: Countries) -> DataFrame:
     """Of each country's hosts first seen in a week, the share active in each week from then on."""
-    weeks = host_weeks(log)
+    weeks = host_weeks(countries.blank_others(log))
     first_week = F.min("week_start").over(Window.partitionBy("country", "host"))
     cohorts = (
         countries.tag(weeks)
@@ -44,7 +44,7 @@ def lapsed_hosts(
     log: DataFrame, countries: Countries, min_active_days: int = 3, min_days_away: int = 14
 ) -> DataFrame:
     """Each country's once regular hosts that stayed away at the log's end, ranked by requests."""
-    days = host_days(log)
+    days = host_days(countries.blank_others(log))
     lapsed = (
         days.groupBy("host")
         .agg(
@@ -93,7 +93,7 @@ def return_time_curve(log: DataFrame, countries: Countries) -> DataFrame:
     A host that has not come back by the log's last date is censored there: it was at risk until
     then, and nothing is assumed about later.
     """
-    days = host_days(log)
+    days = host_days(countries.blank_others(log))
     history = Window.partitionBy("country", "host").orderBy("log_date")
     seen_until = F.coalesce("next_date", overall(days, "max(log_date)"))
     waits = (
@@ -123,7 +123,7 @@ def return_after_errors(log: DataFrame, countries: Countries, within_days: int =
     """
     band = "CASE WHEN n >= 64 THEN 64 WHEN n >= 16 THEN 16 WHEN n >= 4 THEN 4 ELSE 1 END"
     days = computed_once(
-        timed_lines(log, "host", "status")
+        timed_lines(countries.blank_others(log), "status")
         .groupBy("host", "log_date")
         .agg(F.count("*").alias("n"), F.expr(f"count_if({SERVER_ERROR}) > 0 AS met_failure"))
         .withColumn("min_requests", F.expr(band))

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from hitmill.catalogue import TOPICS, named_queries
 from hitmill.country.leaders import TOP_HOSTS
 from hitmill.operators.countries import COUNTRIES_SCHEMA, Countries, default_countries
-from hitmill.plans import report
+from hitmill.plans import host_totals, report
+from hitmill.sources.store import TableStore
 from hitmill.sources.tables import ACCESS_LOG_SCHEMA, LOG_FEED_SCHEMA, table_path
 from hitmill.sources.text_logs import LINE_SCHEMA, read_numbered_log
 from hitmill.streaming import alerts, boards, feed, visits
@@ -57,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     archiving = command("archive", _archive)
     archiving.add_argument("--data", required=True, help="new folder for the input tables")
 
+    totalling = command("totals", _totals)
+    totalling.add_argument("--out", required=True, help="folder for the totals")
+
     querying = command("query", _query)
     querying.add_argument("name", choices=named_queries(), metavar="NAME")
     querying.add_argument("--data", required=True, help="folder of the input tables")
@@ -71,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
 
-    for subparser in (reporting, archiving):
+    for subparser in (reporting, archiving, totalling):
         subparser.add_argument("logs", nargs="+", help="plain or gzip files, folders or patterns")
     for subparser in (reporting, archiving, streaming):
         subparser.add_argument(
@@ -99,6 +103,13 @@ def _archive(options: argparse.Namespace) -> None:
     _countries(spark, options.countries).table.write.parquet(table_path(options.data, "countries"))
 
 
+def _totals(options: argparse.Namespace) -> None:
+    """Add the log files that were not loaded before to the stored totals per host."""
+    store = TableStore(_session(), options.out)
+    print(f"New files: {host_totals.add_new_log_files(options.logs, store)}")
+    store.read(host_totals.HOST_TOTALS).orderBy("requests", ascending=False).show(truncate=False)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on the input tables."""
     query = named_queries()[options.name]

@@ -27,7 +27,8 @@ def requests_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests came from each country."""
-    return totals.requests_per_country(*_counts_and_countries(spark, data_dir))
+    log, countries = log_and_countries(spark, data_dir)
+    return totals.requests_per_country(totals.tag_country(log, countries), countries)
 
 
 def unique_hosts_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +147,5 @@ def _counts_and_countries(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def _heatmap_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Countries]:
     log, countries = log_and_countries(spark, data_dir)
-    condensed = activity.condensed_log(log)
+    condensed = activity.condensed_log(countries.blank_others(log))
     return condensed, activity.find_busiest(condensed, countries), countries

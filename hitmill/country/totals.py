@@ -30,13 +30,13 @@ def tag_country(log: DataFrame, countries: Countries) -> DataFrame:
 
 def requests_per_host(log: DataFrame, countries: Countries) -> DataFrame:
     """``country, host, requests`` for every host of every country, whatever the status or time."""
-    per_host = with_fields(log, "host").groupBy("host").agg(request_count(log))
+    per_host = countries.blank_others(log).groupBy("host").agg(request_count(log))
     return computed_once(countries.tag(per_host).select("country", "host", "requests"))
 
 
 def distinct_hosts(log: DataFrame, countries: Countries) -> DataFrame:
     """``country, host`` for every host of every country."""
-    hosts = with_fields(log, "host").select("host").distinct()
+    hosts = countries.blank_others(log).select("host").distinct()
     return countries.tag(hosts).select("country", "host")
 
 
@@ -46,10 +46,14 @@ def country_totals(rows: DataFrame, column: str = "requests") -> DataFrame:
 
 
 def requests_per_country(counts: DataFrame, countries: Countries) -> DataFrame:
-    """``country, position, requests`` for every country, 0 if it has none: a bar chart's data."""
+    """``country, position, requests`` for every country, 0 if it has none: a bar chart's data.
+
+    ``tag_country`` lines can stand in for ``counts``. A task then sends on one row per country.
+    """
     places = countries.table.select("country", "position")
     return (
-        counts.unionByName(places, allowMissingColumns=True)
+        counts.select("country", row_weight(counts).alias("requests"))
+        .unionByName(places, allowMissingColumns=True)
         .groupBy("country")
         .agg(F.max("position").alias("position"), total("requests").alias("requests"))
     )

@@ -1,6 +1,6 @@
-"""Picking lines out of a log. Only the host is parsed for lines that are dropped."""
+"""Picking lines out of a log. Most lines that are dropped are not parsed at all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.fields import derive_fields, with_fields
@@ -9,12 +9,12 @@ from hitmill.operators.reuse import computed_once
 
 def filter_by_suffix(log: DataFrame, suffix: str) -> DataFrame:
     """The lines whose host ends in ``suffix``, literally and case-sensitively."""
-    return with_fields(log, "host").where(F.col("host").endswith(suffix))
+    return _with_host(log, F.col("value").contains(suffix)).where(F.col("host").endswith(suffix))
 
 
 def filter_by_host(log: DataFrame, host: str) -> DataFrame:
     """The lines of exactly this host."""
-    return with_fields(log, "host").where(F.col("host") == host)
+    return _with_host(log, F.col("value").startswith(host)).where(F.col("host") == host)
 
 
 def visit_times(log: DataFrame, *keep: str) -> DataFrame:
@@ -26,3 +26,8 @@ def visit_times(log: DataFrame, *keep: str) -> DataFrame:
 def preview(rows: DataFrame, n: int = 20, order_by: str | None = None) -> DataFrame:
     """The first ``n`` rows. Which ones those are is repeatable only with ``order_by``."""
     return computed_once((rows.orderBy(order_by) if order_by else rows).limit(n))
+
+
+def _with_host(log: DataFrame, may_match: Column) -> DataFrame:
+    """Parse the host of raw lines that pass ``may_match``, a test that the scan can apply."""
+    return log if "host" in log.columns else with_fields(log.where(may_match), "host")

@@ -5,6 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitmill.operators.fields import with_fields
+
 COUNTRIES_SCHEMA = (
     "country STRING, suffix STRING, position INT, rest_label STRING, utc_offset_minutes INT"
 )
@@ -36,14 +38,24 @@ class Countries:
         This is a hash join on as many final bytes as the shortest suffix has, so a host is
         compared with the few suffixes that end like it, however many countries there are.
         """
-        width = self._shortest_suffix
-        host_tail, suffix_tail = (
-            f"substring(CAST({name} AS BINARY), {-width}, {width})" for name in ("host", "suffix")
-        )
+        host_tail, suffix_tail = self._tail("host"), self._tail("suffix")
         matches = F.expr(f"{host_tail} = {suffix_tail} AND endswith(host, suffix) AND host != ''")
         suffixes = self.lookup(self.table.select("country", "suffix", *attributes))
         return rows.join(suffixes, matches, "left" if keep_unmatched else "inner").drop("suffix")
 
+    def blank_others(self, log: DataFrame) -> DataFrame:
+        """The log with an empty ``host`` wherever its final bytes rule out every country.
+
+        Grouping by host then folds all those lines into one group before the shuffle, and they
+        still count towards the span of the log's days.
+        """
+        lines = with_fields(log, "host")
+        if not self._are_few:
+            return lines
+        tails = [self._tail(f"X'{suffix.hex()}'") for suffix in self._suffixes] or ["NULL"]
+        may_match = f"{self._tail('host')} IN ({', '.join(tails)})"
+        return lines.withColumn("host", F.expr(f"IF({may_match}, host, '')"))
+
     def lookup(self, per_country: DataFrame) -> DataFrame:
         """Mark a table with one row per country for broadcast, if there are few enough."""
         return F.broadcast(per_country) if self._are_few else per_country
@@ -52,19 +64,23 @@ class Countries:
         """Add an otherwise null row for each country, so that grouping by country misses none."""
         return rows.unionByName(self.table.select("country"), allowMissingColumns=True)
 
+    def _tail(self, text: str) -> str:
+        width = self._shortest_suffix
+        return f"STRING(substring(BINARY({text}), {-width}, {width}))"
+
     @cached_property
-    def _suffix_lengths(self) -> list[int]:
-        lengths = self.table.selectExpr("octet_length(suffix)")
-        return [row[0] for row in lengths.take(self._max_broadcast + 1)]
+    def _suffixes(self) -> list[bytes]:
+        suffixes = self.table.selectExpr("BINARY(suffix)")
+        return [row[0] for row in suffixes.take(self._max_broadcast + 1)]
 
     @property
     def _are_few(self) -> bool:
-        return len(self._suffix_lengths) <= self._max_broadcast
+        return len(self._suffixes) <= self._max_broadcast
 
     @cached_property
     def _shortest_suffix(self) -> int:
         if self._are_few:
-            return min(self._suffix_lengths, default=0)
+            return min(map(len, self._suffixes), default=0)
         return self.table.selectExpr("min(octet_length(suffix))").first()[0]
 
 

@@ -21,6 +21,9 @@ EDGES_PER_LANE = 200_000
 STEPS_PER_CHECKPOINT = 10
 LEVELS_PER_CHECKPOINT = 5
 
+# Depths are 32-bit. A bypass grows to this length only by circling a ring that nothing leads into.
+_ENDLESS_HOPS = 2**30
+
 
 @dataclass(frozen=True)
 class Exchange:
@@ -51,13 +54,13 @@ class Graph:
     @classmethod
     def of(cls, nodes: DataFrame, edges: DataFrame, edges_per_lane: int = EDGES_PER_LANE) -> Graph:
         """From one row per ``node``, and edges ``node, target``. Both may have further columns."""
+        edges = computed_once(edges)
         needed = F.expr(f"INT(ceil(count(*) / {edges_per_lane})) AS lanes")
-        lanes = computed_once(edges.groupBy("node").agg(needed))
-        dealt = edges.join(lanes, "node").withColumn("lane", F.expr("pmod(hash(target), lanes)"))
-        return cls(
-            nodes.join(lanes, "node", "left").fillna(0, ["lanes"]),
-            materialize(dealt.drop("lanes"), "edges"),
-        )
+        dealt = edges.join(computed_once(edges.groupBy("node").agg(needed)), "node")
+        lane = F.expr("pmod(hash(target), lanes) AS lane")
+        stored = materialize(dealt.select(*edges.columns, lane), "edges")
+        used = stored.groupBy("node").agg(F.expr("max(lane) + 1 AS lanes"))
+        return cls(nodes.join(used, "node", "left").fillna(0, ["lanes"]), stored)
 
     def run(self, state: DataFrame, exchange: Exchange, steps: int) -> DataFrame:
         """Advance ``state``, which is the graph's nodes with further columns, by some steps."""
@@ -114,30 +117,59 @@ def page_rank(graph: Graph, damping: float, tolerance: float) -> DataFrame:
 def breadth_first(graph: Graph, source: str) -> DataFrame:
     """The nodes with ``depth``, the fewest edges from ``source``, and the smallest parent ``via``.
 
-    Both are null for a node that cannot be reached. The search runs until no new node is found.
-    At each checkpoint the settled part of the graph is set aside, so a long tail is cheap.
+    Both are null for a node that cannot be reached. The search runs until no node gets closer. At
+    each checkpoint the settled part of the graph is set aside and one-way trails, such as crawlers
+    leave, are shortened by half. So a trail of n nodes costs about log n checkpoints, not n steps.
     """
     is_source = F.col("node") == source
-    state = graph.nodes.withColumns(
-        {"depth": F.when(is_source, 0), "via": F.lit(None).cast("string"), "fresh": is_source}
+    start = {"depth": F.when(is_source, 0), "via": F.lit(None).cast("string"), "fresh": is_source}
+    graph = Graph(
+        graph.nodes.withColumns(start),
+        graph.edges.selectExpr("node", "lane", "target", "1 AS hops", "node AS last_stop"),
     )
+    closer = "inbox IS NOT NULL AND (depth IS NULL OR inbox.depth < depth)"
     update = {
-        "depth": "coalesce(depth, inbox.depth + 1)",
-        "via": "IF(depth IS NULL, inbox.node, via)",
-        "fresh": "depth IS NULL AND inbox IS NOT NULL",
+        "depth": "least(depth, inbox.depth)",
+        "via": f"IF({closer}, inbox.via, least(via, IF(inbox.depth = depth, inbox.via, NULL)))",
+        "fresh": closer,
     }
-    exchange = Exchange("struct(depth, node)", "min", update, sender="fresh")
+    exchange = Exchange("struct(depth + hops AS depth, last_stop AS via)", "min", update, "fresh")
     settled = []
     while True:
         state, measured = materialize_measured(
-            graph.run(state, exchange, LEVELS_PER_CHECKPOINT), "depths", fresh=F.count_if("fresh")
+            graph.run(graph.nodes, exchange, LEVELS_PER_CHECKPOINT),
+            "depths",
+            frontier=F.expr("min(IF(fresh, depth, NULL))"),
         )
-        if not measured["fresh"]:
-            return reduce(DataFrame.union, settled, state).drop("lanes", "fresh")
-        settled.append(state.where("depth IS NOT NULL AND NOT fresh"))
-        state = state.where("depth IS NULL OR fresh")
-        unreached = state.where("depth IS NULL").selectExpr("node AS target")
-        graph = Graph(state, materialize(graph.edges.join(unreached, "target", "semi"), "edges"))
+        if measured["frontier"] is None:
+            return reduce(DataFrame.unionByName, settled, state).drop("lanes", "fresh")
+        may_change = f"depth IS NULL OR depth > {measured['frontier']}"
+        settled.append(state.where(f"NOT (fresh OR {may_change})"))
+        senders = state.where(f"fresh OR {may_change}")
+        targets = state.where(may_change).selectExpr("node AS target", "depth IS NULL AS unreached")
+        edges = graph.edges.join(senders, "node", "semi").join(targets, "target")
+        graph = Graph.of(senders.drop("lanes"), _bypass_trails(edges))
+
+
+def _bypass_trails(edges: DataFrame) -> DataFrame:
+    """Let the edges of an unreached node start at its predecessor, if it has only one."""
+    ways_in = (
+        edges.where("unreached")
+        .groupBy("target")
+        .agg(F.expr("IF(min(node) = max(node), min(node), NULL)"), F.min("hops"))
+        .toDF("node", "predecessor", "earlier_hops")
+        .where("predecessor IS NOT NULL")
+    )
+    return (
+        edges.join(computed_once(ways_in), "node", "left")
+        .selectExpr(
+            "coalesce(predecessor, node) AS node",
+            "target",
+            "hops + coalesce(earlier_hops, 0) AS hops",
+            "last_stop",
+        )
+        .where(f"node != target AND hops < {_ENDLESS_HOPS}")
+    )
 
 
 def hitting_probability(reversed_graph: Graph, goal: str, moves: int) -> DataFrame:

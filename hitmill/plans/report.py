@@ -47,7 +47,7 @@ def write_report(
     """Write the four report tables from one pass over the log, replacing an earlier report."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
-    condensed = materialize(condensed_log(log), "condensed")
+    condensed = materialize(condensed_log(countries.blank_others(log)), "condensed")
     counts = materialize(requests_per_host(condensed, countries), "counts")
     tables = {
         TOTALS: requests_per_country(counts, countries),

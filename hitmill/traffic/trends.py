@@ -37,7 +37,7 @@ def daily_country_traffic(log: DataFrame, countries: Countries) -> DataFrame:
     week earlier, and is null if that had no requests.
     """
     host_days = computed_once(
-        timed_lines(log, "host", "size")
+        timed_lines(countries.blank_others(log), "size")
         .groupBy("host", "log_date")
         .agg(F.count("*").alias("requests"), F.sum("size").alias("size"))
     )

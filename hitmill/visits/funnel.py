@@ -18,8 +18,9 @@ def page_funnel(
     Other views may lie before and between them.
     """
     reaching = ", ".join(f"count_if(reached > {passed})" for passed in range(len(pages)))
+    visits = stages_reached(countries.blank_others(log), pages, gap)
     return (
-        countries.pad(countries.tag(stages_reached(log, pages, gap)))
+        countries.pad(countries.tag(visits))
         .groupBy("country")
         .agg(F.expr(f"array({reaching}) AS counts"))
         .selectExpr("*", "posexplode(counts) AS (passed, visits)")

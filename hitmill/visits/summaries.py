@@ -17,7 +17,8 @@ def visit_summary_per_country(
 
     A bounce is a visit with exactly one page view; visits with none are left out of that rate.
     """
-    slots = fold_slots(visit_lines(log, "page"), gap, F.count("page").alias("views"))
+    lines = visit_lines(countries.blank_others(log), "page")
+    slots = fold_slots(lines, gap, F.count("page").alias("views"))
     lengths = (
         countries.tag(merge_spans(slots, gap, F.sum("views").alias("views")))
         .groupBy("country", F.expr("last - first AS seconds"))

@@ -30,6 +30,13 @@ def test_archive_and_query(spark, logs, tmp_path):
     assert sorted(visits.collect()) == [("a.de", 2), ("b.jp", 1)]
 
 
+def test_totals_take_each_file_once(logs, tmp_path, capsys):
+    for new_files in (1, 0):
+        main(["totals", logs, "--out", str(tmp_path / "out")])
+        printed = capsys.readouterr().out
+        assert f"New files: {new_files}" in printed and "|a.de|2 " in printed
+
+
 def test_stream_of_text_logs(logs, tmp_path, capsys):
     main(["stream", "top_hosts", "--inbox", logs, "--out", str(tmp_path / "out")])
     assert "a.de" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """The graph algorithms against linear algebra and plain search."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -68,6 +69,29 @@ def test_breadth_first_goes_as_deep_as_the_graph_and_picks_the_smallest_parent(s
     }
 
 
+def test_breadth_first_strides_along_trails_and_still_finds_the_shortest_way(spark):
+    chance = random.Random(5)
+    junctions = ["home", *(f"j{number}" for number in range(6))]
+    routes = [*zip(junctions, junctions[1:]), *(chance.sample(junctions, 2) for _ in range(9))]
+    edges = {("ring a", "ring b"), ("ring b", "ring c"), ("ring c", "ring a"), ("ring a", "j1")}
+    for number, (start, end) in enumerate([*routes, ("j5", "far")]):
+        length = 600 if end == "far" else chance.choice([19, 19, 39, 79])
+        trail = [start, *(f"t{number}-{step}" for step in range(length)), end]
+        edges.update(zip(trail, trail[1:]))
+    nodes = {node for edge in edges for node in edge}
+    expected, level, depth = {}, {"home": None}, 0
+    while level:
+        expected |= {node: (depth, via) for node, via in level.items()}
+        onward = sorted((a, b) for a, b in edges if a in level and b not in expected)
+        level, depth = {b: a for a, b in reversed(onward)}, depth + 1
+
+    graph = graph_of(spark, nodes, [(*edge, 1.0) for edge in edges])
+    with mock.patch.object(graphs, "_bypass_trails", wraps=graphs._bypass_trails) as checkpoints:
+        found = {row[0]: row[1:] for row in graphs.breadth_first(graph, "home").collect()}
+    assert found == {node: expected.get(node, (None, None)) for node in nodes}
+    assert checkpoints.call_count <= 10
+
+
 def test_hitting_probability_counts_only_walks_that_are_short_enough(spark, monkeypatch):
     monkeypatch.setattr(graphs, "STEPS_PER_CHECKPOINT", 2)
     forwards = [("a", "b", 0.5), ("b", "a", 0.5), ("b", "goal", 0.25), ("goal", "a", 1.0)]

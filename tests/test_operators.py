@@ -128,8 +128,10 @@ def test_a_host_is_in_every_country_whose_suffix_ends_it(spark, suffixes, max_br
     hosts = ["x.on.ca", "x.ca", "x.CA", "xca", "ca", ".ca", "x.ca.", "дом.рф", "x.%_", "x.ab", ""]
     listed = spark.createDataFrame(list(enumerate(suffixes)), "country INT, suffix STRING")
     frame = spark.createDataFrame([(host,) for host in hosts], "host STRING")
-    tagged = Countries(listed, max_broadcast).tag(frame)
-    assert sorted(tagged.collect()) == sorted(
+    countries = Countries(listed, max_broadcast)
+    tagged = sorted(countries.tag(frame).collect())
+    assert tagged == sorted(countries.tag(countries.blank_others(frame)).collect())
+    assert tagged == sorted(
         (host, number)
         for host in hosts
         for number, suffix in enumerate(suffixes)

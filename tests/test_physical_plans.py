@@ -86,3 +86,14 @@ def test_top_hosts_are_cut_before_the_shuffle(executed_plan):
 @pytest.mark.parametrize("name", ["parse_log", "filter_by_suffix", "tag_country", "preview"])
 def test_line_level_queries_do_not_shuffle(executed_plan, name):
     assert "ShuffleQueryStage" not in executed_plan(name)
+
+
+@pytest.mark.parametrize(
+    ("name", "test"), [("filter_by_host", "StartsWith"), ("filter_by_suffix", "Contains")]
+)
+def test_host_filters_reach_the_scan(executed_plan, name, test):
+    assert re.search(rf"PushedFilters: \[.*String{test}\(value", executed_plan(name))
+
+
+def test_country_totals_shuffle_no_hosts(executed_plan):
+    assert "hashpartitioning(host" not in executed_plan("requests_per_country")
