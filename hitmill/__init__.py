@@ -2,6 +2,7 @@
 
 from hitmill.operators.countries import Countries, default_countries
 from hitmill.operators.fields import page_views, timed_lines, with_fields
+from hitmill.sources.scratch import scratch_scope
 from hitmill.sources.store import TableStore
 from hitmill.sources.text_logs import read_log
 
@@ -13,6 +14,7 @@ __all__ = [
     "default_countries",
     "page_views",
     "read_log",
+    "scratch_scope",
     "timed_lines",
     "with_fields",
 ]

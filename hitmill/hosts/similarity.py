@@ -9,10 +9,13 @@ from hitmill.operators.fields import page_views
 from hitmill.operators.pairs import pairs_within
 from hitmill.operators.reuse import computed_once
 from hitmill.operators.running import sum_before
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import materialize, materialize_measured
 
 HASHES_PER_BAND = 5
 
+# A bucket with more sets than this is divided by their rarest pages before any pair is formed.
+CROWDED_BUCKET = 32
+
 # Pages of about the same rarity are dealt into this many blocks, so no task sorts a whole set.
 BLOCKS_PER_RARITY = 1024
 
@@ -25,7 +28,7 @@ def similar_hosts(
     Hosts with equal sets of pages are always paired, and only one of them takes part in the search.
     The others are found by MinHash bands, with enough bands that a pair right at ``min_jaccard`` is
     missed with a chance of ``miss_rate``, and a closer pair less often. Popular pages can put a
-    large part of all hosts into one bucket, so within a bucket only hosts that also share one of
+    large part of all hosts into one bucket, so in a crowded one only hosts that also share one of
     their rarest pages meet; that loses no pair. Every candidate is checked exactly. Sets stay rows
     of host and page, so a host may have any number of pages.
     """
@@ -51,18 +54,26 @@ def similar_hosts(
 def candidate_pairs(set_pages: DataFrame, bands: int, min_jaccard: float) -> DataFrame:
     """``set_a, set_b, sizes`` for the sets in ``page_set, pages, page`` that are worth comparing.
 
-    They agree in a whole band and pass the prefix and position filters (Xiao, Wang, Lin and Yu,
-    2008): two sets share at most what remains of either from their rarest common page on. The
-    smaller set leads. Its partner is at least as large, which leaves it fewer pages to meet on.
+    They agree in a whole band. In a crowded bucket they also pass the prefix and position filters
+    (Xiao, Wang, Lin and Yu, 2008): two sets share at most what remains of either from their rarest
+    common page on. The smaller set leads. Its partner is at least as large, which leaves it fewer
+    pages to meet on.
     """
-    meetings = (
-        _rarest_pages(set_pages, min_jaccard)
-        .join(_buckets(set_pages, bands), "page_set")
-        .selectExpr("xxhash64(bucket, page) AS place", "struct(pages, page_set) AS id", "remaining")
+    buckets, measured = materialize_measured(
+        _shared_buckets(set_pages, bands), "buckets", crowded=F.count_if("is_crowded")
     )
+    member = "struct(pages, page_set) AS id"
+    meetings = buckets.where("NOT is_crowded").selectExpr("bucket", member, "pages AS remaining")
+    if measured["crowded"]:
+        crowded = buckets.where("is_crowded")
+        rarest = _rarest_pages(set_pages.join(crowded, "page_set", "semi"), min_jaccard)
+        divided = crowded.join(rarest, ["page_set", "pages"]).selectExpr(
+            "xxhash64(bucket, page) AS bucket", member, "remaining"
+        )
+        meetings = meetings.union(materialize(divided, "meetings"))
     leads = f"remaining / (2 * id.pages - remaining) >= {min_jaccard}D"
     return (
-        pairs_within(materialize(meetings, "meetings"), ["place"], "id", leads=leads)
+        pairs_within(meetings, ["bucket"], "id", leads=leads)
         .selectExpr(
             "a.id.page_set AS set_a",
             "b.id.page_set AS set_b",
@@ -90,17 +101,20 @@ def _name_equal_sets(viewed: DataFrame, min_pages: int) -> DataFrame:
     return hosts.join(names, digest).select("host", "pages", "page_set")
 
 
-def _buckets(set_pages: DataFrame, bands: int) -> DataFrame:
-    """``page_set, bucket``: a digest of the set's MinHash values in each band."""
+def _shared_buckets(set_pages: DataFrame, bands: int) -> DataFrame:
+    """``bucket, page_set, pages, is_crowded`` for each band in which a set agrees with another."""
     minima = ", ".join(f"min(xxhash64(seed, {row}))" for row in range(HASHES_PER_BAND))
-    return (
-        set_pages.selectExpr("page_set", "xxhash64(page) AS page_hash")
+    buckets = computed_once(
+        set_pages.selectExpr("page_set", "pages", "xxhash64(page) AS page_hash")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
         .selectExpr("*", "xxhash64(page_hash, band) AS seed")
-        .groupBy("page_set", "band")
+        .groupBy("page_set", "pages", "band")
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
         .drop("band")
     )
+    sizes = buckets.groupBy("bucket").count().where("count > 1")
+    shared = sizes.selectExpr("bucket", f"count > {CROWDED_BUCKET} AS is_crowded")
+    return buckets.join(computed_once(shared), "bucket")
 
 
 def _rarest_pages(set_pages: DataFrame, min_jaccard: float) -> DataFrame:

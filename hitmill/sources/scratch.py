@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -17,9 +18,27 @@ from hitmill.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that this thread makes inside the block as soon as the block ends.
+
+    A long-lived session would otherwise keep them all. Results may read those tables, so write or
+    collect them inside the block.
+    """
+    folder = TemporaryFolder(spark, _root(spark), "scope")
+    outer = _scope_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.discard()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused location on shared storage that lasts as long as the application."""
+    """An unused location on shared storage that lasts as long as the scope or the application."""
     return f"{_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
@@ -54,7 +73,8 @@ def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Itera
 
 
 def _root(spark: SparkSession) -> str:
-    return _application_folder(spark, spark.conf.get(CHECKPOINT_SETTING, None))
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    return _scope_folder.get() or _application_folder(spark, configured)
 
 
 @cache

@@ -12,6 +12,7 @@ import pytest
 from hitmill import TableStore
 from hitmill.estimates import audiences, distributions
 from hitmill.functions.clock import DAY
+from hitmill.hosts import similarity
 from hitmill.hosts.panel import host_panel_sample
 from hitmill.hosts.similarity import candidate_pairs, similar_hosts
 from hitmill.sources.tables import access_log
@@ -91,7 +92,9 @@ def test_the_panel_takes_whole_hosts_by_their_name_alone(log):
     assert early == set(panel) & {request[0] for request in REQUESTS[:5000]}
 
 
-def test_similar_hosts_against_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [similarity.CROWDED_BUCKET, 3, 1])
+def test_similar_hosts_against_all_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET", crowded)
     chance = random.Random(4)
     sets = {"few a": set(range(9)), "few b": set(range(9)), "all": set(range(3000))}
     for family in range(25):

@@ -8,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from hitmill import TableStore, read_log
+from hitmill import TableStore, read_log, scratch_scope
 from hitmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_table
 from hitmill.sources.text_logs import read_numbered_log, write_log
 from tests.made_up import log_of
@@ -112,3 +112,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster, "a")
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark, tmp_path, settings):
+    settings(CHECKPOINT_SETTING, str(tmp_path))
+    lasting = materialize(spark.range(3), "lasting")
+    with scratch_scope(spark):
+        assert materialize(lasting, "passing").count() == 3
+        assert list(tmp_path.rglob("passing-*"))
+    assert not list(tmp_path.rglob("passing-*"))
+    assert materialize(lasting, "later").count() == 3
