@@ -14,6 +14,20 @@ class Folder:
         self._path = self._path_class(self.location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports the paths of files."""
+        return self._files.makeQualified(self._path).toString()
+
+    @property
+    def uri(self) -> str:
+        """The same as a percent-encoded URI, for other libraries."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self._files.exists(self._path):
@@ -49,7 +63,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create()
         self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:

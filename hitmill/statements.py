@@ -12,7 +12,12 @@ from types import ModuleType
 def statement(queries: ModuleType, name: str) -> str:
     """The complete statement for the query ``name`` of a ``queries`` module."""
     views = _read("hitmill.operators", "log_views")
-    return f"{views}\nSELECT * FROM (\n{_read(queries.__package__, name)})"
+    return f"{views}\nSELECT * FROM (\n{plain_statement(queries, name)})"
+
+
+def plain_statement(queries: ModuleType, name: str) -> str:
+    """The statement as it is written, for a query that does not read the log."""
+    return _read(queries.__package__, name)
 
 
 def _read(package: str, name: str) -> str:
