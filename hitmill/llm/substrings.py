@@ -3,39 +3,44 @@
 1. **Anchors.** Every window of ``min_words`` words picks the shorter phrase in it that has the
    least hash (winnowing: Schleimer, Wilkerson and Aiken, 2003). Equal windows pick the same
    anchor and neighbouring windows mostly do, so few anchors are shuffled and no repeat is missed.
-2. **Seeds.** Only anchors that several documents hold go on. Each occurrence takes along its
-   flanks, the words on both sides as far as the windows that picked it reach.
-3. **Extension.** A seed is joined with its lead, the anchor's earliest occurrence, and the match
-   grows word by word to the left and to the right. It counts once it has ``min_words`` words.
+2. **Seeds.** Documents are joined on their anchors, each holder with the anchor's lead, the
+   earliest document that has it. Seeds that adjoin in both documents form a chain.
+3. **Extension.** At the ends of a chain, both documents send the flanks of the anchor: the words on
+   either side, as far as the windows that picked it reach. The match grows word by word to the
+   left and to the right, and counts once it has ``min_words`` words.
 4. **Strays.** Two documents may agree with each other where both differ from the lead. Instead of
    pairing all holders of an anchor, the windows that an extension did not cover meet once more.
-5. **Repeats.** The matches of a document are chained into maximal repeats, which are cut out.
+5. **Repeats.** The matches of a document merge into maximal repeats, which are cut out.
 
-The texts are shuffled once. An anchor in very many documents is dealt into lanes, each with a lead
-of its own, and those leads meet as strays.
+The texts are shuffled once, compressed. An anchor in very many documents is dealt into lanes, each
+with a lead of its own, and those leads meet as strays.
 """
 
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import merged_spans, runs
 from hitmill.llm.batches import add_columns, derive_rows
 from hitmill.llm.columns import lane, spare_name
-from hitmill.llm.words import Words, encoded
-from hitmill.operators.reuse import computed_once, shuffled_once
+from hitmill.llm.words import Words
+from hitmill.operators.reuse import shuffled_once
 
 MIN_WORDS = 13
 CROWD = 10_000
 
 # An anchor in this many documents of one piece of input is taken for crowded without counting on.
 _LOCAL_CROWD = 3
-_MATCHES = "ARRAY<STRUCT<variant: INT, start: INT, end: INT>>"
-_SEED = """anchor LONG, doc_id LONG, variant INT, at INT, before STRING, after STRING,
-    crowded BOOLEAN"""
+_PACKED_PIECE_BYTES = 2**20
+_ANCHOR = """anchor LONG, at INT, doc_id LONG, variant INT, weight LONG,
+    local_lead STRUCT<doc_id: LONG, variant: INT, at: INT>"""
+_FLANKED = """anchor LONG, doc_id LONG, variant INT, places ARRAY<INT>, before STRING,
+    after STRING, crowded BOOLEAN"""
 _RESULT = "text STRING, n_words LONG, n_removed LONG, repeats ARRAY<STRUCT<start: INT, end: INT>>"
 
 
@@ -59,26 +64,23 @@ def remove_repeated_passages(
         raise ValueError("anchor_words must lie between 1 and min_words, and crowd be at least 2")
     shape = {"min_words": min_words, "anchor_words": anchor_words}
 
-    stored = shuffled_once(docs.select("doc_id", F.struct("*").alias("row")), "doc_id")
-    stored = stored.withColumn("variant", F.hash("row.text"))
-    holders = stored.join(_shared_anchors(docs, crowd, shape), "doc_id")
-    seeds = derive_rows(
-        holders.select("doc_id", "variant", "row.text", "shared"), partial(_seeds, **shape), _SEED
-    )
-    extended = _extended(seeds)
+    texts = _stored_texts(docs)
+    ends = _chain_ends(_seeds(texts, crowd, shape), **shape)
+    extended = _extended(_flanked(texts, ends, shape))
     matches = (
-        _long_matches(extended, **shape)
-        .union(_repeated_strays(_strays(extended, **shape)))
+        _long_matches(ends, extended, **shape)
+        .union(_repeated_strays(_strays(extended, **shape), min_words))
         .groupBy("doc_id")
         .agg(F.collect_list("match").alias("matches"))
     )
 
-    found = spare_name(docs, "matches")
-    own = F.expr("filter(matches, match -> match.variant = variant)")
-    matched = stored.join(matches, "doc_id", "left").select("row.*", own.alias(found))
-    unnamed = docs.where("doc_id IS NULL").withColumn(found, F.lit(None).cast(_MATCHES))
-    inputs = {"text": F.col("text"), "matches": F.col(found)}
-    return add_columns(matched.union(unnamed), inputs, _cut, _RESULT).drop(found)
+    found = spare_name(docs, "found")
+    own = F.expr("struct(packed, filter(matches, match -> match.variant = variant) AS matches)")
+    matched = texts.join(matches, "doc_id", "left").unionByName(
+        _packed(docs.where("doc_id IS NULL")), allowMissingColumns=True
+    )
+    inputs = {name: F.col(found)[name] for name in ("packed", "matches")}
+    return add_columns(matched.select("row.*", own.alias(found)), inputs, _cut, _RESULT).drop(found)
 
 
 def winnow(words: Words, min_words: int, anchor_words: int) -> tuple[np.ndarray, ...]:
@@ -96,58 +98,139 @@ def winnow(words: Words, min_words: int, anchor_words: int) -> tuple[np.ndarray,
     return hashes[at].view(np.int64), at, windows[first], windows[end - 1] + min_words
 
 
-def _shared_anchors(docs: DataFrame, crowd: int, shape: dict[str, int]) -> DataFrame:
-    """``doc_id`` and ``shared``, those of its anchors that another document has too."""
-    # The order makes a task that is run again cut the same pieces and so route its rows alike.
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the ``packed`` text, and the ``row`` with all other columns."""
+    row = F.struct("*").withField("text", F.lit(""))
+    rows = docs.select("doc_id", "text", row.alias("row"))
+    return add_columns(rows, {"text": F.col("text")}, _pack, "packed BINARY").drop("text")
+
+
+def _pack(piece: pa.RecordBatch) -> list:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    texts = piece["text"].cast(pa.large_binary()).to_pylist()
+    return [[None if text is None else compress(text) for text in texts]]
+
+
+def _unpack(piece: pa.RecordBatch) -> list[bytes]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return [decompress(packed) if packed else b"" for packed in piece["packed"].to_pylist()]
+
+
+def _stored_texts(docs: DataFrame) -> DataFrame:
+    """The packed documents in one shuffle for all steps. ``variant`` numbers the rows of an id.
+
+    Being sorted, they fall into the same pieces, and so are routed alike, if a task runs again.
+    """
+    variant = F.row_number().over(Window.partitionBy("doc_id").orderBy("packed"))
+    return shuffled_once(_packed(docs), "doc_id").withColumn("variant", variant)
+
+
+def _seeds(texts: DataFrame, crowd: int, shape: dict[str, int]) -> DataFrame:
+    """The anchors that an earlier document holds too or that are crowded, with their ``lead``."""
     anchors = derive_rows(
-        texts.sortWithinPartitions("doc_id", "text"),
+        texts.select("doc_id", "variant", "packed"),
         partial(_anchors, crowd=crowd, **shape),
-        "anchor LONG, doc_id LONG, weight LONG, aside LONG",
+        _ANCHOR,
+        _PACKED_PIECE_BYTES,
     )
-    holders = F.sum("weight").over(Window.partitionBy("anchor", "aside"))
+    holders = Window.partitionBy("anchor", "aside")
+    earliest = F.min(F.struct("doc_id", "variant", "at")).over(holders)
     return (
-        anchors.withColumn("holders", holders)
+        anchors.withColumn("aside", F.expr("IF(local_lead IS NULL, NULL, doc_id)"))
+        .withColumn("holders", F.sum("weight").over(holders))
         .where("holders > 1")
-        .groupBy("doc_id")
-        .agg(F.expr(f"collect_list(struct(anchor, holders >= {crowd} AS crowded)) AS shared"))
+        .withColumn("lead", F.coalesce("local_lead", earliest))
+        .selectExpr("anchor", "at", "doc_id", "variant", "lead", f"holders >= {crowd} AS crowded")
+        .where("doc_id > lead.doc_id OR crowded")
     )
 
 
 def _anchors(piece: pa.RecordBatch, crowd: int, min_words: int, anchor_words: int) -> list:
-    """Each document's distinct anchors.
+    """Each document's distinct anchors. One that it has several times is ``at`` no single place.
 
-    One row speaks for all holders of an anchor that is crowded within this piece. The others know
-    the answer already, and go ``aside`` under their own id, so no anchor becomes a hot key.
+    One row speaks for all holders of an anchor that is crowded within this piece. The others take
+    that row as their lead and stay aside, so no anchor becomes a hot key.
     """
-    words = Words(encoded(piece["text"]))
+    words = Words(_unpack(piece))
     anchors, at, _, _ = winnow(words, min_words, anchor_words)
     distinct, places = np.unique(anchors, return_inverse=True)
-    pairs = np.sort(places * piece.num_rows + words.owner[at])
-    places, texts = np.divmod(pairs[runs(pairs)[0]], piece.num_rows)
+    places, at = np.divmod(np.sort(places * len(words) + at), max(len(words), 1))
+    first, end = runs(places * piece.num_rows + words.owner[at])
+    places, texts = places[first], words.owner[at[first]]
+    holder = {
+        "doc_id": piece["doc_id"].take(texts),
+        "variant": piece["variant"].take(texts),
+        "at": pa.array(at[first] - words.first[texts], pa.int32(), mask=end - first > 1),
+    }
     first, end = runs(places)
-    crowded = (end - first >= _LOCAL_CROWD)[places]
-    aside = crowded.copy()
-    aside[first] = False
-    ids = piece["doc_id"].to_numpy()[texts]
-    return [distinct[places], ids, np.where(crowded, crowd, 1), pa.array(ids, mask=~aside)]
+    leads, crowded = first[places], (end - first >= _LOCAL_CROWD)[places]
+    aside = crowded & (leads != np.arange(len(places)))
+    local_leads = pa.record_batch(holder).to_struct_array().take(pa.array(leads, mask=~aside))
+    doc_ids, variants, at = holder.values()
+    return [distinct[places], at, doc_ids, variants, np.where(crowded, crowd, 1), local_leads]
 
 
-def _seeds(piece: pa.RecordBatch, min_words: int, anchor_words: int) -> list:
-    words = Words(encoded(piece["text"]))
+def _chain_ends(seeds: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """The seeds whose windows may reach beyond the ``start`` and ``end`` of their chain, if any."""
+    placed = seeds.selectExpr(
+        "anchor",
+        "at",
+        "doc_id",
+        "lead.doc_id AS lead_id",
+        "IF(doc_id > lead.doc_id, at - lead.at, NULL) AS shift",
+        "variant",
+        "lead.variant AS lead_variant",
+        "crowded",
+    )
+    diagonal = ["doc_id", "variant", "lead_id", "lead_variant", "shift"]
+    along = Window.partitionBy(*diagonal).orderBy("at")
+    adjoins = F.col("at") - F.lag("at").over(along) <= anchor_words
+    spare = min_words - anchor_words
+    return (
+        shuffled_once(placed, "doc_id")
+        .withColumn("opens", F.when(adjoins | F.col("shift").isNull(), None).otherwise(F.col("at")))
+        .withColumn("start", F.max("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("end", F.max("at").over(Window.partitionBy(*diagonal, "start")) + anchor_words)
+        .where(f"start IS NULL OR at - {spare} <= start OR at + {min_words} > end")
+    )
+
+
+def _flanked(texts: DataFrame, ends: DataFrame, shape: dict[str, int]) -> DataFrame:
+    """All occurrences of the anchors at the ends of chains, in holder and lead, with flanks."""
+    wanted = (
+        ends.selectExpr(
+            "explode(IF(crowded, array(doc_id), array(doc_id, lead_id))) AS doc_id",
+            "struct(anchor, crowded) AS wanted",
+        )
+        .groupBy("doc_id")
+        .agg(F.collect_set("wanted").alias("wanted"))
+    )
+    holders = texts.join(wanted, "doc_id").select("doc_id", "variant", "packed", "wanted")
+    return derive_rows(holders, partial(_flanks, **shape), _FLANKED, _PACKED_PIECE_BYTES)
+
+
+def _flanks(piece: pa.RecordBatch, min_words: int, anchor_words: int) -> list:
+    words = Words(_unpack(piece))
     picked = winnow(words, min_words, anchor_words)
-    shared, crowded = map(np.asarray, piece["shared"].flatten().flatten())
-    is_shared = np.isin(picked[0], shared)
-    anchors, at, start, end = (values[is_shared] for values in picked)
+    wanted, crowded = map(np.asarray, piece["wanted"].flatten().flatten())
+    is_wanted = np.isin(picked[0], wanted)
+    anchors, at, start, end = (values[is_wanted] for values in picked)
     texts = words.owner[at]
+    flanks = words.phrases(start, at), words.phrases(at + anchor_words, end)
+    # A text that repeats itself sends each anchor and flanks once, with a list of their places.
+    places = defaultdict(list)
+    for *seed, place in zip(anchors.tolist(), texts.tolist(), *flanks, at - words.first[texts]):
+        places[tuple(seed)].append(place)
+    anchors, texts, before, after = zip(*places) if places else [()] * 4
+    texts = pa.array(texts, pa.int64())
     return [
         anchors,
         piece["doc_id"].take(texts),
         piece["variant"].take(texts),
-        at - words.first[texts],
-        _unchecked_strings(words.phrases(start, at)),
-        _unchecked_strings(words.phrases(at + anchor_words, end)),
-        np.isin(anchors, shared[crowded]),
+        list(places.values()),
+        _unchecked_strings(before),
+        _unchecked_strings(after),
+        np.isin(anchors, wanted[crowded]),
     ]
 
 
@@ -158,7 +241,7 @@ def _extended(seeds: DataFrame) -> DataFrame:
     be the earliest of all, so its document agrees with nothing yet.
     """
     way = F.when(F.col("crowded"), lane(seeds.sparkSession, F.col("doc_id")))
-    holders = Window.partitionBy("anchor", way).orderBy("doc_id", "variant", "at")
+    holders = Window.partitionBy("anchor", way).orderBy("doc_id", "before", "after")
     lead = F.first(F.struct("doc_id", "before", "after"))
     paired = seeds.withColumn("lead", lead.over(holders.rowsBetween(Window.unboundedPreceding, 0)))
     is_open = F.expr("crowded AND doc_id = lead.doc_id")
@@ -180,7 +263,7 @@ def _extended(seeds: DataFrame) -> DataFrame:
         "anchor",
         "doc_id",
         "variant",
-        "at",
+        "places",
         F.expr("doc_id > lead.doc_id AS follows"),
         (is_open | F.expr("before != lead.before OR after != lead.after")).alias("differs"),
         agreement("before").alias("left"),
@@ -190,10 +273,21 @@ def _extended(seeds: DataFrame) -> DataFrame:
     )
 
 
-def _long_matches(extended: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    span = f"struct(variant, at - left AS start, at + {anchor_words} + right AS end) AS match"
-    matches = computed_once(extended.where("follows").selectExpr("doc_id", span), "match")
-    return matches.where(f"match.end - match.start >= {min_words}")
+def _long_matches(
+    ends: DataFrame, extended: DataFrame, min_words: int, anchor_words: int
+) -> DataFrame:
+    """The chains and extensions that are long enough."""
+    chains = ends.where("at = start").selectExpr("doc_id", "struct(variant, start, end) AS match")
+    extensions = _matches(extended.where("follows"), f"left + {anchor_words} + right")
+    return chains.union(extensions).where(f"match.end - match.start >= {min_words}")
+
+
+def _matches(rows: DataFrame, length: str) -> DataFrame:
+    """A ``match`` of the SQL ``length``, from ``left`` words before each of the ``places``."""
+    placed = rows.selectExpr("*", f"{length} AS length").selectExpr("*", "explode(places) AS at")
+    return placed.selectExpr(
+        "doc_id", "struct(variant, at - left AS start, at - left + length AS end) AS match"
+    )
 
 
 def _strays(extended: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
@@ -210,12 +304,14 @@ def _strays(extended: DataFrame, min_words: int, anchor_words: int) -> DataFrame
             "anchor",
             f"xxhash64(n, slice(before, 1, n), slice(after, 1, {spare} - n)) AS rest",
             "doc_id",
-            f"struct(variant, at - n AS start, at - n + {min_words} AS end) AS match",
+            "variant",
+            "places",
+            "n AS left",
         )
     )
 
 
-def _repeated_strays(strays: DataFrame) -> DataFrame:
+def _repeated_strays(strays: DataFrame, min_words: int) -> DataFrame:
     """The strays that an earlier document has too: first within lanes, then among their winners."""
 
     def judged(rows: DataFrame, *keys: Column) -> DataFrame:
@@ -224,11 +320,11 @@ def _repeated_strays(strays: DataFrame) -> DataFrame:
 
     in_lanes = judged(strays, lane(strays.sparkSession, F.col("doc_id")))
     overall = judged(in_lanes.where("NOT follows"))
-    return in_lanes.union(overall).where("follows").select("doc_id", "match")
+    return _matches(in_lanes.union(overall).where("follows"), str(min_words))
 
 
 def _cut(piece: pa.RecordBatch) -> list:
-    texts = encoded(piece["text"])
+    texts = _unpack(piece)
     words = Words(texts)
     removed, repeats = np.zeros(len(texts), np.int64), [[] for _ in texts]
     for row in np.flatnonzero(piece["matches"].value_lengths().fill_null(0)):
@@ -237,7 +333,7 @@ def _cut(piece: pa.RecordBatch) -> list:
         removed[row] = np.sum(ends - starts)
         repeats[row] = words.char_spans(row, starts, ends)
         texts[row] = _without(texts[row], words.byte_spans(row, starts, ends))
-    present = piece["text"].is_valid().to_pylist()
+    present = piece["packed"].is_valid().to_pylist()
     kept = _unchecked_strings(text if there else None for text, there in zip(texts, present))
     return [kept, words.counts, removed, repeats]
 
