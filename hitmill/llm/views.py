@@ -81,7 +81,8 @@ def with_views(
 
 def matrix(view: pa.Array) -> np.ndarray:
     """The features of one or more documents in a stored view, one row each."""
-    return np.frombuffer(b"".join(view.to_pylist()), np.uint8).reshape(len(view), -1) / 255
+    stored = np.frombuffer(b"".join(view.to_pylist()), np.uint8)
+    return stored.reshape(len(view), -1) / np.float16(255)
 
 
 def _prefixes(distinct: list[bytes]) -> np.ndarray:
