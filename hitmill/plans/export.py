@@ -14,7 +14,8 @@ def export_country_logs(log: DataFrame, countries: Countries, store: TableStore)
     """Write each country's lines unchanged, replacing an earlier export; return the folders.
 
     Nothing is shuffled. Each task writes its own file per country, so a large country is many
-    files, which readers can unpack in parallel.
+    files, which readers can unpack in parallel. The store's ``path_list`` tells them each country's
+    current folder.
     """
     lines = tag_country(log, countries).select("value", "country")
     with store.commit() as change:

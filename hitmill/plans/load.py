@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.lines import last_piece
 from hitmill.operators.fields import with_fields
+from hitmill.operators.reuse import computed_once
 from hitmill.sources.store import TableStore
 
 REQUESTS = "requests"
@@ -32,23 +33,16 @@ def validate(log: DataFrame) -> DataFrame:
 def load_request_table(log: DataFrame, store: TableStore) -> None:
     """Replace the request table, divided by log date, and its quarantine in one commit.
 
-    The request table can stand in for the raw log in the analyses, which then parse no lines. The
-    log is read once: rejected lines first land among the requests without a date, and are moved to
-    quarantine from there before the commit.
+    The request table can stand in for the raw log in the analyses, which then parse no lines. Each
+    table has a pass over the log of its own, so that no file holds lines of both.
     """
     origin = [name for name in log.columns if name != "value"]
-    kept = [*origin, "ts_text", "second", *_TYPED_COLUMNS]
-    accepted = F.col("reason").isNull()
-    sorted_out = (
-        validate(log)
-        .withColumn("log_date", F.when(accepted, F.col("log_date")))
-        .select(*kept, F.when(~accepted, F.struct("value", "reason")).alias("rejection"))
-    )
+    checked = computed_once(validate(log), "reason")
+    accepted = checked.where("reason IS NULL").select(*origin, "ts_text", "second", *_TYPED_COLUMNS)
+    rejected = checked.where("reason IS NOT NULL").select(*origin, "value", "reason")
     with store.commit() as change:
-        change.replace(REQUESTS, sorted_out.hint("rebalance", "log_date"), partition_by="log_date")
-        rejected = change.read(REQUESTS).where("log_date IS NULL")
-        change.replace(QUARANTINE, rejected.select(*origin, "rejection.*"))
-        change.replace_partitions(REQUESTS, rejected.select(*kept).limit(0), [None])
+        change.replace(REQUESTS, accepted.hint("rebalance", "log_date"), partition_by="log_date")
+        change.replace(QUARANTINE, rejected)
 
 
 def load_outcomes(store: TableStore) -> DataFrame:

@@ -4,12 +4,15 @@ Spark's overwrite mode empties a folder before it fills it, and knows nothing of
 tables. Here a job only ever writes new folders, and then publishes one small commit file that
 lists the folders each table now consists of::
 
-    <store>/<table>/write=00000002-5f3a9c1e/[<column>=<value>/]part-...
+    <store>/_writes/<table>/write=00000002-5f3a9c1e/[<column>=<value>/]part-...
     <store>/_commits/00000002.json
+    <store>/_paths/00000002.tsv
 
 Readers follow the newest commit, so a job that stops midway leaves the previous tables intact.
-Nothing is deleted; ``unused_folders`` tells a retention job what may go. A store has one writer
-at a time.
+Other tools take the last file in ``_paths``, whose lines give table, partition value and folder,
+separated by tabs. Spark, Hive and Arrow skip folders that start with an underscore, so a plain read
+of the store never mixes old and new rows. Nothing is deleted; ``unused_folders`` tells a retention
+job what may go. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ from hitmill.sources.scratch import scratch_folder
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A partition column of this name only divides a table's files. Readers do not see it.
+PART = "part"
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -72,11 +78,20 @@ class TableStore:
         """Where the table's files are, for readers other than this library."""
         return _folders(self, table, self.layouts[table])
 
+    def partitions(self, table: str) -> set[str]:
+        """The values that a divided table has partitions for, as its folders spell them."""
+        return {folder.rpartition("=")[2] for folder in self.folders(table)}
+
+    @property
+    def path_list(self) -> str:
+        """The text file that lists the folders of all tables as of this commit."""
+        return f"{self.location}/_paths/{self.version:08d}.tsv"
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Ask only while no job writes here."""
         unused = []
         for table, layout in self.layouts.items():
-            base = f"{self.location}/{table}"
+            base = _table_folder(self, table)
             for write in _subfolders(self.spark, base, "write"):
                 if not layout.writes.get(write):
                     unused.append(f"{base}/{write}")
@@ -100,6 +115,16 @@ class TableStore:
         record = json.dumps({"version": version, "batch": batch, "tables": tables})
         self._commits.publish_text(f"{version:08d}.json", record)
         self.version, self.last_batch, self.layouts = version, batch, change.layouts
+        self._publish_paths()
+
+    def _publish_paths(self) -> None:
+        lines = [
+            f"{table}\t{folder.rpartition('=')[2] if layout.partition_by else ''}\t{folder}\n"
+            for table, layout in sorted(self.layouts.items())
+            for folder in self.folders(table)
+        ]
+        folder, _, name = self.path_list.rpartition("/")
+        Folder(self.spark, folder).publish_text(name, "".join(lines))
 
 
 class Change:
@@ -117,6 +142,10 @@ class Change:
         """The table's rows, the writes of this change included."""
         return _read(self._store, table, self.layouts[table])
 
+    def read_partitions(self, table: str, values: Collection) -> DataFrame:
+        """The rows of the partitions with the given dates or numbers. No others are even listed."""
+        return _read(self._store, table, _narrowed(self.layouts[table], values, inside=True))
+
     def replace(
         self,
         table: str,
@@ -127,7 +156,7 @@ class Change:
     ) -> None:
         """Make ``rows`` the whole content of the table. ``options`` go to Spark's writer."""
         write = f"write={self.version:08d}-{uuid.uuid4().hex[:8]}"
-        location = f"{self._store.location}/{table}/{write}"
+        location = f"{_table_folder(self._store, table)}/{write}"
         rows.write.save(location, file_format, partitionBy=partition_by, **options)
         folders = [write]
         if partition_by:
@@ -154,14 +183,13 @@ class Change:
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Collection) -> None:
         """Swap the partitions with the given dates or numbers for ``rows``; others stay as is."""
-        layout = self.layouts[table]
-        names = (NULL_PARTITION if value is None else value for value in values)
-        dropped = tuple(f"/{layout.partition_by}={name}" for name in names)
-        kept = {
-            write: [folder for folder in folders if not folder.endswith(dropped)]
-            for write, folders in layout.writes.items()
-        }
-        self._write_beside(kept, table, rows, layout.partition_by)
+        self.drop_partitions(table, values)
+        kept = self.layouts[table]
+        self._write_beside(kept.writes, table, rows, kept.partition_by)
+
+    def drop_partitions(self, table: str, values: Collection) -> None:
+        """Take the partitions with the given dates or numbers out of the table."""
+        self.layouts[table] = _narrowed(self.layouts[table], values, inside=False)
 
     def take_latest(self, table: str, writes: int) -> DataFrame:
         """Take the latest writes out of the table and return their rows, to be appended as one."""
@@ -194,8 +222,22 @@ def _subfolders(spark: SparkSession, location: str, column: str) -> list[str]:
     return [name for name in Folder(spark, location).names() if name.startswith(f"{column}=")]
 
 
+def _narrowed(layout: TableLayout, values: Collection, inside: bool) -> TableLayout:
+    """The layout with only, or without, the partitions that have the given values."""
+    names = {NULL_PARTITION if value is None else str(value) for value in values}
+    writes = {
+        write: [folder for folder in folders if (folder.rpartition("=")[2] in names) == inside]
+        for write, folders in layout.writes.items()
+    }
+    return replace(layout, writes=writes)
+
+
+def _table_folder(store: TableStore, table: str) -> str:
+    return f"{store.location}/_writes/{table}"
+
+
 def _folders(store: TableStore, table: str, layout: TableLayout) -> list[str]:
-    base = f"{store.location}/{table}"
+    base = _table_folder(store, table)
     return [f"{base}/{folder}" for folders in layout.writes.values() for folder in folders]
 
 
@@ -203,6 +245,6 @@ def _read(store: TableStore, table: str, layout: TableLayout) -> DataFrame:
     schema = StructType.fromJson(json.loads(layout.schema))
     folders = _folders(store, table, layout)
     if not folders:
-        return empty_table(store.spark, schema)
-    reader = store.spark.read.schema(schema).option("basePath", f"{store.location}/{table}")
-    return reader.load(folders, layout.file_format).select(*schema.names)
+        return empty_table(store.spark, schema).drop(PART)
+    reader = store.spark.read.schema(schema).option("basePath", _table_folder(store, table))
+    return reader.load(folders, layout.file_format).select(*schema.names).drop(PART)
