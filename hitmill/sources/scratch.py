@@ -44,20 +44,37 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    location = scratch_folder(spark, label)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return add_to_scratch(rows, scratch_folder(rows.sparkSession, label))
+
+
+def add_to_scratch(rows: DataFrame, location: str) -> DataFrame:
+    """Add ``rows`` to the table in a ``scratch_folder``, and return that whole table."""
+    rows.write.mode("append").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialize_measured(
     rows: DataFrame, label: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning aggregates that were taken during the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    table = materialize(rows.observe(observation, *named), label)
-    return table, observation.get
+    return _measured(rows, scratch_folder(rows.sparkSession, label), measures)
+
+
+class Checkpoint:
+    """The state of a loop. Saving the next state frees the one before, which it may have read."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._folder: TemporaryFolder | None = None
+
+    def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_measured``. The table that was saved before is then gone."""
+        spark = rows.sparkSession
+        earlier, self._folder = self._folder, TemporaryFolder(spark, _root(spark), self._label)
+        saved = _measured(rows, self._folder.location, measures)
+        if earlier:
+            earlier.discard()
+        return saved
 
 
 @contextmanager
@@ -72,6 +89,16 @@ def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Itera
         folder.discard()
 
 
+def _measured(
+    rows: DataFrame, location: str, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    if not measures:
+        return add_to_scratch(rows, location), {}
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return add_to_scratch(rows.observe(observation, *named), location), observation.get
+
+
 def _root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     return _scope_folder.get() or _application_folder(spark, configured)

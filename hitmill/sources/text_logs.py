@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 LINE_SCHEMA = "value STRING"
 LARGE_GZIP_BYTES = 64 * 2**20
+OUTSIZED_FACTOR = 3
 
 _LOG_FILE = "_metadata.file_path AS log_file"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -19,21 +20,27 @@ def read_log(
     """Read files, folders or glob patterns into ``value`` (the line) and ``log_file`` (its path).
 
     Files are unpacked by their extension, and large plain ones are split over tasks. A gzip file
-    cannot be split. So the task that unpacks a large one only deals its lines out, and many tasks
-    parse them. A filter on ``log_file`` skips the other files unread.
+    cannot be split, and is parsed where it is unpacked. Only one that would hold up the job, being
+    over ``large_gzip_bytes`` and several times the input per core, has its lines dealt out to many
+    tasks. The rows are the same either way. A filter on ``log_file`` skips the other files unread.
     """
     lines = _scan(spark, paths)
-    is_large_gzip = F.expr(
-        f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size > {large_gzip_bytes}"
+    sizes = _files(spark, paths).selectExpr(
+        "coalesce(sum(length), 0)", "coalesce(max(IF(endswith(path, '.gz'), length, NULL)), 0)"
     )
-    dealt = lines.where(is_large_gzip).selectExpr("value", _LOG_FILE).hint("rebalance", "value")
-    return lines.where(~is_large_gzip).selectExpr("value", _LOG_FILE).union(dealt)
+    all_bytes, largest_gzip = sizes.first()
+    per_core = all_bytes // spark.sparkContext.defaultParallelism
+    limit = max(large_gzip_bytes, OUTSIZED_FACTOR * per_core)
+    if largest_gzip <= limit:
+        return lines.selectExpr("value", _LOG_FILE)
+    is_outsized = F.expr(f"endswith(_metadata.file_name, '.gz') AND _metadata.file_size > {limit}")
+    dealt = lines.where(is_outsized).selectExpr("value", _LOG_FILE).hint("rebalance", "value")
+    return lines.where(~is_outsized).selectExpr("value", _LOG_FILE).union(dealt)
 
 
 def list_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ``log_file`` names that ``read_log`` would give, without reading the files."""
-    files = spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr(_LOG_FILE)
+    return _files(spark, paths).selectExpr(_LOG_FILE)
 
 
 def read_numbered_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -59,6 +66,10 @@ def write_log(log: DataFrame, folder: str, compressed: bool = True) -> None:
     lines.write.mode("append").text(folder, "gzip" if compressed else "none")
 
 
+def _files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True)
+
+
 def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).text(_as_list(paths), recursiveFileLookup=True)
 

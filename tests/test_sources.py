@@ -7,11 +7,19 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import SparkContext
 
 from hitmill import TableStore, read_log, scratch_scope
-from hitmill.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_table
+from hitmill.country.activity import condensed_log
+from hitmill.sources.scratch import (
+    CHECKPOINT_SETTING,
+    Checkpoint,
+    materialize,
+    scratch_folder,
+    temporary_table,
+)
 from hitmill.sources.text_logs import read_numbered_log, write_log
-from tests.made_up import log_of
+from tests.made_up import line, log_of
 
 # Lines made up to trip a text reader.
 ODD_LINES = ["\ufeffmarked", "", "", " padded\t ", '"quoted", \\', "\x00\x1a\x85\u2028", "ü𝒳", "ü𝒳"]
@@ -26,7 +34,8 @@ def test_lines_survive_plain_and_gzip_files(spark, tmp_path):
     )
 
 
-def test_the_lines_of_a_large_gzip_file_are_dealt_to_many_tasks(spark, settings, tmp_path):
+@mock.patch.object(SparkContext, "defaultParallelism", 8)
+def test_the_lines_of_an_outsized_gzip_file_are_dealt_to_many_tasks(spark, settings, tmp_path):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     large = [str(number) for number in range(3000)]
     (tmp_path / "large.gz").write_bytes(gzip.compress("\n".join(large).encode()))
@@ -38,6 +47,19 @@ def test_the_lines_of_a_large_gzip_file_are_dealt_to_many_tasks(spark, settings,
     assert len({task for value, task in found if value.isalpha()}) == 1
 
 
+@mock.patch.object(SparkContext, "defaultParallelism", 8)
+def test_many_equal_large_gzip_files_are_parsed_where_they_are_read(
+    spark, countries, tmp_path, capsys
+):
+    text = "\n".join(line(f"h{number}.de", number) for number in range(500)).encode()
+    for number in range(8):
+        (tmp_path / f"{number}.gz").write_bytes(gzip.compress(text))
+    lines = read_log(spark, str(tmp_path), large_gzip_bytes=1000)
+    condensed_log(countries.blank_others(lines)).explain()
+    (exchange,) = [step for step in capsys.readouterr().out.splitlines() if "Exchange" in step]
+    assert "value" not in exchange and lines.count() == 4000
+
+
 def test_line_ids_rise_through_a_file_that_many_tasks_read(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", 1000)
     text = "".join(f"{number}\r\n" for number in range(3000))
@@ -123,3 +145,12 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark, tmp_path, set
         assert list(tmp_path.rglob("passing-*"))
     assert not list(tmp_path.rglob("passing-*"))
     assert materialize(lasting, "later").count() == 3
+
+
+def test_a_checkpoint_frees_the_state_before_it(spark, tmp_path, settings):
+    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    settings(CHECKPOINT_SETTING, str(tmp_path))
+    checkpoint, state = Checkpoint("state"), spark.range(1)
+    for _ in range(3):
+        state, _ = checkpoint.save(state.selectExpr("id + 1 AS id"))
+    assert state.collect() == [(3,)] and len(list(tmp_path.rglob("state-*"))) == 1
