@@ -1,21 +1,26 @@
 """Iterative graph algorithms as joins and aggregations.
 
 State is written to shared storage every few steps. That keeps plans short, and a lost executor
-costs only the steps since then.
+costs only the steps since then. Each checkpoint frees the one before.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.reuse import computed_once
-from hitmill.sources.scratch import materialize, materialize_measured
+from hitmill.sources.scratch import (
+    Checkpoint,
+    add_to_scratch,
+    materialize,
+    scratch_folder,
+    temporary_table,
+)
 
 EDGES_PER_LANE = 200_000
 STEPS_PER_CHECKPOINT = 10
@@ -52,13 +57,19 @@ class Graph:
     edges: DataFrame
 
     @classmethod
-    def of(cls, nodes: DataFrame, edges: DataFrame, edges_per_lane: int = EDGES_PER_LANE) -> Graph:
+    def of(
+        cls,
+        nodes: DataFrame,
+        edges: DataFrame,
+        edges_per_lane: int = EDGES_PER_LANE,
+        checkpoint: Checkpoint | None = None,
+    ) -> Graph:
         """From one row per ``node``, and edges ``node, target``. Both may have further columns."""
         edges = computed_once(edges)
         needed = F.expr(f"INT(ceil(count(*) / {edges_per_lane})) AS lanes")
         dealt = edges.join(computed_once(edges.groupBy("node").agg(needed)), "node")
         lane = F.expr("pmod(hash(target), lanes) AS lane")
-        stored = materialize(dealt.select(*edges.columns, lane), "edges")
+        stored, _ = (checkpoint or Checkpoint("edges")).save(dealt.select(*edges.columns, lane))
         used = stored.groupBy("node").agg(F.expr("max(lane) + 1 AS lanes"))
         return cls(nodes.join(used, "node", "left").fillna(0, ["lanes"]), stored)
 
@@ -92,17 +103,17 @@ def page_rank(graph: Graph, damping: float, tolerance: float) -> DataFrame:
         raise ValueError("damping must lie between 0 and 1, and tolerance be at least 1e-10")
     new_score = f"1 + {damping}D * coalesce(inbox, 0)"
     exchange = Exchange("score * weight", "sum", {"score": new_score, "previous": "score"})
-    state, measured = materialize_measured(
-        graph.nodes.selectExpr("*", "1D AS score", "0D AS previous"), "ranks", nodes=F.count("*")
+    ranks = Checkpoint("ranks")
+    state, measured = ranks.save(
+        graph.nodes.selectExpr("*", "1D AS score", "0D AS previous"), nodes=F.count("*")
     )
     nodes = measured["nodes"]
     if not nodes:
         return state.drop("lanes", "previous")
     depth = math.log(nodes, 1 / damping) + 2 + damping / (1 - damping) ** 2
     while True:
-        state, measured = materialize_measured(
+        state, measured = ranks.save(
             graph.run(state, exchange, STEPS_PER_CHECKPOINT),
-            "ranks",
             error=F.expr(f"4 * max(abs(score - previous) / (1 + score / {depth}D))"),
             mass=F.sum("score"),
             leaving=F.expr(f"sum(score * IF(lanes > 0, 1 - {damping}D, 1))"),
@@ -118,8 +129,8 @@ def breadth_first(graph: Graph, source: str) -> DataFrame:
     """The nodes with ``depth``, the fewest edges from ``source``, and the smallest parent ``via``.
 
     Both are null for a node that cannot be reached. The search runs until no node gets closer. At
-    each checkpoint the settled part of the graph is set aside and one-way trails, such as crawlers
-    leave, are shortened by half. So a trail of n nodes costs about log n checkpoints, not n steps.
+    each checkpoint the settled part of the graph is set aside and trails, whether walked one way
+    or back and forth, are shortened by half. So a trail of n nodes costs about log n checkpoints.
     """
     is_source = F.col("node") == source
     start = {"depth": F.when(is_source, 0), "via": F.lit(None).cast("string"), "fresh": is_source}
@@ -134,42 +145,57 @@ def breadth_first(graph: Graph, source: str) -> DataFrame:
         "fresh": closer,
     }
     exchange = Exchange("struct(depth + hops AS depth, last_stop AS via)", "min", update, "fresh")
-    settled = []
+    depths, shortened = Checkpoint("depths"), Checkpoint("edges")
+    settled, settled_folder = None, scratch_folder(graph.nodes.sparkSession, "settled")
     while True:
-        state, measured = materialize_measured(
+        state, measured = depths.save(
             graph.run(graph.nodes, exchange, LEVELS_PER_CHECKPOINT),
-            "depths",
             frontier=F.expr("min(IF(fresh, depth, NULL))"),
         )
         if measured["frontier"] is None:
-            return reduce(DataFrame.unionByName, settled, state).drop("lanes", "fresh")
+            return (state if settled is None else state.union(settled)).drop("lanes", "fresh")
         may_change = f"depth IS NULL OR depth > {measured['frontier']}"
-        settled.append(state.where(f"NOT (fresh OR {may_change})"))
+        settled = add_to_scratch(state.where(f"NOT (fresh OR {may_change})"), settled_folder)
         senders = state.where(f"fresh OR {may_change}")
         targets = state.where(may_change).selectExpr("node AS target", "depth IS NULL AS unreached")
         edges = graph.edges.join(senders, "node", "semi").join(targets, "target")
-        graph = Graph.of(senders.drop("lanes"), _bypass_trails(edges))
+        with temporary_table(edges.drop("lane")) as remaining:
+            graph = Graph.of(senders.drop("lanes"), _bypass_trails(remaining), checkpoint=shortened)
 
 
 def _bypass_trails(edges: DataFrame) -> DataFrame:
-    """Let the edges of an unreached node start at its predecessor, if it has only one."""
+    """Let the edges of an unreached node start at its predecessors, if it has only one or two.
+
+    This is cyclic reduction. A target keeps its old edges if it would get more predecessors than it
+    has, so the graph never grows.
+    """
+    way_in = "struct(node AS predecessor, hops AS earlier_hops)"
     ways_in = (
         edges.where("unreached")
-        .groupBy("target")
-        .agg(F.expr("IF(min(node) = max(node), min(node), NULL)"), F.min("hops"))
-        .toDF("node", "predecessor", "earlier_hops")
-        .where("predecessor IS NOT NULL")
+        .groupBy(F.col("target").alias("bypassed"))
+        .agg(F.count("*").alias("ways"), F.expr(f"array(min({way_in}), max({way_in})) AS ends"))
+        .where("ways <= 2")
+        .selectExpr("bypassed AS node", "inline(array_distinct(ends))")
     )
-    return (
-        edges.join(computed_once(ways_in), "node", "left")
+    bypasses = (
+        edges.join(ways_in, "node", "left")
         .selectExpr(
             "coalesce(predecessor, node) AS node",
             "target",
             "hops + coalesce(earlier_hops, 0) AS hops",
             "last_stop",
+            "true AS is_new",
         )
         .where(f"node != target AND hops < {_ENDLESS_HOPS}")
     )
+    both = computed_once(
+        bypasses.unionByName(edges.drop("unreached").withColumn("is_new", F.lit(False)))
+        .groupBy("node", "target", "is_new")
+        .agg(F.expr("min(struct(hops, last_stop)) AS best"))
+    )
+    choices = both.groupBy("target").agg(F.expr("2 * count_if(is_new) <= count(*) AS is_new"))
+    chosen = both.join(computed_once(choices), ["target", "is_new"])
+    return chosen.select("node", "target", "best.*")
 
 
 def hitting_probability(reversed_graph: Graph, goal: str, moves: int) -> DataFrame:
@@ -183,8 +209,9 @@ def hitting_probability(reversed_graph: Graph, goal: str, moves: int) -> DataFra
     )
     update = {"probability": "IF(is_goal, 1, least(coalesce(inbox, 0), 1))"}
     exchange = Exchange("probability * weight", "sum", update, sender="probability > 0")
+    chances = Checkpoint("chances")
     while moves > STEPS_PER_CHECKPOINT:
-        state = materialize(reversed_graph.run(state, exchange, STEPS_PER_CHECKPOINT), "chances")
+        state, _ = chances.save(reversed_graph.run(state, exchange, STEPS_PER_CHECKPOINT))
         moves -= STEPS_PER_CHECKPOINT
     return reversed_graph.run(state, exchange, moves).drop("lanes", "is_goal")
 
@@ -194,10 +221,11 @@ def forest_roots(links: DataFrame) -> DataFrame:
 
     Every pass replaces a parent by its own parent, which halves the height of the trees.
     """
-    links = materialize(links.select("node", "parent"), "links")
+    checkpoint = Checkpoint("links")
+    links, _ = checkpoint.save(links.select("node", "parent"))
     while True:
         climbed = links.join(links.toDF("parent", "above"), "parent", "left")
-        climbed, measured = materialize_measured(climbed, "links", moved=F.count("above"))
+        climbed, measured = checkpoint.save(climbed, moved=F.count("above"))
         links = climbed.selectExpr("node", "coalesce(above, parent) AS parent")
         if not measured["moved"]:
             return links.toDF("node", "root")
@@ -211,9 +239,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of passes is logarithmic even for long chains. A node draws one lot per edge, so hubs
     take in their surroundings at once.
     """
-    renamings = []
+    renamings, checkpoint = [], Checkpoint("edges")
     for salt in count():
-        edges, measured = materialize_measured(edges, "edges", edges=F.count("*"))
+        edges, measured = checkpoint.save(edges, edges=F.count("*"))
         if not measured["edges"]:
             break
         drawn = F.expr(f"min(xxhash64({salt}, node, target)) AS lot")

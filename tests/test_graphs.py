@@ -1,5 +1,6 @@
 """The graph algorithms against linear algebra and plain search."""
 
+import math
 import random
 from unittest import mock
 
@@ -92,6 +93,24 @@ def test_breadth_first_strides_along_trails_and_still_finds_the_shortest_way(spa
     assert checkpoints.call_count <= 10
 
 
+def test_pages_that_are_leafed_through_both_ways_take_few_checkpoints(spark):
+    chain = [f"p{number:04}" for number in range(2000)]
+    items = {f"item {page}": page for page in chain[::10]}
+    edges = [*zip(chain, chain[1:]), *zip(chain[1:], chain), *zip(items.values(), items)]
+    graph = graph_of(spark, [*chain, *items], [(*edge, 1.0) for edge in edges])
+    bypass, sizes = graphs._bypass_trails, []
+
+    def counting(remaining):
+        sizes.append(remaining.count())
+        return bypass(remaining)
+
+    with mock.patch.object(graphs, "_bypass_trails", counting):
+        found = {row[0]: row[1:] for row in graphs.breadth_first(graph, chain[0]).collect()}
+    expected = dict(zip(chain, enumerate([None, *chain])))
+    assert found == expected | {item: (expected[page][0] + 1, page) for item, page in items.items()}
+    assert len(sizes) <= math.log2(len(chain)) and max(sizes) <= len(edges)
+
+
 def test_hitting_probability_counts_only_walks_that_are_short_enough(spark, monkeypatch):
     monkeypatch.setattr(graphs, "STEPS_PER_CHECKPOINT", 2)
     forwards = [("a", "b", 0.5), ("b", "a", 0.5), ("b", "goal", 0.25), ("goal", "a", 1.0)]
