@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.clock import HOUR, MINUTE
+from hitmill.functions.clock import DAY, HOUR, MINUTE
 from hitmill.operators.fields import SERVER_ERROR, SUCCESS_STATUSES
 from hitmill.sources.scratch import temporary_table
-from hitmill.sources.store import Change, TableStore
+from hitmill.sources.store import Change
 from hitmill.streaming.runner import StreamJob
-from hitmill.streaming.tables import GrowingTable
+from hitmill.streaming.tables import GrowingTable, KeyedTable
 from hitmill.visits.cutting import visit_lines
 
-RATE_ALERTS = GrowingTable("rate_alerts", ("host", "window_start"), ("requests",))
+RATE_ALERTS = KeyedTable(
+    "rate_alerts", ("host", "window_start"), f"unix_seconds(window_start) DIV {DAY}"
+)
 WINDOWS_PER_ROW = 15
 
-# A failure's outcome only ever improves: from no retry, to one, to an earlier one.
-OUTCOMES = GrowingTable("failure_outcomes", ("line_id",), ("promptness",))
+OUTCOMES = KeyedTable("failure_outcomes", ("line_id",), f"unix_seconds(failed_at) DIV {DAY}")
 SUCCESSES = GrowingTable("successes")
 
 
@@ -63,7 +64,9 @@ def rate_alerts(
         )
     )
     return StreamJob(
-        updates, lambda alerts, change: RATE_ALERTS.add(change, alerts), RATE_ALERTS.read
+        updates,
+        lambda alerts, change: RATE_ALERTS.upsert(change, alerts),
+        lambda store: store.read(RATE_ALERTS.name),
     )
 
 
@@ -88,24 +91,28 @@ def error_retries(lines: DataFrame, within_seconds: int = 10 * MINUTE) -> Stream
         SUCCESSES.add(change, successes.sortWithinPartitions("utc_hour"))
         with temporary_table(events.where("line_id IS NOT NULL")) as failures:
             known = SUCCESSES.read(change).where(_hours_near(failures, 0, within_seconds))
-            outcomes = _first_retries(failures, known, within_seconds)
+            fresh = failures.withColumn("known_retry", F.lit(None).cast("timestamp"))
+            outcomes = _first_retries(fresh, known, within_seconds)
             if OUTCOMES.name in change:
-                waiting = change.read(OUTCOMES.name).drop("promptness")
-                waiting = waiting.where(_hours_near(successes, within_seconds, 0))
-                retried = _first_retries(waiting, successes, within_seconds)
-                outcomes = outcomes.unionByName(retried.where("promptness IS NOT NULL"))
-            OUTCOMES.add(change, outcomes)
-
-    def result(store: TableStore) -> DataFrame:
-        return OUTCOMES.read(store).selectExpr(
-            "line_id",
-            "host",
-            "path",
-            "timestamp_seconds(second) AS failed_at",
-            "timestamp_seconds(second - promptness) AS recovered_at",
+                outcomes = outcomes.union(improved(change, successes, failures))
+            with temporary_table(outcomes.drop("known_retry")) as news:
+                OUTCOMES.upsert(change, news)
+
+    def improved(change: Change, successes: DataFrame, failures: DataFrame) -> DataFrame:
+        """The stored failures to which a new success gives a first retry, or an earlier one."""
+        days = f"sequence((second - {within_seconds}) DIV {DAY}, second DIV {DAY})"
+        waiting = (
+            OUTCOMES.near(change, successes, days)
+            .join(failures, "line_id", "anti")
+            .selectExpr("*", "unix_seconds(failed_at) AS second", "recovered_at AS known_retry")
+            .withColumn("utc_hour", F.expr(f"second DIV {HOUR}"))
+            .where(_hours_near(successes, within_seconds, 0))
+        )
+        return _first_retries(waiting, successes, within_seconds).where(
+            "recovered_at IS NOT NULL AND (known_retry IS NULL OR recovered_at < known_retry)"
         )
 
-    return StreamJob(updates, apply, result)
+    return StreamJob(updates, apply, lambda store: store.read(OUTCOMES.name))
 
 
 def _hours_near(events: DataFrame, before: int, after: int) -> str:
@@ -116,7 +123,7 @@ def _hours_near(events: DataFrame, before: int, after: int) -> str:
 
 
 def _first_retries(failures: DataFrame, successes: DataFrame, within_seconds: int) -> DataFrame:
-    """The failures with ``promptness``: minus the seconds to the first success, null if none.
+    """The failures' outcomes as far as these successes tell, beside their ``known_retry``.
 
     Successes are gathered per slot of ``within_seconds``, which holds at most that many distinct
     seconds, and a failure looks into its own slot and the next.
@@ -133,6 +140,7 @@ def _first_retries(failures: DataFrame, successes: DataFrame, within_seconds: in
     in_time = f"filter(seconds, retry -> retry - second BETWEEN 1 AND {within_seconds})"
     return (
         probes.join(retries, key, "left")
-        .groupBy(*failures.columns)
-        .agg(F.expr(f"second - min(array_min({in_time})) AS promptness"))
+        .withColumn("failed_at", F.timestamp_seconds("second"))
+        .groupBy("line_id", "host", "path", "failed_at", "known_retry")
+        .agg(F.expr(f"timestamp_seconds(min(array_min({in_time}))) AS recovered_at"))
     )

@@ -26,23 +26,27 @@ HOST_CELLS = GrowingTable("host_cells", ("country", "host", "day", "hour"), ("re
 
 
 def country_totals(lines: DataFrame, countries: Countries) -> StreamJob:
-    """Keep ``country, requests, hosts`` for every country, with exact distinct hosts."""
+    """Keep ``country, requests, hosts`` for every country, with exact distinct hosts.
 
-    def apply(counts: DataFrame, change: Change) -> None:
-        news = counts.selectExpr(
-            "country",
-            "IF(host IS NULL, requests, 0) AS requests",
-            "BIGINT(host IS NOT NULL AND is_new) AS hosts",
-        )
-        totals = (
-            countries.pad(with_stored(news, change, COUNTRY_TOTALS))
-            .groupBy("country")
-            .agg(F.expr("coalesce(max(requests), 0) AS requests"), total("hosts").alias("hosts"))
-        )
-        change.replace(COUNTRY_TOTALS, totals)
+    A host gets past the hosts that Spark has stored only once, so a batch comes down to one row per
+    country: its requests so far, and its new hosts.
+    """
 
-    updates = _running_counts(lines, countries)
-    return StreamJob(updates, apply, lambda store: store.read(COUNTRY_TOTALS))
+    def summed(rows: DataFrame) -> DataFrame:
+        requests = F.expr("coalesce(max(requests), 0) AS requests")
+        return rows.groupBy("country").agg(requests, total("hosts").alias("hosts"))
+
+    def apply(news: DataFrame, change: Change) -> None:
+        known = with_stored(news, change, COUNTRY_TOTALS)
+        change.replace(COUNTRY_TOTALS, summed(countries.pad(known)))
+
+    updates = (
+        _running_counts(lines, countries)
+        .selectExpr("country", "host", "IF(host IS NULL, requests, 0) AS requests")
+        .dropDuplicates()
+        .selectExpr("country", "requests", "BIGINT(host IS NOT NULL) AS hosts")
+    )
+    return StreamJob(updates, apply, lambda store: store.read(COUNTRY_TOTALS), summed)
 
 
 def top_host_board(lines: DataFrame, countries: Countries, k: int = TOP_HOSTS) -> StreamJob:
@@ -57,7 +61,7 @@ def top_host_board(lines: DataFrame, countries: Countries, k: int = TOP_HOSTS) -
         board = top_hosts(_latest_counts(known), k).join(countries.lookup(totals), "country")
         change.replace(TOP_HOST_BOARD, board.withColumn("pct", percent("requests", "total")))
 
-    updates = _running_counts(lines, countries).drop("is_new")
+    updates = _running_counts(lines, countries)
     return StreamJob(updates, apply, lambda store: store.read(TOP_HOST_BOARD).drop("total"))
 
 
@@ -94,16 +98,11 @@ def busiest_host_activity(lines: DataFrame, countries: Countries) -> StreamJob:
 
 
 def _running_counts(lines: DataFrame, countries: Countries) -> DataFrame:
-    """``country, host, requests, is_new``, with a null host for the country as a whole.
-
-    In a stream the current timestamp is that of the batch, also when the batch is replayed. A
-    host is new if all its lines so far came with one batch, which must then be this one.
-    """
+    """``country, host, requests`` so far, with a null host for the country as a whole."""
     return (
         tag_country(lines, countries)
-        .withColumn("batch_time", F.current_timestamp())
         .groupingSets([["country", "host"], ["country"]], "country", "host")
-        .agg(F.count("*").alias("requests"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg(F.count("*").alias("requests"))
     )
 
 

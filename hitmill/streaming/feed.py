@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from hitmill.country.totals import tag_country
 from hitmill.functions.clock import HOUR, MINUTE
-from hitmill.lines.parsing import REQUEST_FIELDS, parse_log
+from hitmill.lines.parsing import parse_log
 from hitmill.operators.countries import Countries
 from hitmill.operators.deliveries import latest_deliveries
 from hitmill.operators.fields import timed_lines
-from hitmill.sources.store import Change, TableStore
+from hitmill.sources.scratch import temporary_table
+from hitmill.sources.store import Change
 from hitmill.streaming.runner import StreamJob
-from hitmill.streaming.tables import GrowingTable, with_stored
+from hitmill.streaming.tables import GrowingTable, KeyedTable, with_stored
 
-REQUESTS = GrowingTable("requests", ("line_id",), ("received_at", "value"))
+IDS_PER_PART = 2**24
+REQUESTS = KeyedTable("requests", ("line_id",), f"line_id DIV {IDS_PER_PART}")
+WINNERS = KeyedTable("winning_deliveries", REQUESTS.keys, REQUESTS.part)
 QUARANTINE = GrowingTable("quarantine")
 
 HOURLY_TRAFFIC = "hourly_traffic"
@@ -22,16 +25,25 @@ LATE_DELIVERIES = GrowingTable("late_deliveries")
 
 
 def load_requests(feed: DataFrame) -> StreamJob:
-    """Keep a parsed table of each line's latest delivery. Those without a value are quarantined."""
+    """Keep a parsed table of each line's latest delivery. Those without a value are quarantined.
+
+    The table is divided into ranges of ``line_id``. The raw text that settles ties between
+    deliveries lies in a table of its own.
+    """
 
     def apply(deliveries: DataFrame, change: Change) -> None:
-        REQUESTS.add(change, parse_log(latest_deliveries(deliveries), keep_line=True))
+        winners = latest_deliveries(deliveries).select("line_id", "received_at", "value")
+        if WINNERS.name in change:
+            held = WINNERS.near(change, deliveries).join(deliveries, "line_id", "semi")
+            held = held.selectExpr("line_id", "struct(received_at, value) AS held")
+            beats_held = "held IS NULL OR struct(received_at, value) > held"
+            winners = winners.join(held, "line_id", "left").where(beats_held).drop("held")
+        with temporary_table(winners) as news:
+            WINNERS.upsert(change, news)
+            REQUESTS.upsert(change, parse_log(news))
         QUARANTINE.add(change, deliveries.where("value IS NULL"))
 
-    def result(store: TableStore) -> DataFrame:
-        return REQUESTS.read(store).select("line_id", "received_at", *REQUEST_FIELDS)
-
-    return StreamJob(feed, apply, result)
+    return StreamJob(feed, apply, lambda store: store.read(REQUESTS.name))
 
 
 def window_traffic(

@@ -1,10 +1,10 @@
 """Running a stream into a table store, with each batch applied exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hitmill.sources.scratch import temporary_table
@@ -38,7 +38,7 @@ class StreamJob:
         """Start the job. ``trigger`` is as for Spark's ``DataStreamWriter.trigger``.
 
         ``partitions`` divides Spark's state, for good at the first start. The default is the
-        session's number of shuffle partitions.
+        session's number of shuffle partitions. The query runs in a session of its own.
         """
         spark = self.updates.sparkSession
         store = TableStore(spark, location)
@@ -53,16 +53,16 @@ class StreamJob:
                     with store.commit(batch_id) as change:
                         self.apply(rows, change)
 
+        settings = _STATE_DEFAULTS | spark.conf.getAll
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
-            self.updates.writeStream.outputMode("update")
+            _in_own_session(self.updates, settings)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.location}/_stream")
             .foreachBatch(take_batch)
         )
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with _session_settings(spark, settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, location: str, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the ``result``."""
@@ -79,17 +79,15 @@ class StreamJob:
         return self.result(store)
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream takes a copy of the session's when it starts."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+def _in_own_session(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same stream in a new session with these settings, so that the caller's stay untouched."""
+    session = stream.sparkSession.newSession()
     for name, value in settings.items():
-        spark.conf.set(name, value)
+        if session.conf.isModifiable(name) or name.startswith("spark.sql.streaming.stateStore."):
+            session.conf.set(name, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        session.catalog.dropGlobalTempView(view)

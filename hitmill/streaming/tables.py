@@ -3,20 +3,55 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hitmill.operators.deliveries import greatest_per_key
-from hitmill.sources.store import Change, TableStore
+from hitmill.sources.store import PART, Change, TableStore
 
 WRITES_PER_MERGE = 8
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose files hold exactly one current row for each value of its ``keys``.
+
+    The SQL ``part`` gives the number of a row's partition, such as its day. A batch reads and
+    rewrites only the partitions in which it changes a row.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    part: str
+
+    def near(self, change: Change, rows: DataFrame, parts: str | None = None) -> DataFrame:
+        """The stored rows in the partitions of ``rows``, or in the SQL array ``parts`` of each."""
+        return change.read_partitions(self.name, _distinct(rows, parts or f"array({self.part})"))
+
+    def upsert(self, change: Change, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Let ``rows`` replace the stored rows with their keys, and remove the ``withdrawn``.
+
+        Both are read several times.
+        """
+        if self.name not in change:
+            change.replace(self.name, self._divided(rows), partition_by=PART)
+            return
+        outdated = rows if withdrawn is None else rows.unionByName(withdrawn)
+        parts = _distinct(outdated, f"array({self.part})")
+        if parts:
+            kept = change.read_partitions(self.name, parts).join(outdated, list(self.keys), "anti")
+            change.replace_partitions(self.name, self._divided(rows.unionByName(kept)), parts)
+
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.expr(self.part)).hint("rebalance", PART)
+
+
 @dataclass(frozen=True)
 class GrowingTable:
     """A table to which every commit adds rows, once.
 
-    With ``keys``, adding is an upsert: of a key's rows, readers see the one with the greatest
-    ``precedence``. Every eight writes of a size are merged into one of the next size, without the
-    rows that lost. So a row is rewritten only a logarithmic number of times, and files stay few.
+    Every eight writes of a size are merged into one of the next size. So a row is rewritten only a
+    logarithmic number of times, and files stay few. With ``keys`` it suits only a job's own working
+    state: a key's row with the greatest ``precedence`` wins, but the others stay until a merge.
     """
 
     name: str
@@ -45,3 +80,7 @@ class GrowingTable:
 def with_stored(rows: DataFrame, change: Change, table: str) -> DataFrame:
     """``rows`` and those of a stored table, if that exists yet."""
     return rows.unionByName(change.read(table).select(*rows.columns)) if table in change else rows
+
+
+def _distinct(rows: DataFrame, numbers: str) -> list[int]:
+    return rows.selectExpr(f"explode({numbers}) AS number").agg(F.collect_set("number")).first()[0]

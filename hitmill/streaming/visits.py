@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.functions.clock import DAY
 from hitmill.functions.numbers import total
-from hitmill.sources.store import Change, TableStore
+from hitmill.sources.scratch import temporary_table
+from hitmill.sources.store import Change
 from hitmill.streaming.runner import StreamJob
-from hitmill.streaming.tables import GrowingTable
+from hitmill.streaming.tables import KeyedTable
 from hitmill.visits.cutting import VISIT_GAP, fold_slots, merge_spans, visit_lines, with_visit_times
 
-# A visit that has become part of one that starts earlier is withdrawn by a row that is not live.
-VISITS = GrowingTable("visits", ("host", "first"), ("version", "live"))
+# A visit lies with the UTC day on which it starts. The few that last over a day lie apart, so that
+# no other has to be looked for more than a day back.
+_LONG_VISITS = -1
+_FIRST, _LAST = "unix_seconds(visit_start)", "unix_seconds(visit_end)"
+VISITS = KeyedTable(
+    "visits",
+    ("host", "visit_start"),
+    f"IF({_LAST} - {_FIRST} > {DAY}, {_LONG_VISITS}, {_FIRST} DIV {DAY})",
+)
 
 _SPAN = ("host", "first", "last", "requests", "total_size")
 
@@ -22,39 +31,33 @@ def live_visits(lines: DataFrame, gap: int = VISIT_GAP) -> StreamJob:
     reach. So a late line extends a visit, or joins two, however old they are.
     """
 
-    def merge(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, gap, total("total_size").alias("total_size")).select(*_SPAN)
-
     def condense(batch: DataFrame) -> DataFrame:
         return fold_slots(batch, gap, total("size").alias("total_size")).select(*_SPAN)
 
     def apply(spans: DataFrame, change: Change) -> None:
-        if VISITS.name in change:
-            touched = _within_reach(change.read(VISITS.name), spans, gap)
-        else:
-            touched = spans.limit(0)
-        merged = merge(spans.unionByName(touched)).withColumn("live", F.lit(True))
-        rows = merged.unionByName(touched.withColumn("live", F.lit(False)))
-        VISITS.add(change, rows.withColumn("version", F.lit(change.version)))
-
-    def result(store: TableStore) -> DataFrame:
-        return with_visit_times(VISITS.read(store).where("live").select(*_SPAN))
+        touched = _within_reach(change, spans, gap) if VISITS.name in change else spans.limit(0)
+        merged = merge_spans(spans.union(touched), gap, total("total_size").alias("total_size"))
+        news = merged.selectExpr(*_SPAN, "true AS live").union(touched.selectExpr("*", "false"))
+        with temporary_table(with_visit_times(news)) as rows:
+            VISITS.upsert(change, *(rows.where(kind).drop("live") for kind in ("live", "NOT live")))
 
     updates = visit_lines(lines, "size").select("host", "second", "size")
-    return StreamJob(updates, apply, result, condense)
-
+    return StreamJob(updates, apply, lambda store: store.read(VISITS.name), condense)
 
-def _within_reach(versions: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
-    """The stored visits that lie between a host's first and last new line, or within ``gap``.
 
-    A visit's end never moves back. So if an old row of it passes the filter, so does its newest.
-    """
-    reach = [F.expr(f"min(first) - {gap} AS since"), F.expr(f"max(last) + {gap} AS until")]
-    since, until = spans.agg(*reach).first()
-    near = (
-        versions.where((F.col("last") >= since) & (F.col("first") <= until))
-        .join(spans.groupBy("host").agg(*reach), "host")
+def _within_reach(change: Change, spans: DataFrame, gap: int) -> DataFrame:
+    """The stored visits within ``gap`` of a new span. They meet in the span's slot of time."""
+    days = f"sequence((first - {gap + DAY}) DIV {DAY}, (last + {gap}) DIV {DAY})"
+    slots = f"sequence(first DIV {gap} - 1, last DIV {gap} + 1)"
+    reach = spans.selectExpr(
+        "host", f"first DIV {gap} AS slot", f"first - {gap} AS since", f"last + {gap} AS until"
+    )
+    return (
+        VISITS.near(change, spans, f"array_append({days}, {_LONG_VISITS}L)")
+        .withColumns({"first": F.expr(_FIRST), "last": F.expr(_LAST)})
+        .selectExpr(*_SPAN, f"explode({slots}) AS slot")
+        .join(reach, ["host", "slot"])
         .where("last >= since AND first <= until")
-        .drop("since", "until")
+        .select(*_SPAN)
+        .distinct()
     )
-    return VISITS.current(near).where("live").select(*_SPAN)

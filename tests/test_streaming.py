@@ -3,12 +3,14 @@
 import os
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from hitmill import TableStore, timed_lines
 from hitmill.country import queries as country
+from hitmill.functions.clock import DAY, HOUR
 from hitmill.lines.parsing import parse_log
 from hitmill.operators.deliveries import latest_deliveries
 from hitmill.sources import tables
@@ -31,6 +33,7 @@ class TextInbox:
         self._folder, self._out_dir = base / "inbox", str(base / "out")
         self._folder.mkdir()
         self.lines = read_inbox(spark, str(self._folder))
+        self.store = lambda: TableStore(spark, self._out_dir)
 
     def deliver(self, job, *lines, modified=None):
         file = self._folder / f"{len(os.listdir(self._folder))}.log"
@@ -106,8 +109,10 @@ def test_busiest_host_activity(spark, awkward_tables, countries, troubled_run):
 
 
 def test_visits(spark, awkward_tables, troubled_run):
-    found = troubled_run("access_log", visits.live_visits)
-    assert_same(found, host_visits(spark, awkward_tables).select(*found.columns))
+    columns = ("host", "visit_start", "visit_end", "requests", "total_size")
+    expected = host_visits(spark, awkward_tables).select(*columns)
+    assert_same(troubled_run("access_log", visits.live_visits), expected)
+    assert_same(troubled_run.store().read("visits"), expected)
 
 
 def test_rate_alerts(parsed, troubled_run):
@@ -116,6 +121,8 @@ def test_rate_alerts(parsed, troubled_run):
     )
     expected = Counter((*window, count) for window, count in windows.items() if count >= 50)
     assert expected and rows_of(troubled_run("access_log", alerts.rate_alerts)) == expected
+    stored = troubled_run.store().read("rate_alerts")
+    assert (stored.columns, rows_of(stored)) == (["host", "window_start", "requests"], expected)
 
 
 def test_error_retries(parsed, troubled_run):
@@ -131,12 +138,16 @@ def test_error_retries(parsed, troubled_run):
             expected[(row.line_id, row.host, row.path, *times)] += 1
     assert {outcome[-1] is None for outcome in expected} == {True, False}
     assert rows_of(troubled_run("access_log", alerts.error_retries)) == expected
+    stored = troubled_run.store().read("failure_outcomes")
+    assert stored.columns == ["line_id", "host", "path", "failed_at", "recovered_at"]
+    assert rows_of(stored) == expected
 
 
 def test_load_requests(spark, awkward_tables, troubled_run):
     deliveries = tables.log_feed(spark, awkward_tables)
-    loaded = troubled_run("log_feed", feed.load_requests)
-    assert_same(loaded, parse_log(latest_deliveries(deliveries)).drop("log_file"))
+    expected = parse_log(latest_deliveries(deliveries)).drop("log_file")
+    assert_same(troubled_run("log_feed", feed.load_requests), expected)
+    assert_same(troubled_run.store().read("requests"), expected)
     assert_same(feed.QUARANTINE.read(troubled_run.store()), deliveries.where("value IS NULL"))
 
 
@@ -162,6 +173,31 @@ def test_a_late_line_joins_two_visits_and_an_idle_batch_changes_nothing(inbox):
     assert rows_of(inbox.deliver(job, "no log line")) == joined
 
 
+def test_a_visit_of_several_days_is_found_from_either_end(inbox):
+    job = visits.live_visits(inbox.lines)
+    inbox.deliver(job, *[line("a.de", second) for second in range(0, 3 * DAY, 1800)])
+    inbox.deliver(job, line("a.de", 3 * DAY), line("a.de", -3600))
+    found = inbox.deliver(job, line("a.de", -1800))
+    assert rows_of(found) == Counter([("a.de", at(-3600), at(3 * DAY), 147, 14_700)])
+
+
+@pytest.mark.parametrize("name", ["visits", "rate_alerts"])
+def test_a_line_that_is_weeks_late_reads_and_rewrites_only_its_own_day(inbox, name):
+    lines = inbox.lines
+    job = visits.live_visits(lines) if name == "visits" else alerts.rate_alerts(lines, 1, 1)
+    inbox.deliver(job, *[line("a.de", week * 7 * DAY + 12 * HOUR) for week in range(4)])
+    late_day, *others = inbox.store().folders(name)
+    files = {file: file.read_bytes() for folder in others for file in Path(folder).glob("part-*")}
+    for file in files:
+        file.write_text("damaged for the test, so that reading it would fail")
+    inbox.deliver(job, line("a.de", 12 * HOUR + 5))
+    for file, content in files.items():
+        file.write_bytes(content)
+    current = inbox.store().folders(name)
+    assert current[:3] == others and len(current) == 4 and late_day not in current
+    assert sorted(row.requests for row in inbox.store().read(name).collect()) == [1, 1, 1, 2]
+
+
 def test_a_file_with_an_old_date_is_not_skipped(inbox):
     job = visits.live_visits(inbox.lines)
     inbox.deliver(job, line("a.de"))
