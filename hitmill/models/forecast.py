@@ -7,7 +7,7 @@ from hitmill.operators.countries import Countries
 from hitmill.traffic.trends import hourly_series
 
 WEEK_HOURS = 168
-HISTORY_WEEKS = 12
+HALF_LIFE_WEEKS = 12
 
 # Past hours are clipped this many mean deviations from what is usual for their hour of the week.
 BAND_WIDTH = 6
@@ -16,13 +16,16 @@ BAND_WIDTH = 6
 PRIOR_REQUESTS = 500
 
 
-def hourly_traffic_forecast(log: DataFrame, countries: Countries) -> DataFrame:
+def hourly_traffic_forecast(
+    log: DataFrame, countries: Countries, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """``country, hour_start, actual, week_before, forecast`` for the log's last 168 UTC hours.
 
-    Only the weeks before are learned from, with rushes and outages clipped. The forecast is the
-    country's mean for the hour of day, times factors for the weekday, the hour of the week and the
-    level of the last two weeks. Each factor stays near 1 until enough requests speak for it. The
-    windows see one row per hour of one country, however many lines there are.
+    All the weeks before are learned from, with rushes and outages clipped. The forecast is the
+    country's mean for the hour of day, in which an hour's weight halves every ``half_life_weeks``,
+    times factors for the weekday, the hour of the week and the level of the last two weeks. Each
+    factor stays near 1 until enough requests speak for it. The windows see one row per hour of one
+    country, however many lines there are.
     """
     country = Window.partitionBy("country")
     same_hour, same_weekday, same_hour_of_week = (
@@ -30,17 +33,19 @@ def hourly_traffic_forecast(log: DataFrame, countries: Countries) -> DataFrame:
         for season in ("utc_hour % 24", "utc_hour DIV 24 % 7", f"utc_hour % {WEEK_HOURS}")
     )
     week_before = F.lag("requests", WEEK_HOURS, 0).over(country.orderBy("utc_hour"))
+    weight = f"IF(past IS NULL, NULL, pow(0.5, age / {half_life_weeks * WEEK_HOURS}))"
+    weighted, weights = (F.expr(f"sum({x} * {weight})").over(same_hour) for x in ("steady", "1"))
     series = (
         hourly_series(log, countries)
         .withColumn("week_before", week_before)
         .withColumn("age", F.max("utc_hour").over(country) - F.col("utc_hour"))
         .withColumn("past", F.expr(f"IF(age >= {WEEK_HOURS}, requests, NULL)"))
         .withColumn("level", F.avg("past").over(country))
-        .where(f"level > 0 AND age < {(HISTORY_WEEKS + 1) * WEEK_HOURS}")
+        .where("level > 0")
         .withColumn("usual", F.median("past").over(same_hour_of_week))
         .withColumn("band", BAND_WIDTH * F.expr("avg(abs(past - usual))").over(country))
         .withColumn("steady", F.expr("usual + sign(past - usual) * least(abs(past - usual), band)"))
-        .withColumn("forecast", F.coalesce(F.avg("steady").over(same_hour), "level"))
+        .withColumn("forecast", F.coalesce(F.try_divide(weighted, weights), "level"))
     )
     series = _adjust(series, same_weekday)
     series = _adjust(series, same_hour_of_week)

@@ -8,6 +8,7 @@ from hitmill.operators.axes import overall
 from hitmill.operators.fields import timed_lines
 from hitmill.operators.ranking import rank_all, top_per_group
 from hitmill.operators.reuse import computed_once
+from hitmill.operators.salting import spread_join
 from hitmill.sources.scratch import materialize
 
 # How much of a host's next interest goes to the whole site, its sections and their subdirectories.
@@ -47,12 +48,15 @@ def page_recommendations(history: DataFrame, k: int = 5) -> DataFrame:
     readers = filed.groupBy("directory", "page").agg(F.count("*").alias("readers"))
     charts = materialize(rank_all(readers, ["directory"], [F.desc("readers"), "page"]), "charts")
     ranks = f"sequence(start, least(start + {RANKS_PER_TASK - 1}, pages + {k}))"
-    scores = (
-        _affinities(filed, charts)
+    candidates = (
+        materialize(_affinities(filed, charts), "affinities")
         .selectExpr("*", f"explode(sequence(1L, pages + {k}, {RANKS_PER_TASK})) AS start")
         .repartition("host", "directory", "start")
         .selectExpr("*", f"explode({ranks}) AS rank")
-        .join(charts.hint("merge"), ["directory", "rank"])
+    )
+    # Every host asks for the top ranks of the root directory.
+    scores = (
+        spread_join(candidates, charts, ["directory", "rank"], "host")
         .groupBy("host", "page")
         .agg(F.expr("max(affinity * readers) AS score"))
         .join(history, ["host", "page"], "anti")
@@ -75,11 +79,13 @@ def _affinities(filed: DataFrame, charts: DataFrame) -> DataFrame:
     """
     audiences = computed_once(charts.groupBy("directory").agg(F.sum("readers").alias("audience")))
     pull = F.get(F.lit(list(DEPTH_WEIGHTS)), "depth") * F.expr("views / audience")
+    read = filed.groupBy("host", "directory", "depth").agg(
+        F.sum("views").alias("views"), F.count("*").alias("pages")
+    )
     pulls = computed_once(
-        filed.groupBy("host", "directory", "depth")
-        .agg(F.sum("views").alias("views"), F.count("*").alias("pages"))
-        .join(audiences, "directory")
-        .select("host", "directory", "pages", pull.cast("decimal(30, 15)").alias("pull"))
+        spread_join(computed_once(read), audiences, ["directory"], "host").select(
+            "host", "directory", "pages", pull.cast("decimal(30, 15)").alias("pull")
+        )
     )
     return (
         _under_directories(pulls.selectExpr("host", "directory AS own", "pages"), "own")

@@ -1,4 +1,4 @@
-"""Joining on keys that have few values, each with very many rows."""
+"""Joining on keys of which some have very many rows."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,25 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
 
     ``few`` is copied to every place that a key is spread to.
     """
-    salts = min(BLOCKS_PER_TASK * shuffle_partitions(many.sparkSession), MAX_SALTS)
-    spread = many.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS salt")
+    salts = _salts(many)
     copied = few.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    return with_salt(many, spread_by).join(copied, [*keys, "salt"]).drop("salt")
+
+
+def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Like ``salted_join``, for a large ``few`` of which only some keys are in great demand.
+
+    Its rows are copied only to the places that ask for them. For that ``many`` is read twice.
+    """
+    spread = with_salt(many, spread_by)
+    copied = spread.select(*keys, "salt").distinct().join(few, list(keys))
     return spread.join(copied, [*keys, "salt"]).drop("salt")
+
+
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``salt``, which has several values for each task and depends on ``spread_by`` alone."""
+    return rows.selectExpr("*", f"pmod(hash({spread_by}), {_salts(rows)}) AS salt")
+
+
+def _salts(rows: DataFrame) -> int:
+    return min(BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SALTS)

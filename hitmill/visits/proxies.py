@@ -1,8 +1,8 @@
 """Untangling the interleaved requests of shared proxies into the visitors behind them.
 
 A single reader mostly stays within a section of the site. Hosts that switch sections far more
-often than that are taken to be shared. Their page views are then chained into the most likely
-visitors, by habits learned from the other hosts.
+often than that, or that read more than any one person could, are taken to be shared. Their page
+views are then chained into the most likely visitors, by habits learned from the other hosts.
 """
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -12,19 +12,14 @@ from hitmill.functions.clock import MINUTE
 from hitmill.functions.numbers import total
 from hitmill.functions.paths import ancestor_at, depth_of, is_embedded
 from hitmill.operators.axes import overall
-from hitmill.operators.graphs import forest_roots
 from hitmill.operators.ranking import rank_all
 from hitmill.operators.reuse import computed_once
-from hitmill.operators.running import shuffle_partitions
-from hitmill.sources.scratch import materialize, materialize_measured
+from hitmill.sources.scratch import materialize
 from hitmill.visits.cutting import VISIT_GAP, view_sequences, visit_lines
 from hitmill.visits.untangling import ROOT, Habits, untangle
 
-BLOCK_LINES = 100_000
-
-_UNTANGLED_SCHEMA = (
-    "line_id BIGINT, host STRING, second BIGINT, path STRING, visitor_id BIGINT, continues BIGINT"
-)
+ATTEMPTS = 4
+BLOCK_LINES = 1_000_000
 
 # The ways in which a page view comes about. The first that applies counts.
 _ARRIVALS = {
@@ -40,14 +35,17 @@ PRIOR_VIEWS = 20
 
 
 def proxy_visitor_split(
-    log: DataFrame, proxies: DataFrame | None = None, block_lines: int = BLOCK_LINES
+    log: DataFrame,
+    proxies: DataFrame | None = None,
+    attempts: int = ATTEMPTS,
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """``line_id, host, instant, path, visitor_id`` for every timed line of a shared host.
 
     ``visitor_id`` is the ``line_id`` of that visitor's first line. ``proxies`` lists the shared
-    ``host``s if they are known; otherwise they are detected. A proxy's lines are untangled in
-    blocks of ``block_lines``, one at a time per task. Each block also sees the last quarter of the
-    one before, so a visitor is followed across any number of borders.
+    ``host``s if they are known; otherwise they are detected. A page view may continue any view of
+    the half hour before it, and starts a new visitor if it is outbid ``attempts`` times. A proxy's
+    lines are scanned in blocks of ``block_lines``, which changes only the cost.
     """
     columns = ("line_id", "host", "log_date", "second", "method", "path", "page")
     lines = materialize(visit_lines(log, *columns).select(*columns), "lines")
@@ -60,34 +58,13 @@ def proxy_visitor_split(
     shared = lines.join(proxies, "host", "semi").selectExpr(
         "line_id", "host", "second", "path", "page IS NOT NULL AS is_view"
     )
-    blocks = f"sequence(own_block, (rank - 1 + {block_lines // 4}) DIV {block_lines})"
-    pieces = (
-        rank_all(shared, ["host"], ["second", "line_id"])
-        .select("*", F.expr(f"(rank - 1) DIV {block_lines} AS own_block"), *_places("path"))
-        .join(lifts, "topic", "left")
-        .selectExpr("*", f"explode({blocks}) AS block")
-        .withColumn("borrowed", F.expr("block != own_block"))
-        .repartition(shuffle_partitions(log.sparkSession), "host", "block")
-        .groupBy("host", "block")
-        .applyInPandas(lambda block: untangle(block, habits), _UNTANGLED_SCHEMA)
-    )
-    return _join_at_borders(pieces).selectExpr(
+    block = F.expr(f"(rank - 1) DIV {block_lines} AS block")
+    ranked = rank_all(shared, ["host"], ["second", "line_id"]).select("*", block, *_places("path"))
+    return untangle(materialize(ranked, "shared"), lifts, habits, attempts).selectExpr(
         "line_id", "host", "timestamp_seconds(second) AS instant", "path", "visitor_id"
     )
 
 
-def _join_at_borders(pieces: DataFrame) -> DataFrame:
-    """Give a visitor that ``continues`` one of an earlier block the id of its very first piece."""
-    pieces, counted = materialize_measured(pieces, "pieces", crossings=F.count("continues"))
-    if not counted["crossings"]:
-        return pieces
-    earlier = pieces.selectExpr("line_id AS continues", "visitor_id AS parent")
-    links = pieces.selectExpr("visitor_id AS node", "continues").join(earlier, "continues")
-    origins = forest_roots(links.drop("continues")).withColumnRenamed("node", "visitor_id")
-    joined = pieces.join(origins, "visitor_id", "left")
-    return joined.withColumn("visitor_id", F.coalesce("root", "visitor_id"))
-
-
 def _places(path: str) -> list[Column]:
     """The path's directory cut to two levels (``topic``) and to one (``section``)."""
     return [
@@ -135,10 +112,15 @@ def _browsers(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _shared_hosts(browsers: DataFrame) -> DataFrame:
-    """The browsers with twice the usual number of jumps, and too many for chance."""
+    """The browsers that jump twice as often as is usual, and too often for chance.
+
+    On a quiet site a proxy's visitors seldom overlap. There it shows by having a twentieth of all
+    views, and five times the mean.
+    """
     usual = F.col("steps") * overall(browsers, "avg(try_divide(jumps, steps))")
-    return browsers.withColumn("usual", usual).where(
-        "jumps >= 2 * usual AND jumps >= usual + 4 * sqrt(usual + 4)"
+    crowd = overall(browsers, "greatest(sum(views) / 20, 5 * avg(views))")
+    return browsers.withColumns({"usual": usual, "crowd": crowd}).where(
+        "jumps >= greatest(2 * usual, usual + 4 * sqrt(usual + 4)) OR views >= crowd"
     )
 
 
@@ -184,4 +166,6 @@ def _learn(arrivals: DataFrame, readers: DataFrame) -> tuple[Habits, DataFrame]:
             ],
         )
     )
-    return Habits(1 - site.entry, site.pause, site.steadiness, VISIT_GAP), lifts
+    # Six decimals hide the order in which tasks happened to add up their pauses.
+    pause, steadiness = round(site.pause, 6), round(site.steadiness, 6)
+    return Habits(1 - site.entry, pause, steadiness, VISIT_GAP), lifts

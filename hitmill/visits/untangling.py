@@ -1,19 +1,33 @@
-"""The step of ``proxy_visitor_split`` that runs inside a task, on a block of a proxy's lines."""
+"""Chaining the lines of shared hosts into visitors, in rounds of running maxima and joins.
+
+In each round, a page view that continues no other yet finds the latest view that is still free, for
+each kind of step that could lead to it. It bids for the likeliest, if that beats the arrival of a
+new visitor, and every free view takes its best bid. The search looks back across any number of
+blocks, so the visitors do not depend on where blocks are cut or on how dense the lines are.
+"""
 
-import heapq
-import sys
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-# Executors receive this module's code with the task and need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from hitmill.functions.clock import MINUTE
+from hitmill.operators.graphs import forest_roots
+from hitmill.operators.running import max_before
+from hitmill.sources.scratch import Checkpoint, materialize
 
 ROOT = "/"
 
-# A proxy's rate of new visitors is measured this many seconds to either side of a page view.
-RATE_SECONDS = 900
+# A proxy's rate of new visitors is measured this many minutes to either side of a page view.
+RATE_MINUTES = 15
+
+# For each kind of step, what its two views have in common, and which views it may start from.
+_STEPS = {
+    "same_topic": ("topic", f"section != '{ROOT}'"),
+    "same_section": ("section", f"section != '{ROOT}'"),
+    "from_root": ("''", f"section = '{ROOT}'"),
+    "elsewhere": ("''", "true"),
+}
 
 
 @dataclass(frozen=True)
@@ -29,91 +43,99 @@ class Habits:
     steadiness: float
     gap: int
 
-    def urge(self, idle: float) -> float:
+    def urge(self, idle: Column) -> Column:
         """The rate at which a visitor idle for so long clicks again; level up to ``pause``."""
-        idle = max(idle, self.pause)
-        longer = 1 / (1 + (idle / self.pause) ** self.steadiness)
-        density = self.steadiness * longer * (1 - longer) / idle if idle <= self.gap else 0.0
+        waited = F.greatest(idle, F.lit(self.pause))
+        longer = 1 / (1 + (waited / self.pause) ** self.steadiness)
+        density = F.when(idle <= self.gap, self.steadiness * longer * (1 - longer) / waited)
         return self.stay * density / (1 - self.stay + self.stay * longer)
 
 
-def untangle(block: pd.DataFrame, habits: Habits) -> pd.DataFrame:
-    """Give each of the block's own lines a ``visitor_id``: that visitor's first line among them.
+def untangle(lines: DataFrame, lifts: DataFrame, habits: Habits, attempts: int) -> DataFrame:
+    """Add ``visitor_id`` to lines with ``rank``, ``block``, ``is_view``, ``topic`` and ``section``.
 
-    Page views are chained into visitors. Any other line goes with the latest view in its directory
-    or section if that is recent, else with the latest view of all. Lines that are ``borrowed`` from
-    the block before give no row. If a visitor has views among them, its first own line names the
-    last of those in ``continues``.
-    """
-    block = block.sort_values("rank", ignore_index=True).assign(anywhere=0)
-    views = block[block["is_view"]]
-    visitors = views["line_id"].tolist()
-    for view, earlier in sorted(_link_views(views, habits).items()):
-        visitors[view] = visitors[earlier]
-    known = views[["second"]].assign(visitor=visitors).astype("Int64").reindex(block.index)
-    assigned = known["visitor"]
-    recent = 4 * habits.pause
-    for place, patience in (("topic", recent), ("section", recent), ("anywhere", habits.gap)):
-        latest = known.groupby(block[place]).ffill()
-        in_time = (block["second"] - latest["second"] <= patience).fillna(False)
-        assigned = assigned.fillna(latest["visitor"].where(in_time))
-    ids, own = block["line_id"].astype("Int64"), ~block["borrowed"]
-    visitor = assigned.fillna(ids)
-    first_own = ids.where(own).groupby(visitor).transform("first")
-    last_borrowed = ids.where(~own & block["is_view"]).groupby(visitor).transform("last")
-    continues = last_borrowed.where(own & (ids == first_own))
-    columns = block[["line_id", "host", "second", "path"]]
-    return columns.assign(visitor_id=first_own, continues=continues)[own]
-
-
-def _link_views(views: pd.DataFrame, habits: Habits) -> dict[int, int]:
-    """For each view that continues a visitor, the position of that visitor's previous view.
-
-    Links are taken likeliest first, as long as they beat the arrival of a new visitor, and a view
-    is continued only once. The urge to click only fades, so for each kind of step a view need only
-    consider the latest view that is still free.
+    ``lifts`` has, for each topic, one column per kind of step.
     """
-    times = views["second"].to_numpy()
-    nearby = times.searchsorted(times + RATE_SECONDS) - times.searchsorted(times - RATE_SECONDS)
-    arrival_rates = ((1 - habits.stay) * nearby / (2 * RATE_SECONDS)).tolist()
-    seconds, candidates = times.tolist(), _latest_before(views)
-    lifts = {kind: views[kind].tolist() for kind in candidates}
-    links, continued, offers = {}, set(), []
-
-    def offer(view: int, kind: str) -> None:
-        latest, passed = candidates[kind], [view]
-        while latest[passed[-1]] in continued:
-            passed.append(latest[passed[-1]])
-        free = latest[passed[-1]]
-        for position in passed:
-            latest[position] = free
-        odds = lifts[kind][view] * habits.urge(seconds[view] - seconds[free]) if free >= 0 else 0
-        if odds > arrival_rates[view]:
-            heapq.heappush(offers, (-odds, view, free, kind))
-
-    for view in range(len(views)):
-        for kind in candidates:
-            offer(view, kind)
-    while offers:
-        _, view, earlier, kind = heapq.heappop(offers)
-        if view in links:
-            continue
-        if earlier in continued:
-            offer(view, kind)
-        else:
-            links[view] = earlier
-            continued.add(earlier)
+    views = materialize(_with_arrival_rates(lines, habits).join(lifts, "topic"), "views")
+    links = _link_views(views, habits, attempts).union(_attach_others(lines, habits))
+    roots = forest_roots(links).toDF("line_id", "root")
+    rooted = lines.join(roots, "line_id", "left")
+    return rooted.withColumn("visitor_id", F.coalesce("root", "line_id"))
+
+
+def _with_arrival_rates(lines: DataFrame, habits: Habits) -> DataFrame:
+    """The page views, with the new visitors per second that their host has around them."""
+    views = lines.where("is_view").withColumn("minute", F.expr(f"second DIV {MINUTE}"))
+    around = Window.partitionBy("host").orderBy("minute").rangeBetween(-RATE_MINUTES, RATE_MINUTES)
+    rate = (1 - habits.stay) * F.sum("count").over(around) / ((2 * RATE_MINUTES + 1) * MINUTE)
+    rates = views.groupBy("host", "minute").count().withColumn("arrival_rate", rate)
+    return views.join(rates.drop("count"), ["host", "minute"]).drop("path")
+
+
+def _link_views(views: DataFrame, habits: Habits, attempts: int) -> DataFrame:
+    """``node, parent``: the views that continue a visitor, and that visitor's previous view."""
+    steps = ", ".join(
+        f"'{kind}', {place}, is_free AND {start}, {kind}" for kind, (place, start) in _STEPS.items()
+    )
+    checkpoint, linked = Checkpoint("links"), 0
+    links = views.selectExpr("line_id AS node", "line_id AS parent").limit(0)
+    for _ in range(attempts):
+        open_views = (
+            views.join(links.toDF("line_id", "earlier"), "line_id", "left")
+            .join(links.toDF("later", "line_id"), "line_id", "left")
+            .selectExpr("*", "earlier IS NULL AS seeks", "later IS NULL AS is_free")
+            .selectExpr("*", f"stack({len(_STEPS)}, {steps}) AS (kind, place, offers, lift)")
+        )
+        won = (
+            _latest_offers(open_views, "lift", "arrival_rate")
+            .withColumn("odds", F.col("lift") * habits.urge(F.col("idle")))
+            .where("odds > arrival_rate")
+            .groupBy("line_id", "rank")
+            .agg(F.expr("max(struct(odds, parent)) AS bid"))
+            .groupBy("bid.parent")
+            .agg(F.expr("max_by(line_id, struct(bid.odds, -rank)) AS node"))
+        )
+        links, counted = checkpoint.save(links.unionByName(won), links=F.count("*"))
+        if counted["links"] == linked:
+            break
+        linked = counted["links"]
     return links
 
 
-def _latest_before(views: pd.DataFrame) -> dict[str, list[int]]:
-    """For each kind of step, the position of the latest view from which each view is one; or -1."""
-    position = pd.Series(range(len(views)), views.index, dtype=float)
-    at_root = views["section"] == ROOT
-    latest = {
-        "same_topic": position.mask(at_root).groupby(views["topic"]).shift(),
-        "same_section": position.mask(at_root).groupby(views["section"]).shift(),
-        "from_root": position.where(at_root).ffill().shift(),
-        "elsewhere": position.shift(),
-    }
-    return {kind: found.fillna(-1).astype(int).tolist() for kind, found in latest.items()}
+def _attach_others(lines: DataFrame, habits: Habits) -> DataFrame:
+    """``node, parent`` for the lines that are no views.
+
+    Each goes with the latest view in its topic or else its section if that is recent, and
+    otherwise with the latest view of all.
+    """
+    recent = f"{4 * habits.pause}D"
+    places = f"1, topic, {recent}, 2, section, {recent}, 3, '', {habits.gap}D"
+    placed = lines.selectExpr(
+        "*",
+        "is_view AS offers",
+        "NOT is_view AS seeks",
+        f"stack(3, {places}) AS (kind, place, patience)",
+    )
+    return (
+        _latest_offers(placed, "patience")
+        .where("idle <= patience")
+        .groupBy(F.col("line_id").alias("node"))
+        .agg(F.min_by("parent", "kind").alias("parent"))
+    )
+
+
+def _latest_offers(lines: DataFrame, *carried: str) -> DataFrame:
+    """For each line that ``seeks``, the latest one before it that ``offers`` in its place.
+
+    That is the ``parent``, and ``idle`` the seconds between the two.
+    """
+    keys = ["host", "kind", "place"]
+    active = lines.where("seeks OR offers").select(
+        *keys, "block", "rank", "line_id", "second", "seeks", "offers", *carried
+    )
+    offer = "IF(offers, struct(rank, second, line_id), NULL)"
+    return (
+        max_before(active, keys, ["rank"], offer)
+        .where("seeks AND before IS NOT NULL")
+        .selectExpr("*", "before.line_id AS parent", "second - before.second AS idle")
+    )

@@ -1,7 +1,9 @@
 """The models' accuracy on data they have not seen, and proof that they have not seen it."""
 
 import random
+import re
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from hitmill.models import (
     rhythms,
     robots,
 )
+from hitmill.operators.salting import spread_join, with_salt
 from hitmill.sources import tables
 from hitmill.visits.proxies import proxy_visitor_split
 from tests.made_up import line, log_of
@@ -112,6 +115,15 @@ def test_a_forecast_needs_only_one_earlier_line(spark, countries):
     assert (hours.actual == hours.week_before).all() and hours.actual.sum() == 1
 
 
+def test_the_earliest_of_twenty_weeks_shape_the_forecast(spark, countries):
+    lines = [line("a.de", day * DAY + 3 * HOUR) for day in range(28)]
+    lines += [line("a.de", day * DAY + 15 * HOUR) for day in range(140)]
+    week = forecast.hourly_traffic_forecast(log_of(spark, lines), countries)
+    hour = F.expr(f"unix_seconds(hour_start) DIV {HOUR} % 24 AS hour")
+    shape = dict(week.groupBy(hour).sum("forecast").collect())
+    assert shape[15] > shape[3] > shape[4] == 0
+
+
 def test_recommendations_beat_the_most_popular_pages(spark, large_tables):
     log = tables.access_log(spark, large_tables)
     read = defaultdict(set)
@@ -159,6 +171,20 @@ def test_recommendations_equal_scoring_every_page_for_every_host(spark):
         assert found_score == pytest.approx(best) == score(host, page)
 
 
+def test_no_join_key_of_the_recommendations_gets_a_row_from_every_host(spark, settings, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(f"h{number}", f"/{number % 9}.html", 1) for number in range(600)]
+    history = spark.createDataFrame(rows, "host STRING, page STRING, views BIGINT")
+    with mock.patch.object(recommendations, "spread_join", wraps=spread_join) as joins:
+        recommendations.page_recommendations(history).explain()
+    assert re.search(r"hashpartitioning\(directory#\d+, rank#\d+L, salt#", capsys.readouterr().out)
+    assert joins.call_count == 2
+    for many, _, keys, spread_by in (call.args for call in joins.call_args_list):
+        salted = with_salt(many, spread_by).toPandas()
+        assert salted.groupby(keys).size().max() == 600
+        assert salted.groupby([*keys, "salt"]).size().max() < 30
+
+
 def test_only_history_is_recommended_and_only_while_pages_last(spark):
     views = [("a", 0, "/1.html"), ("a", 0, "/x/y/z/2.html"), ("b", 0, "/1.html"), ("b", 0, "/x/")]
     views += [("b", 1, "/new.html"), ("late", 14, "/logo.gif")]
@@ -209,7 +235,11 @@ def test_visitors_behind_a_proxy_are_told_apart(spark):
     requests.sort()
     log = log_of(spark, [line(host, second, path) for second, host, path, _ in requests])
 
-    found = proxy_visitor_split(log, block_lines=1000).collect()
+    # Half an hour of the proxy is about 125 lines.
+    found, *others = (
+        sorted(proxy_visitor_split(log, block_lines=size).collect()) for size in (10**6, 400, 7)
+    )
+    assert others == [found, found]
     assert sorted(row.line_id for row in found) == [
         number for number, request in enumerate(requests) if request[1] == "proxy"
     ]
