@@ -24,9 +24,10 @@ def parse_log(log: DataFrame, keep_line: bool = False) -> DataFrame:
 def cached_log(log: DataFrame) -> DataFrame:
     """The parsed log, kept on the executors for a series of questions. Unpersist it when done.
 
-    Blocks that are lost with an executor are parsed again from the source.
+    It has ``size`` too, so it can stand in for the raw log in every analysis that needs no raw
+    text. Blocks that are lost with an executor are parsed again from the source.
     """
-    return parse_log(log).persist()
+    return derive_fields(parse_log(log, keep_line=True), ["size"]).drop("value").persist()
 
 
 def parse_extended_log(log: DataFrame) -> DataFrame:

@@ -1 +1 @@
-SELECT line_id, log_file, host, ts_text, request, status, bytes, day, hour FROM lines
+SELECT line_id, log_file, host, ts_text, request, status, bytes, day, hour, size FROM lines

@@ -130,8 +130,9 @@ def test_a_parsed_log_gives_further_fields_without_its_lines(spark):
     log = cached_log(log_of(spark, [line(HOST, 5, "/a.html?x")]))
     assert log.is_cached and "value" not in log.columns
     assert with_fields(log, "page").first().page == "/a.html"
+    assert with_fields(log, "size").first()["size"] == 100
     with pytest.raises(ValueError, match="lacks"):
-        with_fields(log, "size")
+        with_fields(log.drop("size"), "size")
     log.unpersist()
 
 
