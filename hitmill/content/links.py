@@ -1,46 +1,111 @@
-"""Finding the pages that send readers to missing files, in a log that has no referrers."""
+"""What pages make their readers fetch, inferred from timing in a log that has no referrers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import MINUTE
+from hitmill.functions.numbers import percent, total
+from hitmill.functions.paths import extension_of
+from hitmill.hosts.probes import probing_hosts
+from hitmill.operators.fields import SUCCESS_STATUSES
+from hitmill.operators.ranking import rank_all
 from hitmill.operators.reuse import computed_once
+from hitmill.operators.salting import spread_join
 from hitmill.visits.cutting import visit_lines
 
+ASSET_EXTENSIONS = ("gif", "jpg", "jpeg", "png", "css", "js")
 
-def broken_link_sources(log: DataFrame, within_seconds: int = 5 * MINUTE) -> DataFrame:
-    """``page, missing_path, requests, hosts, last_seen`` for the 404s that follow a page view.
+
+def broken_link_sources(
+    log: DataFrame, site_files: DataFrame, within_seconds: int = 5 * MINUTE
+) -> DataFrame:
+    """``rank, page, missing_path, requests, hosts, viewer_pct, last_seen`` for likely dead links.
 
     A 404 is put down to the page that its host viewed last, in the same second or up to
-    ``within_seconds`` before. Many hosts on one row mean that the page has a broken link or image.
+    ``within_seconds`` before. Scanners (see ``probing_hosts``) follow no links and are left out.
+    ``viewer_pct`` is the share of the page's other viewers who ran into the path. A real dead link
+    catches many hosts and a large share, so rows are ranked by the product of the two.
+    """
+    scanners = probing_hosts(log, site_files).where("is_scanner")
+    events = _events(log, F.col("status") == 404).join(scanners, "host", "anti")
+    viewers = events.where("path IS NULL").groupBy("page").agg(F.count_distinct("host").alias("n"))
+    misses = (
+        _after_views(events, within_seconds)
+        .groupBy("page", F.col("path").alias("missing_path"))
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.count_distinct("host").alias("hosts"),
+            F.expr("timestamp_seconds(max(second)) AS last_seen"),
+        )
+    )
+    links = spread_join(computed_once(misses), viewers, ["page"], "missing_path")
+    ranked = rank_all(links, [], [F.expr("hosts * hosts / n").desc(), "page", "missing_path"])
+    share = percent("hosts", "n").alias("viewer_pct")
+    return ranked.select("rank", "page", "missing_path", "requests", "hosts", share, "last_seen")
 
-    Views are gathered per slot of ``within_seconds``, which holds at most one view for each of its
-    seconds, and a 404 looks into its own slot and the one before. No host's lines are sorted.
+
+def page_load_weights(log: DataFrame, within_seconds: int = 10) -> DataFrame:
+    """Per page its views and bytes, those of the assets fetched along with it, and a mean load.
+
+    A successful ``GET`` of an image, style sheet or script belongs to the page that its host viewed
+    last, in the same second or up to ``within_seconds`` before.
     """
-    events = computed_once(
-        visit_lines(log, "status", "path", "page")
-        .where("page IS NOT NULL OR (status = 404 AND path IS NOT NULL)")
-        .groupBy("host", "second", F.expr("IF(page IS NULL, path, NULL) AS missing_path"))
-        .agg(F.count("*").alias("requests"), F.max_by("page", "line_id").alias("page"))
+    is_asset = (
+        (F.col("method") == "GET")
+        & F.col("status").isin(*SUCCESS_STATUSES)
+        & extension_of(F.col("path")).isin(*ASSET_EXTENSIONS)
+    )
+    events = _events(log, is_asset)
+    assets = _after_views(events, within_seconds)
+    is_view = F.col("path").isNull()
+    return (
+        assets.unionByName(events.where(is_view).select(*assets.columns))
+        .groupBy("page")
+        .agg(
+            total(F.when(is_view, F.col("requests"))).alias("views"),
+            total(F.when(is_view, F.col("size"))).alias("page_size"),
+            total(F.when(~is_view, F.col("requests"))).alias("asset_requests"),
+            F.count_distinct("path").alias("assets"),
+            total(F.when(~is_view, F.col("size"))).alias("asset_size"),
+        )
+        .withColumn("mean_load_size", F.expr("(page_size + asset_size) / views"))
     )
+
+
+def _events(log: DataFrame, follows: Column) -> DataFrame:
+    """Per host and second: the views of each ``page``, and each ``path`` that ``follows`` picks."""
+    return computed_once(
+        visit_lines(log, "method", "status", "size", "path", "page")
+        .where(F.col("page").isNotNull() | (follows & F.col("path").isNotNull()))
+        .groupBy("host", "second", "page", F.expr("IF(page IS NULL, path, NULL) AS path"))
+        .agg(
+            F.count("*").alias("requests"),
+            total("size").alias("size"),
+            F.max("line_id").alias("line_id"),
+        )
+    )
+
+
+def _after_views(events: DataFrame, within_seconds: int) -> DataFrame:
+    """The events with a path that come soon enough after a view, with the latest such ``page``.
+
+    Views are gathered per slot of ``within_seconds``, which holds at most one view for each of its
+    seconds, and an event looks into its own slot and the one before. No host's lines are sorted.
+    """
     slot = f"second DIV {within_seconds}"
     views = (
-        events.where("missing_path IS NULL")
+        events.where("path IS NULL")
+        .groupBy("host", "second")
+        .agg(F.max_by("page", "line_id").alias("page"))
         .groupBy("host", F.expr(f"{slot} AS slot"))
         .agg(F.expr("collect_list(struct(second, page)) AS views"))
     )
     in_time = f"filter(views, view -> second - view.second BETWEEN 0 AND {within_seconds})"
     return (
-        events.where("missing_path IS NOT NULL")
+        events.where("path IS NOT NULL")
         .selectExpr("*", f"explode(array({slot}, {slot} - 1)) AS slot")
         .join(computed_once(views), ["host", "slot"])
-        .groupBy("host", "second", "missing_path", "requests")
+        .groupBy("host", "second", "path", "requests", "size")
         .agg(F.expr(f"max(array_max({in_time})).page AS page"))
         .where("page IS NOT NULL")
-        .groupBy("page", "missing_path")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.count_distinct("host").alias("hosts"),
-            F.expr("timestamp_seconds(max(second)) AS last_seen"),
-        )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.content import files, interest, links, usage
+from hitmill.content import caching, files, interest, links, usage
 from hitmill.sources.tables import access_log, log_and_countries, site_files
 
 
@@ -43,7 +43,17 @@ def unrequested_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages from which readers run into missing files."""
-    return links.broken_link_sources(access_log(spark, data_dir))
+    return links.broken_link_sources(access_log(spark, data_dir), site_files(spark, data_dir))
+
+
+def page_load_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page costs to load, with the assets that are fetched along with it."""
+    return links.page_load_weights(access_log(spark, data_dir))
+
+
+def cache_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each country's requests and bytes that caches of four sizes would serve."""
+    return caching.cache_hit_curve(*log_and_countries(spark, data_dir))
 
 
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hitmill import default_countries
-from tests import made_up
+from tests import by_hand, made_up
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.stage.maxConsecutiveAttempts", "20")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -49,19 +49,36 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """A function that gives a named query's rows on the given lines and side tables."""
+
+    def run(*question, **tables):
+        return by_hand.answer(spark, tmp_path_factory.mktemp("tables"), *question, **tables)
+
+    return run
+
+
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

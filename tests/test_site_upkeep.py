@@ -3,7 +3,7 @@
 import pytest
 
 from hitmill.content.interest import search_terms, trending_pages
-from hitmill.content.links import broken_link_sources
+from hitmill.content.queries import broken_link_sources
 from hitmill.functions.clock import DAY
 from hitmill.hosts.probes import probing_hosts
 from hitmill.navigation.referrals import referring_sites
@@ -11,11 +11,31 @@ from hitmill.traffic.bandwidth import monthly_bandwidth
 from tests.made_up import at, line, log_of, table
 
 
-def test_a_404_is_put_down_to_the_latest_recent_view_of_its_own_host(spark):
+def test_a_404_is_put_down_to_the_latest_recent_view_of_its_own_host(ask):
     views = [line("a", 10, "/first.html"), line("a", 10, "/second.html"), line("a", 999, "/")]
     misses = [line("a", second, "/gone", 404) for second in (9, 10, 310, 311)]
-    found = broken_link_sources(log_of(spark, [*views, *misses, line("b", 11, "/gone", 404)]))
-    assert found.drop("last_seen").collect() == [("/second.html", "/gone", 2, 1)]
+    found = ask("broken_link_sources", [*views, *misses, line("b", 11, "/gone", 404)])
+    assert found == [(1, "/second.html", "/gone", 2, 1, 100, at(310))]
+
+
+def test_a_dead_link_outranks_the_probes_of_many_scanners(ask):
+    # Made-up scans: thorough ones, and others too brief to be recognised.
+    lines = [line(f"h{number}", 0, "/") for number in range(100)]
+    for number in range(36):
+        probes = range(12 if number < 30 else 1)
+        lines += [line(f"h{number}", 1, f"/admin/{probe}.php", 404) for probe in probes]
+    lines += [line(f"h{number}", 2, "/news.html") for number in range(90, 98)]
+    lines += [line(f"h{number}", 9, "/old.html", 404) for number in range(90, 94)]
+    assert [row[:6] for row in ask("broken_link_sources", lines)] == [
+        (1, "/news.html", "/old.html", 4, 4, 50),
+        (2, "/", "/admin/0.php", 6, 6, 8.571),
+    ]
+
+
+def test_no_probe_leads_the_broken_links_of_the_sample_log(spark, large_tables):
+    top = broken_link_sources(spark, large_tables).where("rank <= 20").collect()
+    assert len(top) == 20
+    assert not [row for row in top if row.missing_path.startswith(("/admin", "/backup"))]
 
 
 def test_a_scanner_is_told_from_a_proxy_and_from_stale_links(spark):
