@@ -3,6 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("name", choices=named_queries(), metavar="NAME")
     querying.add_argument("--data", required=True, help="folder of the input tables")
     querying.add_argument("--out", help="folder for the result; without it, some rows are shown")
+    querying.add_argument("--key-file", type=Path, help="file with the secret key for pseudonyms")
 
     streaming = command("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)
@@ -113,6 +116,10 @@ def _totals(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on the input tables."""
     query = named_queries()[options.name]
+    if options.key_file:
+        if "key" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} takes no key")
+        query = partial(query, key=options.key_file.read_bytes())
     if "out_dir" in inspect.signature(query).parameters:
         query(_session(), options.data, options.out).show(truncate=False)
     elif options.out:

@@ -43,6 +43,19 @@ class Countries:
         suffixes = self.lookup(self.table.select("country", "suffix", *attributes))
         return rows.join(suffixes, matches, "left" if keep_unmatched else "inner").drop("suffix")
 
+    def with_longest_suffix(self, rows: DataFrame) -> DataFrame:
+        """Add ``suffix``, the longest one that ends the ``host``, or else the empty string.
+
+        There is one hash join for each length that suffixes have, so no row is ever doubled.
+        """
+        sized = self.table.selectExpr("suffix AS ending", "length(suffix) AS length").distinct()
+        rows = rows.withColumn("suffix", F.lit(""))
+        for length in sorted(sized.agg(F.collect_set("length")).first()[0]):
+            endings = self.lookup(sized.where(F.col("length") == length).select("ending"))
+            matched = rows.join(endings, F.expr(f"right(host, {length}) = ending"), "left")
+            rows = matched.withColumn("suffix", F.coalesce("ending", "suffix")).drop("ending")
+        return rows
+
     def blank_others(self, log: DataFrame) -> DataFrame:
         """The log with an empty ``host`` wherever its final bytes rule out every country.
 

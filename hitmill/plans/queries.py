@@ -3,12 +3,19 @@
 Each keeps its tables in ``out_dir``, or else in scratch space until the application ends.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.plans import export, load, merge, report, restate
+from hitmill.plans import export, load, merge, pseudonyms, report, restate, retention
 from hitmill.sources.store import open_store
 from hitmill.sources.tables import access_log, log_and_countries, log_feed
 
+RETENTION_DAYS = (42, 28)
+
+# This key is public. It serves only for trials whose table stays in scratch space.
+TRIAL_KEY = b"trial key, not a secret"
+
 
 def write_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the country report, and return its share breakdown as read back."""
@@ -54,3 +61,30 @@ def restate_daily_traffic(
         restate.store_daily_traffic(log, countries, store)
     restate.restate(log_feed(spark, data_dir), countries, store)
     return restate.restated_traffic(store)
+
+
+def apply_log_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    periods: Sequence[int] = RETENTION_DAYS,
+) -> DataFrame:
+    """Store the requests, cut their retention to 42 and then 28 days, and return daily totals."""
+    store = open_store(spark, out_dir)
+    if retention.DETAIL not in store:
+        retention.store_detail(access_log(spark, data_dir), store)
+    for days in periods:
+        retention.apply_retention(store, days)
+    return retention.long_term_traffic(store)
+
+
+def publish_pseudonymous_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, key: bytes | None = None
+) -> DataFrame:
+    """Write the requests with pseudonyms in place of hosts, and return them as read back."""
+    if out_dir and key is None:
+        raise ValueError("A table that is kept needs a secret key")
+    store = open_store(spark, out_dir)
+    secret = TRIAL_KEY if key is None else key
+    pseudonyms.publish_pseudonymous_log(*log_and_countries(spark, data_dir), secret, store)
+    return store.read(pseudonyms.PSEUDONYMOUS_LOG).drop("method")

@@ -1,18 +1,21 @@
 """The table-writing jobs across reruns, stops and several feeds."""
 
 import gzip
+import hmac
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 import pytest
 
-from hitmill import Countries, TableStore
+from hitmill import Countries, TableStore, read_log
 from hitmill.functions.clock import DAY
-from hitmill.plans import export, host_totals, load, merge, restate
+from hitmill.plans import export, host_totals, load, merge, pseudonyms, report, restate, retention
 from hitmill.visits.cutting import host_visits
 from tests.comparison import assert_same
 from tests.failures import stopped_at_commit
-from tests.made_up import START, at, line, log_of, table
+from tests.made_up import COUNTRIES, START, at, line, log_of, table
 
 
 @pytest.fixture
@@ -54,6 +57,79 @@ def test_an_export_replaces_the_earlier_one(spark, countries, store):
     assert text.decode().splitlines() == lines[:2]
 
 
+def listed_paths(folder):
+    """Table, partition and folder, read as another tool would: from the last list in the store."""
+    newest = max(Path(folder, "_paths").glob("*.tsv"))
+    return [entry.split("\t") for entry in newest.read_text().splitlines()]
+
+
+def test_other_readers_never_see_an_old_and_a_new_export_together(spark, countries, store):
+    for host in ("old.de", "new.de"):
+        export.export_country_logs(log_of(spark, [line(host)]), countries, store)
+    assert read_log(spark, store.location).count() == 0
+    ((name, country, folder),) = listed_paths(store.location)
+    assert (name, country) == (export.COUNTRY_LOGS, "Germany")
+    assert [row.value for row in read_log(spark, folder).collect()] == [line("new.de")]
+
+
+def test_other_readers_find_exactly_the_current_report(spark, countries, store):
+    for host in ("old.de", "new.de"):
+        report.write_report(log_of(spark, [line(host)]), countries, store)
+    assert ds.dataset(store.location).files == []
+    folders = {name: folder for name, _, folder in listed_paths(store.location)}
+    assert len(folders) == 4
+    shares = pq.read_table(folders[report.SHARES]).to_pylist()
+    assert [row["name"] for row in shares if not row["is_remainder"]] == ["new.de"]
+
+
+def test_no_file_of_the_request_table_holds_a_rejected_line(spark, store, tmp_path):
+    load.load_request_table(log_of(spark, [line("a.de"), "", line("a.de", status=700)]), store)
+    files = tmp_path.rglob(f"{load.REQUESTS}/**/*.parquet")
+    assert [row["line_id"] for file in files for row in pq.read_table(file).to_pylist()] == [0]
+
+
+def test_retention_moves_each_expired_line_to_the_summary_once(spark, tmp_path):
+    old = [line("a.de", 0, "/x?q", 404, "-"), line("b.de", 0, "/x"), line("b.de", DAY, "*", 600)]
+    store = TableStore(spark, tmp_path)
+    retention.store_detail(log_of(spark, [*old, line("c", 2 * DAY), line("", 5 * DAY), "?"]), store)
+    with stopped_at_commit(after_publishing=True):
+        retention.apply_retention(store, 5)
+    store = TableStore(spark, tmp_path)
+    with stopped_at_commit():
+        retention.apply_retention(store, 4)
+    assert [retention.apply_retention(store, days) for days in (4, 4, 9)] == [[day(1)], [], []]
+
+    assert sorted(retention.long_term_traffic(store).collect()) == [
+        (day(0), "/x", "summary", 2, 1, 100),
+        (day(1), "", "summary", 1, 0, 100),
+        (day(2), "/", "detail", 1, 0, 100),
+        (day(5), "/", "detail", 1, 0, 100),
+    ]
+    assert {row.line_id for row in store.read(retention.DETAIL).collect()} == {3, 4}
+    assert not {"host", "line_id", "value"} & set(store.read(retention.SUMMARY).columns)
+    erasable = {Path(folder).name for folder in store.unused_folders()}
+    assert {f"log_date={day(0)}", f"log_date={day(1)}"} <= erasable
+
+
+def test_pseudonyms_are_keyed_digests_with_the_longest_suffix(spark, store):
+    suffixes = {"a.on.ca": ".on.ca", "A.on.ca": ".on.ca", "ü.de": ".de", "x.DE": "", "on.ca": ".ca"}
+    lines = [line(host, 7, "/p?user=pat", method="PUT") for host in suffixes]
+    log = log_of(spark, [*lines, "no host", "a.on.ca - - cut"])
+    listed = Countries(spark.createDataFrame(table("countries", COUNTRIES)))
+    # The keys are made up for the test.
+    for key in (b"short", b"longer than a block " * 5):
+        pseudonyms.publish_pseudonymous_log(log, listed, key, store)
+        names = [
+            hmac.digest(key, host.encode(), "sha256").hex()[:32] + suffix
+            for host, suffix in suffixes.items()
+        ]
+        found = store.read(pseudonyms.PSEUDONYMOUS_LOG).orderBy("line_id").toArrow().to_pylist()
+        assert [tuple(row.values()) for row in found] == [
+            *[(number, name, at(7), None, "/p", 200, 100) for number, name in enumerate(names)],
+            (6, names[0], None, None, None, None, None),
+        ]
+
+
 def test_any_country_name_survives_as_a_folder(spark, store):
     names = ["", "007", "_a%41 {b}*", "Türkiye"]
     listed = spark.createDataFrame([(name, ".de") for name in names], ["country", "suffix"])

@@ -18,6 +18,7 @@ INEXACT = {
     "host_panel_sample",
     "page_importance",
     "proxy_visitor_split",
+    "publish_pseudonymous_log",
     "similar_hosts",
 }
 EXACT = [name for name in QUERIES if name not in INEXACT]
