@@ -1,7 +1,5 @@
 """Disturbing a job at its most delicate moments."""
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
@@ -25,23 +23,7 @@ def stopped_at_commit(after_publishing: bool = False):
             yield
 
 
-@contextmanager
-def losing_shuffle_output(spark, times: int = 12, pause: float = 0.7):
-    """While the block runs, make Spark forget all shuffle output again and again."""
-    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    executor = spark.sparkContext._jsc.sc().env().executorId()
-    finished = threading.Event()
-
-    def lose():
-        for _ in range(times):
-            if finished.wait(pause):
-                return
-            outputs.removeOutputsOnExecutor(executor)
-
-    with ThreadPoolExecutor(1) as threads:
-        losses = threads.submit(lose)
-        try:
-            yield
-        finally:
-            finished.set()
-        losses.result()
+def lose_shuffle_output(spark) -> None:
+    """Make Spark forget all shuffle output, as it does when the executor that wrote it is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -1,17 +1,35 @@
-"""Results stay the same when shuffle output disappears midway, as it does with a lost executor."""
+"""Results stay the same when shuffle output disappears, as it does with a lost executor."""
+
+import uuid
+from collections import Counter
 
 import pytest
 
 from hitmill.visits.cutting import LONG_VISIT_SETTING
-from tests.comparison import assert_same
-from tests.failures import losing_shuffle_output
-from tests.test_exact_queries import QUERIES, expected
+from tests.failures import lose_shuffle_output
+from tests.test_exact_queries import QUERIES
+
+
+def rows_and_stages_run(spark, result):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    rows = Counter(result.collect())
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return rows, sum(bool(stage and stage.numCompletedTasks) for stage in stages)
 
 
-# Between them they sample range borders, steer by measured counts, iterate and rewrite tables.
-@pytest.mark.parametrize("name", ["page_click_depth", "restate_daily_traffic"])
-def test_a_job_survives_losing_its_shuffle_output(spark, awkward_tables, settings, name):
+# Between them they sample range borders, steer by measured counts and share shuffles.
+@pytest.mark.parametrize("name", ["page_transitions", "lapsed_hosts", "host_share_breakdown"])
+def test_lost_stages_are_run_again_with_the_same_result(spark, awkward_tables, settings, name):
     settings(LONG_VISIT_SETTING, 55)
-    with losing_shuffle_output(spark):
-        found = QUERIES[name](spark, awkward_tables).toArrow()
-    assert_same(found, expected(name, awkward_tables))
+    result = QUERIES[name](spark, awkward_tables)
+    rows, _ = rows_and_stages_run(spark, result)
+    # While the shuffle output is there, only the last stage has to run.
+    assert rows and rows_and_stages_run(spark, result) == (rows, 1)
+    lose_shuffle_output(spark)
+    recovered, stages = rows_and_stages_run(spark, result)
+    assert recovered == rows and stages > 1
