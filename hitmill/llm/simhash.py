@@ -76,10 +76,11 @@ def drop_near_duplicates(
     """
     groups = _groups(_stored_fingerprints(docs, shingle_words), max_distance, leaves_per_pair)
     identity, copy = spare_name(docs, "identity"), spare_name(docs, "copy")
-    keepers = groups.where("own = first").select(F.col("first").alias(identity))
+    # With a flat key, the join and the choice among repeated rows share one shuffle.
+    keepers = groups.where("own = first").select(F.col("first").cast("string").alias(identity))
     return (
-        docs.withColumn(identity, F.expr(_IDENTITY))
-        .join(keepers, identity, "semi")
+        docs.withColumn(identity, F.expr(_IDENTITY).cast("string"))
+        .join(keepers, identity)
         .withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity)))
         .where(F.col(copy) == 1)
         .drop(identity, copy)
