@@ -29,7 +29,7 @@ from hitmill.llm.arrays import merged_spans, runs
 from hitmill.llm.batches import add_columns, derive_rows
 from hitmill.llm.columns import lane, spare_name
 from hitmill.llm.words import Words
-from hitmill.operators.reuse import shuffled_once
+from hitmill.operators.reuse import computed_once, shuffled_once
 
 MIN_WORDS = 13
 CROWD = 10_000
@@ -277,17 +277,17 @@ def _long_matches(
     ends: DataFrame, extended: DataFrame, min_words: int, anchor_words: int
 ) -> DataFrame:
     """The chains and extensions that are long enough."""
-    chains = ends.where("at = start").selectExpr("doc_id", "struct(variant, start, end) AS match")
-    extensions = _matches(extended.where("follows"), f"left + {anchor_words} + right")
-    return chains.union(extensions).where(f"match.end - match.start >= {min_words}")
+    chains = _matches(ends.where("at = start"), "array(at)", "0", "end - start")
+    extensions = _matches(
+        extended.where("follows"), "places", "left", f"left + {anchor_words} + right"
+    )
+    return computed_once(chains.union(extensions), "match").where(f"match.length >= {min_words}")
 
 
-def _matches(rows: DataFrame, length: str) -> DataFrame:
-    """A ``match`` of the SQL ``length``, from ``left`` words before each of the ``places``."""
-    placed = rows.selectExpr("*", f"{length} AS length").selectExpr("*", "explode(places) AS at")
-    return placed.selectExpr(
-        "doc_id", "struct(variant, at - left AS start, at - left + length AS end) AS match"
-    )
+def _matches(rows: DataFrame, places: str, left: str, length: str) -> DataFrame:
+    """A ``match`` covers ``length`` words, from ``left`` words before each of its ``places``."""
+    match = f"struct(variant, {places} AS places, {left} AS left, {length} AS length) AS match"
+    return rows.selectExpr("doc_id", match)
 
 
 def _strays(extended: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
@@ -320,7 +320,7 @@ def _repeated_strays(strays: DataFrame, min_words: int) -> DataFrame:
 
     in_lanes = judged(strays, lane(strays.sparkSession, F.col("doc_id")))
     overall = judged(in_lanes.where("NOT follows"))
-    return _matches(in_lanes.union(overall).where("follows"), str(min_words))
+    return _matches(in_lanes.union(overall).where("follows"), "places", "left", str(min_words))
 
 
 def _cut(piece: pa.RecordBatch) -> list:
@@ -328,8 +328,7 @@ def _cut(piece: pa.RecordBatch) -> list:
     words = Words(texts)
     removed, repeats = np.zeros(len(texts), np.int64), [[] for _ in texts]
     for row in np.flatnonzero(piece["matches"].value_lengths().fill_null(0)):
-        matches = piece["matches"][row].values
-        starts, ends = merged_spans(*(matches.field(side).to_numpy() for side in ("start", "end")))
+        starts, ends = _repeats(piece["matches"][row].values)
         removed[row] = np.sum(ends - starts)
         repeats[row] = words.char_spans(row, starts, ends)
         texts[row] = _without(texts[row], words.byte_spans(row, starts, ends))
@@ -338,6 +337,14 @@ def _cut(piece: pa.RecordBatch) -> list:
     return [kept, words.counts, removed, repeats]
 
 
+def _repeats(matches: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal spans of words that a document's matches cover."""
+    _, places, left, length = matches.flatten()
+    times = places.value_lengths().to_numpy()
+    starts = places.flatten().to_numpy() - np.repeat(left.to_numpy(), times)
+    return merged_spans(starts, starts + np.repeat(length.to_numpy(), times))
+
+
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """The text less the spans and the whitespace after each; at its end, the whitespace before."""
     starts, ends = zip(*spans)

@@ -66,6 +66,11 @@ def test_two_documents_agree_where_the_lead_differs(spark):
     assert {row.doc_id: row.text for row in cut}[3] == "r"
 
 
+def test_periodic_texts(spark):
+    rows = [(i, f"start{i} " + "tick tock " * (20 + 7 * (i % 9)) + f"end{i}") for i in range(40)]
+    assert_like_brute_force(spark, rows, 50)
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     long, other = corpus.prose(rng, 400_000), corpus.prose(rng, 30)
