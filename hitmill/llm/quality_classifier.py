@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 
 from hitmill.llm import logistic
 from hitmill.llm.batches import add_columns
-from hitmill.llm.columns import spare_name
-from hitmill.llm.views import STYLE_FEATURES, find_cues, matrix, with_views
+from hitmill.llm.views import (
+    STYLE_FEATURES,
+    compute_views,
+    find_cues,
+    matrix,
+    view_inputs,
+    with_views,
+)
 from hitmill.llm.words import Words, encoded
 from hitmill.sources.scratch import materialize, materialize_measured
 
@@ -84,7 +90,7 @@ def co_train(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
         return QualityModel(dict.fromkeys(names), [], columns)
 
     cues = find_cues(examples, len(names), plan.max_cues)
-    known = with_views(examples, cues, columns).select("lot", "labels", "views.*")
+    known = with_views(examples, cues, columns).select("lot", "labels", *VIEWS)
     known = known.toArrow().sort_by("lot")
     views = [matrix(known[view]) for view in VIEWS]
     truths = np.array(known["labels"].to_pylist(), float).T
@@ -95,7 +101,7 @@ def co_train(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()
     ]
     models = [learner.fit() for learner in learners]
     if plan.rounds:
-        features = with_views(docs, cues, columns).select("doc_id", "views.*")
+        features = with_views(docs, cues, columns).select("doc_id", *VIEWS)
         pool = materialize(features.join(labels.select("doc_id"), "doc_id", "anti"), "unlabelled")
         for turn in range(plan.rounds):
             _exchange(pool, learners, models, plan, turn)
@@ -109,16 +115,11 @@ def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
     A flaw that had no labels scores 0. A null text is scored as an empty one, null metadata is a
     value like any other, and long texts are read whole. Every row is scored on its own.
     """
-    packed = spare_name(docs, "views")
     scores = [f"`{name}_score`" for name in model.flaws]
-    scored = add_columns(
-        with_views(docs, model.cues, model.metadata, packed),
-        {view: F.col(packed)[view] for view in VIEWS},
-        partial(_blended_chances, models=list(model.flaws.values())),
-        ", ".join(f"{score} DOUBLE" for score in scores),
-    )
-    passes = " AND ".join(f"{score} <= 0.5" for score in scores)
-    return scored.drop(packed).withColumn("kept", F.expr(passes))
+    schema = ", ".join(f"{score} DOUBLE" for score in scores)
+    chances = partial(_blended_chances, model=model)
+    scored = add_columns(docs, view_inputs(model.metadata), chances, schema)
+    return scored.withColumn("kept", F.expr(" AND ".join(f"{score} <= 0.5" for score in scores)))
 
 
 class _Learner:
@@ -232,11 +233,11 @@ def _view_chances(piece: pa.RecordBatch, models: list[FlawModel | None]) -> list
     return [list(logistic.sigmoid(np.hstack(scores)))]
 
 
-def _blended_chances(piece: pa.RecordBatch, models: list[FlawModel | None]) -> list:
-    views = [matrix(piece[view]) for view in VIEWS]
+def _blended_chances(piece: pa.RecordBatch, model: QualityModel) -> list:
+    views = [matrix(view) for view in compute_views(piece, model.cues)]
     return [
-        logistic.sigmoid(logistic.log_odds(model.blend, _view_scores(model, views))).round(6)
-        if model
+        logistic.sigmoid(logistic.log_odds(flaw.blend, _view_scores(flaw, views))).round(6)
+        if flaw
         else np.zeros(piece.num_rows)
-        for model in models
+        for flaw in model.flaws.values()
     ]

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.llm import text_measures
@@ -66,17 +66,25 @@ def find_cues(examples: DataFrame, flaws: int, max_cues: int) -> list[np.ndarray
     ]
 
 
-def with_views(
-    docs: DataFrame, cues: list[np.ndarray], columns: Sequence[str], name: str = "views"
-) -> DataFrame:
-    """Add a struct of the binary ``content`` and ``metadata``.
-
-    The content has the style features first, and then one feature for each flaw's ``cues``.
-    """
+def view_inputs(columns: Sequence[str]) -> dict[str, Column]:
+    """What ``compute_views`` needs of a document whose catalogue has these columns."""
     slots = [F.pmod(F.xxhash64(F.lit(c), F.col(c)), F.lit(_CATEGORY_SLOTS)) for c in columns]
-    inputs = {"text": F.col("text"), "slots": F.array(*slots).cast("ARRAY<INT>")}
-    schema = f"{name} STRUCT<content: BINARY, metadata: BINARY>"
-    return add_columns(docs, inputs, partial(_views, cues=cues), schema)
+    return {"text": F.col("text"), "slots": F.array(*slots).cast("ARRAY<INT>")}
+
+
+def compute_views(piece: pa.RecordBatch, cues: list[np.ndarray]) -> list[pa.Array]:
+    """The stored content and metadata. The content is the style, then each flaw's ``cues``."""
+    texts = encoded(piece["text"])
+    slots = piece["slots"].flatten().to_numpy().reshape(len(texts), -1)
+    views = _content(texts, cues), _metadata(texts, slots)
+    rounded = (np.rint(255 * view.clip(0, 1)).astype(np.uint8) for view in views)
+    return [pa.array([row.tobytes() for row in view]) for view in rounded]
+
+
+def with_views(docs: DataFrame, cues: list[np.ndarray], columns: Sequence[str]) -> DataFrame:
+    """Add the two views as the binary columns ``content`` and ``metadata``."""
+    compute = partial(compute_views, cues=cues)
+    return add_columns(docs, view_inputs(columns), compute, "content BINARY, metadata BINARY")
 
 
 def matrix(view: pa.Array) -> np.ndarray:
@@ -114,14 +122,6 @@ def _cue_counts(piece: pa.RecordBatch) -> list:
     return [np.repeat(np.arange(len(labels)), len(cues)), np.tile(cues, len(labels)), flawed, sound]
 
 
-def _views(piece: pa.RecordBatch, cues: list[np.ndarray]) -> list:
-    texts = encoded(piece["text"])
-    slots = piece["slots"].flatten().to_numpy().reshape(len(texts), -1)
-    views = _content(texts, cues), _metadata(texts, slots)
-    stored = (map(bytes, np.rint(255 * view.clip(0, 1)).astype(np.uint8)) for view in views)
-    return [list(zip(*stored))]
-
-
 def _content(texts: list[bytes], cues: list[np.ndarray]) -> np.ndarray:
     words = Words(texts, LETTERS_AND_DIGITS, lower=True)
     distinct, owners, places, counts = _word_counts(words)
