@@ -153,7 +153,8 @@ def breadth_first(graph: Graph, source: str) -> DataFrame:
             frontier=F.expr("min(IF(fresh, depth, NULL))"),
         )
         if measured["frontier"] is None:
-            return (state if settled is None else state.union(settled)).drop("lanes", "fresh")
+            nodes = state if settled is None else state.unionByName(settled)
+            return nodes.drop("lanes", "fresh")
         may_change = f"depth IS NULL OR depth > {measured['frontier']}"
         settled = add_to_scratch(state.where(f"NOT (fresh OR {may_change})"), settled_folder)
         senders = state.where(f"fresh OR {may_change}")

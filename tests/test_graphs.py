@@ -70,6 +70,13 @@ def test_breadth_first_goes_as_deep_as_the_graph_and_picks_the_smallest_parent(s
     }
 
 
+def test_breadth_first_may_end_right_after_its_first_checkpoint(spark):
+    chain = list("abcdefg")
+    graph = graph_of(spark, chain, [(*edge, 1.0) for edge in zip(chain, chain[1:])])
+    found = graphs.breadth_first(graph, "a").collect()
+    assert sorted(found) == list(zip(chain, range(7), [None, *chain]))
+
+
 def test_breadth_first_strides_along_trails_and_still_finds_the_shortest_way(spark):
     chance = random.Random(5)
     junctions = ["home", *(f"j{number}" for number in range(6))]
