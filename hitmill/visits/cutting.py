@@ -30,12 +30,7 @@ def visit_lines(log: DataFrame, *fields: str) -> DataFrame:
 
 def fold_slots(lines: DataFrame, gap: int, *measures: Column) -> DataFrame:
     """``slot, host, first, last, requests`` and the given aggregates of ``visit_lines``."""
-    return lines.groupBy(_slot(gap), "host").agg(
-        F.min("second").alias("first"),
-        F.max("second").alias("last"),
-        F.count("*").alias("requests"),
-        *measures,
-    )
+    return lines.groupBy(_slot(gap), "host").agg(*_span(), *measures)
 
 
 def number_visits(spans: DataFrame, gap: int) -> DataFrame:
@@ -49,16 +44,7 @@ def number_visits(spans: DataFrame, gap: int) -> DataFrame:
 
 def merge_spans(spans: DataFrame, gap: int, *measures: Column) -> DataFrame:
     """One row per visit: ``host, visit_number, first, last, requests`` and the given aggregates."""
-    return (
-        number_visits(spans, gap)
-        .groupBy(*VISIT)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("requests").alias("requests"),
-            *measures,
-        )
-    )
+    return number_visits(spans, gap).groupBy(*VISIT).agg(*_merged_span(), *measures)
 
 
 def host_visits(log: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
@@ -103,24 +89,23 @@ def visit_pages(log: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 def view_sequences(log: DataFrame, gap: int = VISIT_GAP, only: Column | None = None) -> Sequences:
     """Each visit's page views in order: ``host, visit_number, second, line_id, page``.
 
-    ``only`` keeps some of the views. Visits are cut on all lines either way. Raw lines are parsed
-    once, into a narrow table from which both the slots and the views are read.
+    ``only`` keeps some of the views. Visits are cut on all lines either way. The log is read once,
+    into a narrow table of the views and of one row for the other lines of each host and slot.
     """
-    lines = visit_lines(log, "page").selectExpr(
-        "host", "second", "IF(page IS NULL, NULL, line_id) AS line_id", "page"
-    )
-    if "value" in log.columns:
-        lines = materialize(lines, "lines")
+    view = F.expr("IF(page IS NULL, NULL, line_id) AS line_id")
+    lines = visit_lines(log, "page").groupBy(_slot(gap), "host", "page", view).agg(*_span())
+    lines = materialize(lines, "lines")
+    spans = lines.groupBy("slot", "host").agg(*_merged_span())
     limit = int(log.sparkSession.conf.get(LONG_VISIT_SETTING, str(LONG_VISIT_LINES)))
     is_long = F.sum("requests").over(Window.partitionBy(*VISIT)) > limit
     slots, measured = materialize_measured(
-        number_visits(fold_slots(lines, gap), gap).select(
-            "slot", *VISIT, "requests", is_long.alias("is_long")
-        ),
+        number_visits(spans, gap).select("slot", *VISIT, "requests", is_long.alias("is_long")),
         "slots",
         long_lines=F.expr("sum(IF(is_long, requests, 0))"),
     )
-    views = lines.where("page IS NOT NULL").select("*", _slot(gap))
+    views = lines.where("page IS NOT NULL").selectExpr(
+        "host", "first AS second", "line_id", "page", "slot"
+    )
     if only is not None:
         views = views.where(only)
     numbered = views.join(slots, ["slot", "host"]).drop("slot", "requests")
@@ -130,5 +115,13 @@ def view_sequences(log: DataFrame, gap: int = VISIT_GAP, only: Column | None = N
     return sequences
 
 
+def _span() -> list[Column]:
+    return [F.expr(e) for e in ("min(second) first", "max(second) last", "count(*) requests")]
+
+
+def _merged_span() -> list[Column]:
+    return [F.expr(e) for e in ("min(first) first", "max(last) last", "sum(requests) requests")]
+
+
 def _slot(gap: int) -> Column:
     return F.expr(f"second DIV {gap} AS slot")
