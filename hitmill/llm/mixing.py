@@ -7,10 +7,10 @@ shuffled, unless the sources are too many to broadcast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.llm.columns import look_up, spare_name
+from hitmill.llm.columns import look_up, spare_name, word_count
 from hitmill.operators.ranking import rank_all
 from hitmill.operators.running import sum_before
 from hitmill.sources.scratch import materialize, materialize_measured
@@ -20,11 +20,6 @@ BROADCAST_BYTES = 8 * 2**20
 _PLAN_ROW_BYTES = 100
 
 
-def word_count(text: Column) -> Column:
-    """The number of runs of anything but ASCII whitespace; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
-
-
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the sources by code point, null last, take the weights in turn."""
     ranked = rank_all(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])

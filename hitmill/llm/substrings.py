@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import merged_spans, runs
 from hitmill.llm.batches import add_columns, derive_rows
-from hitmill.llm.columns import lane, spare_name
+from hitmill.llm.columns import lane, spare_name, word_count
 from hitmill.llm.words import Words
 from hitmill.operators.reuse import computed_once, shuffled_once
 
@@ -36,7 +36,7 @@ CROWD = 10_000
 
 # An anchor in this many documents of one piece of input is taken for crowded without counting on.
 _LOCAL_CROWD = 3
-_PACKED_PIECE_BYTES = 2**20
+_PACKED_PIECE_BYTES = 2**19
 _ANCHOR = """anchor LONG, at INT, doc_id LONG, variant INT, weight LONG,
     local_lead STRUCT<doc_id: LONG, variant: INT, at: INT>"""
 _FLANKED = """anchor LONG, doc_id LONG, variant INT, places ARRAY<INT>, before STRING,
@@ -76,11 +76,11 @@ def remove_repeated_passages(
 
     found = spare_name(docs, "found")
     own = F.expr("struct(packed, filter(matches, match -> match.variant = variant) AS matches)")
-    matched = texts.join(matches, "doc_id", "left").unionByName(
-        _packed(docs.where("doc_id IS NULL")), allowMissingColumns=True
-    )
+    matched = texts.join(matches, "doc_id", "left").select("row.*", own.alias(found))
     inputs = {name: F.col(found)[name] for name in ("packed", "matches")}
-    return add_columns(matched.select("row.*", own.alias(found)), inputs, _cut, _RESULT).drop(found)
+    cut = add_columns(matched, inputs, _cut, _RESULT, _PACKED_PIECE_BYTES).drop(found)
+    untouched = {"n_words": word_count(F.col("text")), "n_removed": F.lit(0), "repeats": F.array()}
+    return cut.union(docs.where("doc_id IS NULL").withColumns(untouched))
 
 
 def winnow(words: Words, min_words: int, anchor_words: int) -> tuple[np.ndarray, ...]:
