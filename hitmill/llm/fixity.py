@@ -9,20 +9,22 @@ A tree is a table that is small beside its archives. Build it where a replica li
 compare it with another replica's or with the same replica's from last year.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmill.llm.warc import read_warc
+from hitmill.llm.warc import WHOLE_FILE_BYTES, read_warc
 from hitmill.sources.scratch import materialize
 
-# Ranges of 32 KB, and 16 children to a node, put the root of any file of up to 2 GB at level 5.
+# Ranges are of 32 KB and a node has 16 children, but the root has one for every 128 MB of its file.
 RANGE_BITS = 15
 FAN_OUT_BITS = 4
 ROOT_LEVEL = 5
 
-_PARENT = f"shiftright(node, IF(level = 0, {RANGE_BITS}, {FAN_OUT_BITS}))"
+_PARENT = f"""IF(
+    level < {ROOT_LEVEL - 1}, shiftright(node, IF(level = 0, {RANGE_BITS}, {FAN_OUT_BITS})), 0
+)"""
 
 
 def merkle_trees(records: DataFrame) -> DataFrame:
@@ -77,10 +79,12 @@ def compare_trees(primary: DataFrame, replica: DataFrame) -> DataFrame:
     return intact.unionByName(_findings(differing), allowMissingColumns=True)
 
 
-def audit_replica(spark: SparkSession, primary: str, replica: str) -> DataFrame:
-    """``compare_trees`` for the archives in two folders, each of which is read once."""
-    trees = (merkle_trees(read_warc(spark, folder, blocks=False)) for folder in (primary, replica))
-    return compare_trees(*trees)
+def audit_replica(
+    spark: SparkSession, primary: str, replica: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """``compare_trees`` for the archives in two folders, each read once by ``read_warc``."""
+    read = partial(read_warc, spark, blocks=False, whole_file_bytes=whole_file_bytes)
+    return compare_trees(merkle_trees(read(primary)), merkle_trees(read(replica)))
 
 
 def _compared(nodes: DataFrame) -> DataFrame:

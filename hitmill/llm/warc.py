@@ -23,14 +23,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hitmill.llm.batches import PIECE_BYTES
+from hitmill.llm.paging import PagedFile
 from hitmill.sources.folders import Folder
 from hitmill.sources.scratch import materialize
 
 ARCHIVE_BYTES = 128 * 2**20
+WHOLE_FILE_BYTES = 8 * 2**20
 
 _RECORD = """archive STRING, offset LONG, length LONG, digest BINARY, readable BOOLEAN,
     record_id STRING, record_type STRING, target_uri STRING, block BINARY"""
+_RECORD_START = b"WARC/1."
 _HEAD = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
+# Header lines that run on for longer than this have lost their end, and count as damage.
+_HEAD_BYTES = 64 * 2**20
 _TAIL = b"\r\n\r\n"
 _NAMED_FIELDS = (b"warc-record-id", b"warc-type", b"warc-target-uri")
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
@@ -38,6 +43,8 @@ _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
 _GZIP_STEP = 2**14
 
+_Content = bytes | PagedFile
+
 
 def write_warc(
     pages: DataFrame, folder: str, date: datetime | None = None, archive_bytes: int = ARCHIVE_BYTES
@@ -65,23 +72,33 @@ def write_warc(
     return materialize(written, "archives")
 
 
-def read_warc(spark: SparkSession, folder: str, blocks: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str, blocks: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The records of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     Returns ``archive``, the file's path within the folder; the ``offset``, ``length`` and SHA-256
     ``digest`` of the record's bytes as stored; and ``readable, record_id, record_type, target_uri,
     block``. Without ``blocks`` the last is null. Damage stops nothing: bytes that are no record
     make a row that is not ``readable``, and reading goes on at the next record. So a file's rows
-    cover all its bytes, and an empty file has none. A task holds a whole file in memory; Spark
-    reads files of up to 2 GB, twice the size that the standard recommends.
+    cover all its bytes, and an empty file has none.
+
+    Spark hands files of up to ``whole_file_bytes`` to a task in one piece. A larger one, of any
+    size, is read through Arrow, and the task holds only a page of it and the current record. On a
+    file system that only Spark knows, raise the setting; Spark can read files of up to 2 GB.
     """
     files = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    archive = F.substr("path", F.lit(len(Folder(spark, folder).qualified) + 2))
+    source = Folder(spark, folder)
+    archive = F.substr("path", F.lit(len(source.qualified) + 2)).alias("archive")
+    is_small = F.col("length") <= whole_file_bytes
+    small = files.where(is_small).select(archive, "content")
+    large = files.where(~is_small).select(archive, F.lit(None))
     columns = StructType.fromDDL(_RECORD)
-    read = partial(_read_archives, schema=to_arrow_schema(columns), blocks=blocks)
-    return files.select(archive.alias("archive"), "content").mapInArrow(read, columns)
+    schema = to_arrow_schema(columns)
+    read = partial(_read_archives, folder=source.uri, schema=schema, blocks=blocks)
+    return small.union(large).mapInArrow(read, columns)
 
 
 def resource_record(record_id: uuid.UUID, stamp: str, url: bytes | None, html: bytes) -> bytes:
@@ -130,28 +147,44 @@ def _members(batches: Iterable[pa.RecordBatch], stamp: str, partition: int) -> I
 
 
 def _read_archives(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, blocks: bool
+    batches: Iterable[pa.RecordBatch], folder: str, schema: pa.Schema, blocks: bool
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for batch in batches:
-        for archive, content in zip(batch["archive"].to_pylist(), batch["content"]):
-            content = content.as_py()
-            for start, end, fields, block in _stretches(content, archive.endswith(".gz")):
-                digest = hashlib.sha256(content[start:end]).digest()
-                named = [_text(fields.get(name)) for name in _NAMED_FIELDS]
-                place = (archive, start, end - start, digest, block is not None)
-                rows.append((*place, *named, block if blocks else None))
-                held += 256 + len(rows[-1][-1] or b"")
-                if held >= PIECE_BYTES:
-                    yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
-                    rows, held = [], 0
+    for archive, content in _contents(batches, folder):
+        for start, end, fields, block in _stretches(content, archive.endswith(".gz")):
+            named = [_text(fields.get(name)) for name in _NAMED_FIELDS]
+            place = (archive, start, end - start, _digest(content, start, end), block is not None)
+            rows.append((*place, *named, block if blocks else None))
+            held += 256 + len(rows[-1][-1] or b"")
+            if held >= PIECE_BYTES:
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+                rows, held = [], 0
     if rows:
         yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
 
-def _stretches(content: bytes, packed: bool) -> Iterator[tuple]:
+def _contents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[tuple[str, _Content]]:
+    """Each archive's name and bytes. Those that did not come with their row are opened here."""
+    for batch in batches:
+        for archive, content in zip(batch["archive"].to_pylist(), batch["content"]):
+            if content.is_valid:
+                yield archive, content.as_py()
+                continue
+            files, root = FileSystem.from_uri(folder)
+            with files.open_input_file(f"{root}/{archive}") as file:
+                yield archive, PagedFile(file)
+
+
+def _digest(content: _Content, start: int, end: int) -> bytes:
+    digest = hashlib.sha256()
+    for at in range(start, end, PIECE_BYTES):
+        digest.update(content[at : min(at + PIECE_BYTES, end)])
+    return digest.digest()
+
+
+def _stretches(content: _Content, packed: bool) -> Iterator[tuple]:
     """Start, end, header fields and block of each record, and of the damage between records."""
-    parse, marker = (_packed_record, _GZIP_START) if packed else (_plain_record, b"WARC/1.")
+    parse, marker = (_packed_record, _GZIP_START) if packed else (_plain_record, _RECORD_START)
     done = at = 0
     while 0 <= at < len(content):
         record = parse(content, at)
@@ -166,9 +199,12 @@ def _stretches(content: bytes, packed: bool) -> Iterator[tuple]:
         yield done, len(content), {}, None
 
 
-def _plain_record(content: bytes, at: int) -> tuple[int, dict[bytes, bytes], bytes] | None:
+def _plain_record(content: _Content, at: int) -> tuple[int, dict[bytes, bytes], bytes] | None:
     """End, header fields and block of the record that starts here, if a whole one does."""
-    head = _HEAD.match(content, at)
+    if content[at : at + len(_RECORD_START)] != _RECORD_START:
+        return None
+    start = content.find(_TAIL, at) + len(_TAIL)
+    head = _HEAD.fullmatch(content[at:start]) if start - at <= _HEAD_BYTES else None
     if not head:
         return None
     lines = re.sub(rb"\r\n[ \t]+", b" ", head[1]).split(b"\r\n")
@@ -176,13 +212,13 @@ def _plain_record(content: bytes, at: int) -> tuple[int, dict[bytes, bytes], byt
     length = fields.get(b"content-length", b"")
     if not length.isdigit() or len(length) > 18:
         return None
-    end = head.end() + int(length)
-    if not content.startswith(_TAIL, end):
+    end = start + int(length)
+    if content[end : end + len(_TAIL)] != _TAIL:
         return None
-    return end + len(_TAIL), fields, content[head.end() : end]
+    return end + len(_TAIL), fields, content[start:end]
 
 
-def _packed_record(content: bytes, at: int) -> tuple[int, dict[bytes, bytes], bytes] | None:
+def _packed_record(content: _Content, at: int) -> tuple[int, dict[bytes, bytes], bytes] | None:
     """Like ``_plain_record``, for a gzip member that holds exactly one record."""
     inflater, parts = zlib.decompressobj(_GZIP_WINDOW), []
     while not inflater.eof and at < len(content):

@@ -7,9 +7,11 @@ import uuid
 from collections import defaultdict
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
 from hitmill.llm.fixity import ROOT_LEVEL, audit_replica, compare_trees, merkle_trees
+from hitmill.llm.paging import PagedFile
 from hitmill.llm.tables import SCHEMAS
 from hitmill.llm.warc import read_warc, resource_record, write_warc
 from tests.llm import corpus
@@ -105,6 +107,49 @@ def test_the_root_hashes_all_ranges_and_agreeing_branches_are_not_opened(spark,
     assert [row.finding for row in found] == ["intact"]
 
 
+@pytest.mark.parametrize("page_bytes", [1, 100, 5000, 10**6])
+def test_a_paged_file_is_sliced_and_searched_like_bytes(page_bytes):
+    chance = random.Random(page_bytes)
+    content = bytes(chance.choices(b"abcd", k=20_000))
+    paged = PagedFile(pa.BufferReader(content), page_bytes)
+    for _ in range(500):
+        start, stop = chance.randrange(21_000), chance.randrange(21_000)
+        marker = bytes(chance.choices(b"abcd", k=7))
+        assert paged[start:stop] == content[start:stop]
+        assert paged.find(marker, start) == content.find(marker, start)
+    marker = content[9000:9040]
+    assert {paged.find(marker, start) for start in range(9001)} == {9000}
+
+
+def test_damaged_files_read_alike_whole_and_in_pages(spark, tmp_path):
+    chance, files = random.Random(15), {}
+    for number in range(30):
+        suffix, pack = ((".warc", bytes), (".warc.gz", gzip.compress))[number % 2]
+        content = bytearray(b"".join(pack(record(n)) for n in range(number // 2)))
+        for _ in range(number % 5):
+            at = chance.randrange(len(content) + 1)
+            noise = chance.choice([b"", b"WARC/1.1\r\n", b"\x1f\x8b\x08", b"\r\n\r\n"])
+            content[at : at + chance.randrange(300)] = noise
+        files[f"a b/{number}{suffix}"] = [content]
+    folder = store(tmp_path / "web archive", files)
+    paged = sorted(read_warc(spark, folder, whole_file_bytes=0).collect())
+    assert paged == sorted(read_warc(spark, folder).collect())
+    assert {row.readable for row in paged} == {True, False}
+    assert sum(row.length for row in paged) == sum(len(content) for [content] in files.values())
+
+
+def test_a_file_of_over_two_gigabytes_has_one_root(spark, tmp_path):
+    far = 2**31 + 1
+    with open(tmp_path / "sparse.warc", "wb") as file:
+        file.write(record(0))
+        file.seek(far)
+        file.write(record(1))
+    tree = merkle_trees(read_warc(spark, str(tmp_path), blocks=False))
+    leaves = tree.where("level = 0").select("node", "record.target_uri")
+    assert sorted(leaves.collect()) == [(0, "u:0"), (len(record(0)), None), (far, "u:1")]
+    assert tree.where(tree.level == ROOT_LEVEL).count() == 1
+
+
 def test_no_pages_make_no_archives_and_no_findings(spark, tmp_path):
     folder = str(tmp_path / "none")
     assert write_warc(corpus.table(spark, SCHEMAS["pages"], []), folder).collect() == []
