@@ -4,8 +4,8 @@ A chat service that logs every request stores a conversation again each time it
 all those snapshots would repeat the opening turns many times, so only the longest are rendered.
 
 Conversations have one row per turn: ``conv_id, turn, role, text``. They are compared by hashes, and
-only the rendering shuffles their text. All steps work on parts of a conversation, so that no task
-has to hold an endless one.
+the text of a short one is shuffled once. A long one is ranked, hashed and rendered in parts, so no
+task has to hold it, however its turns are numbered.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitmill.operators.ranking import rank_all
 from hitmill.operators.running import sum_before
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import materialize, materialize_measured, temporary_table
 
 TURNS_PER_PART = 4096
+BROADCAST_IDS = 500_000
 
 _ORDER = ("unnumbered", "turn", "digest")
 
@@ -42,46 +44,90 @@ def format_chats(
     conversations: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
+    broadcast_ids: int = BROADCAST_IDS,
 ) -> DataFrame:
     """Render the conversations that are not the beginning of a longer one.
 
     Conversations are compared by their sequences of role and text, whatever the turns' numbers. Of
     equal ones the smallest id stays, and ``n_copies`` counts them. Returns ``conv_id, part,
     n_copies, n_turns, text, trained_spans``. The spans, in code points, cover what the trained role
-    says and its closing marks: the loss mask. Turns numbered below ``turns_per_part`` are part 0;
-    a longer conversation goes on in further rows, whose texts join up in order of ``part``.
+    says and its closing marks: the loss mask. The first ``turns_per_part`` turns are part 0; a
+    longer conversation goes on in further rows, whose texts join up in order of ``part``. If over
+    ``broadcast_ids`` conversations are that long, all are treated so, which changes only the cost.
 
     A null text is empty, a null role is ``unknown``, and long texts are rendered whole. Repeated
     rows count once. Different turns with one number all stay, in an order that depends only on
-    their content, and turns without a number end part 0. Rows without a ``conv_id`` belong to no
+    their content, and turns without a number come last. Rows without a ``conv_id`` belong to no
     conversation and are left out, as are further columns.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
     turns = conversations.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
-        f"greatest(turn DIV {turns_per_part}, 0) AS part",
         "turn IS NULL AS unnumbered",
         "turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     )
-    hashed = materialize(_prefix_hashes(turns), "prefixes")
-    parts = hashed.select("conv_id", "part").distinct().join(_maximal(hashed), "conv_id")
-    return _rendered(turns.join(parts, ["conv_id", "part"]), template)
+    turns = turns.withColumn("digest", F.expr("unhex(md5(concat(length(role), ':', role, text)))"))
+    short, long = _by_length(turns, turns_per_part, broadcast_ids)
+    short, long = _placed_whole(short), _placed_in_parts(long, turns_per_part)
+    with temporary_table(_rolled_whole(short).union(_rolled_in_parts(long))) as hashed:
+        maximal = materialize(_maximal(hashed), "maximal")
+    parts = long.select("conv_id", "part").distinct().join(maximal, "conv_id")
+    return _rendered(short.join(maximal, "conv_id"), template).union(
+        _rendered(long.join(parts, ["conv_id", "part"]), template)
+    )
+
+
+def _by_length(turns: DataFrame, most_rows: int, broadcast_ids: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of conversations that are known to have at most ``most_rows``, and the others."""
+    crowded = turns.groupBy("conv_id").count().where(F.col("count") > most_rows)
+    ids, measured = materialize_measured(crowded.select("conv_id"), "long-ids", ids=F.count("*"))
+    if not measured["ids"]:
+        return turns, turns.limit(0)
+    if measured["ids"] > broadcast_ids:
+        return turns.limit(0), turns
+    ids = F.broadcast(ids)
+    return turns.join(ids, "conv_id", "anti"), turns.join(ids, "conv_id", "semi")
+
+
+def _placed_whole(turns: DataFrame) -> DataFrame:
+    """The distinct turns of short conversations with their ``place``, from 0, and ``part``."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    return (
+        turns.withColumn("place", F.dense_rank().over(in_order).cast("long") - 1)
+        .withColumn("repeated", F.row_number().over(in_order) > F.rank().over(in_order))
+        .where("NOT repeated")
+        .selectExpr("conv_id", "0L AS part", "place", "digest", "role", "text")
+    )
 
 
-def _with_digest(turns: DataFrame) -> DataFrame:
-    return turns.withColumn("digest", F.expr("unhex(md5(concat(length(role), ':', role, text)))"))
+def _placed_in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Like ``_placed_whole``, for conversations of any length."""
+    ranked = rank_all(turns.distinct(), ["conv_id"], _ORDER).withColumn("place", F.col("rank") - 1)
+    part = f"place DIV {turns_per_part} AS part"
+    placed = ranked.selectExpr("conv_id", part, "place", "digest", "role", "text")
+    return materialize(placed, "long-turns")
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Per turn its ``place``, and the hashes of the ``prefix`` before it and of the ``whole``."""
-    distinct = _with_digest(turns).select("conv_id", "part", *_ORDER).distinct()
-    placed = sum_before(distinct.withColumn("block", F.col("part")), ["conv_id"], _ORDER, "1")
-    steps = placed.withColumnRenamed("before", "place").selectExpr(
-        "conv_id", "part", "part AS block", "place", f"{_STEP} AS step"
+def _rolled_whole(placed: DataFrame) -> DataFrame:
+    """Per turn the hashes of the ``prefix`` before it and of the ``whole`` conversation."""
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("step", F.expr(_STEP)).select(
+        "conv_id",
+        "place",
+        F.sum("step").over(earlier).alias("prefix"),
+        F.sum("step").over(conversation).alias("whole"),
     )
+
+
+def _rolled_in_parts(placed: DataFrame) -> DataFrame:
+    """Like ``_rolled_whole``, with each part carrying on from the sum of those before it."""
+    steps = placed.selectExpr("conv_id", "part AS block", "place", f"{_STEP} AS step")
     rolled = sum_before(steps, ["conv_id"], ["place"], "step")
-    return rolled.selectExpr("conv_id", "part", "place", "before AS prefix", "total AS whole")
+    return rolled.selectExpr("conv_id", "place", "before AS prefix", "total AS whole")
 
 
 def _maximal(hashed: DataFrame) -> DataFrame:
@@ -95,19 +141,15 @@ def _maximal(hashed: DataFrame) -> DataFrame:
     return distinct.join(continued, "whole", "anti").drop("whole")
 
 
-def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    in_order = Window.partitionBy("conv_id", "part").orderBy(*_ORDER)
-    identity = F.struct(*_ORDER)
+def _rendered(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    in_order = Window.partitionBy("conv_id", "part").orderBy("place")
     said = F.concat("text", F.lit(template.closing))
     written = F.concat(F.lit(template.opening), "role", F.lit(template.separator), said)
     end = F.sum(F.length("written")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     span = F.struct((F.col("end") - F.length(said)).alias("start"), "end")
     pieces = F.expr("sort_array(collect_list(struct(end, written))).written")
     return (
-        _with_digest(turns)
-        .withColumn("repeated", identity.eqNullSafe(F.lag(identity).over(in_order)))
-        .where("NOT repeated")
-        .withColumn("written", written)
+        placed.withColumn("written", written)
         .withColumn("end", end)
         .withColumn("span", F.when(F.col("role") == template.trained_role, span))
         .groupBy("conv_id", "part", "n_copies")

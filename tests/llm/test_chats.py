@@ -1,6 +1,7 @@
 """Only conversations that no other continues are rendered. All chat turns are made up."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -40,8 +41,8 @@ def joined_parts(formatted):
     return found
 
 
-@pytest.mark.parametrize("turns_per_part", [4096, 3])
-def test_snapshots_and_branches(spark, turns_per_part):
+@pytest.mark.parametrize("turns_per_part, broadcast_ids", [(4096, 1000), (3, 1000), (3, 0)])
+def test_snapshots_and_branches(spark, turns_per_part, broadcast_ids):
     rng, rows = random.Random(9), []
     for conv_id in range(300):
         first, step = rng.randint(0, 1), rng.randint(1, 2)
@@ -51,12 +52,30 @@ def test_snapshots_and_branches(spark, turns_per_part):
     rows += [(999, turn, "assistant", f"still here {turn}") for turn in range(600)] + rows[:50]
     rng.shuffle(rows)
     turns = corpus.table(spark, TURNS, rows)
-    formatted = format_chats(turns, turns_per_part=turns_per_part).collect()
+    formatted = format_chats(turns, ChatTemplate(), turns_per_part, broadcast_ids).collect()
     assert joined_parts(formatted) == maximal(rows)
     assert max(row.n_turns for row in formatted) <= turns_per_part
     assert 50 < len(maximal(rows)) < 200
 
 
+def test_parts_are_bounded_however_the_turns_are_numbered(spark):
+    pooled = [(0, [0, 1, None][n % 3], "user", f"visitor {n}") for n in range(250)]
+    echoed = [(1, 0, "user", "again")] * 250
+    timed = [(2, 1_700_000_000 + 9000 * n, "user", text) for n, text in enumerate("abc")]
+    turns = corpus.table(spark, TURNS, [*pooled, *echoed, *timed, (3, 7, "user", "again")])
+    found = sorted(format_chats(turns, turns_per_part=100).collect())
+    assert [(row.conv_id, row.part, row.n_copies, row.n_turns) for row in found] == [
+        (0, 0, 1, 100),
+        (0, 1, 1, 100),
+        (0, 2, 1, 50),
+        (1, 0, 2, 1),
+        (2, 0, 1, 3),
+    ]
+    visitors = [int(n) for n in re.findall(r"visitor (\d+)", joined_parts(found)[0][1])]
+    assert sorted(visitors) == list(range(250))
+    assert visitors == sorted(visitors, key=lambda n: n % 3)
+
+
 def test_odd_rows_with_another_template(spark):
     long = "x" * 3_000_000
     rows = [(1, None, "bot", "last"), (1, 0, None, None), (None, 0, "user", "nobody's")]
