@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.llm.warc import WHOLE_FILE_BYTES, read_warc
+from hitmill.operators.running import max_before, sum_before
 from hitmill.sources.scratch import materialize
 
 # Ranges are of 32 KB and a node has 16 children, but the root has one for every 128 MB of its file.
@@ -22,6 +23,8 @@ RANGE_BITS = 15
 FAN_OUT_BITS = 4
 ROOT_LEVEL = 5
 
+# Under which child of the root a leaf lies. No task gets more of an archive's leaves than that.
+_BLOCK = f"shiftright(node, {RANGE_BITS + (ROOT_LEVEL - 2) * FAN_OUT_BITS}) AS block"
 _PARENT = f"""IF(
     level < {ROOT_LEVEL - 1}, shiftright(node, IF(level = 0, {RANGE_BITS}, {FAN_OUT_BITS})), 0
 )"""
@@ -31,7 +34,7 @@ def merkle_trees(records: DataFrame) -> DataFrame:
     """The stored trees, ``archive, level, node, digest``, of the rows of ``read_warc``.
 
     At level 0 the node is a record's offset, and ``record`` describes it. One shuffle serves all
-    levels, and the files' size bounds the leaves of an archive.
+    levels below the roots, and spreads a large archive over many tasks.
     """
     record = "struct(length, readable, record_id, target_uri) AS record"
     leaves = materialize(
@@ -41,12 +44,14 @@ def merkle_trees(records: DataFrame) -> DataFrame:
     children = """transform(
         sort_array(collect_list(struct(node, digest))), c -> concat(c.node, ':', hex(c.digest))
     )"""
-    nodes, levels = leaves.drop("record").repartition("archive"), []
+    nodes, levels = leaves.drop("record").selectExpr("*", _BLOCK), []
+    nodes = nodes.repartition("archive", "block")
     for level in range(1, ROOT_LEVEL + 1):
+        within = ["archive", "block"] if level < ROOT_LEVEL else ["archive"]
         digest = F.expr(f"unhex(sha2(concat_ws(' ', '{level}', {children}), 256)) AS digest")
-        nodes = nodes.groupBy("archive", F.expr(f"{_PARENT} AS parent")).agg(digest)
-        nodes = nodes.selectExpr("archive", f"{level} AS level", "parent AS node", "digest")
-        levels.append(nodes)
+        nodes = nodes.groupBy(*within, F.expr(f"{_PARENT} AS parent")).agg(digest)
+        nodes = nodes.selectExpr(*within, f"{level} AS level", "parent AS node", "digest")
+        levels.append(nodes.drop("block"))
     inner = materialize(reduce(DataFrame.union, levels), "branches")
     return leaves.unionByName(inner, allowMissingColumns=True)
 
@@ -76,7 +81,8 @@ def compare_trees(primary: DataFrame, replica: DataFrame) -> DataFrame:
         children = nodes.where(F.col("level") == level).join(suspects, ["archive", "parent"])
         differing = _compared(children).where("NOT agree")
     intact = roots.where("agree AND copy").selectExpr("archive", "'intact' AS finding")
-    return intact.unionByName(_findings(differing), allowMissingColumns=True)
+    findings = _findings(materialize(differing, "differing"))
+    return intact.unionByName(findings, allowMissingColumns=True)
 
 
 def audit_replica(
@@ -95,18 +101,22 @@ def _compared(nodes: DataFrame) -> DataFrame:
 
 def _findings(leaves: DataFrame) -> DataFrame:
     """Pair up the leaves that differ by their record ids, and say what became of each."""
-    so_far = Window.partitionBy("archive").orderBy("node")
-    damage_end = F.expr("max(IF(copy AND NOT record.readable, node + record.length, NULL))")
-    name = F.expr("coalesce(record.record_id, hex(digest))")
-    occurrence = F.row_number().over(Window.partitionBy("archive", "copy", "name").orderBy("node"))
-    leaf = "struct(node, digest, record, in_damage)"
+    damage_end = "IF(copy AND NOT record.readable, node + record.length, NULL)"
+    by_offset = ["node", F.desc("copy")]
+    placed = max_before(leaves.selectExpr("*", _BLOCK), ["archive"], by_offset, damage_end)
+    named = placed.selectExpr(
+        "archive",
+        "copy",
+        "coalesce(record.record_id, hex(digest)) AS name",
+        "struct(node, digest, record, before > node AS in_damage) AS leaf",
+        _BLOCK,
+    )
     paired = (
-        leaves.withColumns({"in_damage": damage_end.over(so_far) > F.col("node"), "name": name})
-        .withColumn("occurrence", occurrence)
-        .groupBy("archive", "name", "occurrence")
+        sum_before(named, ["archive", "copy", "name"], ["leaf.node"], "1")
+        .groupBy("archive", "name", F.col("before").alias("occurrence"))
         .agg(
-            F.expr(f"max(IF(copy, NULL, {leaf})) AS ours"),
-            F.expr(f"max(IF(copy, {leaf}, NULL)) AS theirs"),
+            F.expr("max(IF(copy, NULL, leaf)) AS ours"),
+            F.expr("max(IF(copy, leaf, NULL)) AS theirs"),
         )
         .withColumn("record", F.coalesce("ours.record", "theirs.record"))
     )

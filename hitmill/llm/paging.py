@@ -28,10 +28,10 @@ class PagedFile:
             self._page = self._file.read_at(end - self._start, self._start)
         return self._page[start - self._start : stop - self._start]
 
-    def find(self, marker: bytes, start: int) -> int:
-        """The first offset of ``marker`` from ``start`` on, or -1."""
-        for at in range(start, self._size, _SEARCH_STEP):
-            found = self[at : at + _SEARCH_STEP + len(marker) - 1].find(marker)
+    def find(self, marker: bytes, start: int, end: int) -> int:
+        """The first offset at which ``marker`` lies wholly between ``start`` and ``end``, or -1."""
+        for at in range(start, min(end, self._size), _SEARCH_STEP):
+            found = self[at : min(at + _SEARCH_STEP + len(marker) - 1, end)].find(marker)
             if found >= 0:
                 return at + found
         return -1

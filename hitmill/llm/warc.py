@@ -24,12 +24,16 @@ from pyspark.sql.types import StructType
 
 from hitmill.llm.batches import PIECE_BYTES
 from hitmill.llm.paging import PagedFile
+from hitmill.llm.splitting import aligned_pieces
 from hitmill.sources.folders import Folder
 from hitmill.sources.scratch import materialize
 
 ARCHIVE_BYTES = 128 * 2**20
 WHOLE_FILE_BYTES = 8 * 2**20
 
+# Twice the customary size of an archive, so that only outsized ones are read twice.
+SPLIT_BYTES = 2 * 2**30
+
 _RECORD = """archive STRING, offset LONG, length LONG, digest BINARY, readable BOOLEAN,
     record_id STRING, record_type STRING, target_uri STRING, block BINARY"""
 _RECORD_START = b"WARC/1."
@@ -73,7 +77,11 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, folder: str, blocks: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    blocks: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The records of all ``.warc`` and ``.warc.gz`` files below a folder.
 
@@ -86,19 +94,24 @@ def read_warc(
     Spark hands files of up to ``whole_file_bytes`` to a task in one piece. A larger one, of any
     size, is read through Arrow, and the task holds only a page of it and the current record. On a
     file system that only Spark knows, raise the setting; Spark can read files of up to 2 GB.
+    Many tasks share a file that also exceeds ``split_bytes``. Neither setting changes the rows.
     """
     files = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
     source = Folder(spark, folder)
     archive = F.substr("path", F.lit(len(source.qualified) + 2)).alias("archive")
+    whole = (archive, F.lit(0).alias("start"), F.col("length").alias("end"))
     is_small = F.col("length") <= whole_file_bytes
-    small = files.where(is_small).select(archive, "content")
-    large = files.where(~is_small).select(archive, F.lit(None))
+    is_outsized = F.col("length") > max(whole_file_bytes, split_bytes)
+    outsized = files.where(is_outsized).select(archive, "length")
+    paged = files.where(~is_small & ~is_outsized).select(*whole)
+    paged = paged.union(aligned_pieces(outsized, partial(_extent, source.uri), split_bytes))
+    small = files.where(is_small).select(*whole, "content")
     columns = StructType.fromDDL(_RECORD)
     schema = to_arrow_schema(columns)
     read = partial(_read_archives, folder=source.uri, schema=schema, blocks=blocks)
-    return small.union(large).mapInArrow(read, columns)
+    return small.unionByName(paged, allowMissingColumns=True).mapInArrow(read, columns)
 
 
 def resource_record(record_id: uuid.UUID, stamp: str, url: bytes | None, html: bytes) -> bytes:
@@ -150,8 +163,8 @@ def _read_archives(
     batches: Iterable[pa.RecordBatch], folder: str, schema: pa.Schema, blocks: bool
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for archive, content in _contents(batches, folder):
-        for start, end, fields, block in _stretches(content, archive.endswith(".gz")):
+    for archive, content, low, high in _pieces(batches, folder):
+        for start, end, fields, block in _stretches(archive, content, low, high):
             named = [_text(fields.get(name)) for name in _NAMED_FIELDS]
             place = (archive, start, end - start, _digest(content, start, end), block is not None)
             rows.append((*place, *named, block if blocks else None))
@@ -163,16 +176,30 @@ def _read_archives(
         yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
 
-def _contents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[tuple[str, _Content]]:
-    """Each archive's name and bytes. Those that did not come with their row are opened here."""
+def _pieces(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[tuple]:
+    """Each piece's archive, its bytes and the range to read. Absent bytes come from the file."""
     for batch in batches:
-        for archive, content in zip(batch["archive"].to_pylist(), batch["content"]):
-            if content.is_valid:
-                yield archive, content.as_py()
+        for row in zip(*batch.columns):
+            archive, low, high, content = (value.as_py() for value in row)
+            if content is not None:
+                yield archive, content, low, high
                 continue
-            files, root = FileSystem.from_uri(folder)
-            with files.open_input_file(f"{root}/{archive}") as file:
-                yield archive, PagedFile(file)
+            with _open(folder, archive) as file:
+                yield archive, PagedFile(file), low, high
+
+
+def _open(folder: str, archive: str) -> pa.NativeFile:
+    files, root = FileSystem.from_uri(folder)
+    return files.open_input_file(f"{root}/{archive}")
+
+
+def _extent(folder: str, archive: str, low: int, high: int) -> tuple[int | None, int | None]:
+    """Of the records that start in a range, the start of the first and the end of the last."""
+    first = reach = None
+    with _open(folder, archive) as file:
+        for start, reach, _, _ in _records(archive, PagedFile(file), low, high):
+            first = start if first is None else first
+    return first, reach
 
 
 def _digest(content: _Content, start: int, end: int) -> bytes:
@@ -182,29 +209,38 @@ def _digest(content: _Content, start: int, end: int) -> bytes:
     return digest.digest()
 
 
-def _stretches(content: _Content, packed: bool) -> Iterator[tuple]:
-    """Start, end, header fields and block of each record, and of the damage between records."""
+def _stretches(archive: str, content: _Content, low: int, high: int) -> Iterator[tuple]:
+    """The ``_records`` of a piece, and the damage around them without fields or block."""
+    done = low
+    for start, end, fields, block in _records(archive, content, low, high):
+        if done < start:
+            yield done, start, {}, None
+        yield start, end, fields, block
+        done = end
+    if done < high:
+        yield done, high, {}, None
+
+
+def _records(archive: str, content: _Content, low: int, high: int) -> Iterator[tuple]:
+    """Start, end, header fields and block of each record that starts in a range of offsets."""
+    packed = archive.endswith(".gz")
     parse, marker = (_packed_record, _GZIP_START) if packed else (_plain_record, _RECORD_START)
-    done = at = 0
-    while 0 <= at < len(content):
-        record = parse(content, at)
-        if record is None:
-            at = content.find(marker, at + 1)
-            continue
-        if done < at:
-            yield done, at, {}, None
-        yield at, *record
-        done = at = record[0]
-    if done < len(content):
-        yield done, len(content), {}, None
+    at = low
+    while 0 <= at < high:
+        if record := parse(content, at):
+            yield at, *record
+            at = record[0]
+        else:
+            at = content.find(marker, at + 1, high + len(marker) - 1)
 
 
 def _plain_record(content: _Content, at: int) -> tuple[int, dict[bytes, bytes], bytes] | None:
     """End, header fields and block of the record that starts here, if a whole one does."""
     if content[at : at + len(_RECORD_START)] != _RECORD_START:
         return None
-    start = content.find(_TAIL, at) + len(_TAIL)
-    head = _HEAD.fullmatch(content[at:start]) if start - at <= _HEAD_BYTES else None
+    blank_line = content.find(_TAIL, at, at + _HEAD_BYTES)
+    start = blank_line + len(_TAIL)
+    head = _HEAD.fullmatch(content[at:start]) if blank_line >= 0 else None
     if not head:
         return None
     lines = re.sub(rb"\r\n[ \t]+", b" ", head[1]).split(b"\r\n")

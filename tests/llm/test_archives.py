@@ -116,12 +116,12 @@ def test_a_paged_file_is_sliced_and_searched_like_bytes(page_bytes):
         start, stop = chance.randrange(21_000), chance.randrange(21_000)
         marker = bytes(chance.choices(b"abcd", k=7))
         assert paged[start:stop] == content[start:stop]
-        assert paged.find(marker, start) == content.find(marker, start)
+        assert paged.find(marker, start, stop) == content.find(marker, start, stop)
     marker = content[9000:9040]
-    assert {paged.find(marker, start) for start in range(9001)} == {9000}
+    assert {paged.find(marker, start, 9040) for start in range(9001)} == {9000}
 
 
-def test_damaged_files_read_alike_whole_and_in_pages(spark, tmp_path):
+def test_damaged_files_read_alike_whole_in_pages_and_split(spark, tmp_path):
     chance, files = random.Random(15), {}
     for number in range(30):
         suffix, pack = ((".warc", bytes), (".warc.gz", gzip.compress))[number % 2]
@@ -134,10 +134,48 @@ def test_damaged_files_read_alike_whole_and_in_pages(spark, tmp_path):
     folder = store(tmp_path / "web archive", files)
     paged = sorted(read_warc(spark, folder, whole_file_bytes=0).collect())
     assert paged == sorted(read_warc(spark, folder).collect())
+    assert paged == sorted(read_warc(spark, folder, True, 0, split_bytes=30_000).collect())
     assert {row.readable for row in paged} == {True, False}
     assert sum(row.length for row in paged) == sum(len(content) for [content] in files.values())
 
 
+@pytest.mark.parametrize("split_bytes", [len(record(0)), 7001])
+def test_a_split_file_is_not_misled_by_archives_within_records(spark, tmp_path, split_bytes):
+    def stored(one):
+        return gzip.compress(one, compresslevel=0, mtime=0)
+
+    # This header announces a block that would swallow the two true records after its host.
+    following = [record(3), record(4)]
+    decoy = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % len(b"".join(following))
+    quoted = [record(number) for number in range(5, 9)]
+    plain = [record(0), record(1, b"".join(quoted)), record(2, bytes(8000) + decoy), *following]
+    packed = [stored(record(0, b"".join(map(stored, quoted)))), bytes(15_000), stored(record(1))]
+    folder = store(tmp_path, {"a.warc": plain, "b.warc.gz": packed})
+    split = read_warc(spark, folder, whole_file_bytes=0, split_bytes=split_bytes)
+    found = sorted(split.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert [row[:-1] for row in found] == sorted(read_warc(spark, folder).collect())
+    assert [row.length for row in found] == [len(one) for one in plain + packed]
+    assert len({row.task for row in found if row.archive == "a.warc"}) >= 3
+
+
+def test_findings_carry_across_the_blocks_of_a_huge_archive(spark):
+    size = 100 * 2**20
+    schema = "offset LONG, length LONG, digest BINARY, readable BOOLEAN, record_id STRING"
+
+    def tree(rows):
+        records = corpus.table(spark, schema, rows)
+        return merkle_trees(records.selectExpr("*", "'a' AS archive", "'u' AS target_uri"))
+
+    primary = [(n * size, size, b"same", True, "repeated") for n in range(40)]
+    replica = [*primary[:30], (30 * size, 8 * size, b"noise", False, None)]
+    found = compare_trees(tree(primary), tree(replica)).select("finding", "offset").collect()
+    assert sorted(found) == [
+        *(("damaged", n * size) for n in range(30, 38)),
+        *(("missing", n * size) for n in (38, 39)),
+        ("unreadable", None),
+    ]
+
+
 def test_a_file_of_over_two_gigabytes_has_one_root(spark, tmp_path):
     far = 2**31 + 1
     with open(tmp_path / "sparse.warc", "wb") as file:
