@@ -61,16 +61,21 @@ def materialize_measured(
 
 
 class Checkpoint:
-    """The state of a loop. Saving the next state frees the one before, which it may have read."""
+    """The state of a loop. Saving the next state frees the one before, which it may have read.
+
+    It belongs to the scope in which it is made, so each pass of the loop may have its own.
+    """
 
     def __init__(self, label: str) -> None:
         self._label = label
+        self._scope = _scope_folder.get()
         self._folder: TemporaryFolder | None = None
 
     def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``materialize_measured``. The table that was saved before is then gone."""
         spark = rows.sparkSession
-        earlier, self._folder = self._folder, TemporaryFolder(spark, _root(spark), self._label)
+        root = self._scope or _application_root(spark)
+        earlier, self._folder = self._folder, TemporaryFolder(spark, root, self._label)
         saved = _measured(rows, self._folder.location, measures)
         if earlier:
             earlier.discard()
@@ -100,8 +105,11 @@ def _measured(
 
 
 def _root(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    return _scope_folder.get() or _application_folder(spark, configured)
+    return _scope_folder.get() or _application_root(spark)
+
+
+def _application_root(spark: SparkSession) -> str:
+    return _application_folder(spark, spark.conf.get(CHECKPOINT_SETTING, None))
 
 
 @cache

@@ -154,3 +154,15 @@ def test_a_checkpoint_frees_the_state_before_it(spark, tmp_path, settings):
     for _ in range(3):
         state, _ = checkpoint.save(state.selectExpr("id + 1 AS id"))
     assert state.collect() == [(3,)] and len(list(tmp_path.rglob("state-*"))) == 1
+
+
+def test_a_checkpoint_outlasts_the_scopes_of_its_passes(spark, tmp_path, settings):
+    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    settings(CHECKPOINT_SETTING, str(tmp_path))
+    with scratch_scope(spark):
+        checkpoint, state = Checkpoint("state"), spark.range(1)
+        for _ in range(2):
+            with scratch_scope(spark):
+                state, _ = checkpoint.save(materialize(state.selectExpr("id + 1 AS id"), "passing"))
+        assert state.collect() == [(2,)] and not list(tmp_path.rglob("passing-*"))
+    assert not list(tmp_path.rglob("state-*"))
