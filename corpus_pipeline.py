@@ -16,7 +16,7 @@ from hitmill.llm.queries import SOURCE_WEIGHTS
 from hitmill.llm.simhash import drop_near_duplicates
 from hitmill.llm.substrings import remove_repeated_passages
 from hitmill.llm.tables import flaw_labels, read_table
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import Checkpoint, scratch_scope
 
 # As in Lee et al. (2022). Cutting shorter repeats would tear quotations out of sound text.
 PASSAGE_WORDS = 50
@@ -72,10 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the documents. Each result is written as Parquet for the next to read.
+
+    Once it is written, the result before it and the stage's working tables are freed.
+    """
+    docs, checkpoint = read_table(spark, sf_dir, "documents"), Checkpoint("documents")
+    for _, stage in STAGES:
+        with scratch_scope(spark):
+            docs, _ = checkpoint.save(stage(spark, docs, sf_dir))
     return docs
 
 
