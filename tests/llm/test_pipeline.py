@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from hitmill.llm.tables import SCHEMAS, read_table
-from hitmill.sources.scratch import materialize
+from hitmill.sources.scratch import CHECKPOINT_SETTING, materialize
 from tests.llm import corpus
 
 
@@ -65,8 +65,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     corpus.assert_clashes_kept(mix, *clashes)
 
 
-def test_a_run_on_the_sample_corpus(spark, small_tables):
+def test_a_run_on_the_sample_corpus_leaves_only_its_result(spark, small_tables, settings, tmp_path):
+    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    settings(CHECKPOINT_SETTING, str(tmp_path))
     mix = corpus_pipeline.run(spark, small_tables)
+    assert len({path.parent for path in tmp_path.rglob("*.parquet")}) == 1
     assert mix.columns == [*read_table(spark, small_tables, "documents").columns, "epoch"]
     first_epoch = [row.text for row in mix.where("epoch = 1").collect()]
     assert len(set(first_epoch)) == len(first_epoch) > 80
