@@ -9,9 +9,9 @@ A tree is a table that is small beside its archives. Build it where a replica li
 compare it with another replica's or with the same replica's from last year.
 """
 
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitmill.llm.warc import WHOLE_FILE_BYTES, read_warc
@@ -40,20 +40,25 @@ def merkle_trees(records: DataFrame) -> DataFrame:
     leaves = materialize(
         records.selectExpr("archive", "0 AS level", "offset AS node", "digest", record), "leaves"
     )
-    # The level and the children's names are hashed too, so that no node can pass for another.
-    children = """transform(
-        sort_array(collect_list(struct(node, digest))), c -> concat(c.node, ':', hex(c.digest))
-    )"""
-    nodes, levels = leaves.drop("record").selectExpr("*", _BLOCK), []
-    nodes = nodes.repartition("archive", "block")
-    for level in range(1, ROOT_LEVEL + 1):
-        within = ["archive", "block"] if level < ROOT_LEVEL else ["archive"]
-        digest = F.expr(f"unhex(sha2(concat_ws(' ', '{level}', {children}), 256)) AS digest")
-        nodes = nodes.groupBy(*within, F.expr(f"{_PARENT} AS parent")).agg(digest)
-        nodes = nodes.selectExpr(*within, f"{level} AS level", "parent AS node", "digest")
-        levels.append(nodes.drop("block"))
-    inner = materialize(reduce(DataFrame.union, levels), "branches")
-    return leaves.unionByName(inner, allowMissingColumns=True)
+    # A node carries the branches of its subtree along, so that each level is hashed only once.
+    own = F.array(F.struct("level", "node", "digest"))
+    nodes = leaves.drop("record").selectExpr("*", _BLOCK).repartition("archive", "block")
+    nodes = nodes.withColumn("subtree", F.slice(own, 1, 0))
+    for level in range(1, ROOT_LEVEL):
+        nodes = (
+            nodes.groupBy("archive", "block", F.expr(f"{_PARENT} AS parent"))
+            .agg(_digest_of_children(level), F.expr("flatten(collect_list(subtree)) AS subtree"))
+            .withColumns({"level": F.lit(level), "node": F.col("parent")})
+            .withColumn("subtree", F.concat("subtree", own))
+        )
+    branches = materialize(nodes.selectExpr("archive", "inline(subtree)"), "branches")
+    roots = (
+        branches.where(F.col("level") == ROOT_LEVEL - 1)
+        .groupBy("archive")
+        .agg(_digest_of_children(ROOT_LEVEL))
+        .selectExpr("archive", f"{ROOT_LEVEL} AS level", "0L AS node", "digest")
+    )
+    return leaves.unionByName(branches.union(materialize(roots, "roots")), allowMissingColumns=True)
 
 
 def compare_trees(primary: DataFrame, replica: DataFrame) -> DataFrame:
@@ -93,6 +98,14 @@ def audit_replica(
     return compare_trees(merkle_trees(read(primary)), merkle_trees(read(replica)))
 
 
+def _digest_of_children(level: int) -> Column:
+    """The level and the children's names are hashed too, so that no node can pass for another."""
+    children = """transform(
+        sort_array(collect_list(struct(node, digest))), c -> concat(c.node, ':', hex(c.digest))
+    )"""
+    return F.expr(f"unhex(sha2(concat_ws(' ', '{level}', {children}), 256)) AS digest")
+
+
 def _compared(nodes: DataFrame) -> DataFrame:
     """Add ``agree``: whether both sides have this node of one level, with the same digest."""
     alike = F.count("*").over(Window.partitionBy("archive", "parent", "node", "digest"))
