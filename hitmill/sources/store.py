@@ -142,6 +142,11 @@ class Change:
         """The table's rows, the writes of this change included."""
         return _read(self._store, table, self.layouts[table])
 
+    def partitions(self, table: str) -> set[str]:
+        """The values that a divided table has partitions for, those of this change included."""
+        folders = _folders(self._store, table, self.layouts[table])
+        return {folder.rpartition("=")[2] for folder in folders}
+
     def read_partitions(self, table: str, values: Collection) -> DataFrame:
         """The rows of the partitions with the given dates or numbers. No others are even listed."""
         return _read(self._store, table, _narrowed(self.layouts[table], values, inside=True))

@@ -12,11 +12,10 @@ from hitmill.operators.fields import timed_lines
 from hitmill.sources.scratch import temporary_table
 from hitmill.sources.store import Change
 from hitmill.streaming.runner import StreamJob
-from hitmill.streaming.tables import GrowingTable, KeyedTable, with_stored
+from hitmill.streaming.tables import GrowingTable, RangedTable, with_stored
 
-IDS_PER_PART = 2**24
-REQUESTS = KeyedTable("requests", ("line_id",), f"line_id DIV {IDS_PER_PART}")
-WINNERS = KeyedTable("winning_deliveries", REQUESTS.keys, REQUESTS.part)
+REQUESTS = RangedTable("requests", "line_id")
+WINNERS = RangedTable("winning_deliveries", "line_id")
 QUARANTINE = GrowingTable("quarantine")
 
 HOURLY_TRAFFIC = "hourly_traffic"

@@ -1,7 +1,10 @@
 """Tables that grow with a stream, at a cost per batch that follows the batch and not the table."""
 
+import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from hitmill.operators.deliveries import greatest_per_key
 from hitmill.sources.store import PART, Change, TableStore
 
 WRITES_PER_MERGE = 8
+ROWS_PER_RANGE = 1_000_000
+
+_LEAST_KEY, _GREATEST_KEY = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,63 @@ class KeyedTable:
         return rows.withColumn(PART, F.expr(self.part)).hint("rebalance", PART)
 
 
+@dataclass(frozen=True)
+class RangedTable:
+    """Like a ``KeyedTable`` whose partitions are ranges of its bigint ``key``.
+
+    A range is named after its start, and is cut up when it outgrows ``ROWS_PER_RANGE``. So the
+    number of partitions follows the number of rows, however far apart the keys lie.
+    """
+
+    name: str
+    key: str
+
+    def near(self, change: Change, rows: DataFrame) -> DataFrame:
+        """The stored rows in the ranges of ``rows``."""
+        return change.read_partitions(self.name, self._touched(change, rows))
+
+    def upsert(self, change: Change, rows: DataFrame) -> None:
+        """Let ``rows``, which are read several times, replace the stored rows with their keys."""
+        if self.name not in change:
+            change.replace(self.name, self._divided(rows, []), partition_by=PART)
+            return
+        parts = self._touched(change, rows)
+        if parts:
+            kept = change.read_partitions(self.name, parts).join(rows, self.key, "anti")
+            merged = self._divided(rows.unionByName(kept), self._starts(change))
+            change.replace_partitions(self.name, merged, parts)
+
+    def _starts(self, change: Change) -> list[int]:
+        """Where the stored ranges start. A table that was divided by another rule has none."""
+        parts = change.partitions(self.name)
+        return [int(part) for part in parts] if str(_LEAST_KEY) in parts else []
+
+    def _touched(self, change: Change, rows: DataFrame) -> Collection:
+        starts = self._starts(change)
+        if not starts:
+            return change.partitions(self.name)
+        return _distinct(self._placed(rows, starts), f"array({PART})")
+
+    def _divided(self, rows: DataFrame, starts: list[int]) -> DataFrame:
+        placed = self._placed(rows, starts)
+        crowded = dict(placed.groupBy(PART).count().where(f"count > {ROWS_PER_RANGE}").collect())
+        if crowded:
+            pieces = math.ceil(2 * sum(crowded.values()) / ROWS_PER_RANGE)
+            shares = [piece / pieces for piece in range(1, pieces)]
+            outgrown = placed.where(F.col(PART).isin(*crowded))
+            cuts = outgrown.approxQuantile(self.key, shares, 0.1 / pieces)
+            placed = self._placed(rows, starts + [min(int(cut), _GREATEST_KEY) for cut in cuts])
+        return placed.hint("rebalance", PART)
+
+    def _placed(self, rows: DataFrame, starts: list[int]) -> DataFrame:
+        starts = sorted({_LEAST_KEY, *starts})
+        splits = [float("-inf"), *map(float, starts), float("inf")]
+        numbered = Bucketizer(splits=splits, inputCol=self.key, outputCol=PART).transform(rows)
+        listed = ", ".join(f"{start}L" for start in starts)
+        start = F.expr(f"element_at(array({listed}), coalesce(INT({PART}), 1)) AS {PART}")
+        return numbered.select(*rows.columns, start)
+
+
 @dataclass(frozen=True)
 class GrowingTable:
     """A table to which every commit adds rows, once.

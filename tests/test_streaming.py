@@ -21,7 +21,7 @@ from hitmill.visits.cutting import visit_lines
 from hitmill.visits.queries import host_visits
 from tests.comparison import assert_same
 from tests.failures import stopped_at_commit
-from tests.made_up import at, line
+from tests.made_up import at, line, table
 
 SCHEMAS = {"access_log": tables.ACCESS_LOG_SCHEMA, "log_feed": tables.LOG_FEED_SCHEMA}
 
@@ -151,6 +151,43 @@ def test_load_requests(spark, awkward_tables, troubled_run):
     assert_same(feed.QUARANTINE.read(troubled_run.store()), deliveries.where("value IS NULL"))
 
 
+def test_line_ids_that_lie_far_apart_share_a_partition(spark, tmp_path):
+    deliveries = [(number * 10**9, at(number), None, line("a.de", number)) for number in range(40)]
+    pq.write_table(table("log_feed", deliveries), tmp_path / "0.parquet")
+    stream = read_inbox(spark, str(tmp_path), tables.LOG_FEED_SCHEMA, "parquet")
+    assert feed.load_requests(stream).catch_up(str(tmp_path / "_out")).count() == 40
+    store = TableStore(spark, str(tmp_path / "_out"))
+    assert len(store.folders("requests")) == len(store.folders("winning_deliveries")) == 1
+
+
+def test_a_full_range_is_cut_and_the_other_ranges_stay_untouched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "ROWS_PER_RANGE", 10)
+    store, ranged, expected = TableStore(spark, tmp_path), growing.RangedTable("t", "id"), {}
+
+    def upsert(keys, value):
+        expected.update(dict.fromkeys(keys, value))
+        rows = spark.createDataFrame([(key, value) for key in keys], "id BIGINT, value INT")
+        with store.commit() as change:
+            ranged.upsert(change, rows.coalesce(1))
+        assert sorted(store.read("t").collect()) == sorted(expected.items())
+        assert all(len(pq.read_table(folder)) <= 10 for folder in store.folders("t"))
+        return set(store.folders("t"))
+
+    first = upsert([-(2**63), *[number**9 for number in range(-9, 30)], 2**63 - 1], 1)
+    second = upsert(range(20**9, 20**9 + 15), 2)
+    assert len(first) <= 9 and len(first - second) == 1 < len(second - first)
+
+
+def test_a_table_in_ranges_of_fixed_width_is_divided_anew(spark, tmp_path):
+    store, rows = TableStore(spark, tmp_path), spark.range(6).selectExpr("id", "1 AS value")
+    with store.commit() as change:
+        growing.KeyedTable("t", ("id",), "id DIV 2").upsert(change, rows)
+        news = rows.where("id = 3").selectExpr("id", "2 AS value")
+        growing.RangedTable("t", "id").upsert(change, news)
+    assert sorted(store.read("t").collect()) == [(n, 1 + (n == 3)) for n in range(6)]
+    assert len(store.folders("t")) == 1
+
+
 def test_window_traffic(spark, awkward_tables, countries, troubled_run):
     deliveries = timed_lines(tables.log_feed(spark, awkward_tables), "host", "second")
     on_time, late = defaultdict(set), Counter()
