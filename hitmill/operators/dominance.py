@@ -1,16 +1,17 @@
 """Sums over all points that lie to the left of and above a point, for very many points.
 
 The plane is cut into strips both ways. What lies in a point's own column of cells is summed in one
-pass, what lies in its own row in another, and all the rest from one total per cell.
+pass, what lies in its own row in another, and all the rest from one total per cell. Spark sorts the
+strips, and a task holds only one batch of their points at a time.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.operators.axes import pad
@@ -25,31 +26,79 @@ def sums_above(
 ) -> DataFrame:
     """For each point with ``y < x``, the sums over its group's points with ``x' <= x, y' > y``.
 
-    Points have whole ``0 <= y <= x``, and few share a coordinate, so that a strip of width
-    ``strip`` fits a task. For each of the bigint ``weights`` the result has ``sum_<weight>``.
+    Points have whole ``0 <= y <= x``. For each of the bigint ``weights`` the result has
+    ``sum_<weight>``, and a task keeps ``strip`` running totals, the width of a strip.
     """
     weights, sums = list(weights), [f"sum_{weight}" for weight in weights]
     placed = points.selectExpr(
         "*", f"x DIV {strip} AS col", f"y DIV {strip} AS row", *[f"0L AS {name}" for name in sums]
     )
-
-    def in_column(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["x", "y"], ascending=[True, False])
-        part[sums] += _earlier_and_greater(part["y"].to_numpy(), part[weights].to_numpy())
-        return part
-
-    def in_row(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["y", "x"], ascending=False)
-        part[sums] += _earlier_and_greater(-part["col"].to_numpy(), part[weights].to_numpy())
-        return part[part["y"] < part["x"]]
-
-    near = placed.groupBy(*keys, "col").applyInPandas(in_column, placed.schema)
-    near = near.groupBy(*keys, "row").applyInPandas(in_row, placed.schema)
+    from_top, from_left = [F.desc("y"), F.desc("x")], [F.asc("col"), F.asc("y")]
+    in_column = placed.withColumn("place", F.col("x") % strip)
+    near = _sweep(in_column, [*keys, "col"], from_top, weights, strip, inclusive=True)
+    in_row = near.withColumn("place", strip - 1 - F.col("y") % strip)
+    near = _sweep(in_row, [*keys, "row"], from_left, weights, strip, inclusive=False).where("y < x")
     far = _whole_cells(placed, keys, weights)
     totals = [F.expr(f"sum_{w} + coalesce(far.{w}, 0) AS sum_{w}") for w in weights]
     return near.join(far, [*keys, "col", "row"]).select(*points.columns, *totals)
 
 
+def _sweep(
+    points: DataFrame,
+    strips: list[str],
+    order: list[Column],
+    weights: list[str],
+    places: int,
+    inclusive: bool,
+) -> DataFrame:
+    """Add to each point's sums the weights of its strip's earlier points in a lower ``place``.
+
+    With ``inclusive`` those in the same place count too, except for copies of the point itself.
+    """
+    sums = [f"sum_{weight}" for weight in weights]
+
+    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        for batch in batches:
+            for name, part in batch.groupby(strips, sort=False):
+                if name != current:
+                    current, tree = name, np.zeros((places + 1, len(weights)), np.int64)
+                    last_point, last_sums = [[-1, -1]], np.zeros(len(weights), np.int64)
+                place, loads = part["place"].to_numpy(np.int64), part[weights].to_numpy()
+                ties = np.arange(len(part)) * inclusive
+                found = _earlier_and_greater(-(place * len(part) + ties), loads)
+                found += _sums_below(tree, place + inclusive)
+                _add_to_tree(tree, place, loads)
+                point = part[["x", "y"]].to_numpy()
+                is_new = np.diff(point, axis=0, prepend=last_point).any(axis=1)
+                found = np.vstack([last_sums, found[is_new]])[np.cumsum(is_new)]
+                last_point, last_sums = point[-1:], found[-1]
+                part[sums] += found
+                yield part
+
+    in_order = points.repartition(*strips).sortWithinPartitions(*strips, *order)
+    return in_order.mapInPandas(sweep, points.schema)
+
+
+def _sums_below(tree: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place, the weights that a Fenwick tree holds in all lower ones."""
+    sums = np.zeros((len(places), tree.shape[1]), tree.dtype)
+    while places.any():
+        sums += tree.take(places, axis=0)
+        places = places & (places - 1)
+    return sums
+
+
+def _add_to_tree(tree: np.ndarray, places: np.ndarray, weights: np.ndarray) -> None:
+    nodes = places + 1
+    while len(nodes):
+        for totals, added in zip(tree.T, weights.T):
+            np.add.at(totals, nodes, added)
+        nodes = nodes + (nodes & -nodes)
+        inside = nodes < len(tree)
+        nodes, weights = nodes[inside], weights.compress(inside, axis=0)
+
+
 def _whole_cells(placed: DataFrame, keys: Sequence[str], weights: list[str]) -> DataFrame:
     """For each cell, ``far``: the weights in all cells of an earlier column and a higher row."""
     cell = [*keys, "col", "row"]
