@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.fields import page_views
@@ -16,8 +16,13 @@ HASHES_PER_BAND = 5
 # A bucket with more sets than this is divided by their rarest pages before any pair is formed.
 CROWDED_BUCKET = 32
 
-# Pages of about the same rarity are dealt into this many blocks, so no task sorts a whole set.
+# In a huge set, pages of about the same rarity are dealt into this many blocks, so that no task
+# sorts all of it.
 BLOCKS_PER_RARITY = 1024
+HUGE_SET = 2_000
+
+# Every set carries a sketch of this many 64-bit words to wherever it meets others.
+SKETCH_WORDS = 4
 
 
 def similar_hosts(
@@ -29,7 +34,8 @@ def similar_hosts(
     The others are found by MinHash bands, with enough bands that a pair right at ``min_jaccard`` is
     missed with a chance of ``miss_rate``, and a closer pair less often. Popular pages can put a
     large part of all hosts into one bucket, so in a crowded one only hosts that also share one of
-    their rarest pages meet; that loses no pair. Every candidate is checked exactly. Sets stay rows
+    their rarest pages meet; that loses no pair. Nor does comparing bit sketches, which rules out
+    the many hosts that share a bucket by chance. Every candidate is checked exactly. Sets stay rows
     of host and page, so a host may have any number of pages.
     """
     if not (0 < min_jaccard < 1 and 0 < miss_rate < 1):
@@ -58,32 +64,83 @@ def candidate_pairs(set_pages: DataFrame, bands: int, min_jaccard: float) -> Dat
     (Xiao, Wang, Lin and Yu, 2008): two sets share at most what remains of either from their rarest
     common page on. The smaller set leads. Its partner is at least as large, which leaves it fewer
     pages to meet on.
+
+    Chance meetings grow with the square of the hosts, so they are dropped where they occur, before
+    any shuffle, by the bitmap filter (Sandes, Teodoro and Melo, 2017). Each page flips one bit of
+    its set's sketch, so two sets differ in at least as many pages as their sketches do in bits.
     """
     buckets, measured = materialize_measured(
         _shared_buckets(set_pages, bands), "buckets", crowded=F.count_if("is_crowded")
     )
-    member = "struct(pages, page_set) AS id"
-    meetings = buckets.where("NOT is_crowded").selectExpr("bucket", member, "pages AS remaining")
+    sketches = materialize(_short_sketches(set_pages), "sketches")
+    words = sketches.columns[1:]
+    member = ["struct(pages, page_set) AS id", *words]
+    roomy = buckets.where("NOT is_crowded").join(sketches, "page_set")
+    meetings = roomy.selectExpr("bucket", *member, "pages AS remaining")
     if measured["crowded"]:
         crowded = buckets.where("is_crowded")
         rarest = _rarest_pages(set_pages.join(crowded, "page_set", "semi"), min_jaccard)
-        divided = crowded.join(rarest, ["page_set", "pages"]).selectExpr(
-            "xxhash64(bucket, page) AS bucket", member, "remaining"
+        divided = (
+            crowded.join(sketches, "page_set")
+            .join(rarest.drop("pages"), "page_set")
+            .selectExpr("xxhash64(bucket, page) AS bucket", *member, "remaining")
         )
         meetings = meetings.union(materialize(divided, "meetings"))
     leads = f"remaining / (2 * id.pages - remaining) >= {min_jaccard}D"
-    return (
+    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
+    candidates = (
         pairs_within(meetings, ["bucket"], "id", leads=leads)
         .selectExpr(
             "a.id.page_set AS set_a",
             "b.id.page_set AS set_b",
             "a.id.pages + b.id.pages AS sizes",
-            "least(a.remaining, b.remaining) AS most_shared",
+            "least(a.remaining, b.remaining) AS remaining",
+            f"{differing} AS differing",
         )
-        .where(F.expr("most_shared / (sizes - most_shared)") >= min_jaccard)
-        .drop("most_shared")
+        .where(_jaccard("least(remaining, (sizes - differing) DIV 2)") >= min_jaccard)
+        .select("set_a", "set_b", "sizes")
         .distinct()
     )
+    return _sift_large(materialize(candidates, "candidates"), set_pages, min_jaccard)
+
+
+def _jaccard(shared: str) -> Column:
+    return F.expr(f"({shared}) / (sizes - ({shared}))")
+
+
+def _short_sketches(set_pages: DataFrame) -> DataFrame:
+    """``page_set`` and one column for each word of its sketch."""
+    words = [F.expr(f"bit_xor(IF(word = {n}, bit, 0)) AS word_{n}") for n in range(SKETCH_WORDS)]
+    return _with_bit(set_pages, str(SKETCH_WORDS)).groupBy("page_set").agg(*words)
+
+
+def _with_bit(set_pages: DataFrame, words: str) -> DataFrame:
+    """Add the ``word`` and ``bit`` that the page flips in a sketch of the SQL ``words`` words."""
+    return set_pages.selectExpr(
+        "*", f"pmod(xxhash64(page), {words}) AS word", "shiftleft(1L, pmod(hash(page), 64)) AS bit"
+    )
+
+
+def _sift_large(candidates: DataFrame, set_pages: DataFrame, min_jaccard: float) -> DataFrame:
+    """Compare sets that overfill a short sketch again, by sketches with a bit or two per page."""
+    is_large = F.col("sizes") > 64 * SKETCH_WORDS
+    length = "shiftleft(1L, INT(ceil(log2(sizes / 64)))) AS words"
+    large = candidates.where(is_large).selectExpr("*", length)
+    wanted = large.selectExpr("explode(array(set_a, set_b)) AS page_set", "words").distinct()
+    sketches = materialize(
+        _with_bit(set_pages.join(wanted, "page_set"), "words")
+        .groupBy("page_set", "words", "word")
+        .agg(F.bit_xor("bit").alias("bits")),
+        "sketches",
+    )
+    sifted = (
+        large.join(sketches.toDF("set_a", "words", "word", "a"), ["set_a", "words"])
+        .join(sketches.toDF("set_b", "words", "word", "b"), ["set_b", "words", "word"], "left")
+        .groupBy(*candidates.columns)
+        .agg(F.expr("sum(bit_count(a ^ coalesce(b, 0))) AS differing"))
+        .where(_jaccard("(sizes - differing) DIV 2") >= min_jaccard)
+    )
+    return candidates.where(~is_large).union(sifted.drop("differing"))
 
 
 def _name_equal_sets(viewed: DataFrame, min_pages: int) -> DataFrame:
@@ -123,9 +180,12 @@ def _rarest_pages(set_pages: DataFrame, min_jaccard: float) -> DataFrame:
     ``remaining`` counts the set's pages from that one on, in one order of rarity for all sets.
     """
     block = f"floor(log2(count)) * {BLOCKS_PER_RARITY} + pmod(hash(page), {BLOCKS_PER_RARITY})"
-    rarity = set_pages.groupBy("page").count().selectExpr("page", f"{block} AS block")
+    rarity = set_pages.groupBy("page").count().selectExpr("page", f"{block} AS rarity")
+    blocks = set_pages.join(computed_once(rarity), "page").withColumn(
+        "block", F.expr(f"IF(pages > {HUGE_SET}, rarity, 0)")
+    )
     return (
-        sum_before(set_pages.join(computed_once(rarity), "page"), ["page_set"], ["page"], "1")
+        sum_before(blocks, ["page_set"], ["rarity", "page"], "1")
         .selectExpr("page_set", "pages", "page", "pages - before AS remaining")
         .where(F.expr("remaining / pages") >= min_jaccard)
     )
@@ -137,6 +197,6 @@ def _check(candidates: DataFrame, set_pages: DataFrame, min_jaccard: float) -> D
         .join(set_pages.selectExpr("page_set AS set_b", "page"), ["set_b", "page"])
         .groupBy("set_a", "set_b", "sizes")
         .agg(F.count("*").alias("shared_pages"))
-        .withColumn("jaccard", F.expr("shared_pages / (sizes - shared_pages)"))
+        .withColumn("jaccard", _jaccard("shared_pages"))
         .where(F.col("jaccard") >= min_jaccard)
     )

@@ -120,3 +120,13 @@ def test_hosts_that_share_only_popular_pages_are_never_compared(spark):
     rows = [(host, len(pages), page) for host, pages in sets.items() for page in pages]
     set_pages = spark.createDataFrame(rows, "page_set STRING, pages BIGINT, page STRING")
     assert candidate_pairs(set_pages, 29, 0.7).collect() == [("h0", "twin", 21)]
+
+
+@pytest.mark.parametrize("size", [20, 1500])
+def test_hosts_that_share_a_bucket_by_chance_are_never_compared(spark, size):
+    chance = random.Random(8)
+    sets = {f"h{host}": chance.sample(range(3 * size), size) for host in range(30)}
+    sets["twin"] = [*sets["h0"], *range(-(3 * size // 7), 0)]
+    rows = [(host, len(pages), f"/{page}.html") for host, pages in sets.items() for page in pages]
+    set_pages = spark.createDataFrame(rows, "page_set STRING, pages BIGINT, page STRING")
+    assert candidate_pairs(set_pages, 29, 0.7).collect() == [("h0", "twin", 17 * size // 7)]
