@@ -9,6 +9,7 @@ import pytest
 
 from hitmill.navigation import queries
 from hitmill.operators import graphs
+from tests.costs import measured
 
 
 def graph_of(spark, nodes, edges):
@@ -41,6 +42,17 @@ def test_page_rank_with_a_hub_a_trap_dead_ends_and_an_island(spark):
     assert scores == pytest.approx(exact_page_rank(nodes, edges, 0.6), rel=0.001)
 
 
+def test_page_rank_does_not_shuffle_the_names_in_every_step(spark):
+    chance = random.Random(2)
+    nodes = [chance.randbytes(1000).hex() for _ in range(100)]
+    ring = [(node, target, 1.0) for node, target in zip(nodes, [*nodes[1:], nodes[0]])]
+    graph = graph_of(spark, nodes, ring)
+    with measured(spark) as costs:
+        scores = dict(graphs.page_rank(graph, 0.85, 0.001).collect())
+    assert scores == pytest.approx(dict.fromkeys(nodes, 0.01))
+    assert 0 < costs["shuffled_bytes"] < 6 * sum(map(len, nodes))
+
+
 def test_page_importance_on_the_sample_tables(spark, small_tables):
     links = queries.page_transitions(spark, small_tables).collect()
     ranked = queries.page_importance(spark, small_tables).collect()
