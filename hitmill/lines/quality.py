@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from hitmill.functions.clock import DAY
 from hitmill.operators.fields import timed_lines, with_fields
 from hitmill.operators.quantiles import cumulate, percentile
-from hitmill.operators.running import max_before, quantile_blocks
+from hitmill.operators.running import max_before, quantile_blocks, tasks_for
 
 LATE_SECONDS = 300
 
+# A text is frequent if it turns up so often when one in a thousand lines is looked at.
+_PROBED_SHARE, _FREQUENT_HITS = 0.001, 50
+
 _DEFECTS = {
     "empty_lines": "value = ''",
     "no_host": "host = ''",
@@ -24,9 +27,10 @@ def log_quality_report(log: DataFrame, late_seconds: int = LATE_SECONDS) -> Data
     A line may count under several defects. It is late if the file already held, under a smaller
     ``line_id``, a line more than ``late_seconds`` younger.
     """
+    tasks = tasks_for(log.sparkSession, log.count())
     return (
-        _content(log)
-        .join(_timing(log, late_seconds), "log_file", "left")
+        _content(log, tasks)
+        .join(_timing(log, late_seconds, tasks), "log_file", "left")
         .selectExpr(
             "log_file",
             "lines",
@@ -72,10 +76,25 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     return counts.join(lags, "arrival_date", "left")
 
 
-def _content(log: DataFrame) -> DataFrame:
-    distinct = log.groupBy("log_file", "value").agg(F.count("*").alias("copies"))
+def _distinct_lines(log: DataFrame, tasks: int) -> DataFrame:
+    """``log_file, value, copies``, compared exactly.
+
+    Nearly all lines differ, so counting them before the shuffle would only hold a whole input split
+    in memory. They are dealt out first. Frequent texts would crowd a task that way, so they alone
+    are counted where they are read. Which texts pass for frequent changes only the cost.
+    """
+    text = ["log_file", "value"]
+    digest = F.xxhash64(*text)
+    probed = log.sample(_PROBED_SHARE, seed=0).groupBy(digest).count()
+    frequent = [row[0] for row in probed.where(f"count >= {_FREQUENT_HITS}").collect()]
+    copies = F.count("*").alias("copies")
+    dealt = log.where(~digest.isin(frequent)).repartition(tasks, *text).groupBy(*text).agg(copies)
+    return dealt.union(log.where(digest.isin(frequent)).groupBy(*text).agg(copies))
+
+
+def _content(log: DataFrame, tasks: int) -> DataFrame:
     return (
-        with_fields(distinct, "host", "status", "bytes")
+        with_fields(_distinct_lines(log, tasks), "host", "status", "bytes")
         .groupBy("log_file")
         .agg(
             F.sum("copies").alias("lines"),
@@ -85,11 +104,11 @@ def _content(log: DataFrame) -> DataFrame:
     )
 
 
-def _timing(log: DataFrame, late_seconds: int) -> DataFrame:
-    timed = timed_lines(quantile_blocks(log, "line_id"), "second")
+def _timing(log: DataFrame, late_seconds: int, tasks: int) -> DataFrame:
+    timed = timed_lines(quantile_blocks(log, "line_id", tasks), "second")
     narrow = timed.select("log_file", "block", "line_id", "second")
     return (
-        max_before(narrow, ["log_file"], ["line_id"], "second")
+        max_before(narrow, ["log_file"], ["line_id"], "second", tasks)
         .groupBy("log_file")
         .agg(
             F.count("*").alias("timed"),
