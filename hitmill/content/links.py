page_load_weights: give assets their page in one shuffle

Symptom: page_load_weights wrote 689 MB and read 1,062 MB of shuffle for a log of 0.08 GB.
Evidence: Six exchanges of 82 to 187 MB each regrouped or joined the same views and assets; the first, read three times, still held 3.68 million rows for 4 million lines.
Fix: Shuffle the lines once, by host and five-minute block, and find the latest view with a window. Views at a block's end are copied into the next. broken_link_sources shares these steps and returns the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1500 -> 643 s, shuffle 7.74 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 570 -> 373 MB; at 6 GB of input CPU 5945 -> 2403 s, shuffle 46.79 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 638 -> 273 MB; with hot keys, at 1 GB of input CPU 1341 -> 637 s, shuffle 7.74 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 570 -> 373 MB.

@@ -1,6 +1,6 @@
 """What pages make their readers fetch, inferred from timing in a log that has no referrers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import MINUTE
@@ -9,12 +9,15 @@ from hitmill.functions.paths import extension_of
 from hitmill.hosts.probes import probing_hosts
 from hitmill.operators.fields import SUCCESS_STATUSES
 from hitmill.operators.ranking import rank_all
-from hitmill.operators.reuse import computed_once
+from hitmill.operators.reuse import computed_once, shuffled_once
 from hitmill.operators.salting import spread_join
 from hitmill.visits.cutting import visit_lines
 
 ASSET_EXTENSIONS = ("gif", "jpg", "jpeg", "png", "css", "js")
 
+# A block of time is so many times ``within_seconds`` long, so one view in so many reaches the next.
+SLOTS_PER_BLOCK = 30
+
 
 def broken_link_sources(
     log: DataFrame, site_files: DataFrame, within_seconds: int = 5 * MINUTE
@@ -27,13 +30,14 @@ def broken_link_sources(
     catches many hosts and a large share, so rows are ranked by the product of the two.
     """
     scanners = probing_hosts(log, site_files).where("is_scanner")
-    events = _events(log, F.col("status") == 404).join(scanners, "host", "anti")
+    events = _events(log, F.col("status") == 404, within_seconds).join(scanners, "host", "anti")
     viewers = events.where("path IS NULL").groupBy("page").agg(F.count_distinct("host").alias("n"))
     misses = (
         _after_views(events, within_seconds)
+        .where("path IS NOT NULL")
         .groupBy("page", F.col("path").alias("missing_path"))
         .agg(
-            F.sum("requests").alias("requests"),
+            F.count("*").alias("requests"),
             F.count_distinct("host").alias("hosts"),
             F.expr("timestamp_seconds(max(second)) AS last_seen"),
         )
@@ -55,16 +59,15 @@ def page_load_weights(log: DataFrame, within_seconds: int = 10) -> DataFrame:
         & F.col("status").isin(*SUCCESS_STATUSES)
         & extension_of(F.col("path")).isin(*ASSET_EXTENSIONS)
     )
-    events = _events(log, is_asset)
-    assets = _after_views(events, within_seconds)
+    events = _events(log, is_asset, within_seconds)
     is_view = F.col("path").isNull()
     return (
-        assets.unionByName(events.where(is_view).select(*assets.columns))
+        _after_views(events, within_seconds)
         .groupBy("page")
         .agg(
-            total(F.when(is_view, F.col("requests"))).alias("views"),
+            F.count_if(is_view).alias("views"),
             total(F.when(is_view, F.col("size"))).alias("page_size"),
-            total(F.when(~is_view, F.col("requests"))).alias("asset_requests"),
+            F.count_if(~is_view).alias("asset_requests"),
             F.count_distinct("path").alias("assets"),
             total(F.when(~is_view, F.col("size"))).alias("asset_size"),
         )
@@ -72,40 +75,44 @@ def page_load_weights(log: DataFrame, within_seconds: int = 10) -> DataFrame:
     )
 
 
-def _events(log: DataFrame, follows: Column) -> DataFrame:
-    """Per host and second: the views of each ``page``, and each ``path`` that ``follows`` picks."""
-    return computed_once(
+def _events(log: DataFrame, follows: Column, within_seconds: int) -> DataFrame:
+    """The views of a ``page``, and the requests for another ``path`` that ``follows`` picks.
+
+    They are shuffled once, by host and ``block`` of time, which spreads a busy host over many
+    tasks. A view in the last ``within_seconds`` of its block is copied into the next one.
+    """
+    reach = f"second + IF(page IS NULL, 0, {within_seconds})"
+    blocks = f"sequence({_block('second', within_seconds)}, {_block(reach, within_seconds)})"
+    events = (
         visit_lines(log, "method", "status", "size", "path", "page")
         .where(F.col("page").isNotNull() | (follows & F.col("path").isNotNull()))
-        .groupBy("host", "second", "page", F.expr("IF(page IS NULL, path, NULL) AS path"))
-        .agg(
-            F.count("*").alias("requests"),
-            total("size").alias("size"),
-            F.max("line_id").alias("line_id"),
+        .selectExpr(
+            "host",
+            "page",
+            "IF(page IS NULL, path, NULL) AS path",
+            "size",
+            f"explode({blocks}) AS block",
+            "second",
+            "IF(page IS NULL, NULL, line_id) AS line_id",
         )
     )
+    return shuffled_once(events, "block", "host")
 
 
 def _after_views(events: DataFrame, within_seconds: int) -> DataFrame:
-    """The events with a path that come soon enough after a view, with the latest such ``page``.
+    """Each view once, and the events with a path soon enough after one, with the latest ``page``.
 
-    Views are gathered per slot of ``within_seconds``, which holds at most one view for each of its
-    seconds, and an event looks into its own slot and the one before. No host's lines are sorted.
+    Of the views in one second, that with the greatest ``line_id`` is the latest.
     """
-    slot = f"second DIV {within_seconds}"
-    views = (
-        events.where("path IS NULL")
-        .groupBy("host", "second")
-        .agg(F.max_by("page", "line_id").alias("page"))
-        .groupBy("host", F.expr(f"{slot} AS slot"))
-        .agg(F.expr("collect_list(struct(second, page)) AS views"))
-    )
-    in_time = f"filter(views, view -> second - view.second BETWEEN 0 AND {within_seconds})"
+    until_now = Window.partitionBy("block", "host").orderBy("second")
+    latest = F.max(F.expr("IF(path IS NULL, struct(second, line_id, page), NULL)")).over(until_now)
+    in_time = f"view.line_id IS NOT NULL AND second - view.second <= {within_seconds}"
     return (
-        events.where("path IS NOT NULL")
-        .selectExpr("*", f"explode(array({slot}, {slot} - 1)) AS slot")
-        .join(computed_once(views), ["host", "slot"])
-        .groupBy("host", "second", "path", "requests", "size")
-        .agg(F.expr(f"max(array_max({in_time})).page AS page"))
-        .where("page IS NOT NULL")
+        events.withColumn("view", latest)
+        .where(f"IF(path IS NULL, block = {_block('second', within_seconds)}, {in_time})")
+        .selectExpr("host", "second", "path", "size", "coalesce(page, view.page) AS page")
     )
+
+
+def _block(second: str, within_seconds: int) -> str:
+    return f"({second}) DIV {SLOTS_PER_BLOCK * within_seconds}"
