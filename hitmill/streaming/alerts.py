stream_error_retries: pass over each batch twice, not six times

Symptom: stream_error_retries read 32.8 million rows in 47 scans for a log of 4 million lines; 8 million of those only fill the inbox.
Evidence: Every batch after the first was scanned six times: to store its successes, to pick its failures, to list its days, to list its hours, and in two separate matching joins.
Fix: Note the hours while the successes are stored, sort failures first so that their scan skips the rest, and match new and waiting failures in one join, whose filter uses hashed keys to stay small. The stored tables keep their columns and rows.
Effect: at 1 GB of input CPU 941 -> 828 s, shuffle 0.24 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.99 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4591 -> 3161 s, shuffle 18.87 -> 10.14 GB, spill 0.00 -> 0.00 GB, read 29.99 -> 23.51 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 940 -> 537 MB; with hot keys, at 1 GB of input CPU 882 -> 746 s, shuffle 0.24 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.02 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,6 +1,8 @@
 """Watching for trouble: hosts that flood the site, and failed requests and their retries."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hitmill.functions.clock import DAY, HOUR, MINUTE
@@ -74,9 +76,9 @@ def error_retries(lines: DataFrame, within_seconds: int = 10 * MINUTE) -> Stream
     """Keep ``line_id, host, path, failed_at, recovered_at`` for every server error.
 
     ``recovered_at`` is the host's first success on the same path after the failure and within
-    ``within_seconds``, or null. Either of the two may arrive first. New failures are matched with
-    stored successes and new successes with stored failures, so one side of each join is the batch,
-    and only the stored hours near the batch's own are read.
+    ``within_seconds``, or null. Either of the two may arrive first. A batch's failures and the
+    stored ones near its successes are matched in one pass, with its successes and the stored ones
+    near its failures. So only the stored hours near the batch's own are read.
     """
     is_success = F.col("status").isin(*SUCCESS_STATUSES)
     updates = (
@@ -86,33 +88,45 @@ def error_retries(lines: DataFrame, within_seconds: int = 10 * MINUTE) -> Stream
         .withColumn("utc_hour", F.expr(f"second DIV {HOUR}"))
     )
 
+    def in_order(batch: DataFrame) -> DataFrame:
+        """Failures first, then successes by hour, so that scans skip the rows they filter out."""
+        return batch.sortWithinPartitions(F.expr("IF(line_id IS NULL, utc_hour, NULL)"))
+
     def apply(events: DataFrame, change: Change) -> None:
-        successes = events.where("line_id IS NULL").drop("line_id")
-        SUCCESSES.add(change, successes.sortWithinPartitions("utc_hour"))
-        with temporary_table(events.where("line_id IS NOT NULL")) as failures:
-            known = SUCCESSES.read(change).where(_hours_near(failures, 0, within_seconds))
-            fresh = failures.withColumn("known_retry", F.lit(None).cast("timestamp"))
-            outcomes = _first_retries(fresh, known, within_seconds)
-            if OUTCOMES.name in change:
-                outcomes = outcomes.union(improved(change, successes, failures))
-            with temporary_table(outcomes.drop("known_retry")) as news:
+        earlier = SUCCESSES.read(change) if SUCCESSES.name in change else None
+        successes, added = events.where("line_id IS NULL").drop("line_id"), Observation()
+        SUCCESSES.add(change, successes.observe(added, F.collect_set("utc_hour").alias("hours")))
+
+        pending = events.where("line_id IS NOT NULL").withColumns(
+            {"is_new": F.lit(True), "known_retry": F.lit(None).cast("timestamp")}
+        )
+        if OUTCOMES.name in change and (hours := added.get["hours"]):
+            pending = pending.unionByName(waiting(change, hours).join(pending, "line_id", "anti"))
+
+        with temporary_table(pending) as failures:
+            if earlier is not None:
+                is_near = _hours_near(failures.where("is_new"), 0, within_seconds)
+                successes = successes.unionByName(earlier.where(is_near))
+            outcomes = _first_retries(failures, successes, within_seconds).where(
+                "is_new OR least(recovered_at, known_retry) IS DISTINCT FROM known_retry"
+            )
+            with temporary_table(outcomes.drop("is_new", "known_retry")) as news:
                 OUTCOMES.upsert(change, news)
 
-    def improved(change: Change, successes: DataFrame, failures: DataFrame) -> DataFrame:
-        """The stored failures to which a new success gives a first retry, or an earlier one."""
-        days = f"sequence((second - {within_seconds}) DIV {DAY}, second DIV {DAY})"
-        waiting = (
-            OUTCOMES.near(change, successes, days)
-            .join(failures, "line_id", "anti")
+    def waiting(change: Change, hours: list[int]) -> DataFrame:
+        """The stored failures to which a success in one of these hours may be the retry."""
+        reach = math.ceil(within_seconds / HOUR)
+        near = ", ".join({str(hour - back) for hour in hours for back in range(reach + 1)})
+        listed = lines.sparkSession.sql(f"SELECT explode(array({near})) AS utc_hour")
+        return (
+            OUTCOMES.near(change, listed, f"array(utc_hour DIV {DAY // HOUR})")
             .selectExpr("*", "unix_seconds(failed_at) AS second", "recovered_at AS known_retry")
-            .withColumn("utc_hour", F.expr(f"second DIV {HOUR}"))
-            .where(_hours_near(successes, within_seconds, 0))
-        )
-        return _first_retries(waiting, successes, within_seconds).where(
-            "recovered_at IS NOT NULL AND (known_retry IS NULL OR recovered_at < known_retry)"
+            .selectExpr("*", f"second DIV {HOUR} AS utc_hour", "false AS is_new")
+            .where(f"utc_hour IN ({near})")
+            .drop("failed_at", "recovered_at")
         )
 
-    return StreamJob(updates, apply, lambda store: store.read(OUTCOMES.name))
+    return StreamJob(updates, apply, lambda store: store.read(OUTCOMES.name), in_order)
 
 
 def _hours_near(events: DataFrame, before: int, after: int) -> str:
@@ -123,17 +137,19 @@ def _hours_near(events: DataFrame, before: int, after: int) -> str:
 
 
 def _first_retries(failures: DataFrame, successes: DataFrame, within_seconds: int) -> DataFrame:
-    """The failures' outcomes as far as these successes tell, beside their ``known_retry``.
+    """The failures' outcomes as far as these successes tell, beside ``is_new, known_retry``.
 
     Successes are gathered per slot of ``within_seconds``, which holds at most that many distinct
-    seconds, and a failure looks into its own slot and the next.
+    seconds, and a failure looks into its own slot and the next. Successes that no failure looks
+    for are dropped first, by hashes of the keys, which keep that join's other side small.
     """
     key = ["host", "path", "slot"]
     slot = f"second DIV {within_seconds}"
     probes = failures.selectExpr("*", f"explode(array({slot}, {slot} + 1)) AS slot")
+    wanted = probes.select(F.xxhash64(*key).alias("wanted"))
     retries = (
         successes.selectExpr("*", f"{slot} AS slot")
-        .join(probes, key, "semi")
+        .join(wanted, F.xxhash64(*key) == F.col("wanted"), "semi")
         .groupBy(*key)
         .agg(F.collect_set("second").alias("seconds"))
     )
@@ -141,6 +157,6 @@ def _first_retries(failures: DataFrame, successes: DataFrame, within_seconds: in
     return (
         probes.join(retries, key, "left")
         .withColumn("failed_at", F.timestamp_seconds("second"))
-        .groupBy("line_id", "host", "path", "failed_at", "known_retry")
+        .groupBy("line_id", "host", "path", "failed_at", "is_new", "known_retry")
         .agg(F.expr(f"timestamp_seconds(min(array_min({in_time}))) AS recovered_at"))
     )

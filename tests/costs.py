@@ -7,8 +7,9 @@ from contextlib import contextmanager
 
 @contextmanager
 def measured(spark):
-    """Counts that are filled when the block ends: ``shuffled_rows`` and ``shuffled_bytes`` in all,
-    and ``rows_per_task``, the most shuffled rows that the tasks of one stage read on average.
+    """Counts that are filled when the block ends: ``rows_read``, ``shuffled_rows`` and
+    ``shuffled_bytes`` in all, and ``rows_per_task``, the most shuffled rows that the tasks of one
+    stage read on average.
     """
     context, group, costs = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -22,6 +23,7 @@ def measured(spark):
     for stage in map(status.getStageInfo, {number for job in jobs for number in job.stageIds}):
         if stage and stage.numCompletedTasks:
             metrics = context._jsc.sc().statusStore().lastStageAttempt(stage.stageId)
+            costs["rows_read"] += metrics.inputRecords()
             costs["shuffled_rows"] += metrics.shuffleWriteRecords()
             costs["shuffled_bytes"] += metrics.shuffleWriteBytes()
             per_task = metrics.shuffleReadRecords() / stage.numCompletedTasks
