broken_link_sources: let viewers and misses share one scan again

Symptom: Since page_load_weights finds the latest view with a window, broken_link_sources, which uses the same steps, parsed the log one more time.
Evidence: Spark's event log of a local run showed an extra scan of the log: the viewers and the misses no longer shared a shuffle.
Fix: Take both from the same events, after each has been given its page.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1500 -> 643 s, shuffle 7.74 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 570 -> 373 MB; at 6 GB of input CPU 5945 -> 2403 s, shuffle 46.79 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 638 -> 273 MB; with hot keys, at 1 GB of input CPU 1341 -> 637 s, shuffle 7.74 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 570 -> 373 MB.

@@ -31,10 +31,10 @@ def broken_link_sources(
     """
     scanners = probing_hosts(log, site_files).where("is_scanner")
     events = _events(log, F.col("status") == 404, within_seconds).join(scanners, "host", "anti")
+    events = computed_once(_after_views(events, within_seconds))
     viewers = events.where("path IS NULL").groupBy("page").agg(F.count_distinct("host").alias("n"))
     misses = (
-        _after_views(events, within_seconds)
-        .where("path IS NOT NULL")
+        events.where("path IS NOT NULL")
         .groupBy("page", F.col("path").alias("missing_path"))
         .agg(
             F.count("*").alias("requests"),
